@@ -1,0 +1,239 @@
+"""Uncertainty of a rank correlation by resampling: a permutation test and a bootstrap interval.
+
+Neither copies the rows once per resample. A task works through all resamples of its block at once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from rankloom.functions.draws import fresh_seed
+from rankloom.functions.values import complete_or_null
+from rankloom.operators.spearman import centred_ranks
+from rankloom.plans.blocks import Blocks, dense_ranks, map_blocks, run_starts, to_arrow
+from rankloom.plans.slabs import MIN_SLAB_ROWS, SLAB, cut_slabs, is_tied, measure, shuffle_partitions
+from rankloom.plans.workspace import materialize
+
+_DOUBLES = pa.list_(pa.float64())
+
+# A shuffle that ties with the observed order must count even if its sum was added up in another order.
+_TIE_TOLERANCE = 1 - 1e-12
+
+
+def permutation_test(
+    df: DataFrame,
+    x: str,
+    y: str,
+    key: Sequence[str],
+    by: Sequence[str] = (),
+    shuffles: int = 199,
+    seed: int | None = None,
+    block_rows: int = 8192,
+) -> DataFrame:
+    """Test each group's rank correlation by shuffling ``y``: ``by…, n, rho_tie_corrected, p_value``.
+
+    Groups need three complete rows and two varying columns. The two-sided p-value is ``(k + 1) /
+    (shuffles + 1)``, where ``k`` shuffles correlate at least as strongly as the data.
+
+    A group of more than ``block_rows`` rows is dealt at random into blocks, by its rows' unique ``key``,
+    and shuffled within these. That is still an exact test, and its shuffles keep all but about
+    ``1 / block_rows`` of the variance of free ones.
+    """
+    seed = fresh_seed() if seed is None else seed
+    lots = df.withColumn("_lot", F.xxhash64(F.lit(seed), *key))
+    ranked = centred_ranks(lots, [x, y], by, keep=["_lot"], count="n").where("r0 IS NOT NULL AND n >= 3")
+    dealt = ranked.withColumn("_block", F.expr(f"pmod(_lot, (n - 1) div {block_rows} + 1)"))
+    result = "shuffle int, times int, shuffled double, observed double, xx double, yy double"
+    kernel = partial(_shuffle_blocks, shuffles=shuffles)
+    sums = map_blocks(dealt, [*by, "_block"], kernel, result, keep=[*by, "n"], compute_bound=True)
+    totals = sums.groupBy(*by, "n", "shuffle", "times").agg(
+        F.expr(f"abs(sum(shuffled)) >= abs(sum(observed)) * {_TIE_TOLERANCE}D AS as_strong"),
+        F.expr("try_divide(sum(observed), sqrt(sum(xx) * sum(yy))) AS rho"),
+    )
+    return (
+        totals.where("rho IS NOT NULL")
+        .groupBy(*by, "n")
+        .agg(
+            F.expr("greatest(-1, least(1, max(rho))) AS rho_tie_corrected"),
+            F.expr(f"(sum(if(as_strong, times, 0)) + 1) / {shuffles + 1} AS p_value"),
+        )
+    )
+
+
+def bootstrap_spearman(
+    df: DataFrame,
+    x: str,
+    y: str,
+    by: Sequence[str] = (),
+    resamples: int = 200,
+    level: float = 0.95,
+    min_rows: int = 30,
+    seed: int | None = None,
+) -> DataFrame:
+    """A percentile interval for each group's rho: ``by…, n, rho_tie_corrected, ci_low, ci_high``.
+
+    Groups need ``min_rows`` complete rows and two varying columns. Every resample draws exactly ``n``
+    rows with replacement and is ranked afresh; one with a constant column does not count.
+
+    A resample is a count per distinct point, and "resample" 0 is the data itself. The draws are shared
+    out among the x slabs, then among the points of each, where they give the ranks of x. One shuffle
+    takes the counts to the y slabs, which give the ranks of y.
+    """
+    seed = fresh_seed() if seed is None else seed
+    first, second = complete_or_null(df, x, y)
+    complete = df.select(*by, first.alias("_x"), second.alias("_y")).where("_x IS NOT NULL")
+    points = materialize(complete.groupBy(*by, "_x", "_y").agg(F.expr("count(*) AS rows")))
+    along_x, along_y = cut_slabs(points, [["_x"], ["_y"]], by, max_rows=MIN_SLAB_ROWS)
+    [along_x] = measure(points, [along_x])
+    lanes = F.when(is_tied(), F.floor(along_x.slab_size() / along_x.rows) + 1).otherwise(1)
+    placed = along_y.assign(along_x.assign(points), "_sy").withColumn("_lane", F.pmod(F.xxhash64("_y"), lanes))
+    tasks = shuffle_partitions(df.sparkSession)
+
+    block = [*by, SLAB, "_lane"]
+    totals = placed.groupBy(*block).agg(F.expr("sum(rows) AS rows"), F.xxhash64(F.lit(seed), *block).alias("_lot"))
+    plans = map_blocks(
+        totals.withColumn("_all", F.lit(0)),
+        [*by, "_all"],
+        partial(_share_out_draws, resamples=resamples),
+        "draws array<double>, rank_offset array<double>",
+        keep=[*block, "_lot"],
+    )
+    carried = [*by, "_sy", "_y"]
+    counts = T.DataType.fromDDL("draws array<double>, x_sum array<double>, xx_sum array<double>")
+    by_y = (
+        placed.repartition(tasks, *block)
+        .groupBy(*block)
+        .cogroup(plans.groupBy(*block))
+        .applyInArrow(
+            lambda points, plan: _draw_and_rank_x(points, plan, carried),
+            T.StructType([*placed.select(*carried).schema, *counts]).toNullable(),
+        )
+    )
+    sums = T.DataType.fromDDL("resample bigint, draws double, x_sum double, xx_sum double, xy_sum double, yy_sum double")
+    per_slab = (
+        by_y.repartition(tasks, *by, "_sy")
+        .groupBy(*by, "_sy")
+        .applyInArrow(
+            lambda values: _rank_y(values, carried[:-1]),
+            T.StructType([*by_y.select(*carried[:-1]).schema, *sums]),
+        )
+    )
+    return _percentile_interval(per_slab, by, level).where(f"n >= {min_rows} AND rho_tie_corrected IS NOT NULL")
+
+
+def _generator(lot: int) -> np.random.Generator:
+    return np.random.default_rng(int(lot) % 2**64)
+
+
+def _shuffle_blocks(blocks: Blocks, shuffles: int):
+    """Sum the rank products of each block as they are and after each shuffle.
+
+    A block that is its whole group can tell at once which shuffles are as strong as the data, and
+    reports these as a single row that counts that many ``times``.
+    """
+    x, y, group_rows = blocks["r0"], blocks["r1"], blocks["n"]
+    generator = _generator(blocks["_lot"].min())
+    observed = blocks.sum(x * y)
+    sums, times = [], []
+    for rows, own in zip(blocks.slices(), observed):
+        shuffled = np.tile(y[rows], (shuffles, 1))
+        products = np.einsum("ij,j->i", generator.permuted(shuffled, axis=1, out=shuffled), x[rows])
+        alone = group_rows[rows.start] == rows.stop - rows.start
+        sums.append([own] if alone else products)
+        times.append(np.count_nonzero(np.abs(products) >= abs(own) * _TIE_TOLERANCE) if alone else 1)
+    lengths = [len(own) for own in sums]
+    per_block = {"times": times, "observed": observed, "xx": blocks.sum(x * x), "yy": blocks.sum(y * y)}
+    columns = {name: np.repeat(values, lengths) for name, values in per_block.items()}
+    columns |= {"shuffle": np.concatenate([np.arange(length) for length in lengths]), "shuffled": np.concatenate(sums)}
+    return np.repeat(blocks.starts, lengths), columns
+
+
+def _share_out_draws(groups: Blocks, resamples: int):
+    """Per x block and resample: how many draws it gets, and the centred rank at its middle."""
+    draws = np.empty((groups.table.num_rows, resamples + 1))
+    offsets = np.empty_like(draws)
+    sizes, slabs, lots = groups["rows"], groups[SLAB], groups["_lot"]
+    for rows in groups.slices():
+        order = rows.start + np.lexsort((lots[rows], slabs[rows]))
+        n = sizes[order].sum()
+        drawn = _generator(lots[order[0]] ^ 1).multinomial(n, sizes[order] / n, resamples)
+        draws[order] = np.vstack([sizes[order], drawn]).T
+        offsets[order] = _centred_ranks(draws[order], slabs[order])
+    return np.arange(len(draws)), {"draws": draws, "rank_offset": offsets}
+
+
+def _draw_and_rank_x(points: pa.Table, plan: pa.Table, carried: Sequence[str]) -> pa.Table:
+    """Resample one x block. Per y value, return the draws and the sum of their centred x ranks."""
+    x, y = dense_ranks(points["_x"]), dense_ranks(points["_y"])
+    order = np.lexsort((y, x))
+    x, y, rows = x[order], y[order], points["rows"].to_numpy()[order]
+    quotas = _matrix(plan["draws"])[0, 1:].astype(np.int64)
+    draws = np.vstack([rows, _generator(plan["_lot"][0].as_py()).multinomial(quotas, rows / rows.sum())]).T
+    ranks = _centred_ranks(draws, x) + _matrix(plan["rank_offset"])
+    by_y = np.argsort(y)
+    starts = run_starts(y[by_y])
+    result = points.select(carried).take(order[by_y[starts]])
+    for name, values in (("draws", draws), ("x_sum", draws * ranks)):
+        result = result.append_column(name, to_arrow(np.add.reduceat(values[by_y], starts), _DOUBLES))
+    # The block's sums of squares ride on its first row.
+    squares = [(draws * ranks * ranks).sum(axis=0), *[None] * (len(starts) - 1)]
+    return result.append_column("xx_sum", pa.array(squares, _DOUBLES))
+
+
+def _rank_y(values: pa.Table, carried: Sequence[str]) -> pa.Table:
+    """Per resample, the sums of one y slab, with the y ranks centred on the slab's own middle."""
+    y = dense_ranks(values["_y"])
+    order = np.argsort(y)
+    draws, x_sum = _matrix(values["draws"])[order], _matrix(values["x_sum"])[order]
+    ranks = _centred_ranks(draws, y[order])
+    terms = {
+        "draws": draws,
+        "x_sum": x_sum,
+        "xx_sum": _matrix(values["xx_sum"].drop_null()),
+        "xy_sum": x_sum * ranks,
+        "yy_sum": draws * ranks * ranks,
+    }
+    resamples = np.arange(draws.shape[1])
+    result = values.select(carried).take(np.zeros_like(resamples)).append_column("resample", pa.array(resamples))
+    for name, term in terms.items():
+        result = result.append_column(name, pa.array(term.reshape(-1, len(resamples)).sum(axis=0)))
+    return result
+
+
+def _percentile_interval(per_slab: DataFrame, by: Sequence[str], level: float) -> DataFrame:
+    """Move each slab's y ranks to their place in the group, and take quantiles of the resampled rho."""
+    in_order = Window.partitionBy(*by, "resample").orderBy("_sy")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle = F.sum("draws").over(in_order) - (F.col("draws") + F.sum("draws").over(whole)) / 2
+    rho = "try_divide(sum(xy_sum + middle * x_sum), sqrt(sum(xx_sum) * sum(yy_sum + middle * middle * draws)))"
+    resampled = per_slab.withColumn("middle", middle).groupBy(*by, "resample")
+    tail = (1 - level) / 2
+    return (
+        resampled.agg(F.expr("bigint(sum(draws)) AS n"), F.expr(f"{rho} AS rho"))
+        .groupBy(*by, "n")
+        .agg(
+            F.expr("max(if(resample = 0, rho, NULL)) AS rho_tie_corrected"),
+            F.expr(f"percentile(if(resample > 0, rho, NULL), {tail}) AS ci_low"),
+            F.expr(f"percentile(if(resample > 0, rho, NULL), {1 - tail}) AS ci_high"),
+        )
+    )
+
+
+def _centred_ranks(draws: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The centred mean ranks of ascending ``values``, each drawn as often as its row of ``draws`` says."""
+    starts = run_starts(values)
+    equal = np.add.reduceat(draws, starts)
+    ranks = np.cumsum(equal, axis=0) - (equal + equal.sum(axis=0)) / 2
+    return np.repeat(ranks, np.diff(starts, append=len(values)), axis=0)
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy().reshape(max(len(lists), 1), -1)
