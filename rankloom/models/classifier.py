@@ -10,7 +10,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankloom.functions.values import finite_or_null
 from rankloom.operators.ranks import average_ranks
@@ -71,7 +70,7 @@ def _encode(df: DataFrame, percentiles: dict[str, list[float]]) -> tuple[DataFra
         passed = [0]
         for cut in sorted(set(cuts)):
             passed += [(bisect_left(cuts, cut) + bisect_right(cuts, cut)) / 2, bisect_right(cuts, cut)]
-        share = look_up([count / len(_PERCENTILES) - 0.5 for count in passed], name, T.DoubleType())
+        share = look_up([count / len(_PERCENTILES) - 0.5 for count in passed], name, "double")
         value = finite_or_null(feature)
-        df = Buckets.of_doubles(cuts).assign(df, value, name).withColumn(name, F.when(value.isNotNull(), share).otherwise(0.0))
+        df = Buckets.of_doubles(cuts).assign(df, [value], [name]).withColumn(name, F.when(value.isNotNull(), share).otherwise(0.0))
     return df, names

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from rankloom.functions.draws import check_noise_settings, hashed_draws, perturb
 from rankloom.functions.values import finite_or_null
 from rankloom.models.classifier import fit_rank_classifier
 from rankloom.operators.significance import rank_sum_test
-from rankloom.plans.joins import attach
+from rankloom.plans.joins import attach, union_all
 from rankloom.plans.workspace import materialize
 
 _QUARTILE_ERROR = 0.001
@@ -53,7 +52,7 @@ def accuracy_under_noise(
         return model.score(release.where("_held_out")).select(F.lit(p).alias("p"), F.lit(m_iqr).alias("m_iqr"), label, "score")
 
     with ThreadPoolExecutor(len(settings)) as pool:
-        scores = materialize(reduce(lambda left, right: left.union(right), pool.map(held_out_scores, settings)))
+        scores = materialize(union_all(pool.map(held_out_scores, settings)))
     setting, positive = ["p", "m_iqr"], F.col(label) == 1
     right = ((F.col("score") > 0.5) == positive).cast("int")
     accuracies = scores.groupBy(*setting).agg(F.expr("count(*) AS n_test"), F.avg(right).alias("accuracy"))

@@ -13,7 +13,6 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankloom.functions.values import as_double, is_finite
 from rankloom.plans.blocks import Blocks, map_batches, map_blocks
@@ -53,7 +52,7 @@ def spatial_median(
     starts = sorted(groups.where("_large IS NOT NULL").select("_large", "center_x", "center_y").collect())
     sums = partial(_sums_by_spark, dealt.where("_large IS NOT NULL").select("_large", "_x", "_y"))
     found = _descend(sums, np.array([complex(x, y) for _, x, y in starts]), np.array(large.sizes), tolerance)
-    refined = {name: look_up(values.tolist(), "_large", T.DoubleType()) for name, values in found.items()}
+    refined = {name: look_up(values.tolist(), "_large", "double") for name, values in found.items()}
     return groups.withColumns({name: F.coalesce(value, name) for name, value in refined.items()}).drop("_large")
 
 

@@ -8,7 +8,6 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankloom.functions.values import as_double
 from rankloom.operators.kendall import add_up, count_grid
@@ -85,7 +84,7 @@ def _into_buckets(df: DataFrame, cols: Sequence[str], share: float) -> tuple[Dat
     cuts = df.approxQuantile(list(cols), [index / count for index in range(count + 1)], share / 6)
     buckets = [Buckets.of_doubles(own) for own in cuts]
     for name, own in zip(cols, buckets):
-        df = own.assign(df, F.col(name), f"{name}_bucket")
+        df = own.assign(df, [F.col(name)], [f"{name}_bucket"])
     return df, buckets
 
 
@@ -102,5 +101,5 @@ def _with_bucket_ranks(df: DataFrame, outputs: Mapping[str, str], share: float)
         sizes[index][bucket] = size
     for (name, out), own in zip(outputs.items(), sizes):
         ranks = [through - size / 2 for through, size in zip(accumulate(own), own)]
-        placed = placed.withColumn(out, F.when(F.isnotnull(name), look_up(ranks, f"{name}_bucket", T.DoubleType())))
+        placed = placed.withColumn(out, F.when(F.isnotnull(name), look_up(ranks, f"{name}_bucket", "double")))
     return placed.drop(*names), sum(sizes[0])

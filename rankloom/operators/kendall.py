@@ -15,7 +15,6 @@ only counted, never shuffled.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.values import complete_or_null
 from rankloom.plans.blocks import Blocks, dense_ranks, map_blocks, run_starts
+from rankloom.plans.joins import union_all
 from rankloom.plans.slabs import cut_slabs, is_split, is_tied, max_slab_rows
 from rankloom.plans.workspace import materialize
 
@@ -102,8 +102,7 @@ def count_grid(cells: DataFrame, by: Sequence[str], side: int) -> list[DataFrame
 
 def add_up(parts: Sequence[DataFrame], by: Sequence[str], tallies: Sequence[str]) -> DataFrame:
     """Total the tallies of several partial counts per group. A part may lack some of them."""
-    union = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    return union.groupBy(*by).agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in tallies])
+    return union_all(parts).groupBy(*by).agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in tallies])
 
 
 def _count_points(points: DataFrame, by: Sequence[str]) -> list[DataFrame]:

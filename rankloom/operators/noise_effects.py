@@ -21,6 +21,7 @@ from rankloom.operators.order import median
 from rankloom.operators.ranks import average_rank, average_ranks
 from rankloom.operators.spearman import classic_rho, spearman
 from rankloom.plans.blocks import Blocks, map_blocks
+from rankloom.plans.joins import union_all
 from rankloom.plans.workspace import materialize
 
 _EXTRAPOLATED_TRIALS = 5
@@ -95,7 +96,7 @@ def effect_on_correlation(
     rho = spearman(noisy, "_x", "_y", ["m"])
     tau = concordance_counts(noisy, "_x", "_y", ["m"]).select("m", pair_measure("tau_a"))
     settings = df.sparkSession.range(1).select(_each(magnitudes).alias("m"))
-    parts = settings.unionByName(rho, allowMissingColumns=True).unionByName(tau, allowMissingColumns=True)
+    parts = union_all([settings, rho, tau])
     return parts.groupBy("m").agg(F.expr("coalesce(max(n), 0) AS n"), F.expr("max(rho) AS rho"), F.expr("max(tau_a) AS tau_a"))
 
 

@@ -6,8 +6,10 @@ the wanted positions, and only the values of those are shuffled.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import types as T
 
 from rankloom.functions.values import as_double, comparable, middle_of_sorted, midpoint, nan_to_null, require_numeric
 from rankloom.operators.ranks import with_standing
+from rankloom.plans.buckets import constant_array, look_up
 from rankloom.plans.slabs import SLAB, Slabs, cut_slabs, is_split, is_tied, measure
 
 #: The positions of the two middle values, which coincide for odd ``n``.
@@ -30,24 +33,11 @@ def values_at(df: DataFrame, col: str, positions: Mapping[str, str | int], by: S
     missing: ``{"largest": "n - 1"}``. Returns ``by…, n`` and one column per name, in the type of
     ``col``; it is null where the position does not exist.
     """
-    values = df.select(*by, comparable(df, col).alias("_value"))
-    [slabs] = measure(values, cut_slabs(values, [["_value"]], by, per_task=_SLABS_PER_TASK))
-    offsets = {name: f"(({position}) - _before)" for name, position in positions.items()}
-    inside = {name: f"{offset} >= 0 AND {offset} < _size" for name, offset in offsets.items()}
-    if slabs.groups:
-        extent = {"n": slabs.group_size(), "_before": slabs.size_before(), "_size": slabs.slab_size()}
-        wanted = F.expr(" OR ".join(["n = 0", *inside.values()]))
-        placed = slabs.assign(values).withColumns(extent).where(~is_split() | wanted)
-    else:
-        placed = slabs.assign(values)
-    found = {
-        name: F.expr(f"CASE WHEN {inside[name]} THEN coalesce(_tied, get(_sorted, int({offset}))) END")
-        for name, offset in offsets.items()
-    }
-    runs = sorted_slabs(placed, slabs)
+    runs, slabs = _slabs_holding(df, col, list(positions.values()), by)
+    found = {name: _value_at(position) for name, position in positions.items()}
     if by and not slabs.groups:
-        return runs.select(*by, "n", *[value.alias(name) for name, value in found.items()])
-    picked = [F.max(value).alias(name) for name, value in found.items()]
+        return runs.select(*by, "n", *[F.expr(f"{value} AS {name}") for name, value in found.items()])
+    picked = [F.expr(f"max({value}) AS {name}") for name, value in found.items()]
     return runs.groupBy(*by).agg(F.expr("coalesce(max(n), 0) AS n"), *picked)
 
 
@@ -58,10 +48,9 @@ def order_statistic(df: DataFrame, col: str, positions: Sequence[str | int], by:
     """
     if not positions or any(isinstance(position, int) and position < 0 for position in positions):
         raise ValueError("positions must be given and cannot be negative")
-    named = {f"_at{index}": position for index, position in enumerate(positions)}
-    entries = ", ".join(f"struct(bigint({position}) AS position, {name} AS value)" for name, position in named.items())
-    found = values_at(df, col, named, by).select(*by, F.expr(f"inline(array_distinct(array({entries})))"))
-    return found.where(F.isnotnull("value"))
+    runs, _ = _slabs_holding(df, col, positions, by)
+    listed = runs.withColumn("position", F.expr(f"explode(array_distinct({_array_of(positions)}))"))
+    return listed.select(*by, "position", F.expr(f"{_value_at('position')} AS value")).where("value IS NOT NULL")
 
 
 def with_median(middles: DataFrame, out: str = "median") -> DataFrame:
@@ -203,6 +192,35 @@ def sorted_slabs(placed: DataFrame, slabs: Slabs) -> DataFrame:
     return runs.withColumns({"n": F.coalesce(slabs.group_size(), "_size"), "_before": slabs.size_before()})
 
 
+def _slabs_holding(df: DataFrame, col: str, positions: Sequence[str | int], by: Sequence[str]) -> tuple[DataFrame, Slabs]:
+    """The :func:`sorted_slabs` of whole groups, and those of split groups that hold a wanted position."""
+    values = df.select(*by, comparable(df, col).alias("_value"))
+    [slabs] = measure(values, cut_slabs(values, [["_value"]], by, per_task=_SLABS_PER_TASK))
+    placed = slabs.assign(values)
+    if slabs.groups:
+        ends = [list(accumulate(slabs.sizes[own.start : own.stop])) for own in slabs.groups]
+        counts = constant_array([str(own[-1]) for own in ends], "bigint")
+        [[targets]] = df.sparkSession.sql(f"SELECT transform({counts}, n -> {_array_of(positions)}) FROM VALUES (0)").collect()
+        wanted = [False] * slabs.count
+        for own, own_ends, own_targets in zip(slabs.groups, ends, targets):
+            # Positions that do not exist stand for the nearest that does, so the group still gets its row.
+            holding = [bisect_right(own_ends, min(max(target or 0, 0), own_ends[-1] - 1)) for target in own_targets]
+            for index in holding if own_ends[-1] else range(len(own)):
+                wanted[own[index]] = True
+        placed = placed.where(~is_split() | look_up(wanted, SLAB, "boolean"))
+    return sorted_slabs(placed, slabs), slabs
+
+
+def _array_of(positions: Sequence[str | int]) -> str:
+    return f"array({', '.join(f'bigint({position})' for position in positions)})"
+
+
+def _value_at(position: str | int) -> str:
+    """SQL for the value at a position if the row of :func:`sorted_slabs` holds it, and else null."""
+    offset = f"(({position}) - _before)"
+    return f"CASE WHEN {offset} >= 0 AND {offset} < _size THEN coalesce(_tied, get(_sorted, int({offset}))) END"
+
+
 def _ratio(share: float) -> Fraction:
     """A share as an exact fraction of at most six digits, so that positions need no floating point."""
     if not 0 <= share <= 1:

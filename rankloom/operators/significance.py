@@ -7,7 +7,6 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankloom.functions.values import as_double, comparable, require_numeric
 from rankloom.operators.kendall import concordance_counts
@@ -168,5 +167,5 @@ def with_q_values(df: DataFrame, p_value: str, out: str = "q_value") -> DataFram
             least[slab] = value
     from_here_on = list(accumulate(reversed(least), min))[::-1]
     running = F.min(out).over(slabs.window().orderBy(F.desc_nulls_first(p_value)))
-    q_value = F.when(F.isnotnull(out), F.least(running, look_up(from_here_on[1:], SLAB, T.DoubleType())))
+    q_value = F.when(F.isnotnull(out), F.least(running, look_up(from_here_on[1:], SLAB, "double")))
     return slabs.gather(scaled).select(*df.columns, q_value.alias(out))

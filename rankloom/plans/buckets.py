@@ -3,69 +3,93 @@
 from __future__ import annotations
 
 import json
+import re
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# JSON settings under which timestamps keep their microseconds.
-EXACT_JSON = {
-    "timeZone": "UTC",
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+#: SQL for the JSON settings under which timestamps keep their microseconds.
+EXACT_JSON = """map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
+                    'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 
-def _constant_array(items: Iterable[str], kind: T.DataType) -> Column:
-    """An array of JSON values, which the optimizer folds into one literal however long it is."""
-    return F.from_json(F.lit(f"[{','.join(items)}]"), T.ArrayType(kind), EXACT_JSON)
+def constant_array(items: Iterable[str], kind: str) -> str:
+    """SQL for an array of JSON values, which is parsed as one token and folded into one literal."""
+    # A quote would end the SQL string and a dollar sign could start a variable, so both become JSON escapes.
+    text = re.sub("['$]", lambda found: f"\\u{ord(found[0]):04x}", ",".join(items))
+    return f"from_json(r'[{text}]', 'array<{kind}>', {EXACT_JSON})"
 
 
-def look_up(numbers: Iterable[float | None], index: Column | str, kind: T.DataType) -> Column:
-    """``numbers[index]`` as a column; null where the index is negative or past the end."""
-    return F.get(_constant_array(map(json.dumps, numbers), kind), index)
+def look_up(numbers: Iterable[float | None], index: str, kind: str) -> Column:
+    """``numbers[index]`` as a column of SQL type ``kind``; null where the index is out of range."""
+    return F.expr(f"get({constant_array(map(json.dumps, numbers), kind)}, {index})")
+
+
+class Cut(NamedTuple):
+    """A cut point: one JSON value per key column, of which the first ``shared`` equal the previous cut's."""
+
+    values: Sequence[str]
+    shared: int = 0
 
 
 class Buckets:
-    """The buckets that ascending cut points define.
+    """The buckets that distinct, ascending cut points define. ``kinds`` are the SQL types of the key.
 
     Cut ``i`` has the odd bucket ``2i + 1`` to itself, and the even buckets hold what lies between
     cuts. A very frequent value is bound to be picked as a cut, so it ends up alone in a bucket whose
-    rows are known to be equal and never have to be brought together or sorted.
-
-    ``cuts`` are JSON values of type ``kind``, which may be any type that Spark can order.
+    rows are known to be equal and never have to be brought together or sorted. Null sorts first.
     """
 
-    def __init__(self, cuts: Sequence[str], kind: T.DataType):
-        self.cuts = list(cuts)
-        self.kind = kind
+    def __init__(self, cuts: Sequence[Cut], kinds: Sequence[str]):
+        self.cuts = cuts
+        self.kinds = kinds
 
     @classmethod
     def of_doubles(cls, cuts: Iterable[float]) -> Buckets:
         """Buckets around the distinct ones of some numbers."""
-        return cls([json.dumps(float(cut)) for cut in sorted(set(cuts))], T.DoubleType())
+        return cls([Cut([json.dumps(float(cut))]) for cut in sorted(set(cuts))], ["double"])
 
     def __len__(self) -> int:
         return 2 * len(self.cuts) + 1
 
-    def assign(self, df: DataFrame, key: Column, out: str) -> DataFrame:
-        """Add the bucket of ``key`` as the column ``out``."""
-        df = df.withColumns({"_key": key.cast(self.kind), "_node": F.lit(0)})
-        for step in self._search_steps:
-            df = df.withColumn("_node", step)
-        # Filters are not pushed through an explode. Without it, a filter on the bucket would be
-        # rewritten in terms of the key and double in size with every step.
-        return df.withColumn(out, F.expr("explode(array(_node))")).drop("_key", "_node")
-
-    @cached_property
-    def _search_steps(self) -> list[Column]:
-        """A binary search, one projection per level, and a last step that tests for equality."""
-        key, node, doubled = F.col("_key"), F.col("_node"), F.expr("_node * 2")
-        next_up = F.expr("_node * 2 + 1")
-        strides = [2**level for level in reversed(range(len(self.cuts).bit_length()))]
-        levels = [self.cuts[stride - 1 :: 2 * stride] for stride in strides]
-        tests = [F.get(_constant_array(level, self.kind), node) < key for level in levels]
-        tests.append(F.get(_constant_array(self.cuts, self.kind), node) == key)
-        return [F.when(test, next_up).otherwise(doubled) for test in tests]
+    def assign(self, df: DataFrame, key: Sequence[Column], outs: Sequence[str | None]) -> DataFrame:
+        """Add the bucket of the ``key`` columns under the last name of ``outs``.
+
+        Each earlier name, unless it is None, gets the bucket of the key up to that column, among the
+        distinct cuts up to that column. The columns are searched one after the other, since comparing
+        plain values is several times faster than comparing structs.
+        """
+        df = df.drop(*filter(None, outs))
+        searched = df.withColumns({f"_key{depth}": column for depth, column in enumerate(key)})
+        steps = [step for depth in range(len(key)) for step in self._search(depth)]
+        found = ", ".join(f"_bucket{depth} AS {out}" for depth, out in enumerate(outs) if out)
+        # Filters are not pushed through a generator. Without it, a filter on the bucket would be
+        # rewritten in terms of the key and double in size with every step of the search.
+        return searched.selectExpr("*", *steps).select(df["*"], F.expr(f"inline(array(struct({found})))"))
+
+    def _entries(self, depth: int) -> list[int]:
+        """The cuts that differ from their predecessor within the key columns up to ``depth``."""
+        return [index for index, cut in enumerate(self.cuts) if cut.shared <= depth]
+
+    def _search(self, depth: int) -> list[str]:
+        """A binary search of one key column, as a chain of SQL aliases that ends in ``_bucket<depth>``."""
+        entries, kind, key = self._entries(depth), self.kinds[depth], f"_key{depth}"
+        values = [self.cuts[index].values[depth] for index in entries]
+        steps, first, stop, node = [], "0", str(len(entries)), "0"
+        if depth:
+            # Only the entries that equal the row in the earlier columns are compared; there may be none.
+            starts = [str(bisect_left(entries, index)) for index in [*self._entries(depth - 1), len(self.cuts)]]
+            first, stop = f"_first{depth}", f"_stop{depth}"
+            steps.append(f"get({constant_array(starts, 'int')}, shiftright(_bucket{depth - 1}, 1)) AS {first}")
+            steps.append(f"get({constant_array(starts, 'int')}, shiftright(_bucket{depth - 1} + 1, 1)) AS {stop}")
+        for level in reversed(range(len(entries).bit_length())):
+            entry = f"(shiftleft({node}, {level + 1}) | {2**level - 1})"
+            value = f"get({constant_array(values[2**level - 1 :: 2 ** (level + 1)], kind)}, {node})"
+            passed = f"{entry} < {first} OR {entry} < {stop} AND coalesce({value} < {key}, {key} IS NOT NULL)"
+            steps.append(f"shiftleft({node}, 1) | int({passed}) AS _node{depth}_{level}")
+            node = f"_node{depth}_{level}"
+        equal = f"{node} < {stop} AND get({constant_array(values, kind)}, {node}) <=> {key}"
+        return [*steps, f"shiftleft({node}, 1) | int({equal}) AS _bucket{depth}"]

@@ -6,14 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankloom.plans.buckets import look_up
 from rankloom.plans.slabs import MAX_SLAB_ROWS, cut_slabs, measure
 
 
 class LargeGroups:
-    """The groups of ``df`` that hold two or more shares of work, of which there is a bounded number.
+    """The groups of ``df`` that hold several shares of work, of which there is a bounded number.
 
     A share is ``share_rows`` rows, or by default as many as a slab. ``sizes`` lists the row counts of
     the large groups, and a group's index in that list is its number.
@@ -31,8 +30,8 @@ class LargeGroups:
         """Add the number of a large group as ``_large``, null in others, and the group's ``_shares``."""
         if not self.sizes:
             return df.withColumns({"_large": F.expr("int(NULL)"), "_shares": F.lit(1)})
-        numbers = look_up(map(self._numbers.get, range(self._slabs.count)), "_large", T.IntegerType())
-        shares = look_up([size // self._share_rows for size in self.sizes], "_large", T.IntegerType())
+        numbers = look_up(map(self._numbers.get, range(self._slabs.count)), "_large", "int")
+        shares = look_up([size // self._share_rows for size in self.sizes], "_large", "int")
         placed = self._slabs.assign(df.withColumn("_same", F.lit(0)), "_large").withColumn("_large", numbers)
         return placed.withColumn("_shares", F.coalesce(shares, F.lit(1))).drop("_same")
 

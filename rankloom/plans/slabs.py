@@ -20,13 +20,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankloom.plans.buckets import EXACT_JSON, Buckets, look_up
+from rankloom.plans.buckets import EXACT_JSON, Buckets, Cut, look_up
 
 #: Session setting that fixes the rows per slab. By default they follow from the size of the input.
 SLAB_ROWS_SETTING = "spark.rankloom.slabRows"
@@ -45,6 +45,10 @@ MAX_SLAB_ROWS = 1_000_000
 MAX_SLABS = 131_072
 SAMPLES_PER_SLAB = 32
 
+# Splitting costs a pass over the input, which a group of fewer slabs or an input of fewer rows does not repay.
+_MIN_SLABS_PER_GROUP = 3
+_MIN_INPUT_ROWS = 250_000
+
 _SAMPLE_SEED = 0x5AB5_0001_7E57
 _LOT_SEED = 0x5AB5_0002_7E57
 _BEFORE, _INSIDE, _AFTER = 0, 1, 2
@@ -88,16 +92,21 @@ class Slabs:
         """Add every row's slab as the column ``out``."""
         if not self.groups:
             return df.withColumn(out, F.lit(WHOLE))
-        slab_of_bucket = [WHOLE] * len(self.buckets)
-        for slabs in self.groups:
-            slab_of_bucket[slabs.start : slabs.stop] = slabs
-        placed = self.buckets.assign(df, _sort_key(self.by, self.order), out)
-        return placed.withColumn(out, look_up(slab_of_bucket, out, T.IntegerType()))
+        key = _key_columns(df, self.by, self.order)
+        outs = [*[None] * (len(key) - 1), out]
+        if not self.by:
+            return self.buckets.assign(df, key, outs)
+        # Two spare numbers per group keep the last slab of one group apart from the first of the next.
+        outs[len(self.by) - 1] = "_group"
+        slab = F.expr(f"if((_group & 1) = 1, {out} + _group - 1, {WHOLE})")
+        return self.buckets.assign(df, key, outs).withColumn(out, slab).drop("_group")
 
     def separate(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of whole groups, and the rows of split groups."""
-        placed = self.assign(df)
-        return placed.where(~is_split()).drop(SLAB), placed.where(is_split()).drop(SLAB)
+        if not (self.groups and self.by):
+            return df.where(F.lit(not self.groups)), df.where(F.lit(bool(self.groups)))
+        placed = self.buckets.assign(df, _key_columns(df, self.by, []), [*[None] * (len(self.by) - 1), "_group"])
+        return placed.where("(_group & 1) = 0").drop("_group"), placed.where("(_group & 1) = 1").drop("_group")
 
     def gather(self, df: DataFrame, scatter: Column | None = None) -> DataFrame:
         """Add the slab column and shuffle the rows so that :meth:`window` sees one slab at a time.
@@ -121,21 +130,21 @@ class Slabs:
 
     def slab_size(self) -> Column:
         """The measured size of the row's slab; null in a whole group."""
-        return look_up(self.sizes, SLAB, T.LongType())
+        return look_up(self.sizes, SLAB, "bigint")
 
     def size_before(self) -> Column:
         """The measured size of the group's earlier slabs; 0 in a whole group."""
         offsets = [0] * self.count
         for slabs in self.groups:
             offsets[slabs.start + 1 : slabs.stop] = accumulate(self.sizes[slabs.start : slabs.stop - 1])
-        return F.coalesce(look_up(offsets, SLAB, T.LongType()), F.lit(0))
+        return F.coalesce(look_up(offsets, SLAB, "bigint"), F.lit(0))
 
     def group_size(self) -> Column:
         """The measured size of the row's group; null in a whole group."""
         totals = [0] * self.count
         for slabs in self.groups:
             totals[slabs.start : slabs.stop] = [sum(self.sizes[slabs.start : slabs.stop])] * len(slabs)
-        return look_up(totals, SLAB, T.LongType())
+        return look_up(totals, SLAB, "bigint")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -163,16 +172,19 @@ def cut_slabs(
     spark = df.sparkSession
     most = max_slab_rows(spark, max_rows)
     fewest = min(most, max_slab_rows(spark, MIN_SLAB_ROWS))
-    keys = df.select(*[_sort_key(by, order).alias(f"key{i}") for i, order in enumerate(orders)])
+    keys = [F.struct(*[column.alias(f"c{i}") for i, column in enumerate(_key_columns(df, by, order))]) for order in orders]
+    keys = df.select(*[key.alias(f"key{index}") for index, key in enumerate(keys)])
     wanted = min(per_task * shuffle_partitions(spark), MAX_SLABS)
     rows, marks = _sample_marks(keys, wanted, fewest)
+    if rows < min(_MIN_INPUT_ROWS, 2 * most):
+        return [Slabs(tuple(by), tuple(order)) for order in orders]
     if rows > wanted * most and wanted < MAX_SLABS:
         wanted = min(math.ceil(rows / most), MAX_SLABS)
         rows, marks = _sample_marks(keys, wanted, fewest)
     slab_rows = max(fewest, math.ceil(rows / wanted))
     return [
-        _slabs_from_marks(Slabs(tuple(by), tuple(order), rows=slab_rows), order_marks, key.dataType)
-        for order, order_marks, key in zip(orders, marks, keys.schema.toNullable())
+        _cut_at_marks(Slabs(tuple(by), tuple(order), rows=slab_rows), own_marks, key.dataType)
+        for order, own_marks, key in zip(orders, marks, keys.schema)
     ]
 
 
@@ -200,18 +212,16 @@ def measure(df: DataFrame, layouts: Sequence[Slabs], weight: str | None = None)
     return [replace(slabs, sizes=own) for slabs, own in zip(layouts, sizes)]
 
 
-def _sort_key(by: Sequence[str], order: Sequence[str]) -> Column:
-    """A key that sorts group by group. ``edge`` leaves room for a cut just before and after a group."""
-
-    def packed(names: Sequence[str]) -> Column:
-        if len(names) > 1:
-            return F.struct(*[F.col(name).alias(f"c{i}") for i, name in enumerate(names)])
-        return F.col(names[0]) if names else F.lit(0)
+def _key_columns(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[Column]:
+    """The columns that sort the rows group by group, with a struct in the order taken apart."""
+    key = [F.col(name) for name in by]
+    for name in order:
+        kind = df.schema[name].dataType
+        key += [F.col(name)[part] for part in kind.names] if isinstance(kind, T.StructType) else [F.col(name)]
+    return key
 
-    return F.named_struct(F.lit("group"), packed(by), F.lit("edge"), F.lit(_INSIDE), F.lit("place"), packed(order))
 
-
-def _sample_marks(keys: DataFrame, wanted: int, fewest_rows: int) -> tuple[float, list[list[Row]]]:
+def _sample_marks(keys: DataFrame, wanted: int, fewest_rows: int) -> tuple[float, list[list[Cut]]]:
     """Estimate the row count, and pick up to ``wanted`` evenly spaced values of each key column.
 
     A thin first sample keeps the pass cheap. Its rows draw lots, and of those whose lots fall into
@@ -229,34 +239,29 @@ def _sample_marks(keys: DataFrame, wanted: int, fewest_rows: int) -> tuple[float
         F.expr(f"filter(sort_array(collect_list(keys.{name})), (mark, i) -> i % {stride} = {stride // 2}) AS {name}")
         for name in keys.columns
     ]
-    options = ", ".join(f"'{key}', '{value}'" for key, value in EXACT_JSON.items())
-    described = [
-        f"""transform({name}, (mark, i) -> struct(
-                to_json(array(mark.group), map({options})) AS group,
-                to_json(array(mark.place), map({options})) AS place,
-                i > 0 AND mark.group <=> get({name}, i - 1).group AS same_group,
-                mark <=> get({name}, i - 1) AS repeated))"""
-        for name in keys.columns
-    ]
-    drawn, *marks = sample.agg(F.expr("sum(drawn) AS drawn"), *spaced).selectExpr("drawn", *described).collect()[0]
-    return (drawn or 0) / rate, marks
-
-
-def _slabs_from_marks(slabs: Slabs, marks: Sequence[Row], key_type: T.DataType) -> Slabs:
-    """Cut every group that has two or more marks at its marks, and fence it off from its neighbours."""
-    starts = [index for index, mark in enumerate(marks) if not mark.same_group]
-    cuts: list[str] = []
-    groups = []
-    for start, stop in zip(starts, [*starts[1:], len(marks)]):
-        if stop - start < 2:
-            continue
-        first = marks[start]
-        inner = [_cut(mark, _INSIDE) for mark in marks[start:stop] if not mark.repeated]
-        groups.append(range(2 * len(cuts) + 2, 2 * (len(cuts) + len(inner)) + 3))
-        cuts += [_cut(first, _BEFORE), *inner, _cut(first, _AFTER)]
-    return replace(slabs, groups=groups, buckets=Buckets(cuts, key_type))
-
-
-def _cut(mark: Row, edge: int) -> str:
-    """A sort key as JSON. The mark's parts arrive as arrays of one element, whose brackets go."""
-    return f'{{"group":{mark.group[1:-1]},"edge":{edge},"place":{mark.place[1:-1]}}}'
+    marks = sample.agg(F.expr("sum(drawn) AS drawn"), *spaced)
+    drawn, *found = marks.selectExpr("drawn", *[_as_cuts(key.name, key.dataType.names) for key in keys.schema]).collect()[0]
+    return (drawn or 0) / rate, [[Cut(*mark) for mark in own] for own in found]
+
+
+def _as_cuts(marks: str, parts: Sequence[str]) -> str:
+    """SQL that turns an array of ascending structs into the fields of :class:`Cut`."""
+    values = [f"regexp_replace(to_json(array(mark.{part}), {EXACT_JSON}), r'\\A.|.\\z', '')" for part in parts]
+    differs = [f"i = 0 OR NOT mark.{part} <=> get({marks}, i - 1).{part}" for part in parts]
+    shared = f"array_position(array({', '.join(differs)}, true), true) - 1"
+    return f"transform({marks}, (mark, i) -> struct(array({', '.join(values)}), {shared}))"
+
+
+def _cut_at_marks(slabs: Slabs, marks: Sequence[Cut], key: T.StructType) -> Slabs:
+    """Cut every group that has enough marks at its distinct marks."""
+    starts = [index for index, mark in enumerate(marks) if index == 0 or mark.shared < len(slabs.by)]
+    cuts, groups, shared = [], [], 0
+    for start, stop in pairwise([*starts, len(marks)]):
+        shared = min(shared, marks[start].shared)
+        if stop - start >= _MIN_SLABS_PER_GROUP:
+            own = [Cut(marks[start].values, shared), *(mark for mark in marks[start + 1 : stop] if mark.shared < len(key))]
+            first = 2 * (len(cuts) + len(groups))
+            groups.append(range(first, first + 2 * len(own) + 1))
+            cuts += own
+            shared = len(key)
+    return replace(slabs, groups=groups, buckets=Buckets(cuts, [part.dataType.simpleString() for part in key]))
