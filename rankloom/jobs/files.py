@@ -10,7 +10,7 @@ on. By default it lists the files under the path. A file without lines is ``ok``
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from rankloom.functions.draws import change_tag, check_noise_settings, fresh_see
 from rankloom.operators.kendall import concordance_counts, pair_measure
 from rankloom.operators.order import median
 from rankloom.operators.spearman import spearman
-from rankloom.plans.joins import attach
+from rankloom.plans.joins import attach, union_all
 from rankloom.plans.workspace import materialize
 from rankloom.sources.stored import BatchFolder, StoredTable
 from rankloom.sources.text import (
@@ -75,14 +75,18 @@ def add_noise_to_files(
     """
     check_noise_settings(p, m)
     lines = read_numbered(spark, path, parse_list_lines)
-    faults = line_counts(lines.where("status = 'bad'"), "file").select("file", "n_bad", "first_bad_line")
-    failed = StoredTable(spark, f"{output}/failed", faults.schema).replace(faults)
+    failed = failed_files(spark, output).replace(_line_counts(lines.where("status = 'bad'"), "file"))
     valid = attach(lines, failed, ["file"]).where("n_bad IS NULL").withColumns({"p": F.lit(p), "m": F.lit(m)})
     noisy = with_line_noise(valid, "file", fresh_seed() if seed is None else seed)
     BatchFolder(spark, f"{output}/reports").write_once(None, lambda new: write_reports(noisy, "file", new.path), full=True)
     return noisy
 
 
+def failed_files(spark: SparkSession, output: str) -> StoredTable:
+    """The table in which :func:`add_noise_to_files` lists the files that it could not read."""
+    return StoredTable(spark, f"{output}/failed", "file string, n_bad bigint, first_bad_line bigint")
+
+
 def with_line_noise(lines: DataFrame, report: str, seed: int) -> DataFrame:
     """``report, line_no, original, noisy, tag`` from numbered lines that carry their own ``p`` and ``m``.
 
@@ -106,9 +110,7 @@ def load_files(spark: SparkSession, path: str, output: str, layout: str, strict:
     ``<output>/quarantine``. A rerun replaces both. With ``strict``, a bad line raises
     :class:`BadLineError` before anything is written.
     """
-    if layout not in PARSERS:
-        raise ValueError(f"the layout must be one of {', '.join(PARSERS)}, not {layout!r}")
-    lines = read_numbered(spark, path, PARSERS[layout])
+    lines = read_numbered(spark, path, _parser(layout))
     bad = lines.where("status = 'bad'").select("file", "line_no", "raw_line")
     first = bad.orderBy("file", "line_no").first() if strict else None
     if first:
@@ -120,21 +122,31 @@ def load_files(spark: SparkSession, path: str, output: str, layout: str, strict:
     return typed
 
 
-def validate_files(files: DataFrame, lines: dict[str, DataFrame], key: str) -> DataFrame:
-    """Count the lines of each file by class, before any job runs on them.
+def validate_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
+    """Check files of one layout before any job runs on them. Returns what :func:`count_lines` does."""
+    lines = read_numbered(spark, path, _parser(layout))
+    return count_lines(list_files(spark, path).withColumn("layout", F.lit(layout)), {layout: lines}, "file")
+
+
+def count_lines(files: DataFrame, lines: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """Count the lines of each file by class, and find its first bad one.
 
     ``files`` has ``key`` and ``layout``, and ``lines`` maps a layout to its parsed, numbered lines. Returns
     ``key, n_lines, n_usable, n_missing, n_dropped, n_bad, first_bad_line`` for every file.
     """
-    first, *others = [line_counts(parsed, key).withColumn("layout", F.lit(layout)) for layout, parsed in lines.items()]
-    for other in others:
-        first = first.unionByName(other)
-    counted = files.select(key, "layout").join(first, [key, "layout"], "left").drop("layout")
+    counts = [_line_counts(parsed, key).withColumn("layout", F.lit(layout)) for layout, parsed in lines.items()]
+    counted = files.select(key, "layout").join(union_all(counts), [key, "layout"], "left").drop("layout")
     return counted.fillna(0, [name for name in counted.columns if name.startswith("n_")])
 
 
-def line_counts(parsed: DataFrame, key: str) -> DataFrame:
-    """The columns of :func:`validate_files` for the files that have lines."""
+def _parser(layout: str) -> Parser:
+    if layout not in PARSERS:
+        raise ValueError(f"the layout must be one of {', '.join(PARSERS)}, not {layout!r}")
+    return PARSERS[layout]
+
+
+def _line_counts(parsed: DataFrame, key: str) -> DataFrame:
+    """The columns of :func:`count_lines` for the files that have lines."""
     classes = {"n_usable": "ok", "n_missing": "missing", "n_dropped": "dropped", "n_bad": "bad"}
     per_class = parsed.groupBy(key, "status").agg(F.expr("count(*) AS lines"), F.expr("min(line_no) AS first"))
     return per_class.groupBy(key).agg(

@@ -4,3 +4,24 @@ Every report is a function of ``(spark, data_dir)``, where ``data_dir`` holds on
 per table. Where SQL can state a report, a ``*_SQL`` constant beside it does so in the plainest form,
 in DuckDB's dialect; the tests compare the two.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+_MODULES = ("medians", "cleaning", "ranks", "correlations", "timeseries", "significance", "noise", "estimates", "models", "upkeep")
+
+
+def all_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every report by name: the public functions of this package's report modules."""
+    modules = [import_module(f"{__name__}.{name}") for name in _MODULES]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

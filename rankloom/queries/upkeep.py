@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rankloom.jobs.corrections import CorrectedReadings
 from rankloom.jobs.daily_medians import DailyMedians
-from rankloom.jobs.files import validate_files
+from rankloom.jobs.files import count_lines
 from rankloom.plans.workspace import scratch_folder
 from rankloom.queries import plain_sql as sql
 from rankloom.queries.inputs import NOISE_M, NOISE_P, NOISE_SEED
@@ -35,7 +35,7 @@ def validate_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "list": parse_list_lines(read_table(spark, data_dir, "list_lines")),
         "pairs": parse_pair_lines(read_table(spark, data_dir, "pair_lines")),
     }
-    return validate_files(read_table(spark, data_dir, "input_files"), lines, "file_id")
+    return count_lines(read_table(spark, data_dir, "input_files"), lines, "file_id")
 
 
 VALIDATE_INPUT_FILES_SQL = f"""

@@ -4,16 +4,22 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from functools import cache
+from typing import NamedTuple
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
+from rankloom.plans.slabs import SLAB_ROWS_SETTING
 from rankloom.sources.tables import SCHEMAS
 
+#: Settings under which a group of a hundred rows is split and no table is broadcast.
+CLUSTER_LIKE = {SLAB_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def local_session() -> SparkSession:
     """A session whose time zone is not UTC, so that any reliance on it shows."""
@@ -58,10 +64,30 @@ def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+def select(folder: str, sql: str) -> list[tuple]:
+    return run_sql(folder, sql)[1]
+
+
+class Result(NamedTuple):
+    columns: list[str]
+    rows: list[Row]
+
+
+def run_side_by_side(spark: SparkSession, folder: str, reports: Iterable[Callable]) -> dict[Callable, Future[Result]]:
+    """Run reports in parallel threads. On small tables they mostly wait for planning, so this saves minutes."""
+
+    def run(report: Callable) -> Result:
+        result = report(spark, folder)
+        return Result(result.columns, result.collect())
+
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        return {report: pool.submit(run, report) for report in reports}
+
+
+def assert_matches_sql(result: Result, folder: str, sql: str) -> None:
     columns, rows = run_sql(folder, sql)
     assert result.columns == columns
-    assert_rows(result, rows)
+    assert_rows(result.rows, rows)
 
 
 def assert_rows(result: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9) -> None:
