@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankloom.jobs.corrections import CorrectedReadings
 from rankloom.jobs.daily_medians import DailyMedians
@@ -121,9 +120,8 @@ STREAM_KENDALL_SQL = f"""
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by the stream of newer readings against the quartiles of the older ones."""
-    is_history = F.col("received_at") < ALERTS_FROM
-    job = OutlierAlertStream(spark, scratch_folder(spark, "alerts"), read_table(spark, data_dir, "readings").where(is_history))
-    run_available(job.writer(stream_table(spark, data_dir, "readings").where(~is_history)))
+    job = OutlierAlertStream(spark, scratch_folder(spark, "alerts"), read_table(spark, data_dir, "readings"), ALERTS_FROM)
+    run_available(job.writer(stream_table(spark, data_dir, "readings")))
     return job.read()
 
 

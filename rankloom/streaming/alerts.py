@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,13 +21,15 @@ _HISTORY = "history"
 class OutlierAlertStream:
     """Appends a row to ``<output>/alerts`` for each reading outside its series' fences, once.
 
-    The fences are learnt from a history of readings at the first start and stored in
-    ``<output>/fences``, so neither the stream nor a restart moves them.
+    The fences are learnt at the first start from the readings of ``history`` that were received before
+    ``since``, and only later readings raise alerts. The fences are stored in ``<output>/fences``, so
+    neither the stream nor a restart moves them.
     """
 
-    def __init__(self, spark: SparkSession, output: str, history: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, history: DataFrame, since: datetime):
         self.output = output
-        self.history = history
+        self.history = history.where(F.col("received_at") < since)
+        self.since = since
         fences = "low_fence double, high_fence double"
         self.fences = StoredTable(spark, f"{output}/fences", f"series_id bigint, {fences}")
         self.alerts = StoredTable(spark, f"{output}/alerts", f"reading_id bigint, series_id bigint, value double, {fences}")
@@ -35,7 +39,7 @@ class OutlierAlertStream:
         if not self.fences.has(_HISTORY):
             history = materialize(_usable(self.history).dropDuplicates(["reading_id"]).drop("reading_id"))
             self.fences.append(_HISTORY, outlier_fences(history, "value", ["series_id"]))
-        return for_each_batch(_usable(readings), self.output, self._take)
+        return for_each_batch(_usable(readings.where(F.col("received_at") >= self.since)), self.output, self._take)
 
     def read(self) -> DataFrame:
         """``reading_id, series_id, value, low_fence, high_fence`` so far."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -10,11 +11,14 @@ from contextlib import contextmanager
 from decimal import Decimal
 from functools import cache
 from typing import NamedTuple
+from unittest.mock import patch
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from rankloom.plans.slabs import SLAB_ROWS_SETTING
+from rankloom.sources.stored import Batch, BatchFolder
 from rankloom.sources.tables import SCHEMAS
 
 #: Settings under which a group of a hundred rows is split and no table is broadcast.
@@ -53,6 +57,23 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+@contextmanager
+def stop_at_write(count: int) -> Iterator[None]:
+    """Have the job in the block die just before it writes its ``count``-th batch of any stored table."""
+    write_once, writes = BatchFolder.write_once, itertools.count(1)
+
+    def counted(folder: BatchFolder, name: str | None, write: Callable, full: bool = False) -> Batch:
+        def write_or_stop(batch: Batch) -> None:
+            if next(writes) == count:
+                raise InterruptedError("stopped by the test")
+            write(batch)
+
+        return write_once(folder, name, write_or_stop, full)
+
+    with patch.object(BatchFolder, "write_once", counted), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
 @cache
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of plain SQL, run by DuckDB on the tables of a folder."""
