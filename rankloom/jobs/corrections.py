@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from rankloom.operators.order import median
 from rankloom.plans.joins import join_null_safe, keep_keys
-from rankloom.plans.workspace import materialize
+from rankloom.plans.workspace import materialize, scratch_scope
 from rankloom.sources.stored import KeyedTable, StoredTable
 from rankloom.sources.tables import SCHEMAS
 
 _INITIAL = "initial"
+_READINGS = "reading_id bigint, series_id bigint, value double"
+_MEDIANS = "series_id bigint, n bigint, median double"
+_APPLIED = f"{SCHEMAS['corrections']}, existed boolean, old_series_id bigint"
+_VERSION = "struct(issued_at, correction_id)"
 
 
 class CorrectedReadings:
@@ -26,9 +30,9 @@ class CorrectedReadings:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.readings = KeyedTable(spark, f"{output}/readings", "reading_id bigint, series_id bigint, value double", ["reading_id"])
-        self.medians = KeyedTable(spark, f"{output}/medians", "series_id bigint, n bigint, median double", ["series_id"])
-        self.applied = StoredTable(spark, f"{output}/applied", f"{SCHEMAS['corrections']}, existed boolean, old_series_id bigint")
+        self.readings = KeyedTable(spark, f"{output}/readings", _READINGS, ["reading_id"])
+        self.medians = KeyedTable(spark, f"{output}/medians", _MEDIANS, ["series_id"])
+        self.applied = StoredTable(spark, f"{output}/applied", _APPLIED)
         self.rejected = KeyedTable(spark, f"{output}/rejected", SCHEMAS["corrections"], ["correction_id"])
 
     def initialize(self, readings: DataFrame) -> None:
@@ -38,28 +42,39 @@ class CorrectedReadings:
             self.medians.upsert(_INITIAL, median(self.readings.read(), "value", ["series_id"]))
 
     def apply(self, name: str, corrections: DataFrame) -> None:
-        """Merge a named batch of corrections.
+        """Merge a named batch of corrections. A batch that was stopped must be completed before the next.
 
         ``set`` inserts or updates a reading and ``delete`` removes it. Any other kind is rejected.
         """
         batch = f"corrections-{name}"
         if self.medians.has(batch):
             return
+        for last in self.applied.batches()[-1:]:
+            if last.name != batch and not self.medians.has(last.name):
+                raise RuntimeError(f"the batch {last.name} was stopped halfway; apply it again first")
         known = F.expr("coalesce(change_kind IN ('set', 'delete'), false)")
-        self.rejected.upsert(batch, corrections.where(~known).dropDuplicates(["correction_id"]))
-        effective = self.applied.append(batch, self._effective(corrections.where(known)))
-        self.readings.upsert(batch, effective, delete_where="change_kind = 'delete'")
-
-        entered = effective.where("change_kind = 'set'").select("series_id")
-        affected = entered.union(effective.where("existed").select("old_series_id")).distinct()
-        remaining = materialize(keep_keys(self.readings.read().select("series_id", "value"), affected))
-        medians = join_null_safe(affected, median(remaining, "value", ["series_id"]), ["series_id"], "left")
-        self.medians.upsert(batch, medians, delete_where="n IS NULL")
+        with scratch_scope():
+            self.rejected.upsert(batch, corrections.where(~known).dropDuplicates(["correction_id"]))
+            effective = self.applied.append(batch, self._effective(corrections.where(known)))
+            self.readings.upsert(batch, effective, delete_where="change_kind = 'delete'")
+            self.medians.upsert(batch, self._affected_medians(effective), delete_where="n IS NULL")
 
     def _effective(self, corrections: DataFrame) -> DataFrame:
         """The latest correction of each reading unless it is outdated, with the series that it leaves."""
-        latest = corrections.groupBy("reading_id").agg(F.expr("max_by(struct(*), struct(issued_at, correction_id)) AS latest"))
-        applied = self.applied.read().selectExpr("reading_id AS applied_to", "struct(issued_at, correction_id) AS version")
-        outdated = F.expr("reading_id = applied_to AND struct(issued_at, correction_id) <= version")
-        stored = self.readings.read().selectExpr("reading_id", "true AS existed", "series_id AS old_series_id")
-        return latest.select("latest.*").join(applied, outdated, "left_anti").join(stored, "reading_id", "left")
+        latest = corrections.groupBy("reading_id").agg(F.expr(f"max_by(struct(*), {_VERSION}) AS latest"))
+        applied = self.applied.read().groupBy("reading_id").agg(F.expr(f"max({_VERSION}) AS applied"))
+        corrected = keep_keys(self.readings.read().drop("value"), corrections.select("reading_id"))
+        stored = corrected.selectExpr("reading_id", "true AS existed", "series_id AS old_series_id")
+        return (
+            latest.select("latest.*")
+            .join(applied, "reading_id", "left")
+            .where(f"applied IS NULL OR {_VERSION} > applied")
+            .join(stored, "reading_id", "left")
+        )
+
+    def _affected_medians(self, effective: DataFrame) -> DataFrame:
+        """The medians of the series that a reading entered or left, with a null ``n`` for emptied ones."""
+        entered = effective.where("change_kind = 'set'").select("series_id")
+        affected = entered.union(effective.where("existed").select("old_series_id")).distinct()
+        remaining = materialize(keep_keys(self.readings.read().drop("reading_id"), affected))
+        return join_null_safe(affected, median(remaining, "value", ["series_id"]), ["series_id"], "left")

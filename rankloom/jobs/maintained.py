@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rankloom.plans.joins import keep_keys
+from rankloom.plans.workspace import scratch_scope
 from rankloom.sources.stored import KeyedTable, StoredTable
 
 
@@ -19,8 +19,7 @@ class MaintainedStatistic:
     recomputes just the groups that it touches, with the operators that split large groups.
 
     The groups are the key of ``results``. ``period`` names one of its columns, such as a day, of which
-    a batch spans only a narrow range; earlier files outside that range are then never read. Rows that
-    repeat an earlier row's ``identity`` are dropped.
+    a batch holds only a few values; the stored rows of other periods are then skipped unread.
     """
 
     def __init__(
@@ -29,33 +28,25 @@ class MaintainedStatistic:
         results: KeyedTable,
         statistic: Callable[[DataFrame], DataFrame],
         period: str | None = None,
-        identity: Sequence[str] = (),
     ):
         self.rows = rows
         self.results = results
         self.statistic = statistic
         self.period = period
-        self.identity = list(identity)
 
     def add(self, batch: str, new: DataFrame) -> None:
         """Take in a batch. Repeating one, even after a stop halfway through, changes nothing."""
         if self.results.has(batch):
             return
-        earlier = self._earlier(batch, new)
-        if self.identity:
-            new = new.dropDuplicates(self.identity)
-            new = new if earlier is None else new.join(earlier, self.identity, "left_anti")
-        touched = self.rows.append(batch, new.sortWithinPartitions(self.period) if self.period else new)
-        if earlier is not None:
-            touched = touched.unionByName(keep_keys(earlier, touched.select(self.results.key)))
-        self.results.upsert(batch, self.statistic(touched))
-
-    def _earlier(self, batch: str, new: DataFrame) -> DataFrame | None:
-        """The stored rows that can share a group with the new ones; None before the second batch."""
-        if all(stored.name == batch for stored in self.rows.current()):
-            return None
-        earlier = self.rows.read(without=batch)
+        touched = self.rows.append(batch, new)
+        with scratch_scope():
+            if len(self.rows.current()) > 1:
+                touched = touched.union(self._same_groups(self.rows.read(without=batch), touched))
+            self.results.upsert(batch, self.statistic(touched))
+
+    def _same_groups(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        """The earlier rows that share a group with a new one."""
         if self.period:
-            first, last = new.agg(F.min(self.period), F.max(self.period)).collect()[0]
-            earlier = earlier.where(F.col(self.period).between(first, last))
-        return earlier
+            earlier = keep_keys(earlier, new.select(self.period))
+            new = keep_keys(new, earlier.select(self.period))
+        return keep_keys(earlier, new.select(self.results.key), reread=True)

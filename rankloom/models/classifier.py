@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import finite_or_null
 from rankloom.operators.ranks import average_ranks
-from rankloom.plans.buckets import Buckets, look_up
+from rankloom.plans.buckets import look_up
 
-_PERCENTILES = [(index + 0.5) / 127 for index in range(127)]
+_PERCENTILES = [(index + 0.5) / 50 for index in range(50)]
 _PERCENTILE_ERROR = 0.002
 _REGULARISATION = 1e-3
 
@@ -66,11 +67,13 @@ def fit_rank_classifier(df: DataFrame, label: str, features: Sequence[str]) -> R
 def _encode(df: DataFrame, percentiles: dict[str, list[float]]) -> tuple[DataFrame, list[str]]:
     """Add each feature's percentile rank, from -0.5 to 0.5, and return the names of the new columns."""
     names = [f"_share{index}" for index in range(len(percentiles))]
-    for name, (feature, cuts) in zip(names, percentiles.items()):
-        passed = [0]
-        for cut in sorted(set(cuts)):
-            passed += [(bisect_left(cuts, cut) + bisect_right(cuts, cut)) / 2, bisect_right(cuts, cut)]
-        share = look_up([count / len(_PERCENTILES) - 0.5 for count in passed], name, "double")
-        value = finite_or_null(feature)
-        df = Buckets.of_doubles(cuts).assign(df, [value], [name]).withColumn(name, F.when(value.isNotNull(), share).otherwise(0.0))
-    return df, names
+    values = {f"_value{index}": finite_or_null(feature) + 0.0 for index, feature in enumerate(percentiles)}
+    all_splits, shares = [], {}
+    for name, cuts in zip(names, percentiles.values()):
+        # A split just above each cut gives a frequent value a bucket of its own, at the middle of its ranks.
+        starts = np.unique([-np.inf, 0.0, *cuts, *np.nextafter(cuts, np.finfo(float).max)]) + 0.0
+        passed = (np.searchsorted(cuts, starts, "left") + np.searchsorted(cuts, starts, "right")) / 2
+        all_splits.append([*starts.tolist(), np.inf])
+        shares[name] = F.coalesce(look_up(passed / len(_PERCENTILES) - 0.5, f"int({name})", "double"), F.lit(0.0))
+    bucketizer = Bucketizer(splitsArray=all_splits, inputCols=list(values), outputCols=names)
+    return bucketizer.transform(df.withColumns(values)).withColumns(shares).drop(*values), names

@@ -2,89 +2,94 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
 from rankloom.operators.order import values_at
+from rankloom.plans.buckets import look_up
 from rankloom.plans.slabs import SLAB, cut_slabs, is_tied
 from rankloom.plans.workspace import materialize
 
 Centre = tuple[float, float]
 
+_SLABS_PER_TASK = 64
+
 
 def k_medians(df: DataFrame, x: str, y: str, k: int, iterations: int) -> DataFrame:
     """Cluster the rows with finite ``x`` and ``y``: ``cluster_no, n, center_x, center_y``.
 
     The centres start at ``k`` evenly spaced points of the order by ``x`` and then ``y``. In each iteration
     every point joins its nearest centre, and each centre with points moves to their exact medians.
-    ``n`` counts the points that joined in the last one.
+    ``n`` counts the points that joined in the last one. Without points there are no rows.
 
     The points are placed into x and y slabs once, for all clusters and iterations. An iteration then
     counts each cluster's points per slab, and sorts only those in the slabs that hold its medians.
     """
     if k < 1 or iterations < 1:
         raise ValueError("k and the number of iterations must be positive")
-    schema = "cluster_no int, n bigint, center_x double, center_y double"
     points = df.where(is_finite(x, y)).select(as_double(df, x).alias("x"), as_double(df, y).alias("y"))
     spaced = {f"start{j}": f"{2 * j + 1} * n div {2 * k}" for j in range(k)}
-    n, *starts = values_at(points.selectExpr("struct(x, y) AS point"), "point", spaced).collect()[0]
+    [[n, *starts]] = values_at(points.selectExpr("struct(x, y) AS point"), "point", spaced).collect()
     if not n:
-        return df.sparkSession.createDataFrame([], schema)
+        return points.selectExpr("0 AS cluster_no", "0L AS n", "x AS center_x", "y AS center_y")
 
-    along_x, along_y = cut_slabs(points, [["x"], ["y"]], per_task=64)
+    along_x, along_y = cut_slabs(points, [["x"], ["y"]], per_task=_SLABS_PER_TASK)
     placed = materialize(along_y.assign(along_x.assign(points, "slab_x"), "slab_y"))
     centres = [tuple(start) for start in starts]
     for _ in range(iterations):
-        sizes, medians = _cluster_medians(placed.withColumn("cluster", nearest_centre("x", "y", centres)))
-        centres, previous = [medians.get(j, centre) for j, centre in enumerate(centres)], centres
-        if centres == previous:
+        cluster = nearest_centre("x", "y", centres)
+        medians = _medians(_coordinates(placed.withColumn("cluster", cluster)), 2 * k)
+        moved = [(medians.get(2 * j, old_x), medians.get(2 * j + 1, old_y)) for j, (old_x, old_y) in enumerate(centres)]
+        if moved == centres:
             break
-    return df.sparkSession.createDataFrame([(j, sizes[j], *centre) for j, centre in enumerate(centres)], schema)
+        centres = moved
+
+    sizes = F.array(*[F.expr(f"count_if(cluster = {j})") for j in range(k)])
+    counted = points.withColumn("cluster", cluster).agg(F.posexplode(sizes).alias("cluster_no", "n"))
+    by_axis = zip(("center_x", "center_y"), zip(*centres))
+    return counted.withColumns({name: look_up(values, "cluster_no", "double") for name, values in by_axis})
 
 
 def nearest_centre(x: str, y: str, centres: Sequence[Centre]) -> Column:
     """The index of the centre at the least Manhattan distance; the lowest index where several tie."""
-    distances = f"array({', '.join(f'abs({x} - {cx!r}D) + abs({y} - {cy!r}D)' for cx, cy in centres)})"
-    return F.expr(f"int(array_position({distances}, array_min({distances}))) - 1")
-
-
-def _cluster_medians(assigned: DataFrame) -> tuple[Counter, dict[int, Centre]]:
-    """The size of every cluster, and the medians of those that have points."""
-    # Sample 2c is the x of cluster c, and sample 2c + 1 its y.
-    values = assigned.selectExpr(
-        f"""inline(array(struct(2 * cluster AS sample, slab_x AS {SLAB}, x AS value),
-                         struct(2 * cluster + 1 AS sample, slab_y AS {SLAB}, y AS value)))"""
-    )
-    counts = sorted(values.groupBy("sample", SLAB).count().collect())
-    sizes, seen, wanted = Counter(), Counter(), []
-    for sample, _, count in counts:
-        sizes[sample] += count
-    for sample, slab, count in counts:
-        offsets = [middle - seen[sample] for middle in ((sizes[sample] - 1) // 2, sizes[sample] // 2)]
-        wanted += [(sample, slab, offset) for offset in offsets if 0 <= offset < count]
-        seen[sample] += count
-
-    # Sorted as they are, entries 2i and 2i + 1 are the lower and the upper middle of one sample.
-    lower, upper = ({sample: (slab, offset) for sample, slab, offset in wanted[side::2]} for side in (0, 1))
-
-    def per_sample(middles: dict, part: int) -> str:
-        return f"array({', '.join(f'{middles.get(sample, (0, 0))[part]}L' for sample in range(max(middles) + 1))})[sample]"
-
-    slabs = (
-        values.where(f"{SLAB} IN ({per_sample(lower, 0)}, {per_sample(upper, 0)})")
-        .groupBy("sample", SLAB)
-        .agg(F.max(F.when(is_tied(), F.col("value"))).alias("tied"), F.collect_list(F.when(~is_tied(), F.col("value"))).alias("held"))
-    )
+    distances = ", ".join(f"abs({x} - {centre_x!r}D) + abs({y} - {centre_y!r}D)" for centre_x, centre_y in centres)
+    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+
+
+def _coordinates(assigned: DataFrame) -> DataFrame:
+    """Two rows per point. Sample ``2c`` holds the x of cluster ``c``, and sample ``2c + 1`` its y."""
+    per_axis = [
+        f"struct(2 * cluster + {index} AS sample, slab_{axis} AS {SLAB}, {axis} AS value)"
+        for index, axis in enumerate("xy")
+    ]
+    return assigned.selectExpr(f"inline(array({', '.join(per_axis)}))")
+
+
+def _medians(values: DataFrame, samples: int) -> dict[int, float]:
+    """The median of every sample that has values. What is collected is bounded by the number of slabs."""
+    slabs, offsets = ([[None] * samples for _ in ("lower", "upper")] for _ in range(2))
+    for sample, own in groupby(sorted(values.groupBy("sample", SLAB).count().collect()), itemgetter(0)):
+        _, numbers, sizes = zip(*own)
+        starts = list(accumulate(sizes, initial=0))
+        for side, middle in enumerate([(starts[-1] - 1) // 2, starts[-1] // 2]):
+            index = bisect_right(starts, middle) - 1
+            slabs[side][sample], offsets[side][sample] = numbers[index], middle - starts[index]
+
+    holds = [F.col(SLAB) == look_up(own, "sample", "int") for own in slabs]
+    value = F.col("value")
+    ordered = F.sort_array(F.collect_list(F.when(~is_tied(), value)))
     picks = [
-        f"if({SLAB} = {per_sample(middles, 0)}, coalesce(tied, sort_array(held)[int({per_sample(middles, 1)})]), 0)"
-        for middles in (lower, upper)
+        F.when(inside, F.coalesce(F.get(ordered, look_up(own, "sample", "bigint").try_cast("int")), F.max(value)))
+        for inside, own in zip(holds, offsets)
     ]
-    sums = Counter()
-    for sample, low, high in slabs.selectExpr("sample", *picks).collect():
-        sums[sample] += low + high
-    clusters = [sample // 2 for sample in sizes if sample % 2 == 0]
-    return Counter({c: sizes[2 * c] for c in clusters}), {c: (sums[2 * c] / 2, sums[2 * c + 1] / 2) for c in clusters}
+    middles = defaultdict(list)
+    for sample, _, *found in values.where(holds[0] | holds[1]).groupBy("sample", SLAB).agg(*picks).collect():
+        middles[sample] += [middle for middle in found if middle is not None]
+    return {sample: (lower + upper) / 2 for sample, (lower, upper) in middles.items()}

@@ -36,8 +36,7 @@ def monotone_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = (), out: str
     rows = df.where(is_finite(x, y)).withColumns({"_x": as_double(df, x), "_y": as_double(df, y)})
     [slabs] = cut_slabs(rows, [["_x"]], by, per_task=8)
     whole, split = slabs.separate(rows)
-    result = "_sign double, _level double"
-    fitted = map_blocks(whole.withColumn("_all", F.lit(0)), [*by, "_all"], _fit_whole_groups, result, keep=df.columns)
+    fitted = map_blocks(whole, by, _fit_whole_groups, "_sign double, _level double", keep=df.columns)
     if slabs.groups:
         fitted = fitted.unionByName(_fit_split_groups(split, slabs).select(fitted.columns))
     direction = F.expr("if(_sign < 0, 'falling', 'rising') AS direction")
@@ -48,47 +47,54 @@ def _fit_split_groups(rows: DataFrame, slabs: Slabs) -> DataFrame:
     """Add ``_sign`` and the ``_level`` of the rising fit to ``_sign * _y``."""
     by = list(slabs.by)
     # Doubled centred ranks are integers. Their products add up exactly, so that a true 0 is seen as 0.
-    product = "cast(2 * r0 AS decimal(14, 0)) * cast(2 * r1 AS decimal(14, 0))"
-    signs = centred_ranks(rows, ["_x", "_y"], by).groupBy(*by).agg(F.expr(f"if(sum({product}) < 0, -1D, 1D) AS _sign"))
-    placed = slabs.assign(attach(rows, materialize(signs), by)).withColumns({"_total": F.expr("_sign * _y"), "_rows": F.lit(1)})
-    untied = map_blocks(placed.where(~is_tied()), [*by, SLAB], _fit_rising, "_level double", keep=placed.columns)
-    # A tied slab has a single x, so it is a single pool, whatever it is called.
-    local = materialize(untied.withColumnRenamed("_level", "_pool").unionByName(placed.where(is_tied()).withColumn("_pool", F.lit(0.0))))
-    keys = [*by, SLAB, "_pool"]
-    levels = _fit_across_slabs(materialize(_merge(local, keys)), by)
-    return attach(local, materialize(levels.select(*keys, "_level")), keys)
-
-
-def _fit_across_slabs(pools: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add the final ``_level`` to pools whose means already rise within each slab."""
-    pools = pools.withColumn("_mean", F.expr("_total / _rows"))
-    [bands] = cut_slabs(pools, [["_mean"]], by, per_task=2)
+    covariance = "sum(cast(bigint(2 * r0) AS decimal(14, 0)) * cast(bigint(2 * r1) AS decimal(14, 0)))"
+    signs = centred_ranks(rows, ["_x", "_y"], by).groupBy(*by).agg(F.expr(f"if({covariance} < 0, -1D, 1D) AS _sign"))
+    signed = attach(rows, materialize(signs), by).withColumns({"_total": F.expr("_sign * _y"), "_rows": F.lit(1)})
+    placed = slabs.assign(signed)
+    # A pool is known by its level within its slab. A tied slab has a single x, and so a single pool.
+    untied = _fit(placed.where(~is_tied()), [*by, SLAB]).withColumnRenamed("_level", "_pool")
+    local = materialize(untied.unionByName(placed.where(is_tied()).withColumn("_pool", F.lit(0.0))))
+    pool = [*by, SLAB, "_pool"]
+    levels = _fit_across_slabs(_merge(local, pool), by, slab_count=max(map(len, slabs.groups)))
+    return attach(local, materialize(levels.select(*pool, "_level")), pool)
+
+
+def _fit_across_slabs(pools: DataFrame, by: Sequence[str], slab_count: int) -> DataFrame:
+    """Add the final ``_level`` to weighted points whose means already rise within each slab.
+
+    The grid of slabs and bands is the same problem again. A band holds several pools for each slab,
+    which makes the grid smaller than the pools and ends the recursion.
+    """
+    pools = materialize(pools.withColumn("_mean", F.expr("_total / _rows")))
+    [bands] = cut_slabs(pools, [["_mean"]], by, per_task=4, min_rows=8 * slab_count)
     if not bands.groups:
         return _fit(pools, by)
     banded = bands.assign(pools, "_band")
     cell = [*by, SLAB, "_band"]
-    coarse = _fit(_merge(banded, cell), by).select(*cell, F.expr("_level AS _mean"))
-    final_bands = materialize(bands.assign(coarse, "_final").drop("_mean"))
+    grid = _fit_across_slabs(_merge(banded, cell).withColumnRenamed("_band", "_pool"), by, slab_count)
+    final_bands = bands.assign(grid.select(*by, SLAB, F.expr("_pool AS _band"), F.expr("_level AS _mean")), "_final")
     item = "CASE WHEN _band < _final THEN double('-inf') WHEN _band > _final THEN double('inf') ELSE _mean END"
-    placed = attach(banded, final_bands, cell).withColumn("_item", F.expr(item))
+    placed = attach(banded, materialize(final_bands.drop("_mean")), cell).withColumn("_item", F.expr(item))
     keys = [*by, "_final", SLAB, "_item"]
-    levels = materialize(_fit(_merge(placed, keys), [*by, "_final"]).select(*keys, "_level"))
-    return join_null_safe(placed, levels, keys)
+    levels = _fit(_merge(placed, keys), [*by, "_final"]).select(*keys, "_level")
+    return join_null_safe(placed, materialize(levels), keys)
 
 
 def _merge(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge neighbouring weighted points into one per key."""
-    return points.groupBy(*keys).agg(F.expr("min(_x) AS _x"), F.expr("sum(_total) AS _total"), F.expr("sum(_rows) AS _rows"))
+    sums = [F.sum(name).alias(name) for name in ("_total", "_rows")]
+    return points.groupBy(*keys).agg(F.min("_x").alias("_x"), *sums)
 
 
 def _fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the ``_level`` of the rising fit to each block of weighted points."""
-    return map_blocks(points.withColumn("_all", F.lit(0)), [*keys, "_all"], _fit_rising, "_level double", keep=points.columns)
+    return map_blocks(points, keys, _fit_rising, "_level double", keep=points.columns)
 
 
 def _fit_whole_groups(groups: Blocks):
     products = _doubled_centred_ranks(groups, "_x") * _doubled_centred_ranks(groups, "_y")
-    signs = np.where(groups.sum(products if len(products) < 2**20 else products.astype(object)) < 0, -1.0, 1.0)[groups.ids]
+    covariances = groups.sum(products if len(products) < 2**20 else products.astype(object))
+    signs = np.where(covariances < 0, -1.0, 1.0)[groups.ids]
     levels = _pool_violators(groups, signs * groups["_y"], np.ones(len(signs)))
     return np.arange(len(signs)), {"_sign": signs, "_level": levels}
 

@@ -6,7 +6,7 @@ each pair has ranks of its own. All pairs run as the groups of a single job.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from rankloom.functions.values import as_double
 from rankloom.operators.kendall import concordance_counts, pair_measure
-from rankloom.operators.ranks import average_ranks
-from rankloom.operators.spearman import spearman_summary
+from rankloom.operators.ranks import average_ranks, centred_ranks_by_weight
+from rankloom.operators.spearman import summarize_ranks
 from rankloom.plans.workspace import materialize
 
 # The most decimal digits that a double is sure to tell apart.
@@ -24,34 +24,45 @@ _DOUBLE_DIGITS = 15
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """``column_a, column_b, n, rho, rho_tie_corrected`` for each pair, in the order of ``cols``."""
-    return _per_column_pair(df, cols, lambda pairs: spearman_summary(pairs, "a", "b", ["pair"]).drop("sum_d2"))
+    """``column_a, column_b, n, rho, rho_tie_corrected`` for each pair, in the order of ``cols``.
+
+    Each column is sorted once, not once per partner: its ranks among the rows that a partner has are
+    just a running count of those rows in the same order.
+    """
+    table = materialize(_as_doubles(df, cols).withColumn("row", F.monotonically_increasing_id()))
+    names = table.columns[:-1]
+    present = [f"has_{name}" for name in names]
+    cells = table.selectExpr(
+        "row",
+        *[f"tinyint({name} IS NOT NULL) AS has_{name}" for name in names],
+        f"posexplode(array({', '.join(names)})) AS (column, value)",
+    )
+    ranked = centred_ranks_by_weight(cells.where("value IS NOT NULL"), "value", present, ["column"], out="ranks")
+    rows = ranked.groupBy("row").agg(F.expr("map_from_entries(collect_list(struct(column, ranks))) AS ranks"))
+    pairs = _each_pair(rows, cols, "ranks[{a}][{b}] AS r0, ranks[{b}][{a}] AS r1").dropna()
+    return _labelled(summarize_ranks(pairs, ["pair"]).drop("sum_d2"), cols)
 
 
 def kendall_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column_a, column_b, n, tau_a, tau_b`` for each pair, in the order of ``cols``."""
+    pairs = _each_pair(_as_doubles(df, cols), cols, "c{a} AS x, c{b} AS y").dropna()
+    counts = concordance_counts(pairs, "x", "y", ["pair"])
+    return _labelled(counts.select("pair", "n", pair_measure("tau_a"), pair_measure("tau_b")), cols)
 
-    def taus(pairs: DataFrame) -> DataFrame:
-        counts = concordance_counts(pairs, "a", "b", ["pair"])
-        return counts.select("pair", "n", pair_measure("tau_a"), pair_measure("tau_b"))
 
-    return _per_column_pair(df, cols, taus)
+def _each_pair(df: DataFrame, cols: Sequence[str], fields: str) -> DataFrame:
+    """One row per input row and ``pair`` of columns, with the SQL ``fields`` for their indexes a and b."""
+    pairs = enumerate(combinations(range(len(cols)), 2))
+    structs = [f"struct({pair} AS pair, {fields.format(a=a, b=b)})" for pair, (a, b) in pairs]
+    return df.selectExpr(f"inline(array({', '.join(structs)}))")
 
 
-def _per_column_pair(df: DataFrame, cols: Sequence[str], statistic: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    if len(set(cols)) != len(cols) or len(cols) < 2:
-        raise ValueError("a correlation matrix needs two or more different columns")
-    pairs = list(combinations(range(len(cols)), 2))
-    stacked = ", ".join(f"struct({pair} AS pair, c{a} AS a, c{b} AS b)" for pair, (a, b) in enumerate(pairs))
-    values = _as_doubles(df, cols).selectExpr(f"inline(array({stacked}))").where("a IS NOT NULL AND b IS NOT NULL")
+def _labelled(results: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Name the columns of each pair. A pair without any complete row still gets its row."""
     names = F.lit(list(cols))
-    listed = ", ".join(f"struct({pair} AS pair, {a} AS a, {b} AS b)" for pair, (a, b) in enumerate(pairs))
-    labels = (
-        df.sparkSession.range(1)
-        .selectExpr(f"inline(array({listed}))")
-        .select("pair", F.get(names, "a").alias("column_a"), F.get(names, "b").alias("column_b"))
-    )
-    return labels.join(statistic(values), "pair", "left").drop("pair").fillna({"n": 0})
+    pairs = _each_pair(results.sparkSession.range(1, numPartitions=1), cols, "{a} AS a, {b} AS b")
+    labels = pairs.select("pair", F.get(names, "a").alias("column_a"), F.get(names, "b").alias("column_b"))
+    return labels.join(results, "pair", "left").drop("pair").fillna({"n": 0})
 
 
 def _as_doubles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -62,6 +73,8 @@ def _as_doubles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             return kind.precision <= _DOUBLE_DIGITS
         return isinstance(kind, T.NumericType) and not isinstance(kind, T.LongType)
 
+    if len(set(cols)) != len(cols) or len(cols) < 2:
+        raise ValueError("a correlation matrix needs two or more different columns")
     table = df.select(*cols)
     too_fine = {name: name for name in cols if not fits(df.schema[name].dataType)}
     if too_fine:

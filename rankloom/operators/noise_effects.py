@@ -7,7 +7,7 @@ The studies that compare settings draw once per row from ``seed`` and ``key``, a
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import product
 
 import numpy as np
@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.draws import check_noise_settings, perturb, portable_draws, signed_size, unit_noise
-from rankloom.functions.values import as_double, is_finite
+from rankloom.functions.values import as_double, comparable, is_finite
 from rankloom.operators.kendall import concordance_counts, pair_measure
 from rankloom.operators.order import median
 from rankloom.operators.ranks import average_rank, average_ranks
-from rankloom.operators.spearman import classic_rho, spearman
+from rankloom.operators.spearman import classic_rho
 from rankloom.plans.blocks import Blocks, map_blocks
 from rankloom.plans.joins import union_all
 from rankloom.plans.workspace import materialize
@@ -66,19 +66,19 @@ def effect_on_median(
     by: Sequence[str] = (),
 ) -> DataFrame:
     """The exact median before and after each setting: ``by…, p, m, n, median, noisy_median``."""
-    settings = [(0.0, 0.0), *product(probabilities, magnitudes)]
+    # Setting 0 is no noise, which gives the original median.
+    settings = [(0.0, 0.0), *product(map(float, probabilities), map(float, magnitudes))]
     for p, m in settings:
         check_noise_settings(p, m)
     draws = portable_draws(seed, *key)
-    drawn = materialize(
-        df.select(*by, as_double(df, col).alias("_value"), draws("gate").alias("_gate"), signed_size(draws).alias("_size"))
-    )
-    versions = ", ".join(f"if(_gate < {p!r}D, _value + _size * {m!r}D, _value)" for p, m in settings)
+    columns = {"_value": as_double(df, col), "_gate": draws("gate"), "_size": signed_size(draws)}
+    drawn = materialize(df.withColumns(columns).select(*by, *columns))
+    versions = ", ".join(f"if(_gate < {p}D, _value + _size * {m}D, _value)" for p, m in settings)
     noisy = drawn.select(*by, F.expr(f"posexplode(array({versions})) AS (_setting, _value)"))
-    side_by_side = [F.expr(f"max(if(_setting = {index}, median, NULL)) AS _median{index}") for index in range(len(settings))]
-    medians = median(noisy, "_value", [*by, "_setting"]).groupBy(*by).agg(F.expr("max(n) AS n"), *side_by_side)
+    side_by_side = F.expr("map_from_entries(collect_list(struct(_setting, median))) AS _medians")
+    medians = median(noisy, "_value", [*by, "_setting"]).groupBy(*by, "n").agg(side_by_side)
     rows = ", ".join(
-        f"struct({p!r}D AS p, {m!r}D AS m, coalesce(n, 0) AS n, _median0 AS median, _median{index} AS noisy_median)"
+        f"struct({p}D AS p, {m}D AS m, n, _medians[0] AS median, _medians[{index}] AS noisy_median)"
         for index, (p, m) in enumerate(settings[1:], start=1)
     )
     return medians.select(*by, F.expr(f"inline(array({rows}))"))
@@ -90,14 +90,11 @@ def effect_on_correlation(
     """Spearman's rho and Kendall's tau after noise of each magnitude on ``y``: ``m, n, rho, tau_a``."""
     for m in magnitudes:
         check_noise_settings(p, m)
-    unit = unit_noise(p, portable_draws(seed, *key))
-    drawn = materialize(df.select(F.col(x).alias("_x"), as_double(df, y).alias("_y"), unit.alias("_unit")))
-    noisy = drawn.withColumn("m", _each(magnitudes)).selectExpr("m", "_x", "_y + _unit * m AS _y")
-    rho = spearman(noisy, "_x", "_y", ["m"])
-    tau = concordance_counts(noisy, "_x", "_y", ["m"]).select("m", pair_measure("tau_a"))
-    settings = df.sparkSession.range(1).select(_each(magnitudes).alias("m"))
-    parts = union_all([settings, rho, tau])
-    return parts.groupBy("m").agg(F.expr("coalesce(max(n), 0) AS n"), F.expr("max(rho) AS rho"), F.expr("max(tau_a) AS tau_a"))
+    ranked = _ranked_with_draws(df, x, y, p, seed, key)
+    counts = concordance_counts(_at_magnitudes(ranked, magnitudes), "_rank", "_value", ["m"])
+    settings = df.sparkSession.range(1, numPartitions=1).select(_each(magnitudes))
+    parts = union_all([settings, _rho_at_magnitudes(ranked, magnitudes), counts.select("m", pair_measure("tau_a"))])
+    return parts.groupBy("m").agg(*[F.max(name).alias(name) for name in ("n", "rho", "tau_a")]).fillna({"n": 0})
 
 
 def calibrate_magnitude(
@@ -115,29 +112,18 @@ def calibrate_magnitude(
     check_noise_settings(p, largest)
     if not (0 < step <= largest and -1 < target < 1):
         raise ValueError("step must be above 0 and at most largest, and target between -1 and 1")
-    values = df.select(as_double(df, col).alias("_value"), unit_noise(p, portable_draws(seed, *key)).alias("_unit"))
-    ranked = materialize(average_rank(values.where("_value IS NOT NULL"), "_value", out="_rank"))
-    n, quartiles = ranked.selectExpr("count(*)", "percentile_approx(_value, array(0.25, 0.75), 100)").collect()[0]
-    schema = "n bigint, m double, rho double, rho_next double"
-    if n < 2:
-        return df.sparkSession.createDataFrame([(n, None, None, None)], schema)
-
-    # The answer is a number of steps from ``first``, which reaches the target, to ``last``.
-    rho = {0: 1.0}
-    first, last = 0, math.floor(largest / step)
-    guess = (quartiles[1] - quartiles[0]) / step
-    while first < last or first + 1 not in rho:
-        extrapolate = math.isfinite(guess) and len(rho) < 2 * _EXTRAPOLATED_TRIALS
-        trial = min(max(math.floor(guess), first), last) if extrapolate else (first + last) // 2
-        rho |= _rho_with_original(ranked, [steps for steps in (trial, trial + 1) if steps not in rho], step)
-        if rho[trial] < target:
-            last = trial - 1
-        elif rho[trial + 1] < target:
-            first = last = trial
-        else:
-            first = min(trial + 1, last)
-        guess = _extrapolate(trial, rho, target)
-    return df.sparkSession.createDataFrame([(n, float(first * step), rho[first], rho[first + 1])], schema)
+    ranked = _ranked_with_draws(df, col, col, p, seed, key)
+    [[n, quartiles]] = ranked.selectExpr("count(*)", "percentile_approx(_value, array(0.25, 0.75), 100)").collect()
+
+    def rho_at(trials: Sequence[int]) -> dict[int, float]:
+        found = _rho_at_magnitudes(ranked, [steps * step for steps in trials])
+        return {round(row.m / step): row.rho for row in found.collect()}
+
+    result = dict.fromkeys(["m", "rho", "rho_next"])
+    if n >= 2:
+        steps, rho = _find_crossing(rho_at, target, math.floor(largest / step), (quartiles[1] - quartiles[0]) / step)
+        result = {"m": steps * step, "rho": rho[steps], "rho_next": rho[steps + 1]}
+    return ranked.selectExpr("count(*) AS n").withColumns({k: F.lit(v).cast("double") for k, v in result.items()})
 
 
 def recover_distribution(
@@ -172,22 +158,48 @@ def recover_distribution(
         .agg(F.expr("count(*) AS rows"))
     )
     result = f"`{col}` int, true_share double, estimated_share double"
-    return map_blocks(classes.withColumn("_all", F.lit(0)), ["_all"], estimate, result, keep=[])
+    return map_blocks(classes, [], estimate, result)
 
 
-def _each(numbers: Sequence[float]) -> Column:
-    return F.explode(F.lit([float(number) for number in dict.fromkeys(numbers)]))
+def _each(magnitudes: Sequence[float]) -> Column:
+    return F.explode(F.lit([float(m) for m in dict.fromkeys(magnitudes)])).alias("m")
 
 
-def _rho_with_original(ranked: DataFrame, trials: Sequence[int], step: float) -> dict[int, float]:
-    """Spearman's rho between the stored ranks and those after noise of each number of steps."""
-    noisy = ranked.withColumn("_steps", _each(trials)).withColumn("_value", F.expr(f"_value + _unit * (_steps * {step!r}D)"))
-    totals = (
-        average_rank(noisy.drop("_unit"), "_value", ["_steps"], out="_noisy_rank")
-        .groupBy("_steps")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(pow(_noisy_rank - _rank, 2)) AS sum_d2"))
-    )
-    return {int(steps): rho for steps, rho in totals.select("_steps", classic_rho()).collect()}
+def _ranked_with_draws(df: DataFrame, fixed: str, noisy: str, p: float, seed: int, key: Sequence[str]) -> DataFrame:
+    """Store what all magnitudes share: the ``_rank`` of one column, the other's ``_value`` and its ``_unit`` noise."""
+    unit = unit_noise(p, portable_draws(seed, *key))
+    rows = df.select(comparable(df, fixed).alias("_rank"), as_double(df, noisy).alias("_value"), unit.alias("_unit"))
+    return materialize(average_rank(rows.dropna(subset=["_rank", "_value"]), "_rank", out="_rank"))
+
+
+def _at_magnitudes(ranked: DataFrame, magnitudes: Sequence[float]) -> DataFrame:
+    return ranked.select("*", _each(magnitudes)).selectExpr("m", "_rank", "_value + _unit * m AS _value")
+
+
+def _rho_at_magnitudes(ranked: DataFrame, magnitudes: Sequence[float]) -> DataFrame:
+    """``m, n, rho``: the classic Spearman's rho between the stored ranks and the noisy values."""
+    noisy = average_rank(_at_magnitudes(ranked, magnitudes), "_value", ["m"], out="_value")
+    sum_d2 = F.expr("sum((_value - _rank) * (_value - _rank)) AS sum_d2")
+    return noisy.groupBy("m").agg(F.expr("count(*) AS n"), sum_d2).select("m", "n", classic_rho().alias("rho"))
+
+
+def _find_crossing(
+    rho_at: Callable[[Sequence[int]], dict[int, float]], target: float, last: int, guess: float
+) -> tuple[int, dict[int, float]]:
+    """A number of steps up to ``last`` that reaches the target while the next does not, and all rho seen."""
+    rho, first = {0: 1.0}, 0
+    while first < last or first + 1 not in rho:
+        extrapolate = math.isfinite(guess) and len(rho) < 2 * _EXTRAPOLATED_TRIALS
+        trial = min(max(math.floor(guess), first), last) if extrapolate else (first + last) // 2
+        rho |= rho_at([steps for steps in (trial, trial + 1) if steps not in rho])
+        if rho[trial] < target:
+            last = trial - 1
+        elif rho[trial + 1] < target:
+            first = last = trial
+        else:
+            first = min(trial + 1, last)
+        guess = _extrapolate(trial, rho, target)
+    return first, rho
 
 
 def _extrapolate(trial: int, rho: dict[int, float], target: float) -> float:

@@ -63,7 +63,7 @@ def with_standing(df: DataFrame, col: str, by: Sequence[str] = (), weight: str |
     """
     _check_weight(df, weight)
     rows = df.withColumn("_place", comparable(df, col))
-    [slabs] = measure(rows, cut_slabs(rows, [["_place"]], by), weight)
+    [slabs] = measure(rows, cut_slabs(rows, [["_place"]], by), [weight])
     below, equal, total = _standing(slabs, weight)
     standing = slabs.gather(rows).withColumns({"_below": below, "_equal": equal, "_n": total})
     return standing.drop("_place", *GATHER_COLUMNS)
@@ -99,7 +99,7 @@ def average_ranks(
     if small_groups:
         layouts = [Slabs(by, [place]) for place in places]
     else:
-        layouts = measure(rows, cut_slabs(rows, [[place] for place in places], by), weight)
+        layouts = measure(rows, cut_slabs(rows, [[place] for place in places], by), [weight])
 
     def rank(part: DataFrame, part_layouts: Sequence[Slabs]) -> DataFrame:
         for index, (slabs, out) in enumerate(zip(part_layouts, outputs.values())):
@@ -117,6 +117,14 @@ def average_ranks(
     return rank(whole, [slabs.unsplit() for slabs in layouts]).unionByName(rank(split, layouts))
 
 
+def centred_ranks_by_weight(df: DataFrame, col: str, weights: Sequence[str], by: Sequence[str], out: str) -> DataFrame:
+    """Add an array of each row's centred ranks under several integer weights, all from a single sort."""
+    rows = df.withColumn("_place", comparable(df, col))
+    layouts = measure(rows, cut_slabs(rows, [["_place"]], by), weights)
+    ranks = [below + (equal - total) / 2 for below, equal, total in map(_standing, layouts, weights)]
+    return layouts[0].gather(rows).withColumn(out, F.array(*ranks)).drop("_place", *GATHER_COLUMNS)
+
+
 def equal_depth_bins(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Cut each group into bins of about equal row count: ``by…, bin, n, lowest, highest``.
 

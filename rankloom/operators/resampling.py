@@ -99,8 +99,8 @@ def bootstrap_spearman(
     block = [*by, SLAB, "_lane"]
     totals = placed.groupBy(*block).agg(F.expr("sum(rows) AS rows"), F.xxhash64(F.lit(seed), *block).alias("_lot"))
     plans = map_blocks(
-        totals.withColumn("_all", F.lit(0)),
-        [*by, "_all"],
+        totals,
+        by,
         partial(_share_out_draws, resamples=resamples),
         "draws array<double>, rank_offset array<double>",
         keep=[*block, "_lot"],

@@ -55,14 +55,15 @@ def spearman_summary(df: DataFrame, x: str, y: str, by: Sequence[str] = (), smal
     formula, which is exact only without ties; ``rho_tie_corrected`` is the Pearson correlation of the
     ranks. ``small_groups`` is as in :func:`~rankloom.operators.ranks.average_ranks`.
     """
-    totals = (
-        centred_ranks(df, [x, y], by, small_groups=small_groups)
-        .groupBy(*by)
-        .agg(
-            F.expr("count(r0) AS n"),
-            F.expr("coalesce(sum((r0 - r1) * (r0 - r1)), 0D) AS sum_d2"),
-            rank_correlation("r0", "r1").alias("rho_tie_corrected"),
-        )
+    return summarize_ranks(centred_ranks(df, [x, y], by, small_groups=small_groups), by)
+
+
+def summarize_ranks(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The columns of :func:`spearman_summary` from centred ranks ``r0`` and ``r1``."""
+    totals = ranked.groupBy(*by).agg(
+        F.expr("count(r0) AS n"),
+        F.expr("coalesce(sum((r0 - r1) * (r0 - r1)), 0D) AS sum_d2"),
+        rank_correlation("r0", "r1").alias("rho_tie_corrected"),
     )
     return totals.select(*by, "n", "sum_d2", classic_rho().alias("rho"), "rho_tie_corrected")
 

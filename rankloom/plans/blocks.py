@@ -64,12 +64,14 @@ def map_blocks(
 ) -> DataFrame:
     """Shuffle ``df`` into blocks of equal ``keys`` and apply ``kernel`` to them.
 
-    The keys must bound the size of a block, as a slab does. The output has the columns ``keep`` (the
-    keys by default) of the rows that the kernel names, followed by those of the DDL ``result``.
+    The caller must know that the size of a block is bounded, as that of a slab is. The output has the
+    columns ``keep`` (the keys by default) of the rows that the kernel names, and those of the DDL ``result``.
     ``compute_bound`` stops Spark from merging small partitions, for kernels that do much per row.
     """
-    shuffled = df.repartition(shuffle_partitions(df.sparkSession), *keys) if compute_bound else df.repartition(*keys)
     keep = keys if keep is None else keep
+    if not keys:
+        df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
+    shuffled = df.repartition(shuffle_partitions(df.sparkSession), *keys) if compute_bound else df.repartition(*keys)
     return _apply(shuffled.sortWithinPartitions(*keys), partial(_whole_blocks, keys=keys), kernel, result, keep)
 
 

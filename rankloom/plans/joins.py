@@ -40,18 +40,20 @@ def attach(
     return materialize(joined) if reread else joined
 
 
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def keep_keys(rows: DataFrame, keys: DataFrame, reread: bool = False) -> DataFrame:
     """The rows whose values in the columns of ``keys`` occur there. Null keys match each other.
 
-    A few keys of one column become a filter, which lets the scan skip whole files.
+    A few keys of one column become a filter, which lets the scan skip whole files. Others are joined
+    by :func:`attach`.
     """
     distinct = keys.distinct()
-    if len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, (T.IntegralType, T.StringType)):
-        listed = [key for (key,) in distinct.limit(_MAX_LISTED_KEYS + 1).collect()]
+    if len(keys.columns) == 1 and isinstance(keys.schema[0].dataType, (T.IntegralType, T.StringType, T.DateType)):
+        listed = [key for (key,) in distinct.take(_MAX_LISTED_KEYS + 1)]
         if len(listed) <= _MAX_LISTED_KEYS:
             column = F.col(keys.columns[0])
-            return rows.where(column.isin([key for key in listed if key is not None]) | (column.isNull() & (None in listed)))
-    return attach(rows, materialize(distinct), keys.columns, "left_semi", reread=True)
+            is_listed = column.isin([key for key in listed if key is not None])
+            return rows.where(is_listed | column.isNull() if None in listed else is_listed)
+    return attach(rows, materialize(distinct), keys.columns, "left_semi", reread)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

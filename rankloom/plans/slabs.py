@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from itertools import accumulate, pairwise
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,54 +163,54 @@ def cut_slabs(
     orders: Sequence[Sequence[str]],
     by: Sequence[str] = (),
     per_task: int = 16,
+    min_rows: int = 1,
     max_rows: int = MAX_SLAB_ROWS,
 ) -> list[Slabs]:
     """Choose slabs for one or more sort orders from a single sample. All split the same groups.
 
-    The aim is ``per_task`` slabs for each shuffle partition, of ``MIN_SLAB_ROWS`` to ``max_rows``
-    rows. There are never more than ``MAX_SLABS`` cuts, which bounds all that is collected.
+    The aim is ``per_task`` slabs for each shuffle partition, of ``MIN_SLAB_ROWS`` to ``max_rows`` rows
+    and in any case ``min_rows``. There are at most ``MAX_SLABS`` cuts, which bounds all that is collected.
     """
     spark = df.sparkSession
-    most = max_slab_rows(spark, max_rows)
-    fewest = min(most, max_slab_rows(spark, MIN_SLAB_ROWS))
-    keys = [F.struct(*[column.alias(f"c{i}") for i, column in enumerate(_key_columns(df, by, order))]) for order in orders]
-    keys = df.select(*[key.alias(f"key{index}") for index, key in enumerate(keys)])
+    most = max(min_rows, max_slab_rows(spark, max_rows))
+    fewest = max(min_rows, min(most, max_slab_rows(spark, MIN_SLAB_ROWS)))
+    keys = df.select(*[_packed(_key_columns(df, by, order)).alias(f"key{i}") for i, order in enumerate(orders)])
     wanted = min(per_task * shuffle_partitions(spark), MAX_SLABS)
     rows, marks = _sample_marks(keys, wanted, fewest)
     if rows < min(_MIN_INPUT_ROWS, 2 * most):
-        return [Slabs(tuple(by), tuple(order)) for order in orders]
+        return [Slabs(by, order) for order in orders]
     if rows > wanted * most and wanted < MAX_SLABS:
         wanted = min(math.ceil(rows / most), MAX_SLABS)
         rows, marks = _sample_marks(keys, wanted, fewest)
     slab_rows = max(fewest, math.ceil(rows / wanted))
     return [
-        _cut_at_marks(Slabs(tuple(by), tuple(order), rows=slab_rows), own_marks, key.dataType)
+        _cut_at_marks(Slabs(by, order, rows=slab_rows), own_marks, key.dataType)
         for order, own_marks, key in zip(orders, marks, keys.schema)
     ]
 
 
-def measure(df: DataFrame, layouts: Sequence[Slabs], weight: str | None = None) -> list[Slabs]:
-    """Count the rows of every slab, or add up their integer ``weight``, in one pass.
+def measure(df: DataFrame, layouts: Sequence[Slabs], weights: Sequence[str | None] = (None,)) -> list[Slabs]:
+    """Size every slab in one pass, and return each layout once per weight.
 
-    A row whose first order column is null is missing and does not count.
+    A weight is an integer column to add up, or None to count the rows. A row whose first order column
+    is null is missing and does not count.
     """
-    if not any(slabs.groups for slabs in layouts):
-        return list(layouts)
-    amount = F.col(weight) if weight else F.lit(1)
+    if not layouts[0].groups:
+        return [slabs for slabs in layouts for _ in weights]
     entries = []
     for index, slabs in enumerate(layouts):
         df = slabs.assign(df, f"{SLAB}{index}").where(is_split(f"{SLAB}{index}"))
         entries.append(F.when(F.isnotnull(slabs.order[0]), F.col(f"{SLAB}{index}")))
     totals = (
-        df.select(F.posexplode(F.array(*entries)).alias("layout", "slab"), amount.alias("amount"))
-        .where("slab IS NOT NULL AND amount IS NOT NULL")
-        .groupBy("layout", "slab")
-        .agg(F.sum("amount"))
+        df.select("*", F.posexplode(F.array(*entries)).alias("_layout", "_number"))
+        .where("_number IS NOT NULL")
+        .groupBy("_layout", "_number")
+        .agg(*[F.sum(weight) if weight else F.count("_number") for weight in weights])
     )
-    sizes = [[0] * slabs.count for slabs in layouts]
-    for layout, slab, total in totals.collect():
-        sizes[layout][slab] = total
-    return [replace(slabs, sizes=own) for slabs, own in zip(layouts, sizes)]
+    sizes = np.zeros((len(layouts), len(weights), max(slabs.count for slabs in layouts)), dtype=np.int64)
+    for layout, slab, *amounts in totals.collect():
+        sizes[layout, :, slab] = [amount or 0 for amount in amounts]
+    return [replace(slabs, sizes=own[: slabs.count]) for slabs, rows in zip(layouts, sizes.tolist()) for own in rows]
 
 
 def _key_columns(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> list[Column]:
@@ -221,6 +222,10 @@ def _key_columns(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> list
     return key
 
 
+def _packed(columns: Sequence[Column]) -> Column:
+    return F.struct(*[column.alias(f"part{index}") for index, column in enumerate(columns)])
+
+
 def _sample_marks(keys: DataFrame, wanted: int, fewest_rows: int) -> tuple[float, list[list[Cut]]]:
     """Estimate the row count, and pick up to ``wanted`` evenly spaced values of each key column.
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankloom.sources.paths import make_temporary_folder
+from rankloom.sources.paths import TemporaryFolder
+
+_SCOPE: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -26,10 +30,26 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder under the shared root. It is removed when the application ends."""
-    folder = f"{shared_root(spark)}/rankloom-{label}-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, folder)
-    return folder
+    """Make a new folder under the shared root. It lasts until its scope or the application ends."""
+    folder = TemporaryFolder(spark, shared_root(spark), f"rankloom-{label}")
+    _SCOPE.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block when it ends, as a long-running application should.
+
+    Results that were built in the block must also be consumed in it.
+    """
+    made: list[TemporaryFolder] = []
+    token = _SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:

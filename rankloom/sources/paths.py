@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -43,10 +44,16 @@ def subfolders_holding(spark: SparkSession, path: str, file_name: str) -> list[s
     return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or [])
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a folder that must be new, and have it removed when the application ends."""
-    system, location = _open(spark, path)
-    if system.exists(location):
-        raise FileExistsError(f"{path} already exists")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a unique name under ``parent``, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._system, self._location = _open(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with all that was written to it."""
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)

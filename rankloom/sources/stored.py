@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankloom.plans.joins import join_null_safe
+from rankloom.plans.joins import join_null_safe, keep_keys, union_all
 from rankloom.sources.paths import escape_glob, subfolders_holding
 
 _FOLDER = re.compile(r"(?P<number>\d+)\.(?P<kind>full|part)\.(?P<name>[\w-]+)\.[0-9a-f]+")
@@ -96,6 +96,18 @@ class StoredTable(BatchFolder):
         """The table's rows, less those of the batch named ``without``."""
         return _read(self.spark, [batch for batch in self.current() if batch.name != without], self.schema)
 
+    def unseen(self, rows: DataFrame, identity: Sequence[str], period: str | None = None) -> DataFrame:
+        """One of the rows for each ``identity`` that the table does not hold yet.
+
+        ``period`` names a column, such as a day, in which all copies of a row agree and of which a batch
+        holds only a few values. The stored rows of other periods are then skipped unread.
+        """
+        distinct = rows.dropDuplicates(list(identity))
+        if not self.current():
+            return distinct
+        stored = keep_keys(self.read(), rows.select(period)) if period else self.read()
+        return distinct.join(stored, list(identity), "left_anti")
+
 
 class KeyedTable(BatchFolder):
     """A Parquet table with one row per key, where a batch holds just the rows that it changes.
@@ -109,29 +121,34 @@ class KeyedTable(BatchFolder):
         self.key = list(key)
         self.max_changes = max_changes
         self._stored = T.DataType.fromDDL(f"{schema}, _deleted boolean, _batch bigint")
-        self.columns = self._stored.names[:-2]
 
     def upsert(self, name: str, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert or replace the rows by key, except that those matching ``delete_where`` are removed."""
 
         def write(new: Batch) -> None:
-            changes = rows.select(*self.columns, F.expr(f"{delete_where} AS _deleted"), F.expr(f"{new.number}L AS _batch"))
-            (self._merge(current, changes) if new.full else changes).write.parquet(new.path)
+            marks = {"_deleted": F.expr(delete_where), "_batch": F.lit(new.number).cast("bigint")}
+            changes = rows.withColumns(marks).select(self._stored.names)
+            if new.full:
+                changes = self._overlay(*self._layers(), changes)
+            changes.write.parquet(new.path)
 
-        current = self.current()
-        self.write_once(name, write, full=not 0 < len(current) <= self.max_changes)
+        self.write_once(name, write, full=not 0 < len(self.current()) <= self.max_changes)
 
     def read(self) -> DataFrame:
         """The latest row of every key that is not deleted."""
-        return self._merge(self.current()).select(self.columns)
+        layers = self._layers() or [_read(self.spark, [], self._stored)]
+        return self._overlay(*layers).drop("_deleted", "_batch")
+
+    def _layers(self) -> list[DataFrame]:
+        """The last full batch, and all changes since; either is left out if there is none."""
+        current = self.current()
+        return [_read(self.spark, batches, self._stored) for batches in (current[:1], current[1:]) if batches]
 
-    def _merge(self, batches: Sequence[Batch], newest: DataFrame | None = None) -> DataFrame:
-        layers = [_read(self.spark, part, self._stored) for part in (batches[:1], batches[1:]) if part]
-        base, *changes = [*layers, newest] if newest is not None else layers or [_read(self.spark, [], self._stored)]
+    def _overlay(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
         if changes:
-            stacked = changes[0].unionByName(changes[1]) if len(changes) > 1 else changes[0]
-            latest = stacked.groupBy(*self.key).agg(F.expr("max_by(struct(*), _batch) AS latest")).select("latest.*")
-            base = join_null_safe(base, stacked.select(self.key), self.key, "left_anti").unionByName(latest)
+            changed = union_all(changes)
+            latest = changed.groupBy(*self.key).agg(F.expr("max_by(struct(*), _batch) AS latest")).select("latest.*")
+            base = join_null_safe(base, changed.select(self.key), self.key, "left_anti").union(latest)
         return base.where("NOT _deleted")
 
 

@@ -72,7 +72,7 @@ def read_numbered(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
     )
     parsed = materialize(parse(lines))
     block = ["file", "_piece", "_block"]
-    in_file_order = Window.partitionBy("file").orderBy(F.length("_piece"), "_piece", "_block")
+    in_file_order = Window.partitionBy("file").orderBy(_with_padded_numbers("_piece"), "_piece", "_block")
     shifts = (
         parsed.groupBy(*block)
         .agg(F.expr("count(*) AS lines"), F.expr("max(_serial) AS last"))
@@ -114,13 +114,15 @@ def parse_pair_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_lines(rows: DataFrame, text: Column, file: str, order: Sequence[str], path: str) -> None:
+def write_lines(
+    rows: DataFrame, text: Column, file: str, order: Sequence[str], path: str, piece_lines: int = 10_000_000
+) -> None:
     """Write one text file per value of the column ``file``, under a path that must be new.
 
     Each is a folder ``<file>=<value>`` of pieces, so a long file is sorted and written by many tasks.
     """
     ordered = rows.repartitionByRange(file, *order).sortWithinPartitions(file, *order)
-    ordered.select(file, text.alias("text")).write.partitionBy(file).text(path)
+    ordered.select(file, text.alias("text")).write.option("maxRecordsPerFile", piece_lines).partitionBy(file).text(path)
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
@@ -140,6 +142,11 @@ def _file_name(uri: Column, last_name: Column, base: str) -> Column:
     return decoded.when(name == "", last_name).otherwise(name).alias("file")
 
 
+def _with_padded_numbers(name: str) -> Column:
+    """The name with zeros before its numbers, so that ``part-9`` sorts before ``part-10``."""
+    return F.regexp_replace(F.regexp_replace(name, r"\d+", f"{'0' * 12}$0"), r"0*(\d{12,})", "$1")
+
+
 def _usable(parsed: DataFrame, on_bad_number: str) -> DataFrame:
     if on_bad_number not in ("fail", "drop"):
         raise ValueError(f"on_bad_number must be 'fail' or 'drop', not {on_bad_number!r}")

@@ -46,9 +46,10 @@ class OutlierAlertStream:
         return self.alerts.read()
 
     def _take(self, batch: str, readings: DataFrame) -> None:
-        outside = attach(readings, self.fences.read(), ["series_id"], "inner").where("value < low_fence OR value > high_fence")
+        fenced = attach(readings, self.fences.read(), ["series_id"], "inner")
+        outside = fenced.where("value < low_fence OR value > high_fence")
         # Alerts are few, so repeated deliveries are looked up among them and need no state of their own.
-        self.alerts.append(batch, outside.dropDuplicates(["reading_id"]).join(self.alerts.read(), "reading_id", "left_anti"))
+        self.alerts.append(batch, self.alerts.unseen(outside, ["reading_id"]))
 
 
 def _usable(readings: DataFrame) -> DataFrame:

@@ -39,7 +39,6 @@ class DailyMedianStream:
             KeyedTable(spark, f"{output}/medians", "quantity_id bigint, observed_on date, n bigint, median double", key),
             partial(median, col="value", by=key),
             period="observed_on",
-            identity=["reading_id"],
         )
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
@@ -54,7 +53,8 @@ class DailyMedianStream:
         dated = readings.withColumn("observed_on", utc_day("observed_at"))
         is_late = F.datediff(utc_day("received_at"), "observed_on") > self.grace_days
         self.late.upsert(batch, dated.where(is_late).dropDuplicates(["reading_id"]))
-        self.medians.add(batch, attach(dated.where(~is_late), self.quantities, ["series_id"], reread=True))
+        on_time = attach(dated.where(~is_late), self.quantities, ["series_id"], reread=True)
+        self.medians.add(batch, self.medians.rows.unseen(on_time, ["reading_id"], period="observed_on"))
 
 
 class RunningQuantileStream:

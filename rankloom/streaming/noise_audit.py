@@ -5,30 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from rankloom.functions.calendar import utc_day
+from rankloom.functions.draws import check_noise_settings
 from rankloom.functions.values import nan_to_null
 from rankloom.operators.noise import add_noise, noise_audit
+from rankloom.sources.stored import StoredTable
+from rankloom.streaming.running import for_each_batch
+
+_AUDIT = "reading_id bigint, original double, noisy double, tag string, received_on date"
 
 
 class NoiseAuditStream:
-    """Appends ``reading_id, original, noisy, tag`` to ``<output>/audit``, once per reading.
+    """Appends each reading once to the table ``<output>/audit``, beside its tagged noisy copy.
 
-    A copy may come at any time, so no watermark applies: the state store keeps every id, spread evenly
-    by its hash. A long-running stream should use the RocksDB state store, which keeps them on disk.
+    A copy of a reading may come at any time, so a state store would have to keep every id for ever.
+    The table itself serves instead: a copy has the same day of first arrival as its original, and only
+    the stored ids of the days in a batch are looked at.
     """
 
     def __init__(self, spark: SparkSession, output: str, p: float, m: float, seed: int):
-        self.spark = spark
+        check_noise_settings(p, m)
         self.output = output
         self.settings = {"p": p, "m": m, "seed": seed}
+        self.audit = StoredTable(spark, f"{output}/audit", _AUDIT)
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         """The job for a stream of readings."""
-        once = readings.select("reading_id", nan_to_null("value").alias("original")).dropDuplicates(["reading_id"])
-        tagged = noise_audit(add_noise(once, "original", key=["reading_id"], **self.settings), "original", "noisy")
-        locations = {"path": f"{self.output}/audit", "checkpointLocation": f"{self.output}/checkpoint"}
-        return tagged.writeStream.format("parquet").options(**locations)
+        day = utc_day("received_at").alias("received_on")
+        originals = readings.select("reading_id", nan_to_null("value").alias("original"), day)
+        return for_each_batch(originals, self.output, self._take)
 
     def read(self) -> DataFrame:
-        """The audit table so far."""
-        schema = "reading_id bigint, original double, noisy double, tag string"
-        return self.spark.read.schema(schema).parquet(f"{self.output}/audit")
+        """``reading_id, original, noisy, tag`` so far."""
+        return self.audit.read().drop("received_on")
+
+    def _take(self, batch: str, originals: DataFrame) -> None:
+        new = self.audit.unseen(originals, ["reading_id"], period="received_on")
+        noisy = add_noise(new, "original", key=["reading_id"], **self.settings)
+        self.audit.append(batch, noise_audit(noisy, "original", "noisy"))

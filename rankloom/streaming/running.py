@@ -12,11 +12,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from rankloom.plans.workspace import scratch_scope
+
 
 def for_each_batch(stream: DataFrame, output: str, take: Callable[[str, DataFrame], None]) -> DataStreamWriter:
     """Hand each micro-batch to ``take`` under a name that stays the same when the batch is replayed."""
-    writer = stream.writeStream.foreachBatch(lambda rows, number: take(f"batch-{number}", rows))
-    return writer.option("checkpointLocation", f"{output}/checkpoint")
+
+    def take_and_tidy(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            take(f"batch-{number}", rows)
+
+    return stream.writeStream.foreachBatch(take_and_tidy).option("checkpointLocation", f"{output}/checkpoint")
 
 
 def run_available(writer: DataStreamWriter) -> None:

@@ -13,9 +13,10 @@ from rankloom.models.spatial import spatial_median
 from rankloom.models.theil_sen import median_slope
 from rankloom.operators.resampling import bootstrap_spearman, permutation_test
 from rankloom.operators.shift import median_shift
+from rankloom.plans.slabs import SLAB_ROWS_SETTING
 from tests import brute_force as brute
 from tests.report_checks import assert_median_slopes, assert_spatial_medians, expected_monotone_fit
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 @pytest.fixture
@@ -32,17 +33,19 @@ def as_frame(spark, studies: dict):
     return spark.createDataFrame(as_rows(studies), "study string, key bigint, x double, y double")
 
 
-def test_monotone_fit_pools_across_any_number_of_slabs(spark, both_ways, rng):
-    x = np.arange(300.0)
+@pytest.mark.parametrize("slab_rows", [250, 10**6])
+def test_monotone_fit_pools_across_any_number_of_slabs_and_bands(spark, rng, slab_rows):
+    x = np.arange(2400.0)
     studies = {
-        "one early outlier": (x, np.where(x == 3, 20_000, x)),
-        "one late outlier": (x, np.where(x == 290, 9000, -x)),
-        "sawtooth": (x, x % 70 + x / 9),
-        "no trend": (x, np.abs(x - 149.5)),
-        "frequent x": (np.where(x % 3, 150, x), x + rng.normal(0, 30, 300)),
-        "steps": (x, x // 100),
+        "one early outlier": (x, np.where(x == 3, 900_000, x)),
+        "one late outlier": (x, np.where(x == 2390, 500_000, -x)),
+        "sawtooth": (x, x % 700 + x / 9),
+        "no trend": (x, np.abs(x - 1199.5)),
+        "frequent x": (np.where(x % 3, 1500, x), x + rng.normal(0, 30, 2400)),
+        "steps": (x, x // 1000),
     }
-    fitted = monotone_fit(as_frame(spark, studies), "x", "y", ["study"])
+    with settings(spark, {SLAB_ROWS_SETTING: slab_rows}):
+        fitted = monotone_fit(as_frame(spark, studies), "x", "y", ["study"])
     assert_rows(fitted.select("key", "study", "direction", "fitted"), expected_monotone_fit(as_rows(studies)))
 
 
