@@ -6,6 +6,7 @@ from rankloom.operators.noise import add_noise, noise_audit
 from rankloom.operators.order import median, order_statistic, quantiles, values_at, weighted_median
 from rankloom.operators.ranks import average_rank, average_ranks, sorted_index
 from rankloom.operators.spearman import rank_differences, spearman, spearman_summary
+from rankloom.plans.workspace import materialize, scratch_scope
 from rankloom.sources.text import read_numbers, read_pairs
 
 __all__ = [
@@ -15,6 +16,7 @@ __all__ = [
     "concordance_counts",
     "kendall",
     "kendall_matrix",
+    "materialize",
     "median",
     "noise_audit",
     "order_statistic",
@@ -23,6 +25,7 @@ __all__ = [
     "rank_differences",
     "read_numbers",
     "read_pairs",
+    "scratch_scope",
     "sorted_index",
     "spearman",
     "spearman_matrix",

@@ -53,13 +53,14 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Data
         result = materialize(files.validate_files(spark, args.path, args.layout))
         return result.orderBy("file"), result.where("n_bad > 0")
     if args.command == "requests":
-        result = RequestRunner(spark, args.path, spark.read.parquet(args.files), args.output).run(spark.read.parquet(args.requests))
+        runner = RequestRunner(spark, args.path, spark.read.parquet(args.files), args.output)
+        result = runner.run(spark.read.parquet(args.requests))
         return result.orderBy("request_id"), result.where("status != 'ok'")
     return all_reports()[args.name](spark, args.data_dir), None
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="rankloom", description="Exact medians, rank correlations and noise on Spark.")
+    parser = argparse.ArgumentParser(prog="rankloom", description="Medians, rank correlations and noise on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, purpose: str, reads_files: bool = True, writes: bool = False) -> argparse.ArgumentParser:

@@ -1,7 +1,7 @@
 """Uniform random draws, and the noise that is made from them.
 
-A source of draws maps a label to a column that is uniform on [0, 1). Draws of different labels are
-independent. Noise uses three: ``gate`` (is the value changed?), ``sign`` and ``size``.
+Every draw has a label, and draws of different labels are independent. Noise uses three: ``gate``, which
+decides whether a value changes, ``sign`` and ``size``.
 """
 
 from __future__ import annotations
@@ -15,55 +15,73 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_column
 
-Draws = Callable[[str], Column]
+_HEX_DIGITS = 13
 
 
-def fresh_seed() -> int:
-    """A seed that differs from run to run."""
-    return random.SystemRandom().getrandbits(62)
-
-
-def row_draws(seed: int) -> Draws:
-    """Draws that need no key. They depend on how the rows are partitioned and ordered."""
-    return lambda label: F.rand(random.Random(f"{seed}|{label}").getrandbits(62))
+class Draws:
+    """A source of draws: ``uniform(label)`` is a column that is uniform on [0, 1)."""
 
+    def __init__(self, uniform: Callable[[str], Column]):
+        self.uniform = uniform
 
-def hashed_draws(seed: int, *key: Column | str) -> Draws:
-    """Fast draws that are a pure function of the seed and the key, so a retried task repeats them."""
-    return lambda label: F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}|{label}"), *key), 11) / 2.0**53
+    def below(self, label: str, p: Column | float) -> Column:
+        """Whether the draw is below ``p``."""
+        return self.uniform(label) < p
 
 
-def portable_draws(seed: int, *key: Column | str) -> Draws:
+class PortableDraws(Draws):
     """Keyed draws that can be reproduced without Spark.
 
     A draw is the first 13 hex digits of the MD5 of ``seed|label|key``, divided by 2^52.
     """
-    key_text = [as_column(part).cast("string") for part in key]
 
-    def draw(label: str) -> Column:
-        digest = F.md5(F.concat_ws("|", F.lit(f"{seed}|{label}"), *key_text))
-        return F.conv(F.substring(digest, 1, 13), 16, 10).cast("bigint") / 2.0**52
+    def __init__(self, seed: int, *key: Column | str):
+        super().__init__(lambda label: F.conv(self._digits(label), 16, 10).cast("bigint") / 16.0**_HEX_DIGITS)
+        self._seed = seed
+        self._key = [as_column(part).cast("string") for part in key]
+
+    def below(self, label: str, p: Column | float) -> Column:
+        """Whether the draw is below ``p``. Comparing hex digits takes half the time of converting them."""
+        if isinstance(p, Column) or p >= 1:
+            return super().below(label, p)
+        return self._digits(label) < f"{math.ceil(p * 16**_HEX_DIGITS):0{_HEX_DIGITS}x}"
+
+    def _digits(self, label: str) -> Column:
+        return F.substring(F.md5(F.concat_ws("|", F.lit(f"{self._seed}|{label}"), *self._key)), 1, _HEX_DIGITS)
+
 
-    return draw
+def row_draws(seed: int) -> Draws:
+    """Draws that need no key. They depend on how the rows are partitioned and ordered."""
+    return Draws(lambda label: F.rand(random.Random(f"{seed}|{label}").getrandbits(62)))
+
+
+def hashed_draws(seed: int, *key: Column | str) -> Draws:
+    """Fast draws that are a pure function of the seed and the key, so a retried task repeats them."""
+    return Draws(lambda label: F.shiftrightunsigned(F.xxhash64(F.lit(f"{seed}|{label}"), *key), 11) / 2.0**53)
+
+
+def fresh_seed() -> int:
+    """A seed that differs from run to run."""
+    return random.SystemRandom().getrandbits(62)
 
 
-def signed_size(draw: Draws) -> Column:
+def signed_size(draws: Draws) -> Column:
     """A draw that is uniform between -1 and 1."""
-    return draw("size") * F.when(draw("sign") < 0.5, 1.0).otherwise(-1.0)
+    return draws.uniform("size") * F.when(draws.below("sign", 0.5), 1.0).otherwise(-1.0)
 
 
-def unit_noise(p: Column | float, draw: Draws) -> Column:
+def unit_noise(p: Column | float, draws: Draws) -> Column:
     """Noise of magnitude 1: uniform between -1 and 1 with probability ``p``, and otherwise 0.
 
-    ``value + unit_noise(p, draw) * m`` equals ``perturb(value, p, m, draw)``, so a study of several
+    ``value + unit_noise(p, draws) * m`` equals ``perturb(value, p, m, draws)``, so a study of several
     magnitudes can store this column and draw only once.
     """
-    return F.when(draw("gate") < p, signed_size(draw)).otherwise(0.0)
+    return F.when(draws.below("gate", p), signed_size(draws)).otherwise(0.0)
 
 
-def perturb(value: Column, p: Column | float, m: Column | float, draw: Draws) -> Column:
+def perturb(value: Column, p: Column | float, m: Column | float, draws: Draws) -> Column:
     """With probability ``p``, ``value`` moved up or down by a uniform amount of at most ``m``."""
-    return F.when(draw("gate") < p, value + signed_size(draw) * m).otherwise(value)
+    return F.when(draws.below("gate", p), value + signed_size(draws) * m).otherwise(value)
 
 
 def check_noise_settings(p: float, m: float) -> None:

@@ -78,7 +78,8 @@ def add_noise_to_files(
     failed = failed_files(spark, output).replace(_line_counts(lines.where("status = 'bad'"), "file"))
     valid = attach(lines, failed, ["file"]).where("n_bad IS NULL").withColumns({"p": F.lit(p), "m": F.lit(m)})
     noisy = with_line_noise(valid, "file", fresh_seed() if seed is None else seed)
-    BatchFolder(spark, f"{output}/reports").write_once(None, lambda new: write_reports(noisy, "file", new.path), full=True)
+    reports = BatchFolder(spark, f"{output}/reports")
+    reports.write_once(None, lambda new: write_reports(noisy, "file", new.path), full=True)
     return noisy
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.draws import perturb, portable_draws, valid_noise_settings
+from rankloom.functions.draws import PortableDraws, perturb, valid_noise_settings
 from rankloom.functions.values import nan_to_null
 from rankloom.plans.joins import attach
 from rankloom.plans.workspace import materialize
@@ -33,9 +33,10 @@ def publish_noisy_release(
     rows = attach(readings.select("reading_id", "series_id", "value"), settings, ["series_id"], reread=True)
 
     releasable = rows.where(p.isNotNull()).dropDuplicates(["reading_id"])
-    noisy = releasable.withColumn("noisy", perturb(nan_to_null("value"), p, m, portable_draws(seed, "reading_id")))
+    noisy = releasable.withColumn("noisy", perturb(nan_to_null("value"), p, m, PortableDraws(seed, "reading_id")))
     released = StoredTable(spark, f"{output}/released", RELEASED).replace(noisy)
-    withheld = StoredTable(spark, f"{output}/withheld", WITHHELD).replace(rows.where(p.isNull()).dropDuplicates(["reading_id"]))
+    unreleasable = rows.where(p.isNull()).dropDuplicates(["reading_id"])
+    withheld = StoredTable(spark, f"{output}/withheld", WITHHELD).replace(unreleasable)
     return released.selectExpr("reading_id", "series_id", "'released' AS status", "noisy").unionByName(
         withheld.selectExpr("reading_id", "series_id", "'withheld' AS status", "double(NULL) AS noisy")
     )

@@ -11,7 +11,7 @@ from rankloom.jobs.files import with_line_noise, write_reports
 from rankloom.operators.kendall import kendall
 from rankloom.operators.order import median
 from rankloom.operators.spearman import spearman
-from rankloom.plans.joins import attach, keep_keys
+from rankloom.plans.joins import attach, keep_keys, union_all
 from rankloom.plans.workspace import materialize
 from rankloom.sources.stored import BatchFolder, StoredTable
 from rankloom.sources.text import parse_list_lines, parse_pair_lines, read_lines, read_numbered
@@ -19,6 +19,7 @@ from rankloom.sources.text import parse_list_lines, parse_pair_lines, read_lines
 #: The layout of the file that each job reads.
 LAYOUTS = {"median": "list", "add_noise": "list", "spearman": "pairs", "kendall": "pairs"}
 
+_OUTCOMES = "request_id bigint, status string, n bigint, result double"
 _STATISTICS = {
     "median": lambda lines: median(lines, "value", ["file"]),
     "spearman": lambda lines: spearman(lines, "x", "y", ["file"]),
@@ -40,7 +41,7 @@ class RequestRunner:
         self.spark = spark
         self.path = path
         self.files = files
-        self.outcomes = StoredTable(spark, f"{output}/outcomes", "request_id bigint, status string, n bigint, result double")
+        self.outcomes = StoredTable(spark, f"{output}/outcomes", _OUTCOMES)
         self.reports = BatchFolder(spark, f"{output}/reports")
 
     def run(self, requests: DataFrame) -> DataFrame:
@@ -65,7 +66,8 @@ class RequestRunner:
 
     def _validate(self, requests: DataFrame) -> DataFrame:
         """Add each request's file and noise settings, and a ``status`` that is null if it can run."""
-        layout = F.try_element_at(F.create_map(*[F.lit(word) for entry in LAYOUTS.items() for word in entry]), "job_name")
+        layouts = F.create_map(*[F.lit(word) for entry in LAYOUTS.items() for word in entry])
+        layout = F.try_element_at(layouts, "job_name")
         settings = {name: parse_number(F.get("args", index)) for index, name in enumerate("pm")}
         status = (
             F.when(F.isnull("layout"), "unknown_job")
@@ -91,7 +93,7 @@ class RequestRunner:
         """The outcomes of valid requests that all read the same layout."""
         counts = lines.groupBy("file").agg(F.expr("count(*) AS lines"), F.expr("bool_or(status = 'bad') AS failed"))
         checked = materialize(requests.join(counts, "file", "left").fillna({"lines": 0, "failed": False}))
-        outcomes = checked.where("failed").selectExpr("request_id", "'failed' AS status", "bigint(NULL) AS n", "double(NULL) AS result")
+        outcomes = [checked.where("failed").selectExpr("request_id", "'failed' AS status")]
         for job in jobs:
             runnable = checked.where(f"job_name = '{job}' AND NOT failed")
             if job == "add_noise":
@@ -100,12 +102,12 @@ class RequestRunner:
             else:
                 usable = keep_keys(lines.where("status = 'ok'"), runnable.select("file"))
                 done = runnable.join(_STATISTICS[job](usable).toDF("file", "n", "result"), "file", "left")
-            outcomes = outcomes.unionByName(done.selectExpr("request_id", "'ok' AS status", "coalesce(n, 0) AS n", "result"))
-        return outcomes
+            outcomes.append(done.selectExpr("request_id", "'ok' AS status", "coalesce(n, 0) AS n", "result"))
+        return union_all(outcomes)
 
     def _write_noise_reports(self, requests: DataFrame, lines: DataFrame) -> None:
         """Name the batch after its requests, so that a stop before their outcomes writes no second one."""
-        name = requests.selectExpr("concat('noise-', count(*), '-', hex(bit_xor(xxhash64(request_id))))").collect()[0][0]
+        [[name]] = requests.selectExpr("concat('noise-', count(*), '-', hex(bit_xor(xxhash64(request_id))))").collect()
         if name:
             asked = attach(lines, requests.select("file", "request_id", "p", "m"), ["file"], "inner")
             noisy = with_line_noise(asked, "request_id", fresh_seed())

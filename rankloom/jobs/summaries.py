@@ -29,13 +29,16 @@ class DailySummaries:
         """Summarise a named batch of ``quantity_id, observed_at, value``. Repeating one changes nothing."""
         usable = readings.where(is_finite("value") & F.isnotnull("observed_at"))
         days = usable.groupBy("quantity_id", utc_day("observed_at").alias("day"))
-        self.table.append(name, days.agg(F.expr("count(*) AS n"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")))
+        sketch = F.kll_sketch_agg_double("value", SKETCH_SIZE)
+        self.table.append(name, days.agg(F.expr("count(*) AS n"), sketch.alias("sketch")))
 
     def trailing_quantiles(self, days: int, shares: Mapping[str, float]) -> DataFrame:
         """Named quantiles of the ``days`` days up to each day with readings: ``quantity_id, last_day, n, …``."""
         spread = self.table.read().withColumn("last_day", F.expr(f"explode(sequence(day, date_add(day, {days - 1})))"))
         periods = spread.groupBy("quantity_id", "last_day").agg(
-            F.expr("max(day) AS newest"), F.expr("sum(n) AS n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch")
+            F.expr("max(day) AS newest"),
+            F.expr("sum(n) AS n"),
+            F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
         )
-        estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in shares.items()]
+        estimates = [F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in shares.items()]
         return periods.where("newest = last_day").select("quantity_id", "last_day", "n", *estimates)

@@ -1,39 +1,61 @@
-"""Feature selection and classification on ranks, which long tails and outliers cannot upset."""
+"""Feature selection and classification on ranks, which long tails and outliers cannot upset.
+
+The classifier is a logistic regression on the features' percentile ranks. It is fitted by Newton's
+method, of which each step is one pass over the rows that yields a few small matrices. Several variants
+of the data, such as noisy releases, are fitted in the same passes.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import finite_or_null
+from rankloom.operators.approximate import quantile_estimates
 from rankloom.operators.ranks import average_ranks
-from rankloom.plans.buckets import look_up
+from rankloom.plans.blocks import Blocks, map_batches, sum_batches
+
+_PERCENTILES = [(index + 0.5) / 100 for index in range(100)]
+_PERCENTILE_ERROR = 0.005
+
+# A weak penalty on the weights keeps them finite where the labels can be separated perfectly.
+_PENALTY = 0.1
+_SETTLED_STEP = 0.05
+_MAX_STEPS = 25
+
 
-_PERCENTILES = [(index + 0.5) / 50 for index in range(50)]
-_PERCENTILE_ERROR = 0.002
-_REGULARISATION = 1e-3
+class Variants(NamedTuple):
+    """An SQL expression that numbers the variants of the data from 0, and how many there are."""
+
+    number: str = "0"
+    total: int = 1
 
 
 @dataclass(frozen=True)
 class RankClassifier:
-    """Logistic regression on where each feature lies among the ``percentiles`` of its training values."""
+    """Per variant, the ``percentiles`` of each feature and the ``weights``, with the intercept first."""
+
+    features: Sequence[str]
+    variants: Variants
+    percentiles: np.ndarray
+    weights: np.ndarray
+
+    def score(self, df: DataFrame, keep: Sequence[str], out: str = "score") -> DataFrame:
+        """``keep…`` and the probability of label 1. It is never null: a missing feature counts as the median."""
 
-    percentiles: dict[str, list[float]]
-    weights: Sequence[float]
-    intercept: float
+        def probabilities(batch: Blocks):
+            scores = np.empty(batch.table.num_rows)
+            for variant, rows, design in _designs(batch, percentiles):
+                scores[rows] = _logistic(weights[variant] @ design)
+            return np.arange(len(scores)), {out: scores}
 
-    def score(self, df: DataFrame, out: str = "score") -> DataFrame:
-        """Add the probability of label 1. It is never null: a missing feature counts as the median."""
-        encoded, names = _encode(df, self.percentiles)
-        margin = sum((F.col(name) * weight for name, weight in zip(names, self.weights)), F.lit(self.intercept))
-        return encoded.withColumn(out, 1 / (1 + F.exp(-margin))).drop(*names)
+        percentiles, weights = self.percentiles, self.weights
+        return map_batches(_inputs(df, self.features, self.variants, keep), probabilities, f"`{out}` double", keep)
 
 
 def feature_strengths(df: DataFrame, label: str, candidates: Sequence[str]) -> dict[str, float]:
@@ -51,29 +73,59 @@ def feature_strengths(df: DataFrame, label: str, candidates: Sequence[str]) -> d
     return dict(sorted(strengths.items(), key=lambda item: -item[1]))
 
 
-def fit_rank_classifier(df: DataFrame, label: str, features: Sequence[str]) -> RankClassifier:
-    """Learn from rows with a 0/1 label. Unless both labels occur, every row scores 0.5."""
-    rows = df.select(F.col(label).alias("_label"), *[finite_or_null(name).alias(name) for name in features])
-    labels, *cuts = rows.approxQuantile(["_label", *features], [0.0, 1.0, *_PERCENTILES], _PERCENTILE_ERROR)
-    percentiles = {name: own[2:] for name, own in zip(features, cuts)}
-    if labels[:2] != [0, 1]:
-        return RankClassifier(percentiles, [0.0] * len(features), 0.0)
-    encoded, names = _encode(rows, percentiles)
-    training = encoded.select(F.expr("double(_label) AS label"), array_to_vector(F.array(*names)).alias("features"))
-    model = LogisticRegression(regParam=_REGULARISATION, tol=1e-4).fit(training)
-    return RankClassifier(percentiles, model.coefficients.toArray().tolist(), model.intercept)
-
-
-def _encode(df: DataFrame, percentiles: dict[str, list[float]]) -> tuple[DataFrame, list[str]]:
-    """Add each feature's percentile rank, from -0.5 to 0.5, and return the names of the new columns."""
-    names = [f"_share{index}" for index in range(len(percentiles))]
-    values = {f"_value{index}": finite_or_null(feature) + 0.0 for index, feature in enumerate(percentiles)}
-    all_splits, shares = [], {}
-    for name, cuts in zip(names, percentiles.values()):
-        # A split just above each cut gives a frequent value a bucket of its own, at the middle of its ranks.
-        starts = np.unique([-np.inf, 0.0, *cuts, *np.nextafter(cuts, np.finfo(float).max)]) + 0.0
-        passed = (np.searchsorted(cuts, starts, "left") + np.searchsorted(cuts, starts, "right")) / 2
-        all_splits.append([*starts.tolist(), np.inf])
-        shares[name] = F.coalesce(look_up(passed / len(_PERCENTILES) - 0.5, f"int({name})", "double"), F.lit(0.0))
-    bucketizer = Bucketizer(splitsArray=all_splits, inputCols=list(values), outputCols=names)
-    return bucketizer.transform(df.withColumns(values)).withColumns(shares).drop(*values), names
+def fit_rank_classifier(
+    df: DataFrame, label: str, features: Sequence[str], variants: Variants = Variants()
+) -> RankClassifier:
+    """Learn from rows with a 0/1 label. Without any, every row scores 0.5."""
+    rows = _inputs(df, features, variants, [label])
+    estimates = [quantile_estimates(f"_feature{i}", _PERCENTILES, _PERCENTILE_ERROR) for i in range(len(features))]
+    found = {number: cuts for number, *cuts in rows.groupBy("_variant").agg(*estimates).collect()}
+    percentiles = np.zeros((variants.total, len(features), len(_PERCENTILES)))
+    for number, cuts in found.items():
+        percentiles[number] = [own or [0.0] * len(_PERCENTILES) for own in cuts]
+    width = len(features) + 1
+    model = RankClassifier(features, variants, percentiles, np.zeros((len(percentiles), width)))
+    for _ in range(_MAX_STEPS if found else 0):
+        sums = _newton_sums(rows, label, percentiles, model.weights)
+        gradient, curvature = sums[:, :, :1], sums[:, :, 1:]
+        step = np.linalg.solve(curvature + _PENALTY * np.eye(width), gradient - _PENALTY * model.weights[:, :, None])
+        model = replace(model, weights=model.weights + step[:, :, 0])
+        if np.abs(step).max() < _SETTLED_STEP:
+            break
+    return model
+
+
+def _inputs(df: DataFrame, features: Sequence[str], variants: Variants, keep: Sequence[str]) -> DataFrame:
+    values = [finite_or_null(name).alias(f"_feature{index}") for index, name in enumerate(features)]
+    return df.select(*keep, *values, F.expr(variants.number).alias("_variant"))
+
+
+def _newton_sums(rows: DataFrame, label: str, percentiles: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per variant, a matrix of the likelihood's gradient in its first column and its curvature in the rest."""
+    shape = (*weights.shape, weights.shape[1] + 1)
+
+    def sums(batch: Blocks) -> np.ndarray:
+        totals = np.zeros(shape)
+        for variant, own, design in _designs(batch, percentiles):
+            chance = _logistic(weights[variant] @ design)
+            totals[variant] = design @ np.vstack([batch[label][own] - chance, design * chance * (1 - chance)]).T
+        return totals
+
+    return sum_batches(rows, sums, shape)
+
+
+def _designs(batch: Blocks, percentiles: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per variant in a batch: its rows, and for them a 1 and each feature's percentile rank less a half."""
+    variants = batch["_variant"]
+    for variant in np.unique(variants):
+        rows = np.flatnonzero(variants == variant)
+        design = np.ones((len(percentiles[0]) + 1, len(rows)))
+        for index, cuts in enumerate(percentiles[variant]):
+            values = batch[f"_feature{index}"][rows]
+            passed = np.searchsorted(cuts, values, "left") + np.searchsorted(cuts, values, "right")
+            design[index + 1] = np.where(np.isnan(values), 0, passed / (2 * len(cuts)) - 0.5)
+        yield variant, rows, design
+
+
+def _logistic(margin: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(margin / 2)) / 2

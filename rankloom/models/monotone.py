@@ -114,7 +114,8 @@ def _pool_violators(blocks: Blocks, totals: np.ndarray, weights: np.ndarray) ->
     """The rising least-squares level of every row, where a row stands for ``weights`` values at ``_x``."""
     order = np.lexsort((blocks["_x"], blocks.ids))
     starts = run_starts(blocks.ids, blocks["_x"][order])
-    points = (starts, blocks.ids[starts], np.add.reduceat(totals[order], starts), np.add.reduceat(weights[order], starts))
+    points = (starts, blocks.ids[starts], *(np.add.reduceat(column[order], starts) for column in (totals, weights)))
+    # A pool is its first position, its block, its total and its weight. The first is a stopper of no block.
     pools = [(0, -1, 0.0, 1.0)]
     for start, block, total, weight in zip(*(column.tolist() for column in points)):
         while pools[-1][1] == block and pools[-1][2] / pools[-1][3] >= total / weight:

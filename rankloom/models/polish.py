@@ -25,11 +25,13 @@ def median_polish(cells: DataFrame, col: str, row: Sequence[str], column: Sequen
     table = cells.withColumns(start)
     for _ in range(sweeps):
         table = table.withColumn("_row", F.sort_array(F.collect_list("residual").over(in_row)))
-        table = materialize(_move_median(table.withColumn("_median", middle_of_sorted("_row")).drop("_row"), "row_effect"))
+        table = table.withColumn("_median", middle_of_sorted("_row")).drop("_row")
+        table = materialize(_move_median(table, "row_effect"))
         medians = materialize(median(table, "residual", column, out="_median").drop("n"))
         table = _move_median(attach(table, medians, column), "column_effect")
     return table
 
 
 def _move_median(table: DataFrame, effect: str) -> DataFrame:
-    return table.withColumns({effect: F.expr(f"{effect} + _median"), "residual": F.expr("residual - _median")}).drop("_median")
+    moved = {effect: F.expr(f"{effect} + _median"), "residual": F.expr("residual - _median")}
+    return table.withColumns(moved).drop("_median")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
-from rankloom.plans.blocks import Blocks, map_batches
+from rankloom.plans.blocks import Blocks, sum_batches
 from rankloom.plans.workspace import materialize
 
 # Smoothing by δ raises the mean absolute error at the optimum by at most 0.31 δ.
@@ -55,7 +55,8 @@ def fit_median_regression(df: DataFrame, target: str, features: Sequence[str]) -
     """Fit the rows in which target and features are all finite; None if there are none."""
     names = [target, *features]
     rows = materialize(df.where(is_finite(*names)).select(*[as_double(df, name).alias(name) for name in names]))
-    n, means, spreads = rows.agg(F.count("*"), F.array(*map(F.avg, names)), F.array(*map(F.stddev_pop, names))).collect()[0]
+    moments = F.array(*map(F.avg, names)), F.array(*map(F.stddev_pop, names))
+    [[n, means, spreads]] = rows.agg(F.count("*"), *moments).collect()
     if not n:
         return None
     means, spreads = np.array(means), np.array([spread or 1.0 for spread in spreads])
@@ -82,25 +83,23 @@ def _evaluate(
     rows: DataFrame, means: np.ndarray, spreads: np.ndarray, candidates: Sequence[np.ndarray], smoothing: float
 ) -> list[_Fit]:
     """One pass over the standardised rows, whose first column is the target, for all candidates."""
+    width = len(means)
 
-    def sums(batch: Blocks):
+    def sums(batch: Blocks) -> np.ndarray:
         design = (np.array([batch[name] for name in batch.table.column_names]) - means[:, None]) / spreads[:, None]
         target = design[0].copy()
         design[0] = 1
-        terms = [[len(target)]]
+        terms = []
         for weights in candidates:
             error = target - weights @ design
             loss = np.sqrt(error * error + smoothing * smoothing)
             scaled = design / loss
-            curvature = (scaled * (smoothing / loss) ** 2) @ design.T
-            terms += [[np.abs(error).sum(), loss.sum()], scaled @ error, curvature.ravel(), (scaled @ design.T).ravel()]
-        terms = np.concatenate(terms)
-        return [], {"term": np.arange(len(terms)), "value": terms}
+            curvatures = [(scaled * (smoothing / loss) ** 2) @ design.T, scaled @ design.T]
+            terms.append([len(error), np.abs(error).sum(), loss.sum(), *(scaled @ error), *np.ravel(curvatures)])
+        return np.array(terms)
 
-    totals = map_batches(rows, sums, "term bigint, value double").groupBy("term").sum("value").collect()
-    n, *terms = [value for _, value in sorted(totals)]
-    width = len(means)
+    totals = sum_batches(rows, sums, (len(candidates), 3 + width + 2 * width * width))
     return [
         _Fit(weights, own[0], own[1], own[2 : 2 + width], *own[2 + width :].reshape(2, width, width))
-        for weights, own in zip(candidates, np.reshape(terms, (len(candidates), -1)) / n)
+        for weights, own in zip(candidates, totals[:, 1:] / totals[:, :1])
     ]

@@ -3,17 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.draws import check_noise_settings, hashed_draws, perturb
 from rankloom.functions.values import finite_or_null
-from rankloom.models.classifier import fit_rank_classifier
+from rankloom.models.classifier import Variants, fit_rank_classifier
 from rankloom.operators.significance import rank_sum_test
-from rankloom.plans.joins import attach, union_all
+from rankloom.plans.buckets import look_up
+from rankloom.plans.joins import attach
 from rankloom.plans.workspace import materialize
 
 _QUARTILE_ERROR = 0.001
@@ -35,28 +34,26 @@ def accuracy_under_noise(
     ``p, m_iqr, n_test, accuracy, auc, accuracy_lost, auc_lost``, with the losses measured from the first
     setting, which should be no noise at all.
     """
-    clean = df.select(*key, label, held_out.alias("_held_out"), *[finite_or_null(name).alias(name) for name in features])
-    quartiles = clean.where("NOT _held_out").approxQuantile(list(features), [0.25, 0.75], _QUARTILE_ERROR)
-    spreads = {name: own[1] - own[0] if own else 0.0 for name, own in zip(features, quartiles)}
-
-    @inheritable_thread_target(df.sparkSession)
-    def held_out_scores(setting: tuple[float, float]) -> DataFrame:
-        p, m_iqr = map(float, setting)
-        check_noise_settings(p, m_iqr)
-        noisy = {
-            name: perturb(F.col(name), p, m_iqr * spread, hashed_draws(seed, *key, F.lit(name)))
-            for name, spread in spreads.items()
-        }
-        release = clean.withColumns(noisy)
-        model = fit_rank_classifier(release.where("NOT _held_out"), label, features)
-        return model.score(release.where("_held_out")).select(F.lit(p).alias("p"), F.lit(m_iqr).alias("m_iqr"), label, "score")
-
-    with ThreadPoolExecutor(len(settings)) as pool:
-        scores = materialize(union_all(pool.map(held_out_scores, settings)))
-    setting, positive = ["p", "m_iqr"], F.col(label) == 1
+    for setting in settings:
+        check_noise_settings(*setting)
+    p, m_iqr = (look_up(map(float, values), "setting", "double") for values in zip(*settings))
+    clean = df.select(*key, label, held_out.alias("held_out"), *[finite_or_null(name).alias(name) for name in features])
+    quartiles = clean.where("NOT held_out").approxQuantile(list(features), [0.25, 0.75], _QUARTILE_ERROR)
+    noisy = {
+        name: perturb(F.col(name), p, m_iqr * (own[1] - own[0] if own else 0), hashed_draws(seed, *key, F.lit(name)))
+        for name, own in zip(features, quartiles)
+    }
+    copies = clean.withColumn("setting", F.expr(f"explode(sequence(0, {len(settings) - 1}))"))
+    releases = materialize(copies.withColumns(noisy).drop(*key))
+
+    model = fit_rank_classifier(releases.where("NOT held_out"), label, features, Variants("setting", len(settings)))
+    scores = materialize(model.score(releases.where("held_out"), ["setting", label]))
+    positive = F.col(label) == 1
     right = ((F.col("score") > 0.5) == positive).cast("int")
-    accuracies = scores.groupBy(*setting).agg(F.expr("count(*) AS n_test"), F.avg(right).alias("accuracy"))
-    results = materialize(accuracies.join(rank_sum_test(scores, "score", positive, setting).select(*setting, "auc"), setting, "left"))
-    first = results.where((F.col("p") == settings[0][0]) & (F.col("m_iqr") == settings[0][1]))
-    compared = attach(results, first.selectExpr("accuracy AS _accuracy", "auc AS _auc"), on=[])
-    return compared.selectExpr(*results.columns, "_accuracy - accuracy AS accuracy_lost", "_auc - auc AS auc_lost")
+    accuracies = scores.groupBy("setting").agg(F.expr("count(*) AS n_test"), F.avg(right).alias("accuracy"))
+    areas = rank_sum_test(scores, "score", positive, ["setting"]).select("setting", "auc")
+    results = materialize(accuracies.join(areas, "setting", "left"))
+    baseline = results.where("setting = 0").selectExpr("accuracy AS best_accuracy", "auc AS best_auc")
+    losses = [F.expr(f"best_{name} - {name} AS {name}_lost") for name in ("accuracy", "auc")]
+    compared = attach(results, baseline, on=[])
+    return compared.select(p.alias("p"), m_iqr.alias("m_iqr"), "n_test", "accuracy", "auc", *losses)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
-from rankloom.plans.blocks import Blocks, map_batches, map_blocks
+from rankloom.plans.blocks import Blocks, map_blocks, sum_batches
 from rankloom.plans.buckets import look_up
 from rankloom.plans.salting import LargeGroups
 from rankloom.plans.workspace import materialize
@@ -72,14 +72,12 @@ def _centre_blocks(blocks: Blocks, tolerance: float):
 
 
 def _sums_by_spark(points: DataFrame, active: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
-    def partial_sums(batch: Blocks):
+    def sums(batch: Blocks) -> np.ndarray:
         wanted = np.isin(batch["_large"], active)
-        present, group = np.unique(np.searchsorted(active, batch["_large"][wanted]), return_inverse=True)
-        sums = _sums((batch["_x"] + 1j * batch["_y"])[wanted], group, centres[present], radii[present])
-        return [], {"group": present, **dict(zip(_SUMS, sums))}
+        group = np.searchsorted(active, batch["_large"][wanted])
+        return _sums((batch["_x"] + 1j * batch["_y"])[wanted], group, centres, radii)
 
-    parts = map_batches(points, partial_sums, ", ".join(["group bigint", *(f"{name} double" for name in _SUMS)]))
-    return np.array(sorted(parts.groupBy("group").sum(*_SUMS).collect()))[:, 1:].T
+    return sum_batches(points, sums, (len(_SUMS), len(active)))
 
 
 def _sums(points: np.ndarray, group: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:

@@ -44,7 +44,8 @@ def median_slope(
 
     dealt = dealt.where("_large IS NOT NULL")
     described = map_blocks(dealt, [*by, "_share"], _describe_slopes, "slope double, weight bigint", keep=by)
-    slopes = materialize(weighted_median(materialize(described), "slope", "weight", by, out="slope").select(*by, "slope"))
+    slopes = weighted_median(materialize(described), "slope", "weight", by, out="slope")
+    slopes = materialize(slopes.select(*by, "slope"))
     offsets = attach(dealt, slopes, by).withColumn("_offset", F.expr("_y - coalesce(slope, 0) * _x"))
     fitted = join_null_safe(median(offsets, "_offset", by), slopes, by, "left")
     return lines.union(fitted.select(*by, "n", "slope", F.expr("if(slope IS NULL, NULL, median)")))

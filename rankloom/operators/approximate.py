@@ -22,14 +22,17 @@ def quantile_estimates(value: Column | str, shares: Sequence[float], error: floa
     deterministic (Greenwald and Khanna, 2001).
     """
     _check_error(error)
-    return F.percentile_approx(value, [float(share) for share in shares], math.ceil(2 / error))
+    return F.percentile_approx(value, _array_of(shares), math.ceil(2 / error))
 
 
-def approx_quantiles(df: DataFrame, col: str, shares: Sequence[float], error: float, by: Sequence[str] = ()) -> DataFrame:
+def approx_quantiles(
+    df: DataFrame, col: str, shares: Sequence[float], error: float, by: Sequence[str] = ()
+) -> DataFrame:
     """Quantiles within a rank error, as rows ``by…, q, n, estimate``. ``n`` is exact."""
     value = as_double(df, col)
-    totals = df.groupBy(*by).agg(F.count(value).alias("n"), quantile_estimates(value, shares, error).alias("_estimates"))
-    listed = totals.select("*", F.posexplode(F.lit([float(share) for share in shares])).alias("_index", "q"))
+    estimates = quantile_estimates(value, shares, error).alias("_estimates")
+    totals = df.groupBy(*by).agg(F.count(value).alias("n"), estimates)
+    listed = totals.select("*", F.posexplode(_array_of(shares)).alias("_index", "q"))
     return listed.select(*by, "q", "n", F.expr("get(_estimates, _index) AS estimate"))
 
 
@@ -69,6 +72,10 @@ def approx_kendall(df: DataFrame, x: str, y: str, error: float) -> DataFrame:
     return add_up(parts, [], ["n", "concordant", "discordant"]).selectExpr("n", tau)
 
 
+def _array_of(shares: Sequence[float]) -> Column:
+    return F.expr(f"array({', '.join(f'{float(share)}D' for share in shares)})")
+
+
 def _check_error(error: float) -> None:
     if not 0 < error < 1:
         raise ValueError(f"the error must be between 0 and 1, not {error}")

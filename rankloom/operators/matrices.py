@@ -1,33 +1,39 @@
 """Rank correlations between all pairs of a table's columns.
 
 Every pair of columns uses the rows in which both have a value, whatever the other columns hold, so
-each pair has ranks of its own. All pairs run as the groups of a single job.
+each pair has ranks of its own. All pairs are computed in a single job.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankloom.functions.values import as_double
 from rankloom.operators.kendall import concordance_counts, pair_measure
-from rankloom.operators.ranks import average_ranks, centred_ranks_by_weight
-from rankloom.operators.spearman import summarize_ranks
+from rankloom.operators.ranks import average_ranks
+from rankloom.operators.spearman import classic_rho, correlation
+from rankloom.plans.blocks import Blocks, as_matrix, dense_ranks, map_blocks, weighted_centred_ranks
+from rankloom.plans.slabs import SLAB, WHOLE, cut_slabs, is_tied, measure
 from rankloom.plans.workspace import materialize
 
 # The most decimal digits that a double is sure to tell apart.
 _DOUBLE_DIGITS = 15
+_RANKS_PER_STRIPE = 250_000
 
 
 def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """``column_a, column_b, n, rho, rho_tie_corrected`` for each pair, in the order of ``cols``.
 
     Each column is sorted once, not once per partner: its ranks among the rows that a partner has are
-    just a running count of those rows in the same order.
+    just a running count of those rows in the same order. A second shuffle brings the ranks of a row
+    together again. A window would need three aggregates per partner, and takes several times as long.
     """
     table = materialize(_as_doubles(df, cols).withColumn("row", F.monotonically_increasing_id()))
     names = table.columns[:-1]
@@ -36,11 +42,23 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "row",
         *[f"tinyint({name} IS NOT NULL) AS has_{name}" for name in names],
         f"posexplode(array({', '.join(names)})) AS (column, value)",
+    ).where("value IS NOT NULL")
+    [slabs] = cut_slabs(cells, [["value"]], ["column"])
+    middles = np.array([measured.middles() for measured in measure(cells, [slabs], present)]).T
+    stripe = F.expr(f"row div {_RANKS_PER_STRIPE // len(cols) ** 2 + 1}")
+    ranked = map_blocks(
+        slabs.assign(cells).withColumn("_stripe", F.when(is_tied(), F.shiftright("row", 16))),
+        [SLAB, "column", "_stripe"],
+        partial(_rank_for_each_partner, present=present, middles=middles),
+        "ranks array<double>",
+        keep=["row", "column"],
     )
-    ranked = centred_ranks_by_weight(cells.where("value IS NOT NULL"), "value", present, ["column"], out="ranks")
-    rows = ranked.groupBy("row").agg(F.expr("map_from_entries(collect_list(struct(column, ranks))) AS ranks"))
-    pairs = _each_pair(rows, cols, "ranks[{a}][{b}] AS r0, ranks[{b}][{a}] AS r1").dropna()
-    return _labelled(summarize_ranks(pairs, ["pair"]).drop("sum_d2"), cols)
+    result = "pair int, n bigint, xx double, yy double, xy double, d2 double"
+    sums = map_blocks(ranked.withColumn("_stripe", stripe), ["_stripe"], _sum_rank_products, result, keep=[])
+    totals = sums.groupBy("pair").agg(
+        F.expr("sum(n) AS n"), F.expr("sum(d2) AS sum_d2"), correlation("xy", "xx", "yy").alias("rho_tie_corrected")
+    )
+    return _labelled(totals.select("pair", "n", classic_rho().alias("rho"), "rho_tie_corrected"), cols)
 
 
 def kendall_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -50,6 +68,30 @@ def kendall_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _labelled(counts.select("pair", "n", pair_measure("tau_a"), pair_measure("tau_b")), cols)
 
 
+def _rank_for_each_partner(blocks: Blocks, present: Sequence[str], middles: np.ndarray):
+    """The centred rank of every value, once among the rows that each column is present in."""
+    values, slabs = blocks["value"], blocks[SLAB]
+    weights = np.column_stack([blocks[name] for name in present]).astype(float)
+    ranks = np.empty_like(weights)
+    for rows in blocks.slices():
+        order, slab = rows.start + np.argsort(values[rows]), slabs[rows.start]
+        ranks[order] = weighted_centred_ranks(values[order], weights[order]) + (0 if slab == WHOLE else middles[slab])
+    return np.arange(len(values)), {"ranks": ranks}
+
+
+def _sum_rank_products(stripes: Blocks):
+    """Per pair of columns, the sums over some whole rows from which both forms of rho follow."""
+    cell_ranks, row = as_matrix(stripes.table["ranks"]), dense_ranks(stripes.table["row"])
+    width = cell_ranks.shape[1]
+    ranks = np.full((row.max() + 1, width, width), np.nan)
+    ranks[row, stripes["column"]] = cell_ranks
+    a, b = np.triu_indices(width, 1)
+    complete = ~np.isnan(ranks[:, a, b] + ranks[:, b, a])
+    x, y = np.where(complete, ranks[:, a, b], 0), np.where(complete, ranks[:, b, a], 0)
+    terms = {"n": complete, "xx": x * x, "yy": y * y, "xy": x * y, "d2": (x - y) ** 2}
+    return [], {"pair": np.arange(len(a)), **{name: term.sum(axis=0) for name, term in terms.items()}}
+
+
 def _each_pair(df: DataFrame, cols: Sequence[str], fields: str) -> DataFrame:
     """One row per input row and ``pair`` of columns, with the SQL ``fields`` for their indexes a and b."""
     pairs = enumerate(combinations(range(len(cols)), 2))

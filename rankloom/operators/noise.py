@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.draws import (
+    PortableDraws,
     change_tag,
     check_noise_settings,
     fresh_seed,
     hashed_draws,
     perturb,
-    portable_draws,
     row_draws,
 )
 from rankloom.functions.values import as_double, finite_or_null, nan_to_null
@@ -37,7 +37,7 @@ def add_noise(
     """
     check_noise_settings(p, m)
     seed = fresh_seed() if seed is None else seed
-    draws = portable_draws(seed, *key) if key else row_draws(seed)
+    draws = PortableDraws(seed, *key) if key else row_draws(seed)
     return df.withColumn(out, perturb(as_double(df, col), p, m, draws))
 
 

@@ -14,11 +14,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.draws import check_noise_settings, perturb, portable_draws, signed_size, unit_noise
+from rankloom.functions.draws import PortableDraws, check_noise_settings, perturb, signed_size, unit_noise
 from rankloom.functions.values import as_double, comparable, is_finite
 from rankloom.operators.kendall import concordance_counts, pair_measure
 from rankloom.operators.order import median
 from rankloom.operators.ranks import average_rank, average_ranks
+from rankloom.operators.significance import distribution_distance
 from rankloom.operators.spearman import classic_rho
 from rankloom.plans.blocks import Blocks, map_blocks
 from rankloom.plans.joins import union_all
@@ -56,6 +57,14 @@ def rank_displacement(df: DataFrame, original: str, noisy: str, by: Sequence[str
     )
 
 
+def effect_on_distribution(df: DataFrame, original: str, noisy: str, by: Sequence[str] = ()) -> DataFrame:
+    """The greatest gap between the cumulative distributions before and after: ``by…, n, distance``."""
+    values = materialize(df.select(*by, original, noisy))
+    versions = values.select(*by, F.posexplode(F.array(original, noisy)).alias("_version", "_value"))
+    distances = distribution_distance(versions, "_value", F.expr("_version = 1"), by)
+    return distances.select(*by, F.expr("n_first AS n"), "distance")
+
+
 def effect_on_median(
     df: DataFrame,
     col: str,
@@ -70,8 +79,8 @@ def effect_on_median(
     settings = [(0.0, 0.0), *product(map(float, probabilities), map(float, magnitudes))]
     for p, m in settings:
         check_noise_settings(p, m)
-    draws = portable_draws(seed, *key)
-    columns = {"_value": as_double(df, col), "_gate": draws("gate"), "_size": signed_size(draws)}
+    draws = PortableDraws(seed, *key)
+    columns = {"_value": as_double(df, col), "_gate": draws.uniform("gate"), "_size": signed_size(draws)}
     drawn = materialize(df.withColumns(columns).select(*by, *columns))
     versions = ", ".join(f"if(_gate < {p}D, _value + _size * {m}D, _value)" for p, m in settings)
     noisy = drawn.select(*by, F.expr(f"posexplode(array({versions})) AS (_setting, _value)"))
@@ -150,7 +159,7 @@ def recover_distribution(
         true_shares = rows @ (numbers == classes["original"][:, None])
         return [], {col: numbers, "true_share": true_shares, "estimated_share": shares}
 
-    noisy = perturb(as_double(df, col), 1, m, portable_draws(seed, *key))
+    noisy = perturb(as_double(df, col), 1, m, PortableDraws(seed, *key))
     classes = (
         df.where(F.col(col).between(support[0], support[-1]))
         .select(F.col(col).alias("original"), noisy.alias("noisy"))
@@ -167,7 +176,7 @@ def _each(magnitudes: Sequence[float]) -> Column:
 
 def _ranked_with_draws(df: DataFrame, fixed: str, noisy: str, p: float, seed: int, key: Sequence[str]) -> DataFrame:
     """Store what all magnitudes share: the ``_rank`` of one column, the other's ``_value`` and its ``_unit`` noise."""
-    unit = unit_noise(p, portable_draws(seed, *key))
+    unit = unit_noise(p, PortableDraws(seed, *key))
     rows = df.select(comparable(df, fixed).alias("_rank"), as_double(df, noisy).alias("_value"), unit.alias("_unit"))
     return materialize(average_rank(rows.dropna(subset=["_rank", "_value"]), "_rank", out="_rank"))
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -130,15 +130,12 @@ def quantiles(df: DataFrame, col: str, shares: Mapping[str, float], by: Sequence
     The quantile at ``q`` lies at position ``(n - 1) * q``, interpolated linearly between neighbours.
     """
     require_numeric(df, col)
-    ratios = {name: _ratio(share) for name, share in shares.items()}
-    positions = {}
-    for index, ratio in enumerate(ratios.values()):
-        positions[f"_low{index}"] = f"(n - 1) * {ratio.numerator} div {ratio.denominator}"
-        positions[f"_high{index}"] = f"((n - 1) * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}"
-    results = [
-        _between(f"_low{index}", f"_high{index}", f"(n - 1) * {ratio.numerator} % {ratio.denominator}", ratio).alias(name)
-        for index, (name, ratio) in enumerate(ratios.items())
-    ]
+    positions, results = {}, []
+    for index, (name, share) in enumerate(shares.items()):
+        numerator, denominator = _ratio(share).as_integer_ratio()
+        scaled, low, high = f"(n - 1) * {numerator}", f"_low{index}", f"_high{index}"
+        positions |= {low: f"{scaled} div {denominator}", high: f"({scaled} + {denominator - 1}) div {denominator}"}
+        results.append(_between(low, high, f"({scaled} % {denominator} / {denominator})").alias(name))
     return values_at(df, col, positions, by).select(*by, "n", *results)
 
 
@@ -154,7 +151,7 @@ def trimmed_means(df: DataFrame, col: str, share: float = 0.1, by: Sequence[str]
     values = df.select(*by, as_double(df, col).alias("_value"))
     [slabs] = measure(values, cut_slabs(values, [["_value"]], by))
     kept = (
-        sorted_slabs(slabs.assign(values), slabs)
+        _located_slabs(slabs.assign(values), slabs)
         .withColumn("_k", F.expr(f"n * {ratio.numerator} div {ratio.denominator}"))
         .withColumn("_skip", F.expr("greatest(_k - _before, 0)"))
         .withColumn("_count", F.expr("least(n - _k - _before, _size) - _skip"))
@@ -176,39 +173,49 @@ def trimmed_means(df: DataFrame, col: str, share: float = 0.1, by: Sequence[str]
     ).drop("_k", "_total")
 
 
-def sorted_slabs(placed: DataFrame, slabs: Slabs) -> DataFrame:
-    """One row per slab or whole group, with its values as the array ``_sorted``.
+def sorted_slabs(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per slab or whole group, with its ``_value`` column as the array ``_sorted`` of ``_size`` values.
 
     The arrays are bounded by the slab size: a tied slab, which can be any size, keeps only its one
-    value in ``_tied``. ``_size`` counts the slab's values, ``_before`` the group's smaller ones and
-    ``n`` all of the group's.
+    value in ``_tied``.
     """
     value, tied = F.col("_value"), is_tied()
-    runs = placed.groupBy(*slabs.by, SLAB).agg(
+    return placed.groupBy(*by, SLAB).agg(
         F.count(value).alias("_size"),
         F.max(F.when(tied, value)).alias("_tied"),
         F.sort_array(F.collect_list(F.when(~tied, value))).alias("_sorted"),
     )
-    return runs.withColumns({"n": F.coalesce(slabs.group_size(), "_size"), "_before": slabs.size_before()})
 
 
-def _slabs_holding(df: DataFrame, col: str, positions: Sequence[str | int], by: Sequence[str]) -> tuple[DataFrame, Slabs]:
+def _located_slabs(placed: DataFrame, slabs: Slabs) -> DataFrame:
+    """The :func:`sorted_slabs` with the count ``n`` of their group's values and ``_before`` of its smaller ones."""
+    extents = {"n": F.coalesce(slabs.group_size(), "_size"), "_before": slabs.size_before()}
+    return sorted_slabs(placed, slabs.by).withColumns(extents)
+
+
+def _slabs_holding(
+    df: DataFrame, col: str, positions: Sequence[str | int], by: Sequence[str]
+) -> tuple[DataFrame, Slabs]:
     """The :func:`sorted_slabs` of whole groups, and those of split groups that hold a wanted position."""
     values = df.select(*by, comparable(df, col).alias("_value"))
     [slabs] = measure(values, cut_slabs(values, [["_value"]], by, per_task=_SLABS_PER_TASK))
     placed = slabs.assign(values)
     if slabs.groups:
-        ends = [list(accumulate(slabs.sizes[own.start : own.stop])) for own in slabs.groups]
-        counts = constant_array([str(own[-1]) for own in ends], "bigint")
-        [[targets]] = df.sparkSession.sql(f"SELECT transform({counts}, n -> {_array_of(positions)}) FROM VALUES (0)").collect()
-        wanted = [False] * slabs.count
-        for own, own_ends, own_targets in zip(slabs.groups, ends, targets):
-            # Positions that do not exist stand for the nearest that does, so the group still gets its row.
-            holding = [bisect_right(own_ends, min(max(target or 0, 0), own_ends[-1] - 1)) for target in own_targets]
-            for index in holding if own_ends[-1] else range(len(own)):
-                wanted[own[index]] = True
-        placed = placed.where(~is_split() | look_up(wanted, SLAB, "boolean"))
-    return sorted_slabs(placed, slabs), slabs
+        placed = placed.where(~is_split() | look_up(_wanted_slabs(df.sparkSession, slabs, positions), SLAB, "boolean"))
+    return _located_slabs(placed, slabs), slabs
+
+
+def _wanted_slabs(spark: SparkSession, slabs: Slabs, positions: Sequence[str | int]) -> list[bool]:
+    """Whether each slab holds a position. Every group keeps some slab, so that it still gets its row."""
+    ends = [list(accumulate(slabs.sizes[group.start : group.stop])) for group in slabs.groups]
+    counts = constant_array([str(own[-1]) for own in ends], "bigint")
+    [[targets]] = spark.sql(f"SELECT transform({counts}, n -> {_array_of(positions)}) FROM VALUES (0)").collect()
+    wanted = set()
+    for group, own_ends, own_targets in zip(slabs.groups, ends, targets):
+        n = own_ends[-1]
+        existing = [min(max(target or 0, 0), n - 1) for target in own_targets]
+        wanted.update([group[bisect_right(own_ends, target)] for target in existing] if n else group)
+    return [slab in wanted for slab in range(slabs.count)]
 
 
 def _array_of(positions: Sequence[str | int]) -> str:
@@ -228,9 +235,8 @@ def _ratio(share: float) -> Fraction:
     return Fraction(share).limit_denominator(10**6)
 
 
-def _between(low: str, high: str, remainder: str, ratio: Fraction) -> Column:
-    """The point ``remainder / denominator`` of the way from one value to the next, never outside them."""
-    part = f"({remainder}) / {ratio.denominator}"
+def _between(low: str, high: str, part: str) -> Column:
+    """The point that lies the share ``part`` of the way from one value to the next, and never outside them."""
     blend = f"double({low}) * (1 - {part}) + double({high}) * {part}"
     clamped = f"if(isnan({blend}), {blend}, least(greatest({blend}, double({low})), double({high})))"
     return nan_to_null(F.expr(f"if({low} = {high}, double({low}), {clamped})"))

@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rankloom.functions.values import comparable
 from rankloom.plans.joins import attach
@@ -61,7 +60,6 @@ def with_standing(df: DataFrame, col: str, by: Sequence[str] = (), weight: str |
     ``weight``, a row counts as often as that integer column says. The first two are null in a row
     whose own value is missing.
     """
-    _check_weight(df, weight)
     rows = df.withColumn("_place", comparable(df, col))
     [slabs] = measure(rows, cut_slabs(rows, [["_place"]], by), [weight])
     below, equal, total = _standing(slabs, weight)
@@ -69,6 +67,23 @@ def with_standing(df: DataFrame, col: str, by: Sequence[str] = (), weight: str |
     return standing.drop("_place", *GATHER_COLUMNS)
 
 
+def with_running_totals(
+    df: DataFrame, col: str, weights: Mapping[str, str | None], by: Sequence[str] = ()
+) -> DataFrame:
+    """Add running totals in ascending order of ``col``, which include all rows that tie with the row.
+
+    ``weights`` maps the name of a total to an integer column, or to None for a count of rows. The
+    group's grand total is added as ``<name>_total``.
+    """
+    rows = df.withColumn("_place", comparable(df, col))
+    layouts = measure(rows, cut_slabs(rows, [["_place"]], by), list(weights.values()))
+    totals = {}
+    for slabs, (name, weight) in zip(layouts, weights.items()):
+        below, equal, total = _standing(slabs, weight)
+        totals |= {name: below + equal, f"{name}_total": total}
+    return layouts[0].gather(rows).withColumns(totals).drop("_place", *GATHER_COLUMNS)
+
+
 def average_rank(df: DataFrame, col: str, by: Sequence[str] = (), out: str = "rank") -> DataFrame:
     """Add each row's rank in its group, from 1, where equal values share the mean of their ranks.
 
@@ -93,7 +108,6 @@ def average_ranks(
     last ranked column. ``small_groups`` skips the search for large groups, and is for groups whose
     size is bounded by construction, such as those with one row per day.
     """
-    _check_weight(df, weight)
     places = {f"_place{index}": name for index, name in enumerate(outputs)}
     rows = df.withColumns({place: comparable(df, name) for place, name in places.items()})
     if small_groups:
@@ -117,14 +131,6 @@ def average_ranks(
     return rank(whole, [slabs.unsplit() for slabs in layouts]).unionByName(rank(split, layouts))
 
 
-def centred_ranks_by_weight(df: DataFrame, col: str, weights: Sequence[str], by: Sequence[str], out: str) -> DataFrame:
-    """Add an array of each row's centred ranks under several integer weights, all from a single sort."""
-    rows = df.withColumn("_place", comparable(df, col))
-    layouts = measure(rows, cut_slabs(rows, [["_place"]], by), weights)
-    ranks = [below + (equal - total) / 2 for below, equal, total in map(_standing, layouts, weights)]
-    return layouts[0].gather(rows).withColumn(out, F.array(*ranks)).drop("_place", *GATHER_COLUMNS)
-
-
 def equal_depth_bins(df: DataFrame, col: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Cut each group into bins of about equal row count: ``by…, bin, n, lowest, highest``.
 
@@ -183,8 +189,3 @@ def _standing(slabs: Slabs, weight: str | None) -> tuple[Column, Column, Column]
     equal = F.when(is_tied(), slabs.slab_size()).otherwise(amount.over(ascending) - below)
     below = slabs.size_before() + F.when(is_tied(), 0).otherwise(below)
     return F.when(present, below), F.when(present, equal), F.coalesce(slabs.group_size(), amount.over(whole))
-
-
-def _check_weight(df: DataFrame, weight: str | None) -> None:
-    if weight is not None and not isinstance(df.schema[weight].dataType, T.IntegralType):
-        raise TypeError(f"the weights in column {weight!r} must be integers")

@@ -11,8 +11,9 @@ differences can reach the median.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite, midpoint
 from rankloom.operators.order import sorted_slabs
-from rankloom.plans.blocks import Blocks, map_batches, map_blocks
+from rankloom.plans.blocks import Blocks, map_batches, map_blocks, seeded_generator
 from rankloom.plans.joins import join_null_safe
 from rankloom.plans.slabs import SLAB, cut_slabs, max_slab_rows, shuffle_partitions
 from rankloom.plans.workspace import checkpoint, materialize
 
 _SAMPLE_SIZE = 262_144
+_MIN_SAMPLE_SIZE = 256
 _MARGIN_SIGMAS = 4
 _BISECTIONS = 60
 
@@ -64,7 +66,8 @@ class _Probe(NamedTuple):
 
 _COUNT = "decimal(38,0)"
 _SEARCH = f"struct<n: bigint, skipped: {_COUNT}, {', '.join(f'{name}: double' for name in _Search._fields[2:])}>"
-_COUNTS = f"array<{_COUNT}>"
+_ROUTE = f"partners array<int>, alone boolean, search {_SEARCH}"
+_PROBE = f"search {_SEARCH}, counts array<{_COUNT}>, sample array<double>, complete boolean"
 _FOUND = "search.lower_middle IS NOT NULL AND search.upper_middle IS NOT NULL"
 
 
@@ -74,77 +77,93 @@ def median_shift(df: DataFrame, col: str, group: str, control: object) -> DataFr
     The shift is the exact median of the differences between every finite value of the group and every
     one of the control. It is null without control values.
     """
-    spark = df.sparkSession
     is_control = F.col(group).eqNullSafe(control)
     # With the control negated, differences are sums, which rise along both sorted samples.
     value = as_double(df, col)
     values = df.select(group, F.when(is_control, -value).otherwise(value).alias("_value")).where(is_finite("_value"))
     [slabs] = cut_slabs(values, [["_value"]], [group], per_task=4)
-    runs = sorted_slabs(slabs.assign(values), slabs)
-    runs = checkpoint(runs.select(group, SLAB, "_size", F.expr("if(_tied IS NULL, _sorted, array(_tied)) AS values")))
+    ascending = F.expr("if(_tied IS NULL, _sorted, array(_tied)) AS values")
+    runs = checkpoint(sorted_slabs(slabs.assign(values), [group]).select(group, SLAB, "_size", ascending))
     extents = runs.select(group, SLAB, "_size", F.expr("values[0] AS least"), F.expr("element_at(values, -1) AS most"))
     control_extents = sorted(extents.where(is_control).drop(group).collect())
     n_control = sum(extent["_size"] for extent in control_extents)
-    sizes = [group, "n", F.expr(f"{n_control}L AS n_control")]
-    if not n_control:
-        return extents.groupBy(group).agg(F.expr("sum(_size) AS n")).select(*sizes, F.expr("double(NULL) AS median_shift"))
-
-    settings = {"n_control": n_control, "sample_size": max(max_slab_rows(spark, _SAMPLE_SIZE), 256)}
-    start = partial(_start_searches, control=np.array(control_extents, dtype=object).T, **settings)
-    result = f"partners array<int>, alone boolean, search {_SEARCH}"
-    routes = materialize(map_blocks(extents.where(~is_control), [group], start, result, keep=[group, SLAB]))
-    lanes = math.ceil(4 * shuffle_partitions(spark) / len(control_extents))
-    control_runs = runs.where(is_control).selectExpr(
-        f"{SLAB} AS partner", "_size AS partner_size", "values AS partner_values", f"explode(sequence(0, {lanes - 1})) AS lane"
-    )
-
+    if n_control:
+        sample_size = max(max_slab_rows(df.sparkSession, _SAMPLE_SIZE), _MIN_SAMPLE_SIZE)
+        settings = {"n_control": n_control, "sample_size": sample_size}
+        start = partial(_start_searches, control=np.array(control_extents, dtype=object).T, **settings)
+        routes = materialize(map_blocks(extents.where(~is_control), [group], start, _ROUTE, keep=[group, SLAB]))
+        searches = _run_searches(runs, runs.where(is_control), len(control_extents), routes, group, settings)
+        shifts = searches.select(group, "search.*").withColumn("median_shift", midpoint("lower_middle", "upper_middle"))
+    else:
+        shifts = extents.groupBy(group).agg(F.expr("sum(_size) AS n"), F.expr("double(NULL) AS median_shift"))
+    return shifts.select(group, "n", F.expr(f"{n_control}L AS n_control"), "median_shift")
+
+
+def _run_searches(
+    runs: DataFrame, control_runs: DataFrame, control_slabs: int, routes: DataFrame, group: str, settings: dict
+) -> DataFrame:
+    """Pass over the slab pairs of the unfinished searches until every group has its two middle differences."""
+    tasks = shuffle_partitions(runs.sparkSession)
+    # A control of few slabs is repeated in lanes, so that its partners do not all go to the same tasks.
+    lanes = math.ceil(4 * tasks / control_slabs)
+    each_lane = f"explode(sequence(0, {lanes - 1})) AS lane"
+    partners = control_runs.selectExpr(f"{SLAB} AS partner", "_size AS partner_size", "values AS others", each_lane)
     searches = routes.groupBy(group).agg(F.expr("any_value(search) AS search"))
-    attempt = 0
-    while attempt == 0 or not searches.where(f"NOT ({_FOUND})").isEmpty():
-        attempt += 1
+    for attempt in count():
         open_routes = join_null_safe(routes.drop("search"), searches.where(f"NOT ({_FOUND})"), [group])
         pairs = (
-            join_null_safe(runs, open_routes, [group, SLAB])
+            join_null_safe(runs.hint("merge"), open_routes, [group, SLAB])
             .withColumns({"partner": F.explode("partners"), "lane": F.pmod(F.hash(group, SLAB), F.lit(lanes))})
-            .repartition(shuffle_partitions(spark), "partner", "lane")
-            .join(control_runs.hint("merge"), ["partner", "lane"])
+            .repartition(tasks, "partner", "lane")
+            .join(partners.hint("merge"), ["partner", "lane"])
         )
-        probe = partial(_probe_pairs, attempt=attempt, **settings)
-        probes = map_batches(pairs, probe, f"search {_SEARCH}, counts {_COUNTS}, sample array<double>, complete boolean", [group])
+        probes = map_batches(pairs, partial(_probe_pairs, attempt=attempt, **settings), _PROBE, keep=[group])
         narrowed = map_blocks(probes, [group], partial(_narrow_searches, **settings), f"search {_SEARCH}")
         searches = materialize(narrowed.unionByName(searches.where(_FOUND)))
-    return searches.select(group, "search.*").select(*sizes, midpoint("lower_middle", "upper_middle").alias("median_shift"))
+        if searches.where(f"NOT ({_FOUND})").isEmpty():
+            return searches
 
 
 def _start_searches(groups: Blocks, control: np.ndarray, n_control: int, sample_size: int):
-    """Bound each group's median from the extents of the slabs alone, and give each slab its partners."""
-    numbers, control_sizes = control[0], control[1]
-    control_least, control_most = control[2].astype(float), control[3].astype(float)
-    control_before = np.concatenate([[0], np.cumsum(control_sizes)])
+    """Start each group's search, and give each of its slabs the control slabs that it has to meet."""
     columns = {"partners": [], "alone": [], "search": []}
     for rows in groups.slices():
-        sizes, least, most = groups["_size"][rows].astype(object), groups["least"][rows], groups["most"][rows]
-        lower, upper = _middle_positions(sizes.sum(), n_control)
-        smallest, largest = least.min() + control_least[0], most.max() + control_most[-1]
-        floor = _bisect(smallest, largest, lambda t: sizes @ control_before[_reach(least, control_least, t, "left")] <= lower)
-        ceiling = _bisect(largest, smallest, lambda t: sizes @ control_before[_reach(most, control_most, t, "right")] > upper)
-        first, stop = _reach(most, control_most, floor, "left"), _reach(least, control_least, ceiling, "right")
-        skipped = sizes @ control_before[first]
-        open_pairs = float(sizes @ control_before[stop] - skipped)
-        search = _Search(sizes.sum(), skipped, open_pairs, floor, ceiling, floor, ceiling, sample_size / open_pairs)
-        columns["partners"] += [list(numbers[a:b]) for a, b in zip(first, stop)]
-        columns["alone"] += [bool((stop - first).sum() == 1)] * len(sizes)
-        columns["search"] += [search._asdict()] * len(sizes)
+        sizes = groups["_size"][rows].astype(object)
+        search, ranges = _bound_median(sizes, groups["least"][rows], groups["most"][rows], control, n_control)
+        partners = [list(control[0][first:stop]) for first, stop in ranges]
+        columns["partners"] += partners
+        columns["alone"] += [sum(map(len, partners)) == 1] * len(sizes)
+        columns["search"] += [search._replace(rate=sample_size / search.open_pairs)._asdict()] * len(sizes)
     return np.arange(groups.table.num_rows), columns
 
 
+def _bound_median(sizes: np.ndarray, least: np.ndarray, most: np.ndarray, control: np.ndarray, n_control: int):
+    """A search bounded by the extents of the slabs alone, and per slab the range of control slabs within reach."""
+    control_least, control_most = control[2].astype(float), control[3].astype(float)
+    control_before = np.concatenate([[0], np.cumsum(control[1])])
+    lower, upper = _middle_positions(sizes.sum(), n_control)
+
+    def is_floor(bound: float) -> bool:
+        return sizes @ control_before[_reach(least, control_least, bound, "left")] <= lower
+
+    def is_ceiling(bound: float) -> bool:
+        return sizes @ control_before[_reach(most, control_most, bound, "right")] > upper
+
+    smallest, largest = least.min() + control_least[0], most.max() + control_most[-1]
+    floor, ceiling = _bisect(smallest, largest, is_floor), _bisect(largest, smallest, is_ceiling)
+    first, stop = _reach(most, control_most, floor, "left"), _reach(least, control_least, ceiling, "right")
+    skipped = sizes @ control_before[first]
+    open_pairs = float(sizes @ control_before[stop] - skipped)
+    return _Search(sizes.sum(), skipped, open_pairs, floor, ceiling, floor, ceiling, rate=0), zip(first, stop)
+
+
 def _probe_pairs(pairs: Blocks, attempt: int, n_control: int, sample_size: int):
     """Probe every slab pair once. A pair that is its group's only one finishes the search by itself."""
     searches, probes = [], []
-    for index, pair in enumerate(pairs.table.drop_columns(["values", "partner_values", "partners"]).to_pylist()):
-        x, z = (pairs.table[name][index].values.to_numpy() for name in ("values", "partner_values"))
+    for index, pair in enumerate(pairs.table.drop_columns(["values", "others", "partners"]).to_pylist()):
+        x, z = (pairs.table[name][index].values.to_numpy() for name in ("values", "others"))
         copies = pair["_size"] // len(x) * (pair["partner_size"] // len(z))
-        generator = np.random.default_rng([attempt, pair[SLAB] % 2**32, pair["partner"] % 2**32])
+        generator = seeded_generator(attempt, pair[SLAB], pair["partner"])
         search = _read_search(pair["search"])
         while pair["alone"] and None in search:
             search = _narrow(search, [_probe(x, z, copies, search, sample_size, generator)], n_control, sample_size)
@@ -162,8 +181,8 @@ def _narrow_searches(groups: Blocks, n_control: int, sample_size: int):
     """Bring the probes of each group together, and take its search one step further."""
     counts, complete = groups.table["counts"].to_pylist(), groups["complete"]
     probes = [_Probe(*map(int, own), sample, whole) for own, sample, whole in zip(counts, groups["sample"], complete)]
-    searches = [_read_search(search) for search in groups.table["search"].take(groups.starts).to_pylist()]
-    narrowed = [_narrow(search, probes[rows], n_control, sample_size) for search, rows in zip(searches, groups.slices())]
+    searches = map(_read_search, groups.table["search"].take(groups.starts).to_pylist())
+    narrowed = [_narrow(own, probes[rows], n_control, sample_size) for own, rows in zip(searches, groups.slices())]
     return groups.starts, {"search": [search._asdict() for search in narrowed]}
 
 
@@ -192,15 +211,16 @@ def _probe(
 
 def _narrow(search: _Search, probes: Sequence[_Probe], n_control: int, sample_size: int) -> _Search:
     """Settle the middle differences that the probes determine, and choose the next bounds for the rest."""
-    below_low, up_to_low, below_high, up_to_high = (search.skipped + sum(probe[i] for probe in probes) for i in range(4))
+    counts = zip(*(probe[:4] for probe in probes))
+    below_low, up_to_low, below_high, up_to_high = (search.skipped + sum(own) for own in counts)
     positions = zip(("lower_middle", "upper_middle"), _middle_positions(search.n, n_control))
     wanted = {name: position for name, position in positions if getattr(search, name) is None}
     if not all(below_low <= position < up_to_high for position in wanted.values()):
         # The last sample was misleading, which is rare enough to simply start again.
         return search._replace(low=search.floor, high=search.ceiling, rate=sample_size / search.open_pairs)
     inside = {name: position - up_to_low for name, position in wanted.items() if up_to_low <= position < below_high}
-    on_bounds = {name: search.low if wanted[name] < up_to_low else search.high for name in wanted.keys() - inside.keys()}
-    search = search._replace(**on_bounds)
+    for name in wanted.keys() - inside.keys():
+        search = search._replace(**{name: search.low if wanted[name] < up_to_low else search.high})
     if not inside:
         return search
 
@@ -212,7 +232,8 @@ def _narrow(search: _Search, probes: Sequence[_Probe], n_control: int, sample_si
     if all(probe.complete for probe in probes):
         copies = np.array([span // length for span, length in spans], dtype=np.int64 if between < 2**63 else object)
         through = np.cumsum(np.repeat(copies, lengths)[order])
-        return search._replace(**{name: sample[order[np.searchsorted(through, k, "right")]] for name, k in inside.items()})
+        found = {name: sample[order[np.searchsorted(through, place, "right")]] for name, place in inside.items()}
+        return search._replace(**found)
 
     shares = np.cumsum(np.repeat([span / length / between for span, length in spans], lengths)[order])
     margin = _MARGIN_SIGMAS / 2 / math.sqrt(sample_size)
@@ -240,7 +261,7 @@ def _reach(x: np.ndarray, z: np.ndarray, bound: float, side: str) -> np.ndarray:
     return reach
 
 
-def _bisect(good: float, other: float, holds) -> float:
+def _bisect(good: float, other: float, holds: Callable[[float], bool]) -> float:
     """A point as close to ``other`` as can be found at which ``holds`` is true, as it is at ``good``."""
     for _ in range(_BISECTIONS):
         middle = good / 2 + other / 2

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.values import as_double, comparable, require_numeric
 from rankloom.operators.kendall import concordance_counts
 from rankloom.operators.order import MIDDLE, values_at, weighted_median, with_median
-from rankloom.operators.ranks import average_ranks, with_standing
+from rankloom.operators.ranks import average_ranks, with_running_totals, with_standing
 from rankloom.operators.spearman import spearman_summary
 from rankloom.plans.buckets import look_up
 from rankloom.plans.joins import attach, join_null_safe
@@ -46,7 +46,7 @@ def rank_sum_test(df: DataFrame, col: str, is_second: Column, by: Sequence[str]
     continuity, and is null where all values are equal.
     """
     rows = df.select(*by, comparable(df, col).alias("_value"), is_second.alias("_second"))
-    ranked = average_ranks(rows.where("_value IS NOT NULL AND _second IS NOT NULL"), {"_value": "_rank"}, by, centred=True)
+    ranked = average_ranks(rows.dropna(subset=["_value", "_second"]), {"_value": "_rank"}, by, centred=True)
     totals = ranked.groupBy(*by).agg(
         F.expr("count_if(NOT _second) AS n_first"),
         F.expr("count_if(_second) AS n_second"),
@@ -116,9 +116,8 @@ def trend_test(df: DataFrame, col: str, order: Sequence[str], by: Sequence[str]
     of pairs that rise less the number that fall. ``z`` is corrected for ties and continuity, and
     ``trend`` is ``rising`` or ``falling`` if it is significant at 5%, and else ``none``.
     """
-    rows = df.dropna(subset=list(order)).select(*by, F.struct(*order).alias("_time"), comparable(df, col).alias("_value"))
-    rows = rows.where("_value IS NOT NULL")
-    counts = concordance_counts(rows, "_time", "_value", by).select(*by, "n", F.expr("bigint(concordant - discordant) AS s"))
+    rows = _in_time(df, col, order, by)
+    counts = concordance_counts(rows, "_time", "_value", by).withColumn("s", F.expr("bigint(concordant - discordant)"))
 
     def spread(size: str) -> str:
         return f"double({size}) * ({size} - 1) * (2 * {size} + 5)"
@@ -128,7 +127,44 @@ def trend_test(df: DataFrame, col: str, order: Sequence[str], by: Sequence[str]
         join_null_safe(counts, ties, by)
         .select(*by, "n", "s", F.expr(f"({spread('n')} - _ties) / 18 AS var_s"))
         .withColumn("z", F.expr("try_divide(s - sign(s), sqrt(var_s))"))
-        .withColumn("trend", F.expr(f"CASE WHEN z > {_TREND_Z} THEN 'rising' WHEN z < -{_TREND_Z} THEN 'falling' ELSE 'none' END"))
+        .withColumn("trend", F.expr(f"if(abs(z) > {_TREND_Z}, if(z > 0, 'rising', 'falling'), 'none')"))
+    )
+
+
+def change_point_test(df: DataFrame, col: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Pettitt's test for a sudden change of level: ``by…, n, n_before, k, p_value``.
+
+    Every cut of a group in time has a number of pairs across it that rise, less those that fall. ``k`` is
+    that number at the first cut where its magnitude is greatest, and ``n_before`` counts the rows before
+    that cut. The columns ``order`` are as in :func:`trend_test`.
+    """
+    # Those pairs add up to the doubled centred ranks of the earlier rows, so a running sum finds all cuts.
+    ranked = average_ranks(_in_time(df, col, order, by), {"_value": "_rank"}, by, centred=True)
+    doubled = materialize(ranked.select(*by, "_time", F.expr("bigint(-2 * _rank) AS _rises")))
+    running = with_running_totals(doubled, "_time", {"_rows": None, "_k": "_rises"}, by)
+    strongest = F.expr("max(struct(abs(_k), -_rows AS earliest, _k AS k)) AS _cut")
+    return running.groupBy(*by).agg(F.expr("count(*) AS n"), strongest).select(
+        *by,
+        "n",
+        F.expr("if(_cut.k = 0, NULL, -_cut.earliest) AS n_before"),
+        "_cut.k",
+        F.expr("least(1, 2 * exp(try_divide(-6 * pow(_cut.k, 2), pow(n, 3) + pow(n, 2)))) AS p_value"),
+    )
+
+
+def distribution_distance(df: DataFrame, col: str, is_second: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The Kolmogorov-Smirnov distance between the rows for which ``is_second`` holds and the others.
+
+    Returns ``by…, n_first, n_second, distance`` for groups with both kinds. The distance is the greatest
+    gap between the two cumulative distributions, so it also shows changes of spread or shape.
+    """
+    kinds = {"_first": (~is_second).cast("int"), "_second": is_second.cast("int")}
+    rows = df.withColumns(kinds).select(*by, col, *kinds).dropna(subset=[col, *kinds])
+    running = with_running_totals(rows, col, {"_a": "_first", "_b": "_second"}, by)
+    return (
+        running.where("_a_total > 0 AND _b_total > 0")
+        .groupBy(*by, F.expr("_a_total AS n_first"), F.expr("_b_total AS n_second"))
+        .agg(F.expr("max(abs(_a / _a_total - _b / _b_total)) AS distance"))
     )
 
 
@@ -158,8 +194,8 @@ def with_q_values(df: DataFrame, p_value: str, out: str = "q_value") -> DataFram
     That is the least ``p * tests / rank`` of this and all greater p-values: a running minimum, which is
     taken within each slab and then lowered to that of the later slabs.
     """
-    scaled = with_standing(df, p_value)
-    scaled = materialize(scaled.select(*df.columns, (F.col(p_value) * F.col("_n") / F.expr("_below + _equal")).alias(out)))
+    adjusted = F.col(p_value) * F.col("_n") / F.expr("_below + _equal")
+    scaled = materialize(with_standing(df, p_value).select(*df.columns, adjusted.alias(out)))
     [slabs] = cut_slabs(scaled, [[p_value]])
     least = [float("inf")] * (slabs.count + 1)
     if slabs.groups:
@@ -169,3 +205,9 @@ def with_q_values(df: DataFrame, p_value: str, out: str = "q_value") -> DataFram
     running = F.min(out).over(slabs.window().orderBy(F.desc_nulls_first(p_value)))
     q_value = F.when(F.isnotnull(out), F.least(running, look_up(from_here_on[1:], SLAB, "double")))
     return slabs.gather(scaled).select(*df.columns, q_value.alias(out))
+
+
+def _in_time(df: DataFrame, col: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """``by…, _time, _value`` of the rows that have a value and all of the columns ``order``."""
+    time, value = F.struct(*order).alias("_time"), comparable(df, col).alias("_value")
+    return df.dropna(subset=[col, *order]).select(*by, time, value)

@@ -39,7 +39,12 @@ def centred_ranks(
 
 def rank_correlation(first: str, second: str) -> Column:
     """Aggregate: the Pearson correlation of two centred ranks; null if either is constant."""
-    ratio = f"try_divide(sum({first} * {second}), sqrt(sum({first} * {first}) * sum({second} * {second})))"
+    return correlation(f"{first} * {second}", f"{first} * {first}", f"{second} * {second}")
+
+
+def correlation(xy: str, xx: str, yy: str) -> Column:
+    """Aggregate: a Pearson correlation from products of centred values, kept within -1 and 1."""
+    ratio = f"try_divide(sum({xy}), sqrt(sum({xx}) * sum({yy})))"
     return F.expr(f"if(abs({ratio}) > 1, sign({ratio}), {ratio})")
 
 
@@ -55,11 +60,7 @@ def spearman_summary(df: DataFrame, x: str, y: str, by: Sequence[str] = (), smal
     formula, which is exact only without ties; ``rho_tie_corrected`` is the Pearson correlation of the
     ranks. ``small_groups`` is as in :func:`~rankloom.operators.ranks.average_ranks`.
     """
-    return summarize_ranks(centred_ranks(df, [x, y], by, small_groups=small_groups), by)
-
-
-def summarize_ranks(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The columns of :func:`spearman_summary` from centred ranks ``r0`` and ``r1``."""
+    ranked = centred_ranks(df, [x, y], by, small_groups=small_groups)
     totals = ranked.groupBy(*by).agg(
         F.expr("count(r0) AS n"),
         F.expr("coalesce(sum((r0 - r1) * (r0 - r1)), 0D) AS sum_d2"),

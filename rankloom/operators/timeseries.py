@@ -72,7 +72,8 @@ def cross_correlation(
 
     def side(name: str, other: str, partners: str) -> DataFrame:
         own = {series: f"_series_{name}", col: f"_value_{name}", "_tile": f"_tile_{name}"}
-        return placed.withColumn(f"_tile_{other}", F.expr(f"explode({partners})")).withColumnsRenamed(own).drop("_tiles")
+        repeated = placed.withColumn(f"_tile_{other}", F.expr(f"explode({partners})"))
+        return repeated.withColumnsRenamed(own).drop("_tiles")
 
     shared_days = (
         side("a", "b", "sequence(_tile, _tiles - 1)")

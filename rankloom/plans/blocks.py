@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -80,6 +81,29 @@ def map_batches(df: DataFrame, kernel: Kernel, result: str, keep: Sequence[str]
     return _apply(df, _single_blocks, kernel, result, keep)
 
 
+def sum_batches(df: DataFrame, sums: Callable[[Blocks], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """Add up an array of a fixed, small shape that ``sums`` computes for each batch of rows."""
+
+    def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = sum(map(sums, _single_blocks(batches)), np.zeros(shape)).ravel()
+        yield pa.record_batch({"term": np.flatnonzero(values), "value": values[values != 0]})
+
+    result = np.zeros(shape)
+    for term, value in df.mapInArrow(total, "term bigint, value double").groupBy("term").sum("value").collect():
+        result.flat[term] = value
+    return result
+
+
+def result_schema(df: DataFrame, keep: Sequence[str], result: str) -> T.StructType:
+    """The columns ``keep`` of ``df``, followed by those of the DDL ``result``."""
+    return T.StructType([*(df.schema[name] for name in keep), *T.DataType.fromDDL(result)]).toNullable()
+
+
+def seeded_generator(*seeds: int) -> np.random.Generator:
+    """A random generator from hashes or other integers, which may be negative."""
+    return np.random.default_rng([int(seed) % 2**64 for seed in seeds])
+
+
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """Where a run of equal rows begins in arrays of equal length."""
     changed = np.ones(len(columns[0]), dtype=bool)
@@ -99,6 +123,19 @@ def dense_ranks(column: pa.ChunkedArray) -> np.ndarray:
     return pc.rank(column, tiebreaker="dense").to_numpy().astype(np.int64) - 1
 
 
+def weighted_centred_ranks(ascending: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean ranks of ascending values less their mean, once for each column of ``weights``."""
+    starts = run_starts(ascending)
+    equal = np.add.reduceat(weights, starts)
+    ranks = np.cumsum(equal, axis=0) - (equal + equal.sum(axis=0)) / 2
+    return np.repeat(ranks, np.diff(starts, append=len(ascending)), axis=0)
+
+
+def as_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
+    return lists.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(max(len(lists), 1), -1)
+
+
 def to_arrow(values: object, kind: pa.DataType) -> pa.Array:
     """Convert a kernel's column. A matrix becomes one array per row."""
     if not isinstance(values, np.ndarray) or values.dtype == object:
@@ -109,7 +146,7 @@ def to_arrow(values: object, kind: pa.DataType) -> pa.Array:
 
 
 def _apply(df: DataFrame, into_blocks: Callable, kernel: Kernel, result: str, keep: Sequence[str]) -> DataFrame:
-    schema = T.StructType([*(df.schema[name] for name in keep), *T.DataType.fromDDL(result)]).toNullable()
+    schema = result_schema(df, keep, result)
     added = list(to_arrow_schema(schema))[len(keep) :]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

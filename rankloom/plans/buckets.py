@@ -6,6 +6,7 @@ import json
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -78,18 +79,27 @@ class Buckets:
         """A binary search of one key column, as a chain of SQL aliases that ends in ``_bucket<depth>``."""
         entries, kind, key = self._entries(depth), self.kinds[depth], f"_key{depth}"
         values = [self.cuts[index].values[depth] for index in entries]
-        steps, first, stop, node = [], "0", str(len(entries)), "0"
-        if depth:
-            # Only the entries that equal the row in the earlier columns are compared; there may be none.
-            starts = [str(bisect_left(entries, index)) for index in [*self._entries(depth - 1), len(self.cuts)]]
-            first, stop = f"_first{depth}", f"_stop{depth}"
-            steps.append(f"get({constant_array(starts, 'int')}, shiftright(_bucket{depth - 1}, 1)) AS {first}")
-            steps.append(f"get({constant_array(starts, 'int')}, shiftright(_bucket{depth - 1} + 1, 1)) AS {stop}")
-        for level in reversed(range(len(entries).bit_length())):
-            entry = f"(shiftleft({node}, {level + 1}) | {2**level - 1})"
-            value = f"get({constant_array(values[2**level - 1 :: 2 ** (level + 1)], kind)}, {node})"
-            passed = f"{entry} < {first} OR {entry} < {stop} AND coalesce({value} < {key}, {key} IS NOT NULL)"
-            steps.append(f"shiftleft({node}, 1) | int({passed}) AS _node{depth}_{level}")
-            node = f"_node{depth}_{level}"
+        first, stop, node = f"_first{depth}", f"_stop{depth}", "0"
+
+        def is_below(array: Sequence[str], index: str) -> str:
+            return f"coalesce(get({constant_array(array, kind)}, {index}) < {key}, {key} IS NOT NULL)"
+
+        # Only the entries from first to before stop equal the row in the earlier columns; there may be none.
+        if depth == 0:
+            starts, steps = [0, len(entries)], [f"0 AS {first}", f"{len(entries)} AS {stop}"]
+        else:
+            starts = [bisect_left(entries, index) for index in [*self._entries(depth - 1), len(self.cuts)]]
+            array, parent = constant_array(map(str, starts), "int"), f"_bucket{depth - 1}"
+            steps = [f"get({array}, shiftright({parent} + {up}, 1)) AS {name}" for up, name in enumerate([first, stop])]
+        if all(after - before <= 1 for before, after in pairwise(starts)):
+            steps.append(f"if({first} < {stop} AND {is_below(values, first)}, {stop}, {first}) AS _node{depth}_0")
+        else:
+            for level in reversed(range(len(entries).bit_length())):
+                entry = f"(shiftleft({node}, {level + 1}) | {2**level - 1})"
+                below = is_below(values[2**level - 1 :: 2 ** (level + 1)], node)
+                passed = f"{entry} < {first} OR {entry} < {stop} AND {below}"
+                steps.append(f"shiftleft({node}, 1) | int({passed}) AS _node{depth}_{level}")
+                node = f"_node{depth}_{level}"
+        node = f"_node{depth}_0"
         equal = f"{node} < {stop} AND get({constant_array(values, kind)}, {node}) <=> {key}"
         return [*steps, f"shiftleft({node}, 1) | int({equal}) AS _bucket{depth}"]

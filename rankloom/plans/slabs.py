@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
-from itertools import accumulate, pairwise
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -52,7 +52,6 @@ _MIN_INPUT_ROWS = 250_000
 
 _SAMPLE_SEED = 0x5AB5_0001_7E57
 _LOT_SEED = 0x5AB5_0002_7E57
-_BEFORE, _INSIDE, _AFTER = 0, 1, 2
 
 
 def is_split(slab: str = SLAB) -> Column:
@@ -135,17 +134,24 @@ class Slabs:
 
     def size_before(self) -> Column:
         """The measured size of the group's earlier slabs; 0 in a whole group."""
-        offsets = [0] * self.count
-        for slabs in self.groups:
-            offsets[slabs.start + 1 : slabs.stop] = accumulate(self.sizes[slabs.start : slabs.stop - 1])
-        return F.coalesce(look_up(offsets, SLAB, "bigint"), F.lit(0))
+        return F.coalesce(look_up(self._extents()[0].tolist(), SLAB, "bigint"), F.lit(0))
 
     def group_size(self) -> Column:
         """The measured size of the row's group; null in a whole group."""
-        totals = [0] * self.count
+        return look_up(self._extents()[1].tolist(), SLAB, "bigint")
+
+    def middles(self) -> np.ndarray:
+        """How far the middle of each measured slab lies above that of its group."""
+        before, total = self._extents()
+        return before + (np.array(self.sizes) - total) / 2
+
+    def _extents(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per slab, the size of the earlier slabs of its group and that of the whole group."""
+        before, total = np.zeros((2, self.count), dtype=np.int64)
         for slabs in self.groups:
-            totals[slabs.start : slabs.stop] = [sum(self.sizes[slabs.start : slabs.stop])] * len(slabs)
-        return look_up(totals, SLAB, "bigint")
+            through = np.cumsum([0, *self.sizes[slabs.start : slabs.stop]])
+            before[slabs], total[slabs] = through[:-1], through[-1]
+        return before, total
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -195,6 +201,9 @@ def measure(df: DataFrame, layouts: Sequence[Slabs], weights: Sequence[str | Non
     A weight is an integer column to add up, or None to count the rows. A row whose first order column
     is null is missing and does not count.
     """
+    for weight in filter(None, weights):
+        if not isinstance(df.schema[weight].dataType, T.IntegralType):
+            raise TypeError(f"weights must be integers, not {df.schema[weight].dataType.simpleString()}")
     if not layouts[0].groups:
         return [slabs for slabs in layouts for _ in weights]
     entries = []
@@ -245,7 +254,8 @@ def _sample_marks(keys: DataFrame, wanted: int, fewest_rows: int) -> tuple[float
         for name in keys.columns
     ]
     marks = sample.agg(F.expr("sum(drawn) AS drawn"), *spaced)
-    drawn, *found = marks.selectExpr("drawn", *[_as_cuts(key.name, key.dataType.names) for key in keys.schema]).collect()[0]
+    as_cuts = [_as_cuts(key.name, key.dataType.names) for key in keys.schema]
+    [[drawn, *found]] = marks.selectExpr("drawn", *as_cuts).collect()
     return (drawn or 0) / rate, [[Cut(*mark) for mark in own] for own in found]
 
 
@@ -264,7 +274,8 @@ def _cut_at_marks(slabs: Slabs, marks: Sequence[Cut], key: T.StructType) -> Slab
     for start, stop in pairwise([*starts, len(marks)]):
         shared = min(shared, marks[start].shared)
         if stop - start >= _MIN_SLABS_PER_GROUP:
-            own = [Cut(marks[start].values, shared), *(mark for mark in marks[start + 1 : stop] if mark.shared < len(key))]
+            distinct = [mark for mark in marks[start + 1 : stop] if mark.shared < len(key)]
+            own = [Cut(marks[start].values, shared), *distinct]
             first = 2 * (len(cuts) + len(groups))
             groups.append(range(first, first + 2 * len(own) + 1))
             cuts += own

@@ -13,7 +13,18 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-_MODULES = ("medians", "cleaning", "ranks", "correlations", "timeseries", "significance", "noise", "estimates", "models", "upkeep")
+_MODULES = (
+    "medians",
+    "cleaning",
+    "ranks",
+    "correlations",
+    "timeseries",
+    "significance",
+    "noise",
+    "estimates",
+    "models",
+    "upkeep",
+)
 
 
 def all_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

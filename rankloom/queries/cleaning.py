@@ -17,7 +17,8 @@ def median_deviation_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEDIAN_DEVIATION_OUTLIERS_SQL = f"""
-    WITH centred AS (SELECT *, {sql.median("value", "OVER (PARTITION BY series_id)")} AS median FROM {sql.UNIQUE_READINGS}),
+    WITH centred AS (SELECT *, {sql.median("value", "OVER (PARTITION BY series_id)")} AS median
+                     FROM {sql.UNIQUE_READINGS}),
          spread AS (SELECT *, {sql.median("abs(value - median)", "OVER (PARTITION BY series_id)")} AS mad FROM centred)
     SELECT reading_id, series_id, value, median, mad, (value - median) / (1.4826 * mad) AS robust_z
     FROM spread WHERE mad > 0 AND abs(robust_z) > 3"""

@@ -15,6 +15,7 @@ from rankloom.sources.tables import read_table
 
 SPEARMAN_COLUMNS = ("age", "aptitude", "income", "reaction_ms", "score_after", "score_before", "screen_hours")
 KENDALL_COLUMNS = ("aptitude", "grade_a", "income", "reaction_ms", "screen_hours")
+GRADES = ("grade_a", "grade_b", "grade_c")
 
 _TAUS = ("tau_a", "tau_b", "tau_compat")
 _TAUS_SQL = f"n, {sql.TAU_A} AS tau_a, {sql.TAU_B} AS tau_b, {sql.TAU_COMPAT} AS tau_compat"
@@ -37,7 +38,8 @@ def spearman_by_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SPEARMAN_BY_STUDY_SQL = f"""
-    SELECT study_id, count(rx) AS n, {_RHOS_SQL} FROM {sql.ranked("observations", "x", "y", "study_id")} GROUP BY study_id"""
+    SELECT study_id, count(rx) AS n, {_RHOS_SQL}
+    FROM {sql.ranked("observations", "x", "y", "study_id")} GROUP BY study_id"""
 
 
 def concordance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,8 @@ def customer_activity_correlation(spark: SparkSession, data_dir: str) -> DataFra
     activity = F.expr("count(*) AS orders"), F.expr("sum(cast(o_totalprice AS decimal(18, 2))) AS spent")
     customers = materialize(orders.groupBy("o_custkey").agg(*activity).drop("o_custkey"))
     rhos = spearman.spearman_summary(customers, "orders", "spent").drop("sum_d2")
-    return attach(rhos, kendall.concordance_counts(customers, "orders", "spent").select(kendall.pair_measure("tau_b")), on=[])
+    tau = kendall.concordance_counts(customers, "orders", "spent").select(kendall.pair_measure("tau_b"))
+    return attach(rhos, tau, on=[])
 
 
 CUSTOMER_ACTIVITY_CORRELATION_SQL = f"""
@@ -131,25 +134,28 @@ def partial_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PARTIAL_SPEARMAN_SQL = f"""
-    WITH marked AS (SELECT *, NOT isnan(screen_hours) AND score_after IS NOT NULL AND aptitude IS NOT NULL AS ok FROM subjects),
+    WITH marked AS (SELECT *, NOT isnan(screen_hours) AND score_after IS NOT NULL AND aptitude IS NOT NULL AS ok
+                    FROM subjects),
          complete AS (SELECT cohort, if(ok, screen_hours, NULL) AS x, if(ok, score_after, NULL) AS y,
                              if(ok, aptitude, NULL) AS z FROM marked),
-         ranked AS (SELECT cohort, {", ".join(f"{sql.rank(name, 'cohort')} AS r{name}" for name in "xyz")} FROM complete),
+         ranked AS (SELECT cohort, {", ".join(f"{sql.rank(name, 'cohort')} AS r{name}" for name in "xyz")}
+                    FROM complete),
          pairwise AS (SELECT cohort, count(rx) AS n, nullif(corr(rx, ry), 'nan') AS rho_xy,
                              nullif(corr(rx, rz), 'nan') AS rho_xz, nullif(corr(ry, rz), 'nan') AS rho_yz,
                              (1 - rho_xz ** 2) * (1 - rho_yz ** 2) AS v FROM ranked GROUP BY cohort)
-    SELECT * EXCLUDE (v), CASE WHEN v >= 1e-12 THEN (rho_xy - rho_xz * rho_yz) / sqrt(v) END AS partial_rho FROM pairwise"""
+    SELECT * EXCLUDE (v), CASE WHEN v >= 1e-12 THEN (rho_xy - rho_xz * rho_yz) / sqrt(v) END AS partial_rho
+    FROM pairwise"""
 
 
 def judge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cohort, how far the three grades agree on the order of the subjects (Kendall's W)."""
-    grades = ["grade_a", "grade_b", "grade_c"]
-    return spearman.rater_agreement(read_table(spark, data_dir, "subjects").dropna(subset=grades), grades, ["cohort"])
+    graded = read_table(spark, data_dir, "subjects").dropna(subset=GRADES)
+    return spearman.rater_agreement(graded, GRADES, ["cohort"])
 
 
 JUDGE_AGREEMENT_SQL = f"""
     SELECT cohort, count(*) AS n, 12 * n * var_pop(total) / nullif(9 * (n ** 3 - n) - 3 * sum(ties), 0) AS w
-    FROM (SELECT cohort, {" + ".join(sql.rank(f"grade_{rater}", "cohort") for rater in "abc")} AS total,
-                 {" + ".join(f"(count(*) OVER (PARTITION BY cohort, grade_{rater}) ** 2 - 1)" for rater in "abc")} AS ties
+    FROM (SELECT cohort, {" + ".join(sql.rank(grade, "cohort") for grade in GRADES)} AS total,
+                 {" + ".join(f"(count(*) OVER (PARTITION BY cohort, {grade}) ** 2 - 1)" for grade in GRADES)} AS ties
           FROM subjects WHERE grade_a IS NOT NULL AND grade_b IS NOT NULL AND grade_c IS NOT NULL)
     GROUP BY cohort"""

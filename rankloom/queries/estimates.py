@@ -26,7 +26,8 @@ def quantiles_from_daily_summaries(spark: SparkSession, data_dir: str) -> DataFr
 
 def approx_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentile rank of every observation's x, to within half a percentage point."""
-    return approximate.approx_ranks(read_table(spark, data_dir, "observations"), "x", 0.005).select("obs_id", "rank_share")
+    observations = read_table(spark, data_dir, "observations")
+    return approximate.approx_ranks(observations, "x", 0.005).select("obs_id", "rank_share")
 
 
 def approx_spearman(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,14 +97,17 @@ QUANTILES_BY_SERIES_SQL = f"""
 
 def median_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact medians per quantity and UTC week, per quantity, and of everything."""
-    readings = finite_readings(spark, data_dir).select("series_id", "value", utc_week("observed_at").alias("week_start"))
-    levels = order.median_rollup(with_quantity(spark, data_dir, readings, reread=True), "value", ["quantity_id", "week_start"])
+    week = utc_week("observed_at").alias("week_start")
+    readings = finite_readings(spark, data_dir).select("series_id", "value", week)
+    readings = with_quantity(spark, data_dir, readings, reread=True)
+    levels = order.median_rollup(readings, "value", ["quantity_id", "week_start"])
     level = F.expr("array('all', 'quantity', 'quantity_week')[depth] AS level")
     return levels.select(level, "quantity_id", "week_start", "n", "median")
 
 
 MEDIAN_ROLLUP_SQL = f"""
-    SELECT CASE grouping(quantity_id, week_start) WHEN 0 THEN 'quantity_week' WHEN 1 THEN 'quantity' ELSE 'all' END AS level,
+    SELECT CASE grouping(quantity_id, week_start) WHEN 0 THEN 'quantity_week' WHEN 1 THEN 'quantity' ELSE 'all' END
+               AS level,
            quantity_id, week_start, count(*) AS n, {sql.median("value")} AS median
     FROM (SELECT *, {sql.utc_date("observed_at", "week")} AS week_start FROM {sql.QUANTITY_READINGS})
     GROUP BY ROLLUP (quantity_id, week_start)"""

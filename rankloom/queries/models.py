@@ -54,7 +54,8 @@ def median_polish(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = once_each(readings.withColumn("week_start", utc_week("observed_at")), *cell, "value")
     cells = median(readings, "value", cell, out="cell_median").drop("n")
     polished = polish.median_polish(cells, "cell_median", ["series_id"], ["quantity_id", "week_start"], _POLISH_SWEEPS)
-    return polished.drop("quantity_id").withColumnsRenamed({"row_effect": "series_effect", "column_effect": "week_effect"})
+    effects = {"row_effect": "series_effect", "column_effect": "week_effect"}
+    return polished.drop("quantity_id").withColumnsRenamed(effects)
 
 
 _POLISH_MOVES = [("series_effect", "series_id"), ("week_effect", "quantity_id, week_start")] * _POLISH_SWEEPS
@@ -78,12 +79,13 @@ def median_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = read_table(spark, data_dir, "subjects").where(is_finite("score_after", *SCORE_FEATURES))
     held_out = F.expr(HELD_OUT)
     model = regression.fit_median_regression(subjects.where(~held_out), "score_after", list(SCORE_FEATURES))
-    weights = [model.intercept, *model.coefficients.values()] if model else [None] * (1 + len(SCORE_FEATURES))
+    names = ["intercept", *SCORE_FEATURES.values()]
+    weights = [model.intercept, *model.coefficients.values()] if model else [None] * len(names)
     error = F.abs(F.col("score_after") - model.predict()) if model else F.expr("double(NULL)")
     return subjects.agg(
         F.count_if(~held_out).alias("n_train"),
         F.count_if(held_out).alias("n_test"),
-        *[F.lit(weight).cast("double").alias(name) for name, weight in zip(["intercept", *SCORE_FEATURES.values()], weights)],
+        *[F.lit(weight).cast("double").alias(name) for name, weight in zip(names, weights)],
         F.avg(F.when(~held_out, error)).alias("train_error"),
         F.avg(F.when(held_out, error)).alias("test_error"),
     )
@@ -95,7 +97,8 @@ def rank_feature_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     is_training = F.expr(f"{LABELLED} AND NOT {HELD_OUT}")
     training = subjects.where(is_training)
     features = list(classifier.feature_strengths(training, "passed", CANDIDATE_FEATURES))[:3]
-    scored = classifier.fit_rank_classifier(training, "passed", features).score(subjects.where(~is_training), "pass_score")
+    model = classifier.fit_rank_classifier(training, "passed", features)
+    scored = model.score(subjects.where(~is_training), ["subject_id"], "pass_score")
     return scored.select("subject_id", F.lit(",".join(features)).alias("features"), "pass_score")
 
 

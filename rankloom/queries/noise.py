@@ -30,12 +30,14 @@ def add_noise_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ADD_NOISE_KEYED_SQL = f"""
-    SELECT reading_id, {sql.present("value")} AS original, {sql.noisy("original", "reading_id")} AS noisy FROM readings"""
+    SELECT reading_id, {sql.present("value")} AS original, {sql.noisy("original", "reading_id")} AS noisy
+    FROM readings"""
 
 
 def noise_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's price beside its noisy copy, tagged as changed or unchanged."""
-    return noise.noise_audit(_keyed_noise(read_table(spark, data_dir, "orders"), "o_totalprice", "o_orderkey"), "original", "noisy")
+    noisy = _keyed_noise(read_table(spark, data_dir, "orders"), "o_totalprice", "o_orderkey")
+    return noise.noise_audit(noisy, "original", "noisy")
 
 
 NOISE_AUDIT_SQL = f"""
@@ -97,7 +99,9 @@ NOISE_RANK_DISPLACEMENT_SQL = f"""
 def noise_effect_on_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far six noise settings move the exact median of each quantity."""
     readings = with_quantity(spark, data_dir, finite_readings(spark, data_dir))
-    return noise_effects.effect_on_median(readings, "value", [0.3, 1.0], [0.5, 5.0, 50.0], NOISE_SEED, ["reading_id"], ["quantity_id"])
+    return noise_effects.effect_on_median(
+        readings, "value", [0.3, 1], [0.5, 5, 50], seed=NOISE_SEED, key=["reading_id"], by=["quantity_id"]
+    )
 
 
 NOISE_EFFECT_ON_MEDIAN_SQL = f"""
@@ -107,6 +111,20 @@ NOISE_EFFECT_ON_MEDIAN_SQL = f"""
     GROUP BY quantity_id, p, m"""
 
 
+def noise_effect_on_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the noise distorts each quantity's distribution: the most that any percentile rank moves."""
+    readings = with_quantity(spark, data_dir, finite_readings(spark, data_dir))
+    noisy = _keyed_noise(readings, "value", "reading_id", "quantity_id")
+    return noise_effects.effect_on_distribution(noisy, "original", "noisy", ["quantity_id"])
+
+
+NOISE_EFFECT_ON_DISTRIBUTION_SQL = f"""
+    WITH both_versions AS (SELECT quantity_id, unnest([value, {sql.noisy("value", "reading_id")}]) AS value,
+                                  unnest([false, true]) AS is_noisy FROM {sql.QUANTITY_READINGS})
+    SELECT g AS quantity_id, n_first AS n, distance
+    FROM {sql.distribution_distance("both_versions", "is_noisy", "quantity_id")}"""
+
+
 def noise_effect_on_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How Spearman's rho and Kendall's tau of all observations fade as more noise is added to y."""
     observations = read_table(spark, data_dir, "observations").where(is_finite("x", "y"))
@@ -117,7 +135,8 @@ NOISE_EFFECT_ON_CORRELATION_SQL = f"""
     WITH versions AS (SELECT m, x, {sql.noisy("y", "obs_id", m="m")} AS noisy
                       FROM observations, unnest([0, 5, 25, 125]::DOUBLE[]) a(m) WHERE isfinite(x) AND isfinite(y)),
          rhos AS (SELECT g, {sql.RHO} AS rho FROM {sql.ranked("versions", "x", "noisy", "m")} GROUP BY g)
-    SELECT g AS m, n, rho, {sql.TAU_A} AS tau_a FROM {sql.pair_counts("versions", "x", "noisy", "m")} JOIN rhos USING (g)"""
+    SELECT g AS m, n, rho, {sql.TAU_A} AS tau_a
+    FROM {sql.pair_counts("versions", "x", "noisy", "m")} JOIN rhos USING (g)"""
 
 
 def calibrate_noise(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,6 +68,19 @@ def pair_counts(source: str, x: str, y: str, by: str = "0") -> str:
         GROUP BY a.g)"""
 
 
+def distribution_distance(source: str, is_second: str, by: str) -> str:
+    """Per group ``g`` with both kinds of rows: their counts, and the greatest gap between their distributions."""
+    return f"""(
+        SELECT g, n_first, n_second, max(abs(a / n_first - b / n_second)) AS distance
+        FROM (SELECT {by} AS g,
+                     count(*) FILTER (NOT {is_second}) OVER (PARTITION BY {by}) AS n_first,
+                     count(*) FILTER ({is_second}) OVER (PARTITION BY {by}) AS n_second,
+                     count(*) FILTER (NOT {is_second}) OVER (PARTITION BY {by} ORDER BY value) AS a,
+                     count(*) FILTER ({is_second}) OVER (PARTITION BY {by} ORDER BY value) AS b
+              FROM {source})
+        WHERE n_first > 0 AND n_second > 0 GROUP BY ALL)"""
+
+
 def utc_date(instant: str, unit: str = "day") -> str:
     """The UTC date on which the day, week or month of a timestamp starts."""
     return f"date_trunc('{unit}', make_timestamp(epoch_us({instant})))::DATE"

@@ -11,7 +11,12 @@ from rankloom.queries import plain_sql as sql
 from rankloom.queries.inputs import RECENT_FROM, finite_readings, once_each, timed_readings, with_quantity
 from rankloom.sources.tables import read_table
 
-NATIVE_RANKS = {"income": "income_rank", "enrolled_on": "enrolled_rank", "tested_at": "tested_rank", "clock_ns": "clock_rank"}
+NATIVE_RANKS = {
+    "income": "income_rank",
+    "enrolled_on": "enrolled_rank",
+    "tested_at": "tested_rank",
+    "clock_ns": "clock_rank",
+}
 
 _VALUES_SQL = f"(SELECT reading_id, series_id, {sql.present('value')} AS value FROM readings)"
 
@@ -77,12 +82,14 @@ RANK_DIFFERENCES_SQL = f"""
 
 def equal_depth_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each quantity's values in 100 bins of about equal row count."""
-    readings = with_quantity(spark, data_dir, finite_readings(spark, data_dir).select("series_id", "value"), reread=True)
+    readings = finite_readings(spark, data_dir).select("series_id", "value")
+    readings = with_quantity(spark, data_dir, readings, reread=True)
     return ranks.equal_depth_bins(readings, "value", 100, ["quantity_id"])
 
 
 EQUAL_DEPTH_BINS_SQL = f"""
-    SELECT quantity_id, (100 * below // total + 1)::INTEGER AS bin, count(*) AS n, min(value) AS lowest, max(value) AS highest
+    SELECT quantity_id, (100 * below // total + 1)::INTEGER AS bin, count(*) AS n,
+           min(value) AS lowest, max(value) AS highest
     FROM (SELECT *, rank() OVER (PARTITION BY quantity_id ORDER BY value) - 1 AS below,
                  count(*) OVER (PARTITION BY quantity_id) AS total FROM {sql.QUANTITY_READINGS})
     GROUP BY quantity_id, bin"""
@@ -105,13 +112,16 @@ PERCENTILE_AGAINST_BASELINE_SQL = f"""
 
 def quantile_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each observation's x, mapped through its rank in its study onto the distribution of all studies."""
-    observations = read_table(spark, data_dir, "observations").select("obs_id", "study_id", finite_or_null("x").alias("x"))
+    x = finite_or_null("x").alias("x")
+    observations = read_table(spark, data_dir, "observations").select("obs_id", "study_id", x)
     return ranks.quantile_normalize(observations, "x", ["study_id"], out="normalized_x").drop("x")
 
 
 QUANTILE_NORMALIZE_SQL = f"""
     WITH finite AS (SELECT obs_id, study_id, if(isfinite(x), x, NULL) AS v FROM observations),
          pooled AS (SELECT v, row_number() OVER (ORDER BY v) - 1 AS position FROM finite WHERE v IS NOT NULL),
-         targets AS (SELECT obs_id, study_id, (2 * {sql.rank("v", "study_id")} - 1)::BIGINT * count(v) OVER ()
-                                              // nullif(2 * count(v) OVER (PARTITION BY study_id), 0) AS position FROM finite)
+         targets AS (SELECT obs_id, study_id,
+                            (2 * {sql.rank("v", "study_id")} - 1)::BIGINT * count(v) OVER ()
+                                // nullif(2 * count(v) OVER (PARTITION BY study_id), 0) AS position
+                     FROM finite)
     SELECT obs_id, study_id, v AS normalized_x FROM targets LEFT JOIN pooled USING (position)"""

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.operators import resampling, significance
+from rankloom.operators import bootstrap, permutation, significance
 from rankloom.queries import plain_sql as sql
 from rankloom.queries.inputs import RECENT_FROM, finite_readings, once_each, timed_readings
 from rankloom.sources.tables import read_table
 
 _RESAMPLING_SEED = 1
+_PERIODS = {"n_first": "n_early", "n_second": "n_recent"}
+
+
+def _marked_recent(spark: SparkSession, data_dir: str) -> DataFrame:
+    readings = timed_readings(spark, data_dir).withColumn("recent", F.col("observed_at") >= RECENT_FROM)
+    return once_each(readings, "series_id", "value", "recent")
 
 
 def median_confidence_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,10 +33,8 @@ MEDIAN_CONFIDENCE_INTERVAL_SQL = f"""
 
 def rank_sum_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series' recent values are shifted against its earlier ones (Mann-Whitney)."""
-    readings = timed_readings(spark, data_dir).withColumn("recent", F.col("observed_at") >= RECENT_FROM)
-    readings = once_each(readings, "series_id", "value", "recent")
-    tests = significance.rank_sum_test(readings, "value", F.col("recent"), ["series_id"])
-    return tests.withColumnsRenamed({"n_first": "n_early", "n_second": "n_recent"})
+    tests = significance.rank_sum_test(_marked_recent(spark, data_dir), "value", F.col("recent"), ["series_id"])
+    return tests.withColumnsRenamed(_PERIODS)
 
 
 RANK_SUM_TEST_SQL = f"""
@@ -47,15 +51,18 @@ RANK_SUM_TEST_SQL = f"""
 
 def signed_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether scores rose from before to after in each cohort (Wilcoxon)."""
-    return significance.signed_rank_test(read_table(spark, data_dir, "subjects"), "score_before", "score_after", ["cohort"])
+    subjects = read_table(spark, data_dir, "subjects")
+    return significance.signed_rank_test(subjects, "score_before", "score_after", ["cohort"])
 
 
 SIGNED_RANK_TEST_SQL = f"""
     WITH changes AS (SELECT cohort, score_after::BIGINT - score_before AS d, nullif(abs(d), 0) AS size
                      FROM subjects WHERE d IS NOT NULL),
-         ranked AS (SELECT *, {sql.rank("size", "cohort")} AS r, count(size) OVER (PARTITION BY cohort, size) AS t FROM changes),
+         ranked AS (SELECT *, {sql.rank("size", "cohort")} AS r, count(size) OVER (PARTITION BY cohort, size) AS t
+                    FROM changes),
          sums AS (SELECT cohort, count(*) AS n, count(size) AS k, {sql.median("d")} AS median_change,
-                         sum(if(d > 0, r, 0)) AS w_plus, sum(t ** 2 - 1) FILTER (d != 0) AS ties FROM ranked GROUP BY cohort)
+                         sum(if(d > 0, r, 0)) AS w_plus, sum(t ** 2 - 1) FILTER (d != 0) AS ties
+                  FROM ranked GROUP BY cohort)
     SELECT cohort, n, k AS n_nonzero, median_change, w_plus,
            (w_plus - k * (k + 1) / 4) / sqrt(k * (k + 1) * (2 * k + 1) / 24 - ties / 48) AS z FROM sums"""
 
@@ -68,7 +75,8 @@ def cohort_rank_test(spark: SparkSession, data_dir: str) -> DataFrame:
 COHORT_RANK_TEST_SQL = f"""
     WITH ranked AS (SELECT cohort, {sql.rank("reaction_ms")} AS r, (count(*) OVER () + 1) / 2 AS c
                     FROM subjects WHERE NOT isnan(reaction_ms)),
-         cohorts AS (SELECT cohort, c, count(*) AS n, avg(r) AS mean_rank, sum((r - c) ** 2) AS w FROM ranked GROUP BY ALL)
+         cohorts AS (SELECT cohort, c, count(*) AS n, avg(r) AS mean_rank, sum((r - c) ** 2) AS w
+                     FROM ranked GROUP BY ALL)
     SELECT cohort, n, mean_rank, (2 * c - 2) * sum(n * (mean_rank - c) ** 2) OVER () / nullif(sum(w) OVER (), 0) AS h
     FROM cohorts"""
 
@@ -91,6 +99,35 @@ KENDALL_TREND_TEST_SQL = f"""
     FROM signs JOIN spreads USING (series_id)"""
 
 
+def change_point_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each series' level changed suddenly, as after a sensor swap, and after which reading (Pettitt)."""
+    readings = once_each(timed_readings(spark, data_dir), "series_id", "observed_at", "reading_id", "value")
+    return significance.change_point_test(readings, "value", ["observed_at", "reading_id"], ["series_id"])
+
+
+CHANGE_POINT_TEST_SQL = f"""
+    WITH ordered AS (SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY observed_at, reading_id) AS i
+                     FROM {sql.TIMED_READINGS}),
+         cuts AS (SELECT series_id, a.i, sum(sum(sign(b.value - a.value))) OVER (PARTITION BY series_id ORDER BY a.i) u
+                  FROM ordered a JOIN ordered b USING (series_id) GROUP BY series_id, a.i),
+         best AS (SELECT series_id, count(*) AS n, first(i ORDER BY abs(u) DESC, i) AS place,
+                         first(u ORDER BY abs(u) DESC, i)::BIGINT AS k FROM cuts GROUP BY series_id)
+    SELECT series_id, n, if(k = 0, NULL, place) AS n_before, k,
+           least(1, 2 * exp(-6 * (k ** 2) / (n ** 3 + n ** 2))) AS p_value FROM best"""
+
+
+def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each series' recent values are distributed unlike its earlier ones, in level, spread or shape."""
+    readings = _marked_recent(spark, data_dir)
+    distances = significance.distribution_distance(readings, "value", F.col("recent"), ["series_id"])
+    return distances.withColumnsRenamed(_PERIODS)
+
+
+DISTRIBUTION_DRIFT_SQL = f"""
+    SELECT g AS series_id, n_first AS n_early, n_second AS n_recent, distance
+    FROM {sql.distribution_distance(sql.TIMED_READINGS, sql.IS_RECENT, "series_id")}"""
+
+
 def spearman_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """All studies screened for real rank correlations, with p-values adjusted for the false discovery rate."""
     return significance.screen_correlations(read_table(spark, data_dir, "observations"), "x", "y", ["study_id"])
@@ -99,10 +136,10 @@ def spearman_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_test_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's rank correlation tested by 199 shuffles, which holds for small and heavily tied studies."""
     observations = read_table(spark, data_dir, "observations")
-    return resampling.permutation_test(observations, "x", "y", ["obs_id"], ["study_id"], seed=_RESAMPLING_SEED)
+    return permutation.permutation_test(observations, "x", "y", ["obs_id"], ["study_id"], seed=_RESAMPLING_SEED)
 
 
 def bootstrap_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's rank correlation of aptitude and screen time, with a 95% interval from 200 resamples."""
     subjects = read_table(spark, data_dir, "subjects")
-    return resampling.bootstrap_spearman(subjects, "aptitude", "screen_hours", ["cohort"], seed=_RESAMPLING_SEED)
+    return bootstrap.bootstrap_spearman(subjects, "aptitude", "screen_hours", ["cohort"], seed=_RESAMPLING_SEED)

@@ -10,7 +10,8 @@ from rankloom.queries.inputs import once_each, timed_readings
 from rankloom.sources.tables import read_table
 
 _DAILY_SQL = f"""(
-    SELECT series_id, {sql.utc_date("observed_at")} AS day, {sql.median("value")} AS v FROM {sql.TIMED_READINGS} GROUP BY ALL)"""
+    SELECT series_id, {sql.utc_date("observed_at")} AS day, {sql.median("value")} AS v
+    FROM {sql.TIMED_READINGS} GROUP BY ALL)"""
 
 
 def _daily_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,8 @@ def _daily_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's rank correlation in four-week windows that advance weekly."""
-    return timeseries.rolling_spearman(read_table(spark, data_dir, "observations"), "x", "y", "observed_at", 4, ["study_id"])
+    observations = read_table(spark, data_dir, "observations")
+    return timeseries.rolling_spearman(observations, "x", "y", "observed_at", weeks=4, by=["study_id"])
 
 
 ROLLING_SPEARMAN_SQL = f"""
@@ -46,7 +48,8 @@ RANK_AUTOCORRELATION_SQL = f"""
 def series_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which series of a site move together, by the rank correlation of their daily medians."""
     members = read_table(spark, data_dir, "series_info")
-    return timeseries.cross_correlation(_daily_medians(spark, data_dir), "median", "day", "series_id", members, "site_id")
+    daily = _daily_medians(spark, data_dir)
+    return timeseries.cross_correlation(daily, "median", "day", "series_id", members, "site_id")
 
 
 SERIES_CROSS_CORRELATION_SQL = f"""

@@ -56,7 +56,7 @@ def merge_corrections_into_medians(spark: SparkSession, data_dir: str) -> DataFr
 
 MERGE_CORRECTIONS_INTO_MEDIANS_SQL = f"""
     WITH latest AS (SELECT * FROM corrections WHERE change_kind IN ('set', 'delete')
-                    QUALIFY row_number() OVER (PARTITION BY reading_id ORDER BY issued_at DESC, correction_id DESC) = 1),
+                    QUALIFY rank() OVER (PARTITION BY reading_id ORDER BY issued_at DESC, correction_id DESC) = 1),
          merged AS (SELECT DISTINCT reading_id, series_id, value FROM readings ANTI JOIN latest USING (reading_id)
                     UNION ALL SELECT reading_id, series_id, value FROM latest WHERE change_kind = 'set')
     SELECT series_id, count({sql.present("value")}) AS n, {sql.median(sql.present("value"))} AS median
@@ -120,7 +120,8 @@ STREAM_KENDALL_SQL = f"""
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised by the stream of newer readings against the quartiles of the older ones."""
-    job = OutlierAlertStream(spark, scratch_folder(spark, "alerts"), read_table(spark, data_dir, "readings"), ALERTS_FROM)
+    history = read_table(spark, data_dir, "readings")
+    job = OutlierAlertStream(spark, scratch_folder(spark, "alerts"), history, ALERTS_FROM)
     run_available(job.writer(stream_table(spark, data_dir, "readings")))
     return job.read()
 
@@ -128,7 +129,8 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_OUTLIER_ALERTS_SQL = f"""
     WITH marked AS (SELECT *, received_at < TIMESTAMPTZ '{ALERTS_FROM}' AS history FROM {sql.UNIQUE_READINGS}),
          quartiles AS (SELECT series_id, s[len(s) // 4 + 1] AS q1, s[3 * len(s) // 4 + 1] AS q3
-                       FROM (SELECT series_id, list(value ORDER BY value) AS s FROM marked WHERE history GROUP BY series_id)
+                       FROM (SELECT series_id, list(value ORDER BY value) AS s
+                             FROM marked WHERE history GROUP BY series_id)
                        WHERE len(s) >= 10)
     SELECT reading_id, series_id, value, q1 - 3 * (q3 - q1) AS low_fence, q3 + 3 * (q3 - q1) AS high_fence
     FROM marked JOIN quartiles USING (series_id)

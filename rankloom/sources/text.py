@@ -93,7 +93,11 @@ def parse_list_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` and ``value``. ``raw_line`` keeps its text only in bad lines."""
     status = "CASE WHEN value IS NULL THEN 'bad' WHEN isnan(value) THEN 'missing' ELSE 'ok' END"
     return lines.withColumn("value", parse_number(F.col("raw_line"))).withColumns(
-        {"status": F.expr(status), "raw_line": F.expr("if(value IS NULL, raw_line, NULL)"), "value": nan_to_null("value")}
+        {
+            "status": F.expr(status),
+            "raw_line": F.expr("if(value IS NULL, raw_line, NULL)"),
+            "value": nan_to_null("value"),
+        }
     )
 
 

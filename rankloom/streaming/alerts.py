@@ -16,6 +16,8 @@ from rankloom.sources.stored import StoredTable
 from rankloom.streaming.running import for_each_batch
 
 _HISTORY = "history"
+_FENCES = "series_id bigint, low_fence double, high_fence double"
+_ALERTS = "reading_id bigint, series_id bigint, value double, low_fence double, high_fence double"
 
 
 class OutlierAlertStream:
@@ -30,9 +32,8 @@ class OutlierAlertStream:
         self.output = output
         self.history = history.where(F.col("received_at") < since)
         self.since = since
-        fences = "low_fence double, high_fence double"
-        self.fences = StoredTable(spark, f"{output}/fences", f"series_id bigint, {fences}")
-        self.alerts = StoredTable(spark, f"{output}/alerts", f"reading_id bigint, series_id bigint, value double, {fences}")
+        self.fences = StoredTable(spark, f"{output}/fences", _FENCES)
+        self.alerts = StoredTable(spark, f"{output}/alerts", _ALERTS)
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         """The job for a stream of readings. Those without a finite value or a series are ignored."""

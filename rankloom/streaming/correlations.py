@@ -13,16 +13,19 @@ from rankloom.sources.stored import KeyedTable, StoredTable
 from rankloom.sources.text import parse_pair_lines
 from rankloom.streaming.running import for_each_batch
 
+_TAUS = "study_id bigint, n bigint, concordant bigint, discordant bigint, tau_a double"
+_LINES = "file string, status string, x double, y double, raw_line string"
+_CORRELATIONS = "file string, n_dropped bigint, n_bad bigint, n bigint, rho double"
+
 
 class KendallStream:
     """Keeps ``<output>/taus``: the pair counts and Kendall's tau-a of each study, across all batches."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        schema = "study_id bigint, n bigint, concordant bigint, discordant bigint, tau_a double"
         self.taus = MaintainedStatistic(
             StoredTable(spark, f"{output}/points", "study_id bigint, x double, y double"),
-            KeyedTable(spark, f"{output}/taus", schema, ["study_id"]),
+            KeyedTable(spark, f"{output}/taus", _TAUS, ["study_id"]),
             self._count,
         )
 
@@ -38,7 +41,8 @@ class KendallStream:
     @staticmethod
     def _count(points: DataFrame) -> DataFrame:
         counts = [F.expr(f"bigint({name}) AS {name}") for name in ("concordant", "discordant")]
-        return concordance_counts(points, "x", "y", ["study_id"]).select("study_id", "n", *counts, pair_measure("tau_a"))
+        pairs = concordance_counts(points, "x", "y", ["study_id"])
+        return pairs.select("study_id", "n", *counts, pair_measure("tau_a"))
 
 
 class PairFileStream:
@@ -50,10 +54,10 @@ class PairFileStream:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.lines = StoredTable(spark, f"{output}/lines", "file string, status string, x double, y double, raw_line string")
+        self.lines = StoredTable(spark, f"{output}/lines", _LINES)
         self.quarantine = StoredTable(spark, f"{output}/quarantine", "file string, raw_line string")
-        schema = "file string, n_dropped bigint, n_bad bigint, n bigint, rho double"
-        self.correlations = MaintainedStatistic(self.lines, KeyedTable(spark, f"{output}/correlations", schema, ["file"]), self._correlate)
+        results = KeyedTable(spark, f"{output}/correlations", _CORRELATIONS, ["file"])
+        self.correlations = MaintainedStatistic(self.lines, results, self._correlate)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         """The job for a stream from :func:`~rankloom.sources.text.stream_lines`."""

@@ -19,6 +19,10 @@ from rankloom.sources.stored import KeyedTable, StoredTable
 from rankloom.sources.tables import SCHEMAS
 from rankloom.streaming.running import for_each_batch
 
+_VALUES = "reading_id bigint, quantity_id bigint, observed_on date, value double"
+_MEDIANS = "quantity_id bigint, observed_on date, n bigint, median double"
+_QUANTILES = "series_id bigint, n bigint, p50 double, p95 double"
+
 
 class DailyMedianStream:
     """Keeps ``<output>/medians``: the exact median of each quantity per UTC day of observation.
@@ -35,8 +39,8 @@ class DailyMedianStream:
         key = ["quantity_id", "observed_on"]
         self.late = KeyedTable(spark, f"{output}/late", SCHEMAS["readings"], ["reading_id"])
         self.medians = MaintainedStatistic(
-            StoredTable(spark, f"{output}/values", "reading_id bigint, quantity_id bigint, observed_on date, value double"),
-            KeyedTable(spark, f"{output}/medians", "quantity_id bigint, observed_on date, n bigint, median double", key),
+            StoredTable(spark, f"{output}/values", _VALUES),
+            KeyedTable(spark, f"{output}/medians", _MEDIANS, key),
             partial(median, col="value", by=key),
             period="observed_on",
         )
@@ -67,7 +71,7 @@ class RunningQuantileStream:
     def __init__(self, spark: SparkSession, output: str, error: float = 0.01):
         self.output = output
         self.error = error
-        self.quantiles = KeyedTable(spark, f"{output}/quantiles", "series_id bigint, n bigint, p50 double, p95 double", ["series_id"])
+        self.quantiles = KeyedTable(spark, f"{output}/quantiles", _QUANTILES, ["series_id"])
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         """The job for a stream of readings. Only finite values count, and repeated rows each time."""

@@ -55,7 +55,8 @@ def tau_a(x: Sequence[float], y: Sequence[float]) -> float | None:
 
 
 def keyed_noise(value: float, key: object, p: float, m: float, seed: int = 42) -> float:
-    gate, sign, size = (int(md5(f"{seed}|{label}|{key}".encode()).hexdigest()[:13], 16) / 2**52 for label in ("gate", "sign", "size"))
+    digests = [md5(f"{seed}|{label}|{key}".encode()).hexdigest() for label in ("gate", "sign", "size")]
+    gate, sign, size = (int(digest[:13], 16) / 2**52 for digest in digests)
     return value + size * m * (1 if sign < 0.5 else -1) if gate < p else value
 
 

@@ -32,7 +32,8 @@ def write_tables(folder: Path, empty: bool = False) -> str:
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(T.DataType.fromDDL(ddl))
         rows = [] if empty else rng.sample(tables[name], len(tables[name]))
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -50,7 +51,8 @@ def _text_tables(rng: random.Random) -> dict[str, list[tuple]]:
         return rng.choice([f"{rng.gauss(0, 9):.1f}", f" {rng.randrange(5)}", f"{rng.random():.2e}", "0", "-0.0"])
 
     spellings = ["007", ".5", "5.", "+2E2", "-Infinity", "INF\r", "\t-nan ", "9" * 400, "1e-400"]
-    not_numbers = ["\N{BYTE ORDER MARK}1", "", "3d", "71f", "0x1p3", "1_000", "12,5", "\N{MINUS SIGN}4", ".", "1e", "\f1"]
+    not_numbers = ["\N{BYTE ORDER MARK}1", "", "3d", "71f", "0x1p3", "1_000", "12,5"]
+    not_numbers += ["\N{MINUS SIGN}4", ".", "1e", "\f1"]
     lists = {
         1: [number() for _ in range(400)] + spellings,
         2: [*not_numbers, "4"],
@@ -61,8 +63,9 @@ def _text_tables(rng: random.Random) -> dict[str, list[tuple]]:
         99: ["1"],
     }
     misshapen = ["", "\r", "3", "4\t5\t6", "13\t\t14", "1,2", "\t".join("7" * 300)]
+    padded = ["\t11\t12", "9\t10\t", " 7 \t 8\r", "nan\t1", "1\tinf"]
     pairs = {
-        11: [f"{number()}\t{number()}" for _ in range(300)] + misshapen + ["\t11\t12", "9\t10\t", " 7 \t 8\r", "nan\t1", "1\tinf"],
+        11: [f"{number()}\t{number()}" for _ in range(300)] + misshapen + padded,
         12: ["x\ty", '"3"\t"3"', "1\t2", "3\t4"],
         13: [f"{i}\t{-i}" for i in range(70)],
         14: ["2\t2"] * 90,
@@ -71,15 +74,19 @@ def _text_tables(rng: random.Random) -> dict[str, list[tuple]]:
         _BIG: misshapen,
     }
     layouts = {file: "list" for file in lists if file != 99} | {file: "pairs" for file in pairs} | {20: "grid"}
-    arguments = [["0.3", "5"], [" 1", "2e1", "more"], ["0.3"], ["1.5", "5"], ["0.3", "inf"], ["nan", "1"], [None, "5"], None]
+    arguments = [["0.3", "5"], [" 1", "2e1", "more"]]
+    arguments += [["0.3"], ["1.5", "5"], ["0.3", "inf"], ["nan", "1"], [None, "5"], None]
     calls = [(job, file, []) for job in ("median", "spearman", "kendall") for file in [*layouts, 99, None]]
-    calls += [("add_noise", file, args) for file in (1, 2, 5) for args in arguments] + [("Median", 1, []), (None, 1, None)]
+    calls += [("add_noise", file, args) for file in (1, 2, 5) for args in arguments]
+    calls += [("Median", 1, []), (None, 1, None)]
     requests = [(index, *call) for index, call in enumerate(calls)]
     numbers = [None, [], [None], [3], [1, None, 2], [2**63 - 1, 2**63 - 3], [-(2**63), 2**63 - 1], [5] * 40]
     numbers += [[rng.randrange(100) for _ in range(rng.randrange(200))] for _ in range(30)]
 
     def lines(files: dict[int, list[str]]) -> list[tuple]:
-        return [(file, 1 + index * (3 if file % 2 else 1), text) for file, own in files.items() for index, text in enumerate(own)]
+        """The rows of the files. Those with an odd id have gaps in their line numbers."""
+        numbered = [(file, index, text) for file, own in files.items() for index, text in enumerate(own)]
+        return [(file, 1 + index * (3 if file % 2 else 1), text) for file, index, text in numbered]
 
     return {
         "input_files": [(file, f"données/{file} a.txt", layout) for file, layout in layouts.items()],
@@ -91,8 +98,11 @@ def _text_tables(rng: random.Random) -> dict[str, list[tuple]]:
 
 
 def _series_tables(rng: random.Random) -> dict[str, list[tuple]]:
+    def spiky(day: float) -> float:
+        return rng.choice([0.0, round(rng.gauss(day / 5, 3), 1), rng.gauss(9, 1), rng.gauss(0, 60)])
+
     shapes = {
-        1: (450, lambda day: dirty(rng, rng.choice([0.0, round(rng.gauss(day / 5, 3), 1), rng.gauss(9, 1), rng.gauss(0, 60)]))),
+        1: (450, lambda day: dirty(rng, spiky(day))),
         2: (150, lambda day: dirty(rng, float(rng.randrange(4)))),
         3: (120, lambda day: rng.gauss(-day, 1)),
         None: (130, lambda day: dirty(rng, rng.expovariate(1))),
@@ -112,12 +122,15 @@ def _series_tables(rng: random.Random) -> dict[str, list[tuple]]:
             readings.append((len(readings) * 2**50, series, value(hours / 24), _gappy(rng, observed), received))
     ids = [row[0] for row in rng.sample(readings, 60)] + [-1, -2, 1, 2, 3]
     kinds = ["set"] * 6 + ["delete", "delete", "SET", None]
-    corrections = [
-        (index, rng.choice(ids), rng.choice(kinds), rng.choice([1, 2, None, 77]), dirty(rng, rng.random()), _START + timedelta(index % 4))
-        for index in range(150)
-    ]
-    corrections += [(1000 + index, row[0], "delete", None, None, _START + timedelta(9)) for index, row in enumerate(readings) if row[1] == 12]
-    noise = [(1, 0.3, 5.0), (2, 1.0, 0.0), (3, 30.0, 5.0), (4, math.nan, 1.0), (5, 0.5, math.inf), (6, None, None), (7, 0.9, 0.5)]
+    corrections = []
+    for index in range(150):
+        change = rng.choice(ids), rng.choice(kinds), rng.choice([1, 2, None, 77]), dirty(rng, rng.random())
+        corrections.append((index, *change, _START + timedelta(index % 4)))
+    for index, (reading, series, *_) in enumerate(readings):
+        if series == 12:
+            corrections.append((1000 + index, reading, "delete", None, None, _START + timedelta(9)))
+    noise = [(1, 0.3, 5.0), (2, 1.0, 0.0), (3, 30.0, 5.0), (4, math.nan, 1.0)]
+    noise += [(5, 0.5, math.inf), (6, None, None), (7, 0.9, 0.5)]
     series_info = [(1, 1, 1), (2, 2, 1), (3, 1, 1), (-4, 7, 1), (5, 7, 2), (6, None, 2), (_BIG, None, None), (30, 1, 1)]
     series_info += [(series, series % 9, 3) for series in range(10, 24)]
     return {
@@ -141,7 +154,8 @@ def _study_tables(rng: random.Random) -> dict[str, list[tuple]]:
     }
     points = [(study, *point(rng.uniform(0, 50))) for study, (count, point) in shapes.items() for _ in range(count)]
     points += [(7, float(x), float(x * x)) for x in range(-50, 51)]
-    observations = [(7 * index - 99, *point, _gappy(rng, _START + timedelta(hours=rng.randrange(900)))) for index, point in enumerate(points)]
+    times = [_gappy(rng, _START + timedelta(hours=rng.randrange(900))) for _ in points]
+    observations = [(7 * index - 99, *point, times[index]) for index, point in enumerate(points)]
 
     cohorts = ["control"] * 8 + ["it's ${x}"] * 5 + ["café"] * 3 + [None] * 4 + ["", "Control"]
     subjects = []
@@ -163,7 +177,8 @@ def _study_tables(rng: random.Random) -> dict[str, list[tuple]]:
             _BIG + rng.randrange(300),
             rng.choice([2] + [int(talent + rng.gauss(0, 0.6) > 0)] * 30),
         ]
-        subjects.append((3 * index - 50, "alone" if index == 0 else rng.choice(cohorts), *[_gappy(rng, value) for value in measures]))
+        cohort = "alone" if index == 0 else rng.choice(cohorts)
+        subjects.append((3 * index - 50, cohort, *[_gappy(rng, value) for value in measures]))
     return {"observations": observations, "subjects": subjects}
 
 
@@ -171,7 +186,9 @@ def _sales_tables(rng: random.Random) -> dict[str, list[tuple]]:
     def price() -> float | None:
         return dirty(rng, rng.choice([0.1, 0.2, 0.3, 1.005, -2.675, 1e15, round(rng.uniform(0, 900), 2)]))
 
-    return {
-        "orders": [(index, rng.choice([1, None, rng.randrange(150), rng.randrange(150)]), price()) for index in range(900)],
-        "lineitem": [(index // 3, rng.choice(["A", "A", "a", "A ", None]), price()) for index in range(600)] + [(0, "Z", None)],
-    }
+    def customer() -> int | None:
+        return rng.choice([1, None, rng.randrange(150), rng.randrange(150)])
+
+    orders = [(index, customer(), price()) for index in range(900)]
+    items = [(index // 3, rng.choice(["A", "A", "a", "A ", None]), price()) for index in range(600)]
+    return {"orders": orders, "lineitem": [*items, (0, "Z", None)]}

@@ -23,9 +23,10 @@ def add_noise(rows: list[Row], folder: str) -> None:
 
 
 def noise_lists(rows: list[Row], folder: str) -> None:
-    assert {row.list_id: row.numbers for row in rows} == dict(select(folder, "SELECT list_id, numbers FROM number_lists"))
+    assert dict(row[:2] for row in rows) == dict(select(folder, "SELECT list_id, numbers FROM number_lists"))
     assert all((row.numbers is None) == (row.noisy is None) for row in rows)
-    brute.assert_noise_laws([pair for row in rows for pair in zip(row.numbers or [], row.noisy or [], strict=True)], 0.3, 5)
+    pairs = [pair for row in rows for pair in zip(row.numbers or [], row.noisy or [], strict=True)]
+    brute.assert_noise_laws(pairs, 0.3, 5)
 
 
 def noise_scaled_to_spread(rows: list[Row], folder: str) -> None:
@@ -67,7 +68,11 @@ def recover_distribution(rows: list[Row], folder: str) -> None:
 def spearman_screening(rows: list[Row], folder: str) -> None:
     studies = brute.grouped(select(folder, f"SELECT study_id, x, y {COMPLETE}"))
     tested = [(study, len(x), brute.rho(x, y)) for study, (x, y) in studies.items() if len(x) >= 10]
-    tested = [(*row, max(1e-15, math.erfc(abs(row[2]) * math.sqrt((row[1] - 1) / 2)))) for row in tested if row[2] is not None]
+    tested = [
+        (study, n, rho, max(1e-15, math.erfc(abs(rho) * math.sqrt((n - 1) / 2))))
+        for study, n, rho in tested
+        if rho is not None
+    ]
     tested.sort(key=lambda row: row[3])
     scaled = [row[3] * len(tested) / place for place, row in enumerate(tested, start=1)]
     expected = [(*row, min(scaled[index:])) for index, row in enumerate(tested)]
@@ -101,7 +106,8 @@ def bootstrap_spearman(rows: list[Row], folder: str) -> None:
 
 def approx_quantiles(rows: list[Row], folder: str) -> None:
     quantities = brute.grouped(select(folder, f"SELECT quantity_id, value {BY_QUANTITY}"))
-    expected = [(quantity, q, len(values)) for quantity, [values] in quantities.items() for q in (0.01, 0.25, 0.5, 0.75, 0.99)]
+    shares = (0.01, 0.25, 0.5, 0.75, 0.99)
+    expected = [(quantity, q, len(values)) for quantity, [values] in quantities.items() for q in shares]
     assert_rows([row[:3] for row in rows], expected)
     for row in rows:
         brute.assert_quantile(quantities[row.quantity_id][0], row.estimate, row.q, 0.001)
@@ -214,24 +220,26 @@ def median_regression(rows: list[Row], folder: str) -> None:
 
 def rank_feature_classifier(rows: list[Row], folder: str) -> None:
     training = "passed IN (0, 1) AND subject_id % 5 != 0"
-    rhos = {
-        name: brute.rho(*zip(*select(folder, f"SELECT {name}::DOUBLE AS v, passed FROM subjects WHERE {training} AND isfinite(v)")))
-        for name in ("age", "aptitude", "income", "reaction_ms", "score_before", "screen_hours")
-    }
+    rhos = {}
+    for name in ("age", "aptitude", "income", "reaction_ms", "score_before", "screen_hours"):
+        pairs = select(folder, f"SELECT {name}::DOUBLE AS v, passed FROM subjects WHERE {training} AND isfinite(v)")
+        rhos[name] = brute.rho(*zip(*pairs))
     best = sorted(rhos, key=lambda name: -abs(rhos[name]))[:3]
     others = select(folder, f"SELECT subject_id, '{','.join(best)}' FROM subjects WHERE ({training}) IS NOT TRUE")
     assert_rows([row[:2] for row in rows], others)
     scores = {row.subject_id: row.pass_score for row in rows}
     assert all(0 <= score <= 1 for score in scores.values())
     testable = f"passed IN (0, 1) AND subject_id % 5 = 0 AND isfinite({'::DOUBLE + '.join(best)})"
-    keys, labels, strongest = map(np.array, zip(*select(folder, f"SELECT subject_id, passed, {best[0]}::DOUBLE FROM subjects WHERE {testable}")))
+    held_out = select(folder, f"SELECT subject_id, passed, {best[0]}::DOUBLE FROM subjects WHERE {testable}")
+    keys, labels, strongest = map(np.array, zip(*held_out))
     alone = brute.area_under_curve(strongest * np.sign(rhos[best[0]]), labels)
     assert brute.area_under_curve(np.array([scores[key] for key in keys]), labels) >= alone - 0.05
 
 
 def model_noise_robustness(rows: list[Row], folder: str) -> None:
     clean, *_, drowned = sorted(rows)
-    assert {(row.n_test,) for row in rows} == set(select(folder, "SELECT count(*) FROM subjects WHERE passed IN (0, 1) AND subject_id % 5 = 0"))
+    [(held_out,)] = select(folder, "SELECT count(*) FROM subjects WHERE passed IN (0, 1) AND subject_id % 5 = 0")
+    assert {row.n_test for row in rows} == {held_out}
     assert (clean.p, clean.m_iqr) == (0, 0) and clean.auc > 0.75 and clean.accuracy > 0.65
     assert drowned.auc < clean.auc - 0.1
     assert_rows([row[-2:] for row in rows], [(clean.accuracy - row.accuracy, clean.auc - row.auc) for row in rows])

@@ -26,12 +26,15 @@ CLUSTER_LIKE = {SLAB_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -
 
 
 def local_session() -> SparkSession:
-    """A session whose time zone is not UTC, so that any reliance on it shows."""
+    """A session tuned for many tiny queries. Its time zone is not UTC, so that any reliance on it shows."""
     spark = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m")
+        .config("spark.default.parallelism", "2")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -9,7 +9,6 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from rankloom import (
     concordance_counts,
@@ -42,7 +41,8 @@ SAMPLES = {
 
 @pytest.fixture(scope="module")
 def samples(spark):
-    return spark.createDataFrame([(name, *pair) for name, own in SAMPLES.items() for pair in zip(*own)], "name string, x int, y int")
+    rows = [(name, *pair) for name, own in SAMPLES.items() for pair in zip(*own)]
+    return spark.createDataFrame(rows, "name string, x int, y int")
 
 
 def per_sample(*values):
@@ -76,7 +76,7 @@ def test_steps_of_the_tied_sample(samples):
     ties = samples.where("name IN ('ties', 'incomplete')")
     assert concordance_counts(ties, "x", "y").collect() == [(6, 7, 3, 1, 3, 1)]
     ranks = zip([1.5, 1.5, 3.5, 3.5, 5, 6], [1.5, 4, 4, 4, 1.5, 6])
-    assert_rows(rank_differences(ties, "x", "y").select("rank_x", "rank_y", "d2"), [(a, b, (a - b) ** 2) for a, b in ranks])
+    assert_rows(rank_differences(ties, "x", "y").drop("name", "x", "y"), [(a, b, (a - b) ** 2) for a, b in ranks])
 
 
 @hypothesis_settings(max_examples=4, deadline=None, database=None, derandomize=True)
@@ -91,13 +91,14 @@ def test_any_slabs_and_partitions_give_the_brute_force_result(spark, seed, slab_
     groups = brute.grouped(rows).items()
     df = spark.createDataFrame(rows, "g int, x double, y double").repartition(partitions)
     with settings(spark, {SLAB_ROWS_SETTING: slab_rows}):
-        assert_rows(concordance_counts(df, "x", "y", ["g"]), [(g, len(x), *brute.pair_counts(x, y)) for g, (x, y) in groups])
+        counts = concordance_counts(df, "x", "y", ["g"])
+        assert_rows(counts, [(g, len(x), *brute.pair_counts(x, y)) for g, (x, y) in groups])
         rhos = spearman_summary(df, "x", "y", ["g"]).select("g", "rho", "rho_tie_corrected")
         assert_rows(rhos, [(g, brute.classic_rho(x, y), brute.rho(x, y)) for g, (x, y) in groups])
 
 
 def test_swapping_or_stretching_the_columns_changes_nothing(samples):
-    stretched = samples.select("name", F.exp(F.col("y") / 10).alias("x"), (F.col("x").cast("bigint") + 2**62).alias("y"))
+    stretched = samples.selectExpr("name", "exp(y / 10) AS x", f"x + {2**62} AS y")
     for statistic in (spearman, kendall):
         assert_rows(statistic(stretched, "x", "y", ["name"]), statistic(samples, "x", "y", ["name"]).collect())
 
@@ -117,7 +118,7 @@ def test_pair_counts_beyond_64_bits_stay_exact(spark):
 
 
 def test_matrices_do_not_tie_neighbouring_long_integers(spark):
-    table = spark.range(5).selectExpr(f"id + {2**62} AS fine", "date_add(date '2024-01-01', int(-id)) AS day", "double(NULL) AS empty")
+    table = spark.range(5).selectExpr(f"id + {2**62} AS fine", "date_from_unix_date(-id) AS day", "int(NULL) AS empty")
     expected = [("fine", "day", 5, -1.0, -1.0), ("fine", "empty", 0, None, None), ("day", "empty", 0, None, None)]
     for matrix in (spearman_matrix, kendall_matrix):
         assert_rows(matrix(table, table.columns), expected)

@@ -13,6 +13,7 @@ from rankloom import cli, read_numbers, read_pairs
 from rankloom.jobs import files
 from rankloom.jobs.requests import RequestRunner
 from rankloom.sources.stored import BatchFolder, StoredTable
+from rankloom.sources.tables import SCHEMAS
 from tests import brute_force as brute
 from tests.support import assert_rows, settings, stop_at_write
 
@@ -40,11 +41,13 @@ def output(tmp_path) -> str:
 
 def report_lines(reports: BatchFolder) -> dict[str, list[str]]:
     folders = [folder for batch in reports.current() for folder in Path(batch.path).glob("*=*")]
-    return {folder.name: [line for piece in sorted(folder.glob("part-*")) for line in piece.read_text().splitlines()] for folder in folders}
+    texts = {folder.name: "".join(piece.read_text() for piece in sorted(folder.glob("part-*"))) for folder in folders}
+    return {name: text.splitlines() for name, text in texts.items()}
 
 
 def test_number_grammar(spark, incoming):
-    numbers = {"007": 7, ".5": 0.5, "5.": 5, "+2E2": 200, " 4.5e-3\t\r": 0.0045, "-INF": -math.inf, "9" * 400: math.inf, "-nan": None}
+    numbers = {"007": 7, ".5": 0.5, "5.": 5, "+2E2": 200, " 4.5e-3\t\r": 0.0045}
+    numbers |= {"-INF": -math.inf, "9" * 400: math.inf, "-nan": None}
     others = ["", "3d", "71f", "0x1p3", "1_000", "12,5", "\N{MINUS SIGN}4", "1 2", "--1", "e5", "1" * 50_000 + "x"]
     path = incoming({"a.txt": "\n".join([*numbers, *others])})
     assert_rows(read_numbers(spark, path, on_bad_number="drop"), [(value,) for value in numbers.values()])
@@ -90,7 +93,8 @@ def test_a_load_puts_each_line_in_one_table_and_a_rerun_replaces_both(spark, inc
     assert not Path(output).exists()
     for _ in range(2):
         loaded = files.load_files(spark, path, output, "pairs")
-    assert_rows(StoredTable(spark, f"{output}/values", loaded.schema).read(), [("in/a", 1, "ok", 1, 2), ("in/a", 4, "missing", None, 4)])
+    values = StoredTable(spark, f"{output}/values", loaded.schema)
+    assert_rows(values.read(), [("in/a", 1, "ok", 1, 2), ("in/a", 4, "missing", None, 4)])
     quarantine = StoredTable(spark, f"{output}/quarantine", "file string, line_no bigint, raw_line string")
     assert_rows(quarantine.read(), [("in/a", 2, "x\ty")])
 
@@ -108,10 +112,12 @@ def test_the_noise_report_holds_the_returned_draws_in_input_order(spark, incomin
 
 def test_requests_resume_after_a_stop_and_run_only_once(spark, incoming, output):
     path = incoming({"list": "1\n2\n4\n", "pairs": IQ_PAIRS, "bad": "x\n"})
-    catalogue = spark.createDataFrame([(1, "in/list", "list"), (2, "in/pairs", "pairs"), (3, "in/bad", "list")], ["file_id", "file", "layout"])
+    known = [(1, "in/list", "list"), (2, "in/pairs", "pairs"), (3, "in/bad", "list")]
+    catalogue = spark.createDataFrame(known, ["file_id", "file", "layout"])
     calls = [("median", 1, []), ("add_noise", 1, ["0", "5"]), ("kendall", 2, []), ("median", 3, []), ("mode", 1, [])]
     calls += [("spearman", 1, []), ("add_noise", 1, ["2", "5"]), ("add_noise", 1, ["1", "0"])]
-    requests = spark.createDataFrame([(index, *call) for index, call in enumerate(calls)] * 2, "request_id long, job_name string, file_id long, args array<string>")
+    sent_twice = [(index, *call) for index, call in enumerate(calls)] * 2
+    requests = spark.createDataFrame(sent_twice, SCHEMAS["run_requests"])
     runner = RequestRunner(spark, path, catalogue, output)
     with stop_at_write(3):
         runner.run(requests)

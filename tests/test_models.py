@@ -11,7 +11,8 @@ from rankloom.models.monotone import monotone_fit
 from rankloom.models.regression import fit_median_regression
 from rankloom.models.spatial import spatial_median
 from rankloom.models.theil_sen import median_slope
-from rankloom.operators.resampling import bootstrap_spearman, permutation_test
+from rankloom.operators.bootstrap import bootstrap_spearman
+from rankloom.operators.permutation import permutation_test
 from rankloom.operators.shift import median_shift
 from rankloom.plans.slabs import SLAB_ROWS_SETTING
 from tests import brute_force as brute
@@ -66,7 +67,11 @@ def test_spatial_median_on_points_and_lines(spark, both_ways, rng):
 
 def test_median_slope_of_groups_dealt_into_blocks(spark, rng):
     x = rng.normal(0, 1, 12_000)
-    studies = {"large": (x, 2 * x + rng.standard_cauchy(12_000)), "upright": (np.zeros(12_000), x), "sampled": (x[:900], x[:900] ** 3)}
+    studies = {
+        "large": (x, 2 * x + rng.standard_cauchy(12_000)),
+        "upright": (np.zeros(12_000), x),
+        "sampled": (x[:900], x[:900] ** 3),
+    }
     lines = median_slope(as_frame(spark, studies), "x", "y", ["key"], ["study"], block_rows=2500)
     assert_median_slopes(lines.collect(), studies)
 
@@ -80,7 +85,8 @@ def test_median_shift_is_exact(spark, both_ways, rng):
         "beyond the precision": 1e17 + 16 * rng.integers(0, 3, 300),
         None: np.zeros(500),
     }
-    rows = spark.createDataFrame([(name, float(value)) for name, own in samples.items() for value in own], "g string, v double")
+    values = [(name, float(value)) for name, own in samples.items() for value in own]
+    rows = spark.createDataFrame(values, "g string, v double")
     control = samples.pop("control")
     expected = [(name, len(own), 1300, np.median(own[:, None] - control)) for name, own in samples.items()]
     assert_rows(median_shift(rows, "v", "g", "control"), expected, 0)
@@ -94,7 +100,8 @@ def test_median_shift_without_one_of_the_sides(spark):
 
 def test_shuffling_within_blocks_gives_the_p_value_of_free_shuffles(spark, rng):
     studies = {str(index): rng.integers(0, 4, (2, 1500)) for index in range(6)}
-    tested = permutation_test(as_frame(spark, studies), "x", "y", ["key"], ["study"], shuffles=1999, seed=1, block_rows=400)
+    points = as_frame(spark, studies)
+    tested = permutation_test(points, "x", "y", ["key"], ["study"], shuffles=1999, seed=1, block_rows=400)
     for study, n, rho, p_value in tested.collect():
         assert (n, rho) == (1500, pytest.approx(brute.rho(*studies[study])))
         assert p_value == pytest.approx(np.mean(np.abs(rng.normal(0, 1499**-0.5, 100_000)) >= abs(rho)), abs=0.05)
@@ -102,7 +109,8 @@ def test_shuffling_within_blocks_gives_the_p_value_of_free_shuffles(spark, rng):
 
 def test_bootstrap_ranks_afresh_and_skips_constant_resamples(spark, both_ways):
     rare, line = np.arange(200) == 0, np.arange(200)
-    studies = {"one rare point": (rare, rare), "falling": (line, -line), "constant": (line, 0 * line), "small": (line[:9], line[:9])}
+    studies = {"one rare point": (rare, rare), "falling": (line, -line)}
+    studies |= {"constant": (line, 0 * line), "small": (line[:9], line[:9])}
     intervals = bootstrap_spearman(as_frame(spark, studies), "x", "y", ["study"], seed=1)
     assert_rows(intervals, [("one rare point", 200, 1.0, 1.0, 1.0), ("falling", 200, -1.0, -1.0, -1.0)])
 
@@ -126,4 +134,5 @@ def test_centres_without_points_stay(spark):
 def test_classifier_without_anything_to_learn(spark):
     rows = spark.range(20).selectExpr("1 AS label", "id AS b", "double(NULL) AS a")
     assert list(feature_strengths(rows, "label", ["b", "a"]).items()) == [("a", 0.0), ("b", 0.0)]
-    assert fit_rank_classifier(rows, "label", ["a", "b"]).score(rows).select("score").distinct().collect() == [(0.5,)]
+    for training, score in ((rows.limit(0), 0.5), (rows, pytest.approx(1, abs=0.05))):
+        assert fit_rank_classifier(training, "label", ["a", "b"]).score(rows, []).collect() == [(score,)] * 20

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankloom import add_noise, noise_audit
-from rankloom.functions.draws import portable_draws
+from rankloom.functions.draws import PortableDraws
 from rankloom.operators.noise_effects import calibrate_magnitude
 from rankloom.sources.tables import read_table
 from tests import brute_force as brute
@@ -28,7 +28,8 @@ def test_noise_keeps_its_laws(numbers, key, p):
 
 @pytest.mark.parametrize(("p", "m"), [(0, 5), (1, 0)])
 def test_no_probability_or_no_magnitude_changes_nothing(numbers, p, m):
-    assert noise_audit(add_noise(numbers, "value", p, m), "value", "noisy").select("tag").distinct().collect() == [("=",)]
+    audited = noise_audit(add_noise(numbers, "value", p, m), "value", "noisy")
+    assert audited.select("tag").distinct().collect() == [("=",)]
 
 
 def test_odd_values_stay_and_are_tagged_as_unchanged(spark):
@@ -38,7 +39,7 @@ def test_odd_values_stay_and_are_tagged_as_unchanged(spark):
 
 
 def test_keyed_noise_can_be_reproduced_without_spark_whatever_the_partitions(spark, numbers):
-    assert spark.range(1, 2).select(portable_draws(42, "id")("gate")).collect() == [(0.5481174868644829,)]
+    assert spark.range(1, 2).select(PortableDraws(42, "id").uniform("gate")).collect() == [(0.5481174868644829,)]
     noisy = add_noise(numbers.repartition(5), "value", 0.3, 5, seed=42, key=["id"])
     assert_rows(noisy, [(key, key % 7, brute.keyed_noise(float(key % 7), key, 0.3, 5)) for key in range(20_000)], 0)
 

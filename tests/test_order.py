@@ -25,12 +25,18 @@ LISTS = {
 }
 
 
+def named_lists(spark, lists: dict[str, list], kind: str):
+    rows = [(name, value) for name, values in lists.items() for value in values]
+    return spark.createDataFrame(rows, f"name string, v {kind}")
+
+
 @pytest.mark.parametrize("kind", ["bigint", "double", "decimal(9,2)"])
 def test_median_of_known_lists(spark, both_ways, kind):
-    rows = spark.createDataFrame([(name, value) for name, values in LISTS.items() for value in values], "name string, v int")
+    rows = named_lists(spark, LISTS, "int")
     result = median(rows.withColumn("v", rows.v.cast(kind)), "v", ["name"])
     assert result.dtypes == [("name", "string"), ("n", "bigint"), ("median", "double")]
-    assert_rows(result, [("odd", 5, 3.0), ("even", 6, 3.5), ("sample", 22, 39.5), ("random", 1000, np.median(LISTS["random"]))], 0)
+    known = [("odd", 5, 3.0), ("even", 6, 3.5), ("sample", 22, 39.5)]
+    assert_rows(result, [*known, ("random", 1000, np.median(LISTS["random"]))], 0)
 
 
 def test_median_of_odd_values(spark):
@@ -42,7 +48,7 @@ def test_median_of_odd_values(spark):
         "huge": [1.7e308, 1.5e308],
         "tiny": [5e-324],
     }
-    rows = spark.createDataFrame([(name, value) for name, values in lists.items() for value in values], "name string, v double")
+    rows = named_lists(spark, lists, "double")
     medians = [(2, 2.0), (0, None), (2, None), (4, math.inf), (2, 1.6e308), (1, 5e-324)]
     assert_rows(median(rows, "v", ["name"]), [(name, *own) for name, own in zip(lists, medians)], 0)
 
@@ -59,7 +65,8 @@ def test_a_large_group_of_only_missing_values_keeps_its_row(spark, split):
 
 def test_order_statistics_skip_positions_that_do_not_exist(spark, both_ways):
     rows = spark.range(200).selectExpr("(199 - id) div 2 AS v")
-    assert_rows(order_statistic(rows, "v", [0, 0, 7, 199, 200, "n - 3", "n - 900"]), [(0, 0), (7, 3), (197, 98), (199, 99)])
+    found = order_statistic(rows, "v", [0, 0, 7, 199, 200, "n - 3", "n - 900"])
+    assert_rows(found, [(0, 0), (7, 3), (197, 98), (199, 99)])
     assert values_at(rows, "v", {"beyond": 200}).collect() == [(200, None)]
 
 
@@ -101,7 +108,8 @@ def test_values_and_keys_of_any_type_keep_their_full_precision(spark, split, kin
     numbers = [(i % 2, _RANDOM.choice([5, _RANDOM.randrange(60)])) for i in range(400)]
     typed = [(KINDS[kind](group), KINDS[kind](value), group, value) for group, value in numbers]
     ranked = average_rank(spark.createDataFrame(typed, f"g {kind}, v {kind}, group int, value int"), "v", ["g"])
-    expected = [(group, *pair) for group, [values] in brute.grouped(numbers).items() for pair in zip(values, brute.ranks(values))]
+    groups = brute.grouped(numbers).items()
+    expected = [(group, *pair) for group, [values] in groups for pair in zip(values, brute.ranks(values))]
     assert_rows(ranked.drop("g", "v"), expected)
 
 
@@ -123,11 +131,18 @@ def test_robust_scores_without_groups(spark):
     assert_rows(scored, [(value, 2.0, 1.0, (value - 2) / 1.4826) for value in (1.0, 2.0, 4.0)])
 
 
-def test_unsuitable_arguments_are_refused(spark):
+@pytest.mark.parametrize(
+    ("error", "call"),
+    [
+        (TypeError, lambda rows: median(rows, "text")),
+        (TypeError, lambda rows: average_rank(rows, "items")),
+        (TypeError, lambda rows: weighted_median(rows, "id", "half")),
+        (ValueError, lambda rows: order_statistic(rows, "id", [-1])),
+        (ValueError, lambda rows: quantiles(rows, "id", {"q": 2})),
+        (ValueError, lambda rows: trimmed_means(rows, "id", 0.5)),
+    ],
+)
+def test_unsuitable_arguments_are_refused(spark, error, call):
     rows = spark.range(3).selectExpr("id", "string(id) AS text", "array(id) AS items", "id / 2 AS half")
-    for call in (lambda: median(rows, "text"), lambda: average_rank(rows, "items"), lambda: weighted_median(rows, "id", "half")):
-        with pytest.raises(TypeError):
-            call()
-    for call in (lambda: order_statistic(rows, "id", [-1]), lambda: quantiles(rows, "id", {"q": 2}), lambda: trimmed_means(rows, "id", 0.5)):
-        with pytest.raises(ValueError):
-            call()
+    with pytest.raises(error):
+        call(rows)

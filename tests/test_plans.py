@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -13,7 +14,7 @@ import rankloom
 from rankloom.plans.joins import BROADCAST_BYTES_SETTING, attach, keep_keys
 from rankloom.plans.salting import LargeGroups
 from rankloom.plans.slabs import SLAB_ROWS_SETTING, cut_slabs
-from rankloom.plans.workspace import materialize, shared_root
+from rankloom.plans.workspace import materialize, scratch_folder, scratch_scope, shared_root
 from rankloom.queries import medians
 from tests.support import assert_rows, data_dir, settings
 
@@ -35,7 +36,8 @@ def plan_of(df: DataFrame, capsys) -> str:
 def test_no_window_gets_a_large_share_of_a_hot_key_or_value(skewed):
     [slabs] = cut_slabs(skewed, [["x"]], ["g"])
     assert len(slabs.groups) == 2
-    assert slabs.gather(skewed).select(F.count("*").over(slabs.window()).alias("rows")).agg(F.max("rows")).first()[0] < ROWS / 25
+    sizes = slabs.gather(skewed).select(F.count("*").over(slabs.window()).alias("rows"))
+    assert sizes.agg(F.max("rows")).first()[0] < ROWS / 25
 
 
 def test_the_number_of_cuts_does_not_grow_with_the_rows(spark):
@@ -86,7 +88,7 @@ def test_a_table_is_broadcast_only_below_the_limit(spark, capsys, limit, broadca
 
 @pytest.mark.parametrize("keys", [0, 5, 500])
 def test_keeping_few_or_many_keys(spark, keys):
-    kept = keep_keys(spark.range(900).selectExpr("nullif(id, 0) AS k"), spark.range(keys).selectExpr("nullif(id, 0) AS k"))
+    kept = keep_keys(*[spark.range(count).selectExpr("nullif(id, 0) AS k") for count in (900, keys)])
     assert_rows(kept, [(key or None,) for key in range(keys)])
 
 
@@ -94,6 +96,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_root(spark).removeprefix("file:") in file for file in materialize(spark.range(9)).inputFiles())
 
 
+def test_a_scope_removes_only_the_scratch_tables_made_in_it(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        inside = Path(scratch_folder(spark, "test").removeprefix("file:"))
+        assert inside.is_dir()
+    assert not inside.exists() and inside.parent.is_dir() and before.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

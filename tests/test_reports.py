@@ -35,7 +35,8 @@ pytestmark = pytest.mark.parametrize("report", REPORTS.values(), ids=REPORTS)
 
 def selected(request: pytest.FixtureRequest) -> list[Callable]:
     """The reports of the tests in this run that use the requesting fixture."""
-    return [item.callspec.params["report"] for item in request.session.items if request.fixturename in item.fixturenames]
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return [item.callspec.params["report"] for item in users]
 
 
 @pytest.fixture(scope="module")

@@ -83,7 +83,8 @@ def test_unfinished_and_repeated_batches_do_not_count(spark, output):
 def test_keyed_table_updates_deletes_and_compacts(spark, output):
     table = KeyedTable(spark, output, "k int, v int", ["k"], max_changes=2)
     expected = {}
-    for index, changes in enumerate([{1: 1, 2: 2, None: 3}, {1: 4, 3: 5}, {None: 6, 3: -1}, {2: -1, 1: 7}, {3: 8, None: -1}]):
+    batches = [{1: 1, 2: 2, None: 3}, {1: 4, 3: 5}, {None: 6, 3: -1}, {2: -1, 1: 7}, {3: 8, None: -1}]
+    for index, changes in enumerate(batches):
         table.upsert(f"b{index}", spark.createDataFrame(changes.items(), "k int, v int"), delete_where="v < 0")
         expected |= changes
         assert_rows(table.read(), [row for row in expected.items() if row[1] >= 0])
@@ -98,10 +99,13 @@ def test_corrections_in_any_batches_with_stops_and_repeats(spark, odd_dir, outpu
     for _ in range(3):
         with stop_at_write(2):
             store.apply("even", corrections.where("correction_id % 2 = 0"))
+    with pytest.raises(RuntimeError, match="stopped halfway"):
+        store.apply("sent-again", corrections)
     store.apply("even", corrections.where("correction_id % 2 = 0"))
     store.apply("sent-again", corrections)
     assert_rows(store.medians.read(), select(odd_dir, upkeep.MERGE_CORRECTIONS_INTO_MEDIANS_SQL))
-    rejected = select(odd_dir, "SELECT correction_id FROM corrections WHERE change_kind IN ('set', 'delete') IS NOT TRUE")
+    unknown_kind = "change_kind IN ('set', 'delete') IS NOT TRUE"
+    rejected = select(odd_dir, f"SELECT correction_id FROM corrections WHERE {unknown_kind}")
     assert_rows(store.rejected.read().select("correction_id"), rejected)
 
 
@@ -116,18 +120,21 @@ def test_daily_medians_resume_at_the_first_unfinished_load(spark, odd_dir, outpu
 
 
 def test_a_rerun_replaces_the_release_which_has_no_original_values(spark, odd_dir, output):
+    tables = [read_table(spark, odd_dir, name) for name in ("readings", "series_info", "quantities")]
     for seed in (1, 42):
-        publish_noisy_release(*[read_table(spark, odd_dir, name) for name in ("readings", "series_info", "quantities")], output, seed)
+        publish_noisy_release(*tables, output, seed)
     expected = select(odd_dir, noise.NOISY_RELEASE_SQL)
     [release] = StoredTable(spark, f"{output}/released", RELEASED).current()
     assert_rows(spark.read.parquet(release.path), [(*row[:2], row[3]) for row in expected if row[2] == "released"])
-    assert_rows(StoredTable(spark, f"{output}/withheld", WITHHELD).read(), [row[:2] for row in expected if row[2] == "withheld"])
+    withheld = StoredTable(spark, f"{output}/withheld", WITHHELD)
+    assert_rows(withheld.read(), [row[:2] for row in expected if row[2] == "withheld"])
 
 
 def long_series(spark, start: int, stop: int):
     """Readings of one series on two days, whose values are their ids."""
     time = "timestamp_seconds(id % 2 * 86400)"
-    return spark.range(start, stop).selectExpr("id AS reading_id", "1L AS series_id", "double(id) AS value", f"{time} AS observed_at")
+    columns = "id AS reading_id", "1L AS series_id", "double(id) AS value", f"{time} AS observed_at"
+    return spark.range(start, stop).selectExpr(*columns)
 
 
 def test_daily_summaries_stay_small_and_merge_across_batches(spark, output):
@@ -150,7 +157,8 @@ def test_daily_median_stream(spark, deliver, odd_dir, output):
     deliver(job, "readings", writes=2)
     on_time = select(odd_dir, upkeep.STREAM_WINDOW_MEDIAN_SQL)
     assert_rows(job.read(), on_time)
-    [(counted,)] = select(odd_dir, "SELECT count(DISTINCT reading_id) FROM readings WHERE isfinite(value) AND observed_at IS NOT NULL")
+    usable = "isfinite(value) AND observed_at IS NOT NULL"
+    [(counted,)] = select(odd_dir, f"SELECT count(DISTINCT reading_id) FROM readings WHERE {usable}")
     assert job.late.read().count() == counted - sum(row[2] for row in on_time) > 0
 
 
