@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.functions.calendar import utc_day, utc_week
+from rankloom.functions.values import as_double, nan_to_null
 from rankloom.operators.order import median
 from rankloom.operators.spearman import spearman_summary
+from rankloom.plans.blocks import Blocks, map_blocks, weighted_centred_ranks
 from rankloom.plans.joins import attach
-from rankloom.plans.workspace import materialize
 
-_SERIES_PER_TILE = 256
+_SERIES_PER_TILE = 100
 
 
 def daily_medians(df: DataFrame, col: str, time: str, by: Sequence[str], day: str = "day") -> DataFrame:
@@ -57,32 +60,73 @@ def cross_correlation(
     ``daily`` has at most one row per series and day, and ``members`` gives each series its ``site``.
     Returns ``series_a, series_b, site, n_days, rho_tie_corrected`` for the pairs that share ``min_days``.
 
-    The result itself has a row per pair, so the work for a site grows with the square of its series.
-    Series with too few days are set aside first, and a large site is cut into tiles of series, so that
-    one join key never pairs more than one tile with another.
+    The result has a row per pair, but no row is ever made per pair and day. Each series is packed into
+    one row, a large site is cut into tiles of series, and a task correlates one tile with another.
     """
     members = members.select(series, site).dropna()
     tiles = members.groupBy(site).agg(F.expr(f"int(ceil(count(*) / {_SERIES_PER_TILE})) AS _tiles"))
-    long_enough = daily.withColumn("_days", F.count(col).over(Window.partitionBy(series))).where(f"_days >= {min_days}")
-    placed = materialize(
-        long_enough.join(attach(members, tiles, [site]), series)
-        .withColumn("_tile", F.pmod(F.hash(series), "_tiles"))
-        .select(site, day, series, col, "_tile", "_tiles")
+    tiled = attach(members, tiles.where("_tiles > 1"), [site]).fillna({"_tiles": 1})
+    point = F.struct(as_double(daily, col).alias("value"), F.unix_date(day).alias("day"))
+    packed = daily.dropna(subset=[col, day]).groupBy(series).agg(F.sort_array(F.collect_list(point)).alias("_points"))
+    meetings = (
+        packed.where(F.size("_points") >= min_days)
+        .join(tiled, series)
+        .withColumn("_tile", F.pmod(F.xxhash64(series), "_tiles"))
+        .withColumn("_other", F.expr("explode(sequence(0, _tiles - 1))"))
+        .select(
+            site,
+            F.expr("least(_tile, _other) AS _low"),
+            F.expr("greatest(_tile, _other) AS _high"),
+            "_tile",
+            F.col(series).alias("_series"),
+            F.expr("_points.value AS _values"),
+            F.expr("_points.day AS _days"),
+        )
     )
-
-    def side(name: str, other: str, partners: str) -> DataFrame:
-        own = {series: f"_series_{name}", col: f"_value_{name}", "_tile": f"_tile_{name}"}
-        repeated = placed.withColumn(f"_tile_{other}", F.expr(f"explode({partners})"))
-        return repeated.withColumnsRenamed(own).drop("_tiles")
-
-    shared_days = (
-        side("a", "b", "sequence(_tile, _tiles - 1)")
-        .join(side("b", "a", "sequence(0, _tile)"), [site, day, "_tile_a", "_tile_b"])
-        .where("_tile_a < _tile_b OR _series_a < _series_b")
-        .withColumns({"series_a": F.least("_series_a", "_series_b"), "series_b": F.greatest("_series_a", "_series_b")})
-    )
-    pairs = _rho(shared_days, "_value_a", "_value_b", ["series_a", "series_b", site], min_days, small_groups=True)
-    return pairs.withColumnRenamed("n", "n_days")
+    kind = daily.schema[series].dataType.simpleString()
+    result = f"series_a {kind}, series_b {kind}, n_days bigint, rho double"
+    kernel = partial(_correlate_tiles, min_days=min_days)
+    pairs = map_blocks(meetings, [site, "_low", "_high"], kernel, result, keep=[site], compute_bound=True)
+    return pairs.select("series_a", "series_b", site, "n_days", nan_to_null("rho").alias("rho_tie_corrected"))
+
+
+def _correlate_tiles(blocks: Blocks, min_days: int):
+    """Correlate the series of each block's lower tile with those of its higher one, which may be the same."""
+    names, values, days = blocks["_series"], blocks["_values"], blocks["_days"]
+    is_low, is_high = blocks["_tile"] == blocks["_low"], blocks["_tile"] == blocks["_high"]
+    found = []
+    for rows in blocks.slices():
+        left, right = (rows.start + np.flatnonzero(side[rows]) for side in (is_low, is_high))
+        x, y, n = _ranks_on_shared_days(values[left], days[left], values[right], days[right])
+        a, b = np.nonzero((n >= min_days) & (~is_high[left][:, None] | (left[:, None] < right)))
+        with np.errstate(invalid="ignore"):
+            rho = np.vecdot(x, y) / np.sqrt(np.vecdot(x, x) * np.vecdot(y, y))
+        found.append((left[a], right[b], n[a, b], np.clip(rho[a, b], -1, 1)))
+    a, b, n, rho = map(np.concatenate, zip(*found))
+    ordered = np.sort([names[a], names[b]], axis=0)
+    return a, {"series_a": ordered[0], "series_b": ordered[1], "n_days": n, "rho": rho}
+
+
+def _ranks_on_shared_days(values: Sequence, days: Sequence, other_values: Sequence, other_days: Sequence):
+    """For each series and each other one: both their centred ranks by day, and the number of shared days.
+
+    A series' values ascend, and its days are in the same order. Ranks are 0 on days that are not shared.
+    """
+    calendar = np.unique(np.concatenate([*days, *other_days]))
+    places = [[np.searchsorted(calendar, own) for own in side] for side in (days, other_days)]
+    present = [np.zeros((len(calendar), len(side))) for side in places]
+    for marks, side in zip(present, places):
+        for index, own in enumerate(side):
+            marks[own, index] = 1
+
+    def ranks(side_values: Sequence, side_places: Sequence, partners: np.ndarray) -> np.ndarray:
+        result = np.zeros((len(side_places), *partners.shape))
+        for own, ascending, place in zip(result, side_values, side_places):
+            own[place] = weighted_centred_ranks(ascending, partners[place]) * partners[place]
+        return result
+
+    x, y = ranks(values, places[0], present[1]), ranks(other_values, places[1], present[0])
+    return x.transpose(0, 2, 1), y.transpose(2, 0, 1), (present[0].T @ present[1]).astype(np.int64)
 
 
 def _rho(df: DataFrame, x: str, y: str, by: Sequence[str], min_rows: int, small_groups: bool) -> DataFrame:

@@ -38,10 +38,10 @@ def parent_uri(spark: SparkSession, path: str) -> str:
     return parent.toUri().toString().rstrip("/") + "/"
 
 
-def subfolders_holding(spark: SparkSession, path: str, file_name: str) -> list[str]:
-    """The names of the folders directly under ``path`` that hold a file of the given name."""
-    system, pattern = _open(spark, f"{escape_glob(path)}/*/{file_name}")
-    return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or [])
+def subfolders_holding(spark: SparkSession, path: str, pattern: str, file_name: str) -> list[str]:
+    """The sorted names of the folders under ``path`` that match a glob pattern and hold the named file."""
+    system, files = _open(spark, f"{escape_glob(path)}/{pattern}/{file_name}")
+    return sorted(found.getPath().getParent().getName() for found in system.globStatus(files) or [])
 
 
 class TemporaryFolder:

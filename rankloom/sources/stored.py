@@ -40,11 +40,13 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._known: list[Batch] = []
 
     def batches(self) -> list[Batch]:
-        """All finished batches, oldest first."""
-        matches = filter(None, map(_FOLDER.fullmatch, subfolders_holding(self.spark, self.path, "_SUCCESS")))
-        return [Batch(int(m["number"]), m["name"], m["kind"] == "full", f"{self.path}/{m[0]}") for m in matches]
+        """All finished batches, oldest first. After the first call, only newer ones are looked for."""
+        while found := self._find(f"{self._known[-1].number + 1:010d}.*" if self._known else "*"):
+            self._known = [*self._known, *found]
+        return self._known
 
     def current(self) -> list[Batch]:
         """The batches that are not superseded."""
@@ -75,6 +77,10 @@ class BatchFolder:
             raise RuntimeError(f"{batch.path} has no _SUCCESS marker; the output committer must write one")
         return batch
 
+    def _find(self, pattern: str) -> list[Batch]:
+        matches = filter(None, map(_FOLDER.fullmatch, subfolders_holding(self.spark, self.path, pattern, "_SUCCESS")))
+        return [Batch(int(m["number"]), m["name"], m["kind"] == "full", f"{self.path}/{m[0]}") for m in matches]
+
 
 class StoredTable(BatchFolder):
     """A Parquet table whose rows are those of all its current batches."""

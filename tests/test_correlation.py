@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 import random
+from datetime import date
+from itertools import combinations
 
 import pytest
 from hypothesis import given
@@ -20,6 +22,7 @@ from rankloom import (
     spearman_summary,
 )
 from rankloom.operators.kendall import add_up, count_grid
+from rankloom.operators.timeseries import cross_correlation
 from rankloom.plans.slabs import SLAB_ROWS_SETTING
 from tests import brute_force as brute
 from tests.support import assert_rows, settings
@@ -124,6 +127,24 @@ def test_matrices_do_not_tie_neighbouring_long_integers(spark):
         assert_rows(matrix(table, table.columns), expected)
 
 
+def test_cross_correlation_of_a_site_of_several_tiles(spark):
+    rng = random.Random(2)
+    series = {
+        f"s{index:03d}": {day: float(rng.randrange(1 + index % 9)) for day in rng.sample(range(24), 15)}
+        for index in range(230)
+    }
+    rows = [(name, date(2024, 1, 1 + day), value) for name, own in series.items() for day, value in own.items()]
+    daily = spark.createDataFrame(rows, "series string, day date, value double")
+    members = spark.createDataFrame([(name, 1) for name in series], "series string, site int")
+    expected = []
+    for a, b in combinations(series, 2):
+        shared = series[a].keys() & series[b].keys()
+        if len(shared) >= 10:
+            x, y = ([series[name][day] for day in shared] for name in (a, b))
+            expected.append((a, b, 1, len(shared), brute.rho(x, y)))
+    assert_rows(cross_correlation(daily, "value", "day", "series", members, "site"), expected)
+
+
 def test_an_unknown_variant_is_refused(samples):
     with pytest.raises(ValueError, match="tau_c"):
         kendall(samples, "x", "y", variant="c")
