@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
 from rankloom.operators.spearman import centred_ranks
-from rankloom.plans.blocks import Blocks, dense_ranks, map_blocks, run_starts
+from rankloom.plans.blocks import Blocks, map_blocks, run_starts
 from rankloom.plans.joins import attach, join_null_safe
 from rankloom.plans.slabs import SLAB, Slabs, cut_slabs, is_tied
-from rankloom.plans.workspace import materialize
+from rankloom.plans.workspace import materialize, repeatable
 
 
 def monotone_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = (), out: str = "fitted") -> DataFrame:
@@ -33,10 +33,10 @@ def monotone_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = (), out: str
     The direction is ``falling`` where the ranks of the two columns correlate negatively, and else
     ``rising``. Rows with equal ``x`` get equal fitted values.
     """
-    rows = df.where(is_finite(x, y)).withColumns({"_x": as_double(df, x), "_y": as_double(df, y)})
+    rows = repeatable(df.where(is_finite(x, y))).withColumns({"_x": as_double(df, x), "_y": as_double(df, y)})
     [slabs] = cut_slabs(rows, [["_x"]], by, per_task=8)
     whole, split = slabs.separate(rows)
-    fitted = map_blocks(whole, by, _fit_whole_groups, "_sign double, _level double", keep=df.columns)
+    fitted = map_blocks(whole, by, _fit_whole_groups, "_sign double, _level double", df.columns, slabs.tasks)
     if slabs.groups:
         fitted = fitted.unionByName(_fit_split_groups(split, slabs).select(fitted.columns))
     direction = F.expr("if(_sign < 0, 'falling', 'rising') AS direction")
@@ -52,7 +52,7 @@ def _fit_split_groups(rows: DataFrame, slabs: Slabs) -> DataFrame:
     signed = attach(rows, materialize(signs), by).withColumns({"_total": F.expr("_sign * _y"), "_rows": F.lit(1)})
     placed = slabs.assign(signed)
     # A pool is known by its level within its slab. A tied slab has a single x, and so a single pool.
-    untied = _fit(placed.where(~is_tied()), [*by, SLAB]).withColumnRenamed("_level", "_pool")
+    untied = _fit(placed.where(~is_tied()), [*by, SLAB], slabs.tasks).withColumnRenamed("_level", "_pool")
     local = materialize(untied.unionByName(placed.where(is_tied()).withColumn("_pool", F.lit(0.0))))
     pool = [*by, SLAB, "_pool"]
     levels = _fit_across_slabs(_merge(local, pool), by, slab_count=max(map(len, slabs.groups)))
@@ -86,9 +86,9 @@ def _merge(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys).agg(F.min("_x").alias("_x"), *sums)
 
 
-def _fit(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _fit(points: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Add the ``_level`` of the rising fit to each block of weighted points."""
-    return map_blocks(points, keys, _fit_rising, "_level double", keep=points.columns)
+    return map_blocks(points, keys, _fit_rising, "_level double", points.columns, tasks)
 
 
 def _fit_whole_groups(groups: Blocks):
@@ -105,14 +105,14 @@ def _fit_rising(blocks: Blocks):
 
 def _doubled_centred_ranks(groups: Blocks, name: str) -> np.ndarray:
     """Twice each row's mean rank in its group, less twice the group's mean rank: always an integer."""
-    keys = groups.ids * len(groups.ids) + dense_ranks(groups.table[name])
-    _, value, equal = np.unique(keys, return_inverse=True, return_counts=True)
+    value = groups.ranks(name)
+    equal = np.bincount(value)
     return (2 * np.cumsum(equal) - equal)[value] - (2 * groups.starts + groups.sizes)[groups.ids]
 
 
 def _pool_violators(blocks: Blocks, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The rising least-squares level of every row, where a row stands for ``weights`` values at ``_x``."""
-    order = np.lexsort((blocks["_x"], blocks.ids))
+    order = np.argsort(blocks.ranks("_x"))
     starts = run_starts(blocks.ids, blocks["_x"][order])
     points = (starts, blocks.ids[starts], *(np.add.reduceat(column[order], starts) for column in (totals, weights)))
     # A pool is its first position, its block, its total and its weight. The first is a stopper of no block.

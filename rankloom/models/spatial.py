@@ -43,7 +43,7 @@ def spatial_median(
     dealt = large.deal(points, key).drop(*key)
     result = ", ".join(["n bigint", *(f"{name} double" for name in _RESULT)])
     kernel = partial(_centre_blocks, tolerance=tolerance)
-    blocks = map_blocks(dealt, [*by, "_share"], kernel, result, keep=[*by, "_large"], compute_bound=True)
+    blocks = map_blocks(dealt, [*by, "_share"], kernel, result, keep=[*by, "_large"], tasks=large.tasks)
     if not large.sizes:
         return blocks.drop("_large")
 

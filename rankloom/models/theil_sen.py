@@ -8,6 +8,7 @@ share of all slopes below the estimate has a standard error of at most 0.16 perc
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -37,13 +38,13 @@ def median_slope(
     points = df.where(is_finite(x, y)).select(*by, *key, as_double(df, x).alias("_x"), as_double(df, y).alias("_y"))
     large = LargeGroups(points, by, block_rows)
     dealt = large.deal(points, key).drop(*key)
-    result = "n bigint, slope double, intercept double"
-    lines = map_blocks(dealt.where("_large IS NULL"), [*by, "_share"], _fit_lines, result, keep=by, compute_bound=True)
+    per_block = partial(map_blocks, keys=[*by, "_share"], keep=by, tasks=large.tasks)
+    lines = per_block(dealt.where("_large IS NULL"), kernel=_fit_lines, result="n long, slope double, intercept double")
     if not large.sizes:
         return lines
 
     dealt = dealt.where("_large IS NOT NULL")
-    described = map_blocks(dealt, [*by, "_share"], _describe_slopes, "slope double, weight bigint", keep=by)
+    described = per_block(dealt, kernel=_describe_slopes, result="slope double, weight long")
     slopes = weighted_median(materialize(described), "slope", "weight", by, out="slope")
     slopes = materialize(slopes.select(*by, "slope"))
     offsets = attach(dealt, slopes, by).withColumn("_offset", F.expr("_y - coalesce(slope, 0) * _x"))

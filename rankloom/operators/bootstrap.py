@@ -32,6 +32,9 @@ from rankloom.plans.workspace import materialize
 
 _DOUBLES = pa.list_(pa.float64())
 
+# Resampling a point takes about this many times as long as ranking it.
+_WORK_PER_POINT = 8
+
 
 def bootstrap_spearman(
     df: DataFrame,
@@ -60,27 +63,28 @@ def bootstrap_spearman(
     [along_x] = measure(points, [along_x])
     lanes = F.when(is_tied(), F.floor(along_x.slab_size() / along_x.rows) + 1).otherwise(1)
     placed = along_y.assign(along_x.assign(points), "_sy").withColumn("_lane", F.pmod(F.xxhash64("_y"), lanes))
-    by_y_value = _resample_x_blocks(placed, by, resamples, seed)
-    intervals = _percentile_interval(_sum_y_slabs(by_y_value, by), by, level)
+    tasks = min(shuffle_partitions(df.sparkSession), _WORK_PER_POINT * along_x.tasks)
+    by_y_value = _resample_x_blocks(placed, by, resamples, seed, tasks)
+    intervals = _percentile_interval(_sum_y_slabs(by_y_value, by, tasks), by, level)
     return intervals.where(f"n >= {min_rows} AND rho_tie_corrected IS NOT NULL")
 
 
-def _resample_x_blocks(placed: DataFrame, by: Sequence[str], resamples: int, seed: int) -> DataFrame:
+def _resample_x_blocks(placed: DataFrame, by: Sequence[str], resamples: int, seed: int, tasks: int) -> DataFrame:
     """Draw all resamples. A block is an x slab, or one of several lanes of a large tied one."""
     block, carried = [*by, SLAB, "_lane"], [*by, "_sy", "_y"]
     totals = placed.groupBy(*block).agg(F.expr("sum(rows) AS rows"), F.xxhash64(F.lit(seed), *block).alias("_lot"))
     share_out = partial(_share_out_draws, resamples=resamples)
     plans = map_blocks(totals, by, share_out, "draws array<double>, rank_offset array<double>", keep=[*block, "_lot"])
     schema = result_schema(placed, carried, "draws array<double>, x_sum array<double>, xx_sum array<double>")
-    blocks = placed.repartition(shuffle_partitions(placed.sparkSession), *block).groupBy(*block)
+    blocks = placed.repartition(tasks, *block).groupBy(*block)
     planned = blocks.cogroup(plans.groupBy(*block))
     return planned.applyInArrow(lambda points, plan: _draw_and_rank_x(points, plan, carried), schema)
 
 
-def _sum_y_slabs(by_y_value: DataFrame, by: Sequence[str]) -> DataFrame:
+def _sum_y_slabs(by_y_value: DataFrame, by: Sequence[str], tasks: int) -> DataFrame:
     slab = [*by, "_sy"]
     sums = "resample bigint, draws double, x_sum double, xx_sum double, xy_sum double, yy_sum double"
-    slabs = by_y_value.repartition(shuffle_partitions(by_y_value.sparkSession), *slab).groupBy(*slab)
+    slabs = by_y_value.repartition(tasks, *slab).groupBy(*slab)
     return slabs.applyInArrow(lambda values: _rank_y(values, slab), result_schema(by_y_value, slab, sums))
 
 

@@ -21,10 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import complete_or_null
-from rankloom.plans.blocks import Blocks, dense_ranks, map_blocks, run_starts
+from rankloom.plans.blocks import Blocks, map_blocks, run_starts
 from rankloom.plans.joins import union_all
 from rankloom.plans.slabs import cut_slabs, is_split, is_tied, max_slab_rows
-from rankloom.plans.workspace import materialize
+from rankloom.plans.workspace import materialize, repeatable
 
 PAIR_CLASSES = ("concordant", "discordant", "tied_x", "tied_y", "tied_xy")
 
@@ -41,6 +41,8 @@ _MEASURES = {
 
 # Pair counts outgrow 64 bits from about four billion rows.
 _COUNT = "decimal(38,0)"
+
+# What each part of the work contributes. The last two count all pairs that are equal in that column.
 _TALLIES = ("n", "concordant", "discordant", "same_x", "same_y")
 _SLABS_PER_TASK = 8
 
@@ -52,7 +54,7 @@ def concordance_counts(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) ->
     ``n(n - 1) / 2``; ``tied_x`` and ``tied_y`` count the pairs that are equal in that column only.
     """
     first, second = complete_or_null(df, x, y)
-    points = df.select(*by, first.alias("_x"), second.alias("_y"))
+    points = repeatable(df.select(*by, first.alias("_x"), second.alias("_y")))
     parts = [points.where("_x IS NULL").select(*by), *_count_points(points.where("_x IS NOT NULL"), by)]
     tied_xy = F.expr(f"concordant + discordant + same_x + same_y - {_pairs_among('n')}")
     totals = add_up(parts, by, _TALLIES).withColumn("tied_xy", tied_xy)
@@ -109,7 +111,7 @@ def _count_points(points: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     """Parts that add up to the tallies of the complete points ``_x, _y``."""
     along_x, along_y = cut_slabs(points, [["_x"], ["_y"]], by, per_task=_SLABS_PER_TASK)
     placed = along_x.assign(points, "_sx")
-    in_x_slabs = _count_blocks(placed.where(~is_tied("_sx")), by, "_sx")
+    in_x_slabs = _count_blocks(placed.where(~is_tied("_sx")), by, "_sx", along_x.tasks)
     if not along_x.groups:
         return [in_x_slabs]
     placed = along_y.assign(placed.where(is_split("_sx")), "_sy")
@@ -118,7 +120,7 @@ def _count_points(points: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     side = max(len(slabs) for slabs in [*along_x.groups, *along_y.groups])
     return [
         in_x_slabs.withColumn("same_y", F.when(~is_split("_sx"), F.col("same_y"))),
-        _count_blocks(by_y_slab, by, "_sy").drop("n", "same_x"),
+        _count_blocks(by_y_slab, by, "_sy", along_y.tasks).drop("n", "same_x"),
         _count_tied_slabs(cells, by),
         *count_grid(cells, by, side),
     ]
@@ -145,9 +147,9 @@ def _count_tied_slabs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _count_blocks(points: DataFrame, by: Sequence[str], block: str) -> DataFrame:
+def _count_blocks(points: DataFrame, by: Sequence[str], block: str, tasks: int | None = None) -> DataFrame:
     result = ", ".join(f"{name} {'bigint' if name == 'n' else _COUNT}" for name in _TALLIES)
-    return map_blocks(points, [*by, block], _tally_pairs, result)
+    return map_blocks(points, [*by, block], _tally_pairs, result, tasks=tasks)
 
 
 def _tally_pairs(blocks: Blocks):
@@ -156,12 +158,11 @@ def _tally_pairs(blocks: Blocks):
     weights = blocks["_weight"] if "_weight" in blocks.table.column_names else np.ones(size, dtype=np.int64)
     if weights.sum() >= 2**31:
         weights = weights.astype(object)
-    # Ranks that order by block first keep every block in its own range of positions in any sort.
-    x, y = (blocks.ids * size + dense_ranks(blocks.table[name]) for name in ("_x", "_y"))
-    by_y = np.argsort(y)
-    by_x = by_y[np.argsort(np.unique(x[by_y], return_inverse=True)[1] * size + np.arange(size))]
+    # A pair is discordant just if the order by x and then y has it the other way from that by y and then x.
+    x, y = blocks.ranks("_x"), blocks.ranks("_y")
+    by_x = np.argsort(x * size + y)
     x, y, weights = x[by_x], y[by_x], weights[by_x]
-    by_y = np.argsort(np.unique(y, return_inverse=True)[1] * size + np.arange(size))
+    by_y = np.argsort(y * size + np.arange(size))
 
     def pairs_within_runs(run_weights: np.ndarray, *sorted_by: np.ndarray) -> np.ndarray:
         starts = run_starts(*sorted_by)

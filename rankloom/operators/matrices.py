@@ -52,6 +52,7 @@ def spearman_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         partial(_rank_for_each_partner, present=present, middles=middles),
         "ranks array<double>",
         keep=["row", "column"],
+        tasks=slabs.tasks,
     )
     result = "pair int, n bigint, xx double, yy double, xy double, d2 double"
     sums = map_blocks(ranked.withColumn("_stripe", stripe), ["_stripe"], _sum_rank_products, result, keep=[])

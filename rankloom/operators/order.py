@@ -19,6 +19,7 @@ from rankloom.functions.values import as_double, comparable, middle_of_sorted, m
 from rankloom.operators.ranks import with_standing
 from rankloom.plans.buckets import constant_array, look_up
 from rankloom.plans.slabs import SLAB, Slabs, cut_slabs, is_split, is_tied, measure
+from rankloom.plans.workspace import repeatable
 
 #: The positions of the two middle values, which coincide for odd ``n``.
 MIDDLE = {"lower_middle": "(n - 1) div 2", "upper_middle": "n div 2"}
@@ -148,7 +149,7 @@ def trimmed_means(df: DataFrame, col: str, share: float = 0.1, by: Sequence[str]
     ratio = _ratio(share)
     if ratio >= Fraction(1, 2):
         raise ValueError(f"the share to trim must be below 0.5, not {share}")
-    values = df.select(*by, as_double(df, col).alias("_value"))
+    values = repeatable(df.select(*by, as_double(df, col).alias("_value")))
     [slabs] = measure(values, cut_slabs(values, [["_value"]], by))
     kept = (
         _located_slabs(slabs.assign(values), slabs)
@@ -197,7 +198,7 @@ def _slabs_holding(
     df: DataFrame, col: str, positions: Sequence[str | int], by: Sequence[str]
 ) -> tuple[DataFrame, Slabs]:
     """The :func:`sorted_slabs` of whole groups, and those of split groups that hold a wanted position."""
-    values = df.select(*by, comparable(df, col).alias("_value"))
+    values = repeatable(df.select(*by, comparable(df, col).alias("_value")))
     [slabs] = measure(values, cut_slabs(values, [["_value"]], by, per_task=_SLABS_PER_TASK))
     placed = slabs.assign(values)
     if slabs.groups:

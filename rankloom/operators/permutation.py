@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.draws import fresh_seed
 from rankloom.operators.spearman import centred_ranks
 from rankloom.plans.blocks import Blocks, map_blocks, seeded_generator
+from rankloom.plans.slabs import shuffle_partitions
 
 # A shuffle that ties with the observed order must count even if its sum was added up in another order.
 _TIE_TOLERANCE = 1 - 1e-12
@@ -45,7 +46,7 @@ def permutation_test(
     dealt = ranked.withColumn("_block", F.expr(f"pmod(_lot, (n - 1) div {block_rows} + 1)"))
     result = "shuffle int, times int, shuffled double, observed double, xx double, yy double"
     kernel = partial(_shuffle_blocks, shuffles=shuffles)
-    sums = map_blocks(dealt, [*by, "_block"], kernel, result, keep=[*by, "n"], compute_bound=True)
+    sums = map_blocks(dealt, [*by, "_block"], kernel, result, [*by, "n"], shuffle_partitions(df.sparkSession))
     totals = sums.groupBy(*by, "n", "shuffle", "times").agg(
         F.expr(f"abs(sum(shuffled)) >= abs(sum(observed)) * {_TIE_TOLERANCE}D AS as_strong"),
         F.expr("try_divide(sum(observed), sqrt(sum(xx) * sum(yy))) AS rho"),

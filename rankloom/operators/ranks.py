@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.values import comparable
 from rankloom.plans.joins import attach
 from rankloom.plans.slabs import GATHER_COLUMNS, Slabs, cut_slabs, is_tied, measure
-from rankloom.plans.workspace import materialize
+from rankloom.plans.workspace import materialize, repeatable
 
 
 def sorted_index(
@@ -27,7 +27,7 @@ def sorted_index(
     value is missing is kept with a null position. ``rank`` names a further column for the result of
     :func:`average_rank`, which the same shuffle yields.
     """
-    rows = df.withColumn("_value", comparable(df, col))
+    rows = repeatable(df).withColumn("_value", comparable(df, col))
     by_value = [["_value"]] if rank else []
     slabs, *value_slabs = measure(rows, cut_slabs(rows, [["_value", *tiebreak], *by_value], by))
     if max(slabs.sizes[1::2], default=0) > 2 * slabs.rows:
@@ -60,7 +60,7 @@ def with_standing(df: DataFrame, col: str, by: Sequence[str] = (), weight: str |
     ``weight``, a row counts as often as that integer column says. The first two are null in a row
     whose own value is missing.
     """
-    rows = df.withColumn("_place", comparable(df, col))
+    rows = repeatable(df).withColumn("_place", comparable(df, col))
     [slabs] = measure(rows, cut_slabs(rows, [["_place"]], by), [weight])
     below, equal, total = _standing(slabs, weight)
     standing = slabs.gather(rows).withColumns({"_below": below, "_equal": equal, "_n": total})
@@ -75,7 +75,7 @@ def with_running_totals(
     ``weights`` maps the name of a total to an integer column, or to None for a count of rows. The
     group's grand total is added as ``<name>_total``.
     """
-    rows = df.withColumn("_place", comparable(df, col))
+    rows = repeatable(df).withColumn("_place", comparable(df, col))
     layouts = measure(rows, cut_slabs(rows, [["_place"]], by), list(weights.values()))
     totals = {}
     for slabs, (name, weight) in zip(layouts, weights.items()):
@@ -113,6 +113,7 @@ def average_ranks(
     if small_groups:
         layouts = [Slabs(by, [place]) for place in places]
     else:
+        rows = repeatable(rows)
         layouts = measure(rows, cut_slabs(rows, [[place] for place in places], by), [weight])
 
     def rank(part: DataFrame, part_layouts: Sequence[Slabs]) -> DataFrame:
@@ -165,10 +166,11 @@ def quantile_normalize(df: DataFrame, col: str, by: Sequence[str], out: str = "n
     A row of rank ``r`` among its group's ``n`` values gets the value at position
     ``floor((2r - 1) * N / 2n)`` of all ``N`` pooled values. A missing value stays missing.
     """
+    df = repeatable(df)
     values = df.select(comparable(df, col).alias("_pooled")).where("_pooled IS NOT NULL")
     pooled = materialize(sorted_index(values, "_pooled", out="_position"))
     position = f"cast(2 * _below + _equal AS decimal(19, 0)) * {pooled.count()} div nullif(2 * _n, 0)"
-    targets = materialize(with_standing(df, col, by).select(*df.columns, F.expr(f"{position} AS _position")))
+    targets = with_standing(df, col, by).select(*df.columns, F.expr(f"{position} AS _position"))
     return attach(targets, pooled, ["_position"]).drop("_position").withColumnRenamed("_pooled", out)
 
 

@@ -11,8 +11,8 @@ from rankloom.functions.values import as_double, finite_or_null, is_finite, midd
 from rankloom.operators.order import median, values_at
 from rankloom.operators.ranks import number_rows
 from rankloom.plans.joins import attach
-from rankloom.plans.slabs import cut_slabs, measure
-from rankloom.plans.workspace import materialize
+from rankloom.plans.slabs import cut_slabs, measure, spread
+from rankloom.plans.workspace import materialize, repeatable
 
 # The standard deviation of a normal distribution, in median absolute deviations.
 _SIGMA_PER_MAD = 1.4826
@@ -24,7 +24,7 @@ def robust_scores(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     ``mad`` is the median absolute deviation from the median, and ``robust_z`` the row's deviation in
     standard deviations as estimated from it. It is null where ``mad`` is 0.
     """
-    finite = df.where(is_finite(col))
+    finite = repeatable(df.where(is_finite(col)))
     centred = attach(finite, materialize(median(finite, col, by).drop("n")), by, reread=True)
     deviations = centred.withColumn("_deviation", F.col(col) - F.col("median"))
     spreads = median(deviations.select(*by, F.expr("abs(_deviation) AS _distance")), "_distance", by, out="mad")
@@ -51,7 +51,7 @@ def impute_medians(df: DataFrame, col: str, fallbacks: Mapping[str, str]) -> Dat
     ``fallbacks`` maps a label to a grouping column, in order of preference; a null key is no group.
     ``filled_from`` holds the label that was used, or ``own`` or ``none``. Only finite values enter a median.
     """
-    own = df.withColumn("filled_value", finite_or_null(as_double(df, col)))
+    own = repeatable(df).withColumn("filled_value", finite_or_null(as_double(df, col)))
     known = own.where("filled_value IS NOT NULL")
     gaps = own.where("filled_value IS NULL").withColumn("filled_from", F.lit("none"))
     for label, group in fallbacks.items():
@@ -74,7 +74,7 @@ def moving_median(
     if width < 1:
         raise ValueError(f"the width must be positive, not {width}")
     require_numeric(df, col)
-    rows = df.where(as_double(df, col).isNotNull() & F.isnotnull(order[0]))
+    rows = repeatable(df.where(as_double(df, col).isNotNull() & F.isnotnull(order[0])))
     [slabs] = measure(rows, cut_slabs(rows, [order], by))
     whole, split = slabs.separate(rows)
     chunks = whole.withColumns({"_chunk": F.expr("0L"), "_copy": F.lit(False)})
@@ -84,10 +84,11 @@ def moving_median(
         copies = number_rows(split, slabs, "_position").withColumn("_chunk", F.expr(f"explode({reached})"))
         copies = copies.withColumn("_copy", F.expr(f"_chunk > _position div {length}"))
         chunks = chunks.union(copies.select(chunks.columns))
-    frame = Window.partitionBy(F.xxhash64(*by, "_chunk"), *by, "_chunk").orderBy(*order).rowsBetween(1 - width, 0)
+    chunks = spread(chunks.withColumn("_piece", F.xxhash64(*by, "_chunk")), ["_piece"], slabs.tasks)
+    frame = Window.partitionBy("_piece", *by, "_chunk").orderBy(*order).rowsBetween(1 - width, 0)
     return (
         chunks.withColumn("_frame", F.sort_array(F.collect_list(col).over(frame)))
         .where("NOT _copy")
         .withColumns({"n": F.expr("bigint(size(_frame))"), out: middle_of_sorted("_frame", df.schema[col].dataType)})
-        .drop("_chunk", "_copy", "_frame")
+        .drop("_piece", "_chunk", "_copy", "_frame")
     )

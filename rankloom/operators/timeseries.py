@@ -15,6 +15,7 @@ from rankloom.operators.order import median
 from rankloom.operators.spearman import spearman_summary
 from rankloom.plans.blocks import Blocks, map_blocks, weighted_centred_ranks
 from rankloom.plans.joins import attach
+from rankloom.plans.slabs import shuffle_partitions
 
 _SERIES_PER_TILE = 100
 
@@ -63,6 +64,7 @@ def cross_correlation(
     The result has a row per pair, but no row is ever made per pair and day. Each series is packed into
     one row, a large site is cut into tiles of series, and a task correlates one tile with another.
     """
+    spark = daily.sparkSession
     members = members.select(series, site).dropna()
     tiles = members.groupBy(site).agg(F.expr(f"int(ceil(count(*) / {_SERIES_PER_TILE})) AS _tiles"))
     tiled = attach(members, tiles.where("_tiles > 1"), [site]).fillna({"_tiles": 1})
@@ -86,7 +88,7 @@ def cross_correlation(
     kind = daily.schema[series].dataType.simpleString()
     result = f"series_a {kind}, series_b {kind}, n_days bigint, rho double"
     kernel = partial(_correlate_tiles, min_days=min_days)
-    pairs = map_blocks(meetings, [site, "_low", "_high"], kernel, result, keep=[site], compute_bound=True)
+    pairs = map_blocks(meetings, [site, "_low", "_high"], kernel, result, [site], shuffle_partitions(spark))
     return pairs.select("series_a", "series_b", site, "n_days", nan_to_null("rho").alias("rho_tie_corrected"))
 
 

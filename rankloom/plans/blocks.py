@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from rankloom.plans.slabs import shuffle_partitions
+from rankloom.plans.slabs import spread
 
 _ROWS_PER_CALL = 50_000
 
@@ -46,6 +46,11 @@ class Blocks:
         """The rows of each block."""
         return [slice(start, start + size) for start, size in zip(self.starts.tolist(), self.sizes.tolist())]
 
+    def ranks(self, name: str) -> np.ndarray:
+        """Dense ranks by block and then by a column, so that a sort by them leaves each block in place."""
+        ranks = dense_ranks(self.table[name])
+        return ranks if len(self) == 1 else np.unique(self.ids * len(ranks) + ranks, return_inverse=True)[1]
+
     def sum(self, values: np.ndarray) -> np.ndarray:
         """Add up one value per row within each block."""
         return np.add.reduceat(values, self.starts)
@@ -61,19 +66,19 @@ def map_blocks(
     kernel: Kernel,
     result: str,
     keep: Sequence[str] | None = None,
-    compute_bound: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Shuffle ``df`` into blocks of equal ``keys`` and apply ``kernel`` to them.
 
     The caller must know that the size of a block is bounded, as that of a slab is. The output has the
     columns ``keep`` (the keys by default) of the rows that the kernel names, and those of the DDL ``result``.
-    ``compute_bound`` stops Spark from merging small partitions, for kernels that do much per row.
+    ``tasks`` stops Spark from merging partitions that are few bytes but much work.
     """
     keep = keys if keep is None else keep
     if not keys:
         df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
-    shuffled = df.repartition(shuffle_partitions(df.sparkSession), *keys) if compute_bound else df.repartition(*keys)
-    return _apply(shuffled.sortWithinPartitions(*keys), partial(_whole_blocks, keys=keys), kernel, result, keep)
+    ordered = spread(df, keys, tasks).sortWithinPartitions(*keys)
+    return _apply(ordered, partial(_whole_blocks, keys=keys), kernel, result, keep)
 
 
 def map_batches(df: DataFrame, kernel: Kernel, result: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -21,7 +21,8 @@ def constant_array(items: Iterable[str], kind: str) -> str:
     """SQL for an array of JSON values, which is parsed as one token and folded into one literal."""
     # A quote would end the SQL string and a dollar sign could start a variable, so both become JSON escapes.
     text = re.sub("['$]", lambda found: f"\\u{ord(found[0]):04x}", ",".join(items))
-    return f"from_json(r'[{text}]', 'array<{kind}>', {EXACT_JSON})"
+    options = f", {EXACT_JSON}" if "timestamp" in kind else ""
+    return f"from_json(r'[{text}]', 'array<{kind}>'{options})"
 
 
 def look_up(numbers: Iterable[float | None], index: str, kind: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankloom.plans.salting import LargeGroups
-from rankloom.plans.workspace import materialize
+from rankloom.plans.workspace import materialize, repeatable
 
 #: Session setting for the size in bytes up to which a table is broadcast.
 BROADCAST_BYTES_SETTING = "spark.rankloom.broadcastBytes"
@@ -90,6 +90,7 @@ def _join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str)
 
     A row's salt follows from its input partition, so a retried task assigns the same salts.
     """
+    rows = repeatable(rows)
     frequent = LargeGroups(rows, on)
     salted = frequent.with_shares(rows).withColumn("_salt", F.expr("pmod(spark_partition_id(), _shares)"))
     repeated = frequent.with_shares(table).withColumn("_salt", F.expr("explode(sequence(0, _shares - 1))"))

@@ -15,12 +15,13 @@ class LargeGroups:
     """The groups of ``df`` that hold several shares of work, of which there is a bounded number.
 
     A share is ``share_rows`` rows, or by default as many as a slab. ``sizes`` lists the row counts of
-    the large groups, and a group's index in that list is its number.
+    the large groups, and a group's index in that list is its number. ``tasks`` is as in ``Slabs``.
     """
 
     def __init__(self, df: DataFrame, by: Sequence[str], share_rows: int | None = None):
         keys = df.select(*by, F.expr("0 AS _same"))
         [self._slabs] = measure(keys, cut_slabs(keys, [["_same"]], by, max_rows=share_rows or MAX_SLAB_ROWS))
+        self.tasks = self._slabs.tasks
         self._share_rows = share_rows or self._slabs.rows
         large = [slab for slab, size in enumerate(self._slabs.sizes) if size >= 2 * self._share_rows]
         self._numbers = dict(zip(large, range(len(large))))

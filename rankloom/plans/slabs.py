@@ -11,8 +11,8 @@ large table. Every order-based operator therefore works in the same three steps:
 The sample decides only how evenly the work is spread; results are exact for any cut points. Cuts and
 offsets become literals of the plan, so a retried task sees the same slabs as the first attempt.
 
-The input is read once per step. It must give the same rows each time, and is best materialized first
-if it is expensive to compute.
+The input is read once per step, so it must give the same rows each time. The operators store an input
+with random expressions first; one that is merely expensive to compute is left to the caller.
 """
 
 from __future__ import annotations
@@ -68,12 +68,16 @@ def is_tied(slab: str = SLAB) -> Column:
 class Slabs:
     """How the groups ``by`` are cut along the columns ``order``. By default, no group is.
 
-    Slabs are numbered in sort order, group after group. ``groups`` has the numbers of each split
-    group, ``rows`` is about the most that an untied slab holds, and ``sizes`` is set by :func:`measure`.
+    Slabs are numbered in sort order, group after group, and ``groups`` has the numbers of each split
+    group. ``rows`` is about the most that an untied slab holds, and ``sizes`` is set by :func:`measure`.
+
+    ``tasks`` is the number of tasks that the input's row count merits. Left to itself Spark would go by
+    compressed bytes, and give millions of heavily tied rows to a single task.
     """
 
     by: Sequence[str]
     order: Sequence[str]
+    tasks: int | None = None
     groups: Sequence[range] = ()
     rows: int = MAX_SLAB_ROWS
     sizes: Sequence[int] = ()
@@ -86,7 +90,7 @@ class Slabs:
 
     def unsplit(self) -> Slabs:
         """The same order for rows whose groups are all known to stay whole."""
-        return Slabs(self.by, self.order)
+        return Slabs(self.by, self.order, self.tasks)
 
     def assign(self, df: DataFrame, out: str = SLAB) -> DataFrame:
         """Add every row's slab as the column ``out``."""
@@ -114,15 +118,19 @@ class Slabs:
         Rows of split groups for which ``scatter`` holds, by default those of tied slabs, stay spread
         as widely as the input is. Their results must come from the slab sizes, not from the window.
         """
-        piece = F.shiftrightunsigned(F.xxhash64(*self.by, SLAB), 1)
-        if not self.groups:
-            return self.assign(df).withColumn("_piece", F.explode(F.array(piece))).repartition("_piece")
-        scatter = is_tied() if scatter is None else scatter
-        piece = F.when(~is_split(), piece).when(scatter, F.expr("-1 - spark_partition_id()")).otherwise(F.col(SLAB))
-        pieces = self.assign(df).withColumn("_piece", piece).repartition("_piece")
+        # Pieces are slab numbers or hashes. Only scattered ones are negative, so none of a group's coincide.
+        whole = F.shiftrightunsigned(F.xxhash64(*self.by, SLAB), 1)
+        if self.groups:
+            scattered = F.expr(f"~shiftrightunsigned(xxhash64({SLAB}, spark_partition_id()), 1)")
+            scatter = is_tied() if scatter is None else scatter
+            piece = F.when(~is_split(), whole).when(scatter, scattered).otherwise(F.col(SLAB))
+        else:
+            # The generator keeps the one piece of a small table from being folded into an unpartitioned window.
+            piece = F.explode(F.array(whole))
+        pieces = spread(self.assign(df).withColumn("_piece", piece), ["_piece"], self.tasks)
         # A sort on one column is a radix sort. It leaves the window's own sort, which has to compare
-        # whole rows within a slab, so little to do that the two together take half the time.
-        return pieces.sortWithinPartitions(self.order[0])
+        # whole rows, so little to do that the two together take as little as half the time.
+        return pieces.sortWithinPartitions(self.order[0] if self.groups else "_piece")
 
     def window(self) -> WindowSpec:
         """An unordered window over each slab or whole group of gathered rows."""
@@ -159,6 +167,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def spread(df: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """Shuffle by the keys into that many partitions, or as many as Spark sees fit."""
+    return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
 def max_slab_rows(spark: SparkSession, default: int = MAX_SLAB_ROWS) -> int:
     """The most rows that one task is meant to hold in memory at a time."""
     return int(spark.conf.get(SLAB_ROWS_SETTING, None) or default)
@@ -183,14 +196,15 @@ def cut_slabs(
     keys = df.select(*[_packed(_key_columns(df, by, order)).alias(f"key{i}") for i, order in enumerate(orders)])
     wanted = min(per_task * shuffle_partitions(spark), MAX_SLABS)
     rows, marks = _sample_marks(keys, wanted, fewest)
+    tasks = min(shuffle_partitions(spark), 2 + int(rows // MIN_SLAB_ROWS))
     if rows < min(_MIN_INPUT_ROWS, 2 * most):
-        return [Slabs(by, order) for order in orders]
+        return [Slabs(by, order, tasks) for order in orders]
     if rows > wanted * most and wanted < MAX_SLABS:
         wanted = min(math.ceil(rows / most), MAX_SLABS)
         rows, marks = _sample_marks(keys, wanted, fewest)
     slab_rows = max(fewest, math.ceil(rows / wanted))
     return [
-        _cut_at_marks(Slabs(by, order, rows=slab_rows), own_marks, key.dataType)
+        _cut_at_marks(Slabs(by, order, tasks, rows=slab_rows), own_marks, key.dataType)
         for order, own_marks, key in zip(orders, marks, keys.schema)
     ]
 

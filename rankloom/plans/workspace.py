@@ -64,6 +64,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def repeatable(df: DataFrame) -> DataFrame:
+    """``df`` as it is, or materialized if it has random expressions that could differ from pass to pass."""
+    return df if df._jdf.queryExecution().analyzed().deterministic() else materialize(df)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """A reliable checkpoint under the shared root, for rows too long to be read in columnar batches."""
     spark = df.sparkSession

@@ -25,7 +25,8 @@ SCHEMAS = {
     "lineitem": "l_orderkey bigint, l_returnflag string, l_extendedprice double",
 }
 
-DEFAULT_BYTES_PER_BATCH = 64 * 2**30
+#: Options of every file stream. By default Spark would skip a file that is moved in with a week-old time stamp.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 * 2**30, "maxFileAge": "36500d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,11 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{data_dir}/{name}.parquet"))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of the files that it has and that are added to it."""
     path = f"{data_dir}/{name}.parquet"
     # A stream watches a folder or a pattern, so a table of a single file is named by a pattern.
     pattern = f"{escape_glob(data_dir)}/{{{name}.parquet}}" if is_file(spark, path) else escape_glob(path)
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
+    return spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS).parquet(pattern)

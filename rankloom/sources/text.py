@@ -24,7 +24,7 @@ from rankloom.functions.values import nan_to_null
 from rankloom.plans.joins import attach
 from rankloom.plans.workspace import materialize
 from rankloom.sources.paths import escape_glob, parent_uri, require_existing
-from rankloom.sources.tables import DEFAULT_BYTES_PER_BATCH
+from rankloom.sources.tables import STREAM_OPTIONS
 
 Parser = Callable[[DataFrame], DataFrame]
 
@@ -50,10 +50,10 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return _scan(spark, path).select(_file_of_line(spark, path), F.expr("value AS raw_line"))
 
 
-def stream_lines(spark: SparkSession, path: str, bytes_per_batch: int = DEFAULT_BYTES_PER_BATCH) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files and pieces that arrive in a folder."""
     require_existing(spark, path)
-    text = spark.readStream.options(**_READ_OPTIONS, maxBytesPerTrigger=bytes_per_batch).text(escape_glob(path))
+    text = spark.readStream.options(**_READ_OPTIONS, **STREAM_OPTIONS).text(escape_glob(path))
     return text.select(_file_of_line(spark, path), F.expr("value AS raw_line"))
 
 

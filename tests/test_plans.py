@@ -70,6 +70,26 @@ def test_plans_are_lean(skewed, capsys, operator, shuffles, python):
     assert ("MapInArrow" in plan) == python
 
 
+def test_results_survive_the_loss_of_some_shuffle_output(spark, skewed):
+    context, environment = spark.sparkContext._jsc.sc(), spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker = environment.mapOutputTracker()
+    ranked = rankloom.rank_differences(skewed.where("id < 400000"), "x", "y", ["g"])
+    digest = ranked.selectExpr("id", "xxhash64(id, rank_x, rank_y)").where("id % 50 = 0")
+    first_shuffle = context.newShuffleId() + 1
+    before = sorted(digest.collect())
+    # Forgetting one task's output of every shuffle is what Spark does when an executor is lost.
+    shuffles = [own for own in range(first_shuffle, context.newShuffleId()) if tracker.containsShuffle(own)]
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, 1, environment.blockManager().blockManagerId())
+    assert len(shuffles) == 3 and sorted(digest.collect()) == before
+
+
+def test_a_random_input_is_fixed_before_it_is_read_twice(spark, skewed):
+    shuffled = skewed.where("id < 400000").selectExpr("double(java_method('java.lang.Math', 'random')) AS draw")
+    positions = rankloom.sorted_index(shuffled, "draw").selectExpr("count(DISTINCT position)", "max(position)")
+    assert positions.collect() == [(400_000, 399_999)]
+
+
 def test_filters_and_columns_reach_the_scan(spark, capsys):
     plan = plan_of(medians.quantiles_by_series(spark, data_dir("sf0.001")), capsys)
     assert "GreaterThan(value,-Infinity)" in plan
