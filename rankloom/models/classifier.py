@@ -19,6 +19,7 @@ from rankloom.functions.values import finite_or_null
 from rankloom.operators.approximate import quantile_estimates
 from rankloom.operators.ranks import average_ranks
 from rankloom.plans.blocks import Blocks, map_batches, sum_batches
+from rankloom.plans.workspace import materialize
 
 _PERCENTILES = [(index + 0.5) / 100 for index in range(100)]
 _PERCENTILE_ERROR = 0.005
@@ -66,9 +67,11 @@ def feature_strengths(df: DataFrame, label: str, candidates: Sequence[str]) -> d
     """
     finite = df.select(F.col(label).alias("_label"), *[finite_or_null(name).alias(name) for name in candidates])
     values = finite.unpivot(["_label"], list(candidates), "_feature", "_value").dropna()
-    rho = "try_divide(covar_pop(_rank, _label), sqrt(var_pop(_rank) * var_pop(_label)))"
-    ranked = average_ranks(values, {"_value": "_rank"}, ["_feature"], centred=True)
-    found = dict(ranked.groupBy("_feature").agg(F.expr(f"round(abs({rho}), 12)")).collect())
+    counts = materialize(values.groupBy("_feature", "_value", "_label").agg(F.expr("count(*) AS rows")))
+    ranked = average_ranks(counts, {"_value": "_rank"}, ["_feature"], weight="rows", centred=True)
+    label_spread = "double(sum(rows * _label)) * sum(rows * (1 - _label)) / sum(rows)"
+    rho = f"try_divide(sum(rows * _label * _rank), sqrt(sum(rows * _rank * _rank) * {label_spread}))"
+    found = dict(ranked.groupBy("_feature").agg(F.expr(f"abs({rho})")).collect())
     strengths = {name: found.get(name) or 0.0 for name in sorted(candidates)}
     return dict(sorted(strengths.items(), key=lambda item: -item[1]))
 

@@ -26,6 +26,8 @@ from rankloom.plans.joins import attach, join_null_safe
 from rankloom.plans.slabs import SLAB, Slabs, cut_slabs, is_tied
 from rankloom.plans.workspace import materialize, repeatable
 
+_WORTHWHILE_PASS = 0.9
+
 
 def monotone_fit(df: DataFrame, x: str, y: str, by: Sequence[str] = (), out: str = "fitted") -> DataFrame:
     """The rows with finite ``x`` and ``y``, with their group's ``direction`` and their fitted value.
@@ -112,17 +114,32 @@ def _doubled_centred_ranks(groups: Blocks, name: str) -> np.ndarray:
 
 def _pool_violators(blocks: Blocks, totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The rising least-squares level of every row, where a row stands for ``weights`` values at ``_x``."""
-    order = np.argsort(blocks.ranks("_x"))
-    starts = run_starts(blocks.ids, blocks["_x"][order])
-    points = (starts, blocks.ids[starts], *(np.add.reduceat(column[order], starts) for column in (totals, weights)))
-    # A pool is its first position, its block, its total and its weight. The first is a stopper of no block.
-    pools = [(0, -1, 0.0, 1.0)]
+    x = blocks.ranks("_x")
+    order = np.argsort(x)
+    starts, totals, weights = np.arange(len(x)), totals[order], weights[order]
+    kept = run_starts(x[order])
+    # Pooling all violating neighbours at once settles noisy data in a few passes. What is left when the
+    # passes stop paying, such as an outlier that swallows one point after another, takes a single sweep.
+    while True:
+        starts, totals, weights = starts[kept], np.add.reduceat(totals, kept), np.add.reduceat(weights, kept)
+        means, ids = totals / weights, blocks.ids[starts]
+        kept = np.flatnonzero(np.concatenate([[True], (means[1:] > means[:-1]) | (ids[1:] != ids[:-1])]))
+        if len(kept) > _WORTHWHILE_PASS * len(starts):
+            break
+    if len(kept) < len(starts):
+        starts, means = _sweep(starts, ids, totals, weights)
+    levels = np.empty(len(order))
+    levels[order] = np.repeat(means, np.diff(starts, append=len(order)))
+    return levels
+
+
+def _sweep(*points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pool points ``start, block, total, weight`` from left to right; return the starts and means of the pools."""
+    pools = []
     for start, block, total, weight in zip(*(column.tolist() for column in points)):
-        while pools[-1][1] == block and pools[-1][2] / pools[-1][3] >= total / weight:
+        while pools and pools[-1][1] == block and pools[-1][2] / pools[-1][3] >= total / weight:
             start, _, earlier_total, earlier_weight = pools.pop()
             total, weight = total + earlier_total, weight + earlier_weight
         pools.append((start, block, total, weight))
-    starts, _, totals, weights = map(np.array, zip(*pools[1:]))
-    levels = np.empty(len(order))
-    levels[order] = np.repeat(totals / weights, np.diff(starts, append=len(order)))
-    return levels
+    starts, _, totals, weights = map(np.array, zip(*pools))
+    return starts, totals / weights

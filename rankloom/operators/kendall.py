@@ -47,14 +47,17 @@ _TALLIES = ("n", "concordant", "discordant", "same_x", "same_y")
 _SLABS_PER_TASK = 8
 
 
-def concordance_counts(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+def concordance_counts(df: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Classify all unordered pairs of rows: ``by…, n, concordant, discordant, tied_x, tied_y, tied_xy``.
 
     ``n`` counts the rows with both values. The five counts are exact decimals and add up to
     ``n(n - 1) / 2``; ``tied_x`` and ``tied_y`` count the pairs that are equal in that column only.
+
+    For a frequency table, ``weight`` names the integer column that says how many rows each stands for.
     """
     first, second = complete_or_null(df, x, y)
-    points = repeatable(df.select(*by, first.alias("_x"), second.alias("_y")))
+    weights = [F.greatest(weight, F.lit(0)).cast("bigint").alias("_weight")] if weight else []
+    points = repeatable(df.select(*by, first.alias("_x"), second.alias("_y"), *weights))
     parts = [points.where("_x IS NULL").select(*by), *_count_points(points.where("_x IS NOT NULL"), by)]
     tied_xy = F.expr(f"concordant + discordant + same_x + same_y - {_pairs_among('n')}")
     totals = add_up(parts, by, _TALLIES).withColumn("tied_xy", tied_xy)
@@ -115,8 +118,9 @@ def _count_points(points: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     if not along_x.groups:
         return [in_x_slabs]
     placed = along_y.assign(placed.where(is_split("_sx")), "_sy")
-    by_y_slab = placed.where(~is_tied("_sy")).select(*by, "_sy", F.expr("_sx AS _x"), "_y")
-    cells = placed.groupBy(*by, F.expr("_sx AS _x"), F.expr("_sy AS _y")).agg(F.expr("count(*) AS _weight"))
+    by_y_slab = placed.where(~is_tied("_sy")).drop("_x").withColumnRenamed("_sx", "_x")
+    rows = F.sum("_weight") if "_weight" in points.columns else F.count("*")
+    cells = placed.groupBy(*by, F.expr("_sx AS _x"), F.expr("_sy AS _y")).agg(rows.alias("_weight"))
     side = max(len(slabs) for slabs in [*along_x.groups, *along_y.groups])
     return [
         in_x_slabs.withColumn("same_y", F.when(~is_split("_sx"), F.col("same_y"))),
@@ -182,17 +186,20 @@ def _inversions(order: np.ndarray, weights: np.ndarray) -> np.ndarray:
     The count is spread over the positions. Where a range of positions holds just the items of that
     range, as a block does, the counts in that range add up to its own inversions.
     """
-    size = len(order)
-    padded = 1 << (size - 1).bit_length()
-    items = 2 * np.concatenate([order, np.arange(size, padded)]).astype(np.int32)
-    weights = np.concatenate([weights, np.zeros(padded - size, dtype=weights.dtype)])
-    counts = np.zeros_like(weights)
-    for level in range(padded.bit_length() - 1):
+    size, total = len(order), int(weights.sum())
+    # A position gains at most one weight times the total per level. Narrow integers halve time and memory.
+    kind = np.int32 if int(weights.max()) * total * size.bit_length() < 2**31 else weights.dtype
+    padding = (1 << (size - 1).bit_length()) - size
+    items = 2 * np.concatenate([order, size + np.arange(padding)], dtype=np.int32)
+    padded_weights = np.concatenate([weights.astype(kind), np.zeros(padding, dtype=kind)])
+    counts = np.zeros(size, dtype=kind)
+    for half in (1 << level for level in range((size - 1).bit_length())):
         # The lowest bit marks the items of the right half while each pair of halves is merged.
-        halves = (items & ~1).reshape(-1, 2, 1 << level)
-        halves[:, 1] |= 1
-        items = np.sort(halves.reshape(-1, 2 << level), axis=1)
-        merged = weights[items >> 1]
-        right = merged * (items & 1)
-        counts += ((merged - right) * np.cumsum(right, axis=1)).ravel()
-    return counts[:size]
+        runs = items[: size + -size % (2 * half)].reshape(-1, 2 * half)
+        runs &= ~1
+        runs[:, half:] |= 1
+        runs.sort(axis=1)
+        merged = padded_weights[runs >> 1]
+        right = merged * (runs & 1)
+        counts += ((merged - right) * np.cumsum(right, axis=1, dtype=kind)).ravel()[:size]
+    return counts.astype(weights.dtype)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankloom.functions.values import as_double, comparable, middle_of_sorted, midpoint, nan_to_null, require_numeric
-from rankloom.operators.ranks import with_standing
+from rankloom.operators.ranks import standing_columns
 from rankloom.plans.buckets import constant_array, look_up
 from rankloom.plans.slabs import SLAB, Slabs, cut_slabs, is_split, is_tied, measure
 from rankloom.plans.workspace import repeatable
@@ -115,13 +115,20 @@ def weighted_median(df: DataFrame, col: str, weight: str, by: Sequence[str] = ()
     """
     require_numeric(df, col)
     rows = df.select(*by, comparable(df, col).alias("_value"), F.col(weight).alias("_weight"))
-    standing = with_standing(rows.where("_value IS NOT NULL AND _weight > 0"), "_value", by, weight="_weight")
+    rows = repeatable(rows.where("_value IS NOT NULL AND _weight > 0"))
+    counted, weighed = measure(rows, cut_slabs(rows, [["_value"]], by, per_task=_SLABS_PER_TASK), [None, "_weight"])
+    candidates = weighed.assign(rows).where(_may_hold(df.sparkSession, weighed, list(MIDDLE.values())))
+    standing = dict(zip(("_below", "_equal", "n"), standing_columns(weighed, "_weight")))
     middles = [
         F.expr(f"max(CASE WHEN {position} BETWEEN _below AND _below + _equal - 1 THEN _value END) AS {name}")
         for name, position in MIDDLE.items()
     ]
-    counts = F.expr("count(*) AS n"), F.expr("coalesce(max(n), 0) AS total_weight")
-    totals = standing.withColumnRenamed("_n", "n").groupBy(*by).agg(*counts, *middles)
+    totals = (
+        weighed.gather(candidates)
+        .withColumns(standing | {"_rows": counted.group_size()})
+        .groupBy(*by)
+        .agg(F.expr("coalesce(max(_rows), count(*)) AS n"), F.expr("coalesce(max(n), 0) AS total_weight"), *middles)
+    )
     return with_median(totals, out).drop(*MIDDLE)
 
 
@@ -150,21 +157,26 @@ def trimmed_means(df: DataFrame, col: str, share: float = 0.1, by: Sequence[str]
     if ratio >= Fraction(1, 2):
         raise ValueError(f"the share to trim must be below 0.5, not {share}")
     values = repeatable(df.select(*by, as_double(df, col).alias("_value")))
-    [slabs] = measure(values, cut_slabs(values, [["_value"]], by))
+    [slabs] = measure(values, cut_slabs(values, [["_value"]], by, per_task=_SLABS_PER_TASK))
+    k = f"n * {ratio.numerator} div {ratio.denominator}"
+    # Only the slabs that hold a cut are sorted. Each of the others stays or goes as a whole, so its sum will do.
+    holds_cut = _may_hold(df.sparkSession, slabs, [k, f"n - 1 - {k}"])
+    runs = sorted_slabs(slabs.assign(values), by, F.expr("sum(_value) AS _sum"), needed=holds_cut)
     kept = (
-        _located_slabs(slabs.assign(values), slabs)
-        .withColumn("_k", F.expr(f"n * {ratio.numerator} div {ratio.denominator}"))
+        _located(runs, slabs)
+        .withColumn("_k", F.expr(k))
         .withColumn("_skip", F.expr("greatest(_k - _before, 0)"))
         .withColumn("_count", F.expr("least(n - _k - _before, _size) - _skip"))
         .where("_count > 0 OR n = 0")
         .withColumn("_kept", F.expr("if(_tied IS NULL, slice(_sorted, int(_skip) + 1, int(_count)), array(_tied))"))
     )
+    partly = "coalesce(_tied * _count, aggregate(_kept, 0D, (total, item) -> total + item))"
     totals = kept.groupBy(*by).agg(
         F.expr("coalesce(max(n), 0) AS n"),
         F.expr("max(_k) AS _k"),
         F.expr("min(get(_kept, 0)) AS low_cut"),
         F.expr("max(try_element_at(_kept, -1)) AS high_cut"),
-        F.expr("sum(coalesce(_tied * _count, aggregate(_kept, 0D, (total, item) -> total + item))) AS _total"),
+        F.expr(f"sum(if(_count = _size, _sum, {partly})) AS _total"),
     )
     return totals.withColumns(
         {
@@ -174,24 +186,24 @@ def trimmed_means(df: DataFrame, col: str, share: float = 0.1, by: Sequence[str]
     ).drop("_k", "_total")
 
 
-def sorted_slabs(placed: DataFrame, by: Sequence[str]) -> DataFrame:
+def sorted_slabs(placed: DataFrame, by: Sequence[str], *others: Column, needed: Column | bool = True) -> DataFrame:
     """One row per slab or whole group, with its ``_value`` column as the array ``_sorted`` of ``_size`` values.
 
     The arrays are bounded by the slab size: a tied slab, which can be any size, keeps only its one
-    value in ``_tied``.
+    value in ``_tied``. They are empty for slabs that are not ``needed``. ``others`` are further aggregates.
     """
     value, tied = F.col("_value"), is_tied()
     return placed.groupBy(*by, SLAB).agg(
         F.count(value).alias("_size"),
         F.max(F.when(tied, value)).alias("_tied"),
-        F.sort_array(F.collect_list(F.when(~tied, value))).alias("_sorted"),
+        F.sort_array(F.collect_list(F.when(~tied & needed, value))).alias("_sorted"),
+        *others,
     )
 
 
-def _located_slabs(placed: DataFrame, slabs: Slabs) -> DataFrame:
-    """The :func:`sorted_slabs` with the count ``n`` of their group's values and ``_before`` of its smaller ones."""
-    extents = {"n": F.coalesce(slabs.group_size(), "_size"), "_before": slabs.size_before()}
-    return sorted_slabs(placed, slabs.by).withColumns(extents)
+def _located(runs: DataFrame, slabs: Slabs) -> DataFrame:
+    """Give :func:`sorted_slabs` the count ``n`` of their group's values and ``_before`` of its smaller ones."""
+    return runs.withColumns({"n": F.coalesce(slabs.group_size(), "_size"), "_before": slabs.size_before()})
 
 
 def _slabs_holding(
@@ -200,14 +212,14 @@ def _slabs_holding(
     """The :func:`sorted_slabs` of whole groups, and those of split groups that hold a wanted position."""
     values = repeatable(df.select(*by, comparable(df, col).alias("_value")))
     [slabs] = measure(values, cut_slabs(values, [["_value"]], by, per_task=_SLABS_PER_TASK))
-    placed = slabs.assign(values)
-    if slabs.groups:
-        placed = placed.where(~is_split() | look_up(_wanted_slabs(df.sparkSession, slabs, positions), SLAB, "boolean"))
-    return _located_slabs(placed, slabs), slabs
+    candidates = slabs.assign(values).where(_may_hold(df.sparkSession, slabs, positions))
+    return _located(sorted_slabs(candidates, by), slabs), slabs
 
 
-def _wanted_slabs(spark: SparkSession, slabs: Slabs, positions: Sequence[str | int]) -> list[bool]:
-    """Whether each slab holds a position. Every group keeps some slab, so that it still gets its row."""
+def _may_hold(spark: SparkSession, slabs: Slabs, positions: Sequence[str | int]) -> Column:
+    """Whether the row's group is whole or its slab holds a position. Some slab of every group passes."""
+    if not slabs.groups:
+        return F.lit(True)
     ends = [list(accumulate(slabs.sizes[group.start : group.stop])) for group in slabs.groups]
     counts = constant_array([str(own[-1]) for own in ends], "bigint")
     [[targets]] = spark.sql(f"SELECT transform({counts}, n -> {_array_of(positions)}) FROM VALUES (0)").collect()
@@ -216,7 +228,7 @@ def _wanted_slabs(spark: SparkSession, slabs: Slabs, positions: Sequence[str | i
         n = own_ends[-1]
         existing = [min(max(target or 0, 0), n - 1) for target in own_targets]
         wanted.update([group[bisect_right(own_ends, target)] for target in existing] if n else group)
-    return [slab in wanted for slab in range(slabs.count)]
+    return ~is_split() | look_up([slab in wanted for slab in range(slabs.count)], SLAB, "boolean")
 
 
 def _array_of(positions: Sequence[str | int]) -> str:

@@ -62,7 +62,7 @@ def with_standing(df: DataFrame, col: str, by: Sequence[str] = (), weight: str |
     """
     rows = repeatable(df).withColumn("_place", comparable(df, col))
     [slabs] = measure(rows, cut_slabs(rows, [["_place"]], by), [weight])
-    below, equal, total = _standing(slabs, weight)
+    below, equal, total = standing_columns(slabs, weight)
     standing = slabs.gather(rows).withColumns({"_below": below, "_equal": equal, "_n": total})
     return standing.drop("_place", *GATHER_COLUMNS)
 
@@ -79,7 +79,7 @@ def with_running_totals(
     layouts = measure(rows, cut_slabs(rows, [["_place"]], by), list(weights.values()))
     totals = {}
     for slabs, (name, weight) in zip(layouts, weights.items()):
-        below, equal, total = _standing(slabs, weight)
+        below, equal, total = standing_columns(slabs, weight)
         totals |= {name: below + equal, f"{name}_total": total}
     return layouts[0].gather(rows).withColumns(totals).drop("_place", *GATHER_COLUMNS)
 
@@ -120,7 +120,7 @@ def average_ranks(
         for index, (slabs, out) in enumerate(zip(part_layouts, outputs.values())):
             if slabs.groups or index == 0:
                 part = slabs.gather(part)
-            below, equal, total = _standing(slabs, weight)
+            below, equal, total = standing_columns(slabs, weight)
             offset = equal - total if centred else equal + 1
             part = part.withColumns({out: below + offset / 2} | ({count: total} if count else {}))
         return part.drop(*places, *GATHER_COLUMNS)
@@ -174,7 +174,7 @@ def quantile_normalize(df: DataFrame, col: str, by: Sequence[str], out: str = "n
     return attach(targets, pooled, ["_position"]).drop("_position").withColumnRenamed("_pooled", out)
 
 
-def _standing(slabs: Slabs, weight: str | None) -> tuple[Column, Column, Column]:
+def standing_columns(slabs: Slabs, weight: str | None) -> tuple[Column, Column, Column]:
     """The weight below, equal to and in the group of a gathered row, as window expressions."""
     [value] = slabs.order
     present = F.isnotnull(value)

@@ -32,6 +32,9 @@ _MIN_SAMPLE_SIZE = 256
 _MARGIN_SIGMAS = 4
 _BISECTIONS = 60
 
+# About how many control slabs a slab meets.
+_PAIRS_PER_SLAB = 4
+
 
 class _Search(NamedTuple):
     """Where the search of one group stands. Differences number up to ``n * n_control``, past 64 bits.
@@ -92,31 +95,34 @@ def median_shift(df: DataFrame, col: str, group: str, control: object) -> DataFr
         settings = {"n_control": n_control, "sample_size": sample_size}
         start = partial(_start_searches, control=np.array(control_extents, dtype=object).T, **settings)
         routes = materialize(map_blocks(extents.where(~is_control), [group], start, _ROUTE, keep=[group, SLAB]))
-        searches = _run_searches(runs, runs.where(is_control), len(control_extents), routes, group, settings)
+        tasks = min(shuffle_partitions(df.sparkSession), _PAIRS_PER_SLAB * slabs.tasks)
+        # A control of few slabs is repeated in lanes, so that its partners do not all go to the same tasks.
+        lanes = math.ceil(_PAIRS_PER_SLAB * tasks / len(control_extents))
+        pair_up = partial(_pair_up, runs=runs, control=runs.where(is_control), group=group, lanes=lanes, tasks=tasks)
+        searches = _run_searches(routes, pair_up, group, settings)
         shifts = searches.select(group, "search.*").withColumn("median_shift", midpoint("lower_middle", "upper_middle"))
     else:
         shifts = extents.groupBy(group).agg(F.expr("sum(_size) AS n"), F.expr("double(NULL) AS median_shift"))
     return shifts.select(group, "n", F.expr(f"{n_control}L AS n_control"), "median_shift")
 
 
-def _run_searches(
-    runs: DataFrame, control_runs: DataFrame, control_slabs: int, routes: DataFrame, group: str, settings: dict
-) -> DataFrame:
-    """Pass over the slab pairs of the unfinished searches until every group has its two middle differences."""
-    tasks = shuffle_partitions(runs.sparkSession)
-    # A control of few slabs is repeated in lanes, so that its partners do not all go to the same tasks.
-    lanes = math.ceil(4 * tasks / control_slabs)
+def _pair_up(routes: DataFrame, runs: DataFrame, control: DataFrame, group: str, lanes: int, tasks: int) -> DataFrame:
+    """One row per routed slab and partner, with the sorted values of both. These are too long to broadcast."""
     each_lane = f"explode(sequence(0, {lanes - 1})) AS lane"
-    partners = control_runs.selectExpr(f"{SLAB} AS partner", "_size AS partner_size", "values AS others", each_lane)
+    partners = control.selectExpr(f"{SLAB} AS partner", "_size AS partner_size", "values AS others", each_lane)
+    return (
+        join_null_safe(runs.hint("merge"), routes, [group, SLAB])
+        .withColumns({"partner": F.explode("partners"), "lane": F.pmod(F.hash(group, SLAB), F.lit(lanes))})
+        .repartition(tasks, "partner", "lane")
+        .join(partners.hint("merge"), ["partner", "lane"])
+    )
+
+
+def _run_searches(routes: DataFrame, pair_up: Callable, group: str, settings: dict[str, int]) -> DataFrame:
+    """Pass over the slab pairs of the unfinished searches until every group has its two middle differences."""
     searches = routes.groupBy(group).agg(F.expr("any_value(search) AS search"))
     for attempt in count():
-        open_routes = join_null_safe(routes.drop("search"), searches.where(f"NOT ({_FOUND})"), [group])
-        pairs = (
-            join_null_safe(runs.hint("merge"), open_routes, [group, SLAB])
-            .withColumns({"partner": F.explode("partners"), "lane": F.pmod(F.hash(group, SLAB), F.lit(lanes))})
-            .repartition(tasks, "partner", "lane")
-            .join(partners.hint("merge"), ["partner", "lane"])
-        )
+        pairs = pair_up(join_null_safe(routes.drop("search"), searches.where(f"NOT ({_FOUND})"), [group]))
         probes = map_batches(pairs, partial(_probe_pairs, attempt=attempt, **settings), _PROBE, keep=[group])
         narrowed = map_blocks(probes, [group], partial(_narrow_searches, **settings), f"search {_SEARCH}")
         searches = materialize(narrowed.unionByName(searches.where(_FOUND)))

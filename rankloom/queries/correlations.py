@@ -116,7 +116,9 @@ KENDALL_MATRIX_SQL = " UNION ALL ".join(
 
 def ordinal_association(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the first grade predicts the later score in each cohort: gamma and both Somers' D."""
-    counts = kendall.concordance_counts(read_table(spark, data_dir, "subjects"), "grade_a", "score_after", ["cohort"])
+    # Grades and scores take few values, so their frequency table stays small however many subjects there are.
+    table = materialize(read_table(spark, data_dir, "subjects").groupBy("cohort", "grade_a", "score_after").count())
+    counts = kendall.concordance_counts(table, "grade_a", "score_after", ["cohort"], weight="count")
     names = {"gamma": "gamma", "somers_d_y": "somers_d_score", "somers_d_x": "somers_d_grade"}
     return counts.select("cohort", "n", *[kendall.pair_measure(measure).alias(name) for measure, name in names.items()])
 

@@ -83,7 +83,10 @@ class BatchFolder:
 
 
 class StoredTable(BatchFolder):
-    """A Parquet table whose rows are those of all its current batches."""
+    """A Parquet table whose rows are those of all its current batches.
+
+    ``table.replace(table.read())`` merges many small batches into one, and is safe after a run has finished.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str):
         super().__init__(spark, path)

@@ -100,6 +100,14 @@ def test_any_slabs_and_partitions_give_the_brute_force_result(spark, seed, slab_
         assert_rows(rhos, [(g, brute.classic_rho(x, y), brute.rho(x, y)) for g, (x, y) in groups])
 
 
+def test_a_frequency_table_gives_the_counts_of_its_rows(spark, split):
+    rng = random.Random(4)
+    table = [(rng.choice([0, rng.randrange(90)]), rng.randrange(40), rng.randrange(4)) for _ in range(300)]
+    x, y = zip(*[(x, y) for x, y, weight in table for _ in range(weight)])
+    counts = concordance_counts(spark.createDataFrame(table, "x int, y int, w int"), "x", "y", weight="w")
+    assert_rows(counts, [(len(x), *brute.pair_counts(x, y))])
+
+
 def test_swapping_or_stretching_the_columns_changes_nothing(samples):
     stretched = samples.selectExpr("name", "exp(y / 10) AS x", f"x + {2**62} AS y")
     for statistic in (spearman, kendall):
