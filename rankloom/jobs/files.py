@@ -5,7 +5,8 @@ once. A file with a line that is no number has the status ``failed`` and no resu
 the others.
 
 ``manifest`` says which files to report on. It has the column ``file`` and any others, which are passed
-on. By default it lists the files under the path. A file without lines is ``ok`` with ``n`` 0.
+on. By default it lists the files under the path. A listed file of which the path holds no line counts
+as empty, and is ``ok`` with ``n`` 0.
 """
 
 from __future__ import annotations

@@ -31,7 +31,8 @@ class RequestRunner:
     """Runs requests on the text files under ``path`` and records their outcomes under ``output``.
 
     ``files`` is the catalogue ``file_id, file, layout``, with names as :mod:`rankloom.sources.text` gives
-    them. All requests for one job run together, and a file is read once however many ask for it.
+    them; a listed file of which the path holds no line counts as empty. All requests for one job run
+    together, and a file is read once however many ask for it.
 
     Outcomes are recorded in three steps: the invalid requests, those on list files and those on pair
     files. A run skips every request that has an outcome, so a rerun picks up where a stop left off.

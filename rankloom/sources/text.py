@@ -29,6 +29,7 @@ from rankloom.sources.tables import STREAM_OPTIONS
 Parser = Callable[[DataFrame], DataFrame]
 
 _READ_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_LINE = ("_metadata.file_path AS file", "value AS raw_line")
 
 
 def read_numbers(spark: SparkSession, path: str, on_bad_number: str = "fail") -> DataFrame:
@@ -47,14 +48,14 @@ def read_pairs(spark: SparkSession, path: str, on_bad_number: str = "fail") -> D
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under a path that must exist: ``file, raw_line``."""
-    return _scan(spark, path).select(_file_of_line(spark, path), F.expr("value AS raw_line"))
+    return _with_file_names(_scan(spark, path).selectExpr(*_LINE), path)
 
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`read_lines`, as a stream of the files and pieces that arrive in a folder."""
     require_existing(spark, path)
     text = spark.readStream.options(**_READ_OPTIONS, **STREAM_OPTIONS).text(escape_glob(path))
-    return text.select(_file_of_line(spark, path), F.expr("value AS raw_line"))
+    return _with_file_names(text.selectExpr(*_LINE), path)
 
 
 def read_numbered(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
@@ -63,14 +64,13 @@ def read_numbered(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
     The lines are not sorted or shuffled for this. Each task numbers the block of a file that it reads,
     and the table of block sizes, which has one row per block, says where each block starts.
     """
-    lines = _scan(spark, path).select(
-        _file_of_line(spark, path),
-        F.expr("value AS raw_line"),
-        F.expr("_metadata.file_name AS _piece"),
-        F.expr("_metadata.file_block_start AS _block"),
-        F.expr("monotonically_increasing_id() AS _serial"),
+    lines = _scan(spark, path).selectExpr(
+        *_LINE,
+        "_metadata.file_name AS _piece",
+        "_metadata.file_block_start AS _block",
+        "monotonically_increasing_id() AS _serial",
     )
-    parsed = materialize(parse(lines))
+    parsed = materialize(parse(_with_file_names(lines, path)))
     block = ["file", "_piece", "_block"]
     in_file_order = Window.partitionBy("file").orderBy(_with_padded_numbers("_piece"), "_piece", "_block")
     shifts = (
@@ -85,8 +85,8 @@ def read_numbered(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The column ``file`` of all files under a path, including empty ones, which have no lines."""
     uris = spark.createDataFrame(pa.table({"uri": pa.array(_scan(spark, path).inputFiles(), pa.string())}))
-    uri = F.regexp_replace("uri", "^([^:]+):///", "$1:/")
-    return uris.select(_file_name(uri, F.substring_index(uri, "/", -1), parent_uri(spark, path))).distinct()
+    # Unlike a line's metadata, this list spells out the empty authority of a local path.
+    return _with_file_names(uris.select(F.regexp_replace("uri", "^([^:]+):///", "$1:/").alias("file")), path).distinct()
 
 
 def parse_list_lines(lines: DataFrame) -> DataFrame:
@@ -134,16 +134,17 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_READ_OPTIONS).text(escape_glob(path))
 
 
-def _file_of_line(spark: SparkSession, path: str) -> Column:
-    return _file_name(F.col("_metadata.file_path"), F.col("_metadata.file_name"), parent_uri(spark, path))
-
-
-def _file_name(uri: Column, last_name: Column, base: str) -> Column:
-    """The name of the file that the URI is, or is a piece of."""
-    cut = F.when(last_name.startswith("part-"), F.length(last_name) + 1).otherwise(0)
-    name = F.substr(uri, F.lit(len(base) + 1), F.length(uri) - len(base) - cut)
-    decoded = F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
-    return decoded.when(name == "", last_name).otherwise(name).alias("file")
+def _with_file_names(df: DataFrame, path: str) -> DataFrame:
+    """Turn the URIs in the column ``file`` into the names of the files that they are, or are pieces of."""
+    start = len(parent_uri(df.sparkSession, path).encode()) + 1
+    last = "substring_index(file, '/', -1)"
+    for step in (
+        f"string(substr(binary(file), {start}))",
+        f"if(startswith({last}, 'part-') AND file != {last}, left(file, length(file) - length({last}) - 1), file)",
+        "if(contains(file, '%'), url_decode(replace(file, '+', '%2B')), file)",
+    ):
+        df = df.withColumn("file", F.expr(step))
+    return df
 
 
 def _with_padded_numbers(name: str) -> Column:
