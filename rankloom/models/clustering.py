@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from itertools import accumulate, groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
@@ -44,23 +44,26 @@ def k_medians(df: DataFrame, x: str, y: str, k: int, iterations: int) -> DataFra
     placed = materialize(along_y.assign(along_x.assign(points, "slab_x"), "slab_y"))
     centres = [tuple(start) for start in starts]
     for _ in range(iterations):
-        cluster = nearest_centre("x", "y", centres)
-        medians = _medians(_coordinates(placed.withColumn("cluster", cluster)), 2 * k)
+        assigned = _with_nearest_centre(placed, centres)
+        medians = _medians(assigned, 2 * k)
         moved = [(medians.get(2 * j, old_x), medians.get(2 * j + 1, old_y)) for j, (old_x, old_y) in enumerate(centres)]
         if moved == centres:
             break
         centres = moved
 
     sizes = F.array(*[F.expr(f"count_if(cluster = {j})") for j in range(k)])
-    counted = points.withColumn("cluster", cluster).agg(F.posexplode(sizes).alias("cluster_no", "n"))
+    counted = assigned.agg(F.posexplode(sizes).alias("cluster_no", "n"))
     by_axis = zip(("center_x", "center_y"), zip(*centres))
     return counted.withColumns({name: look_up(values, "cluster_no", "double") for name, values in by_axis})
 
 
-def nearest_centre(x: str, y: str, centres: Sequence[Centre]) -> Column:
-    """The index of the centre at the least Manhattan distance; the lowest index where several tie."""
-    distances = ", ".join(f"abs({x} - {centre_x!r}D) + abs({y} - {centre_y!r}D)" for centre_x, centre_y in centres)
-    return F.expr(f"int(array_position(array({distances}), array_min(array({distances})))) - 1")
+def _with_nearest_centre(points: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Add the ``cluster`` at the least Manhattan distance; the lowest where several tie."""
+    names = [f"distance{j}" for j in range(len(centres))]
+    distances = [f"abs(x - {x!r}D) + abs(y - {y!r}D) AS {name}" for name, (x, y) in zip(names, centres)]
+    first = " ".join(f"WHEN {name} THEN {j}" for j, name in enumerate(names))
+    nearest = [f"least({', '.join(names)}, double('inf')) AS nearest", f"CASE nearest {first} END AS cluster"]
+    return points.selectExpr("*", *distances, *nearest)
 
 
 def _coordinates(assigned: DataFrame) -> DataFrame:
@@ -72,16 +75,20 @@ def _coordinates(assigned: DataFrame) -> DataFrame:
     return assigned.selectExpr(f"inline(array({', '.join(per_axis)}))")
 
 
-def _medians(values: DataFrame, samples: int) -> dict[int, float]:
+def _medians(assigned: DataFrame, samples: int) -> dict[int, float]:
     """The median of every sample that has values. What is collected is bounded by the number of slabs."""
     slabs, offsets = ([[None] * samples for _ in ("lower", "upper")] for _ in range(2))
-    for sample, own in groupby(sorted(values.groupBy("sample", SLAB).count().collect()), itemgetter(0)):
+    counts = sorted(_coordinates(assigned).groupBy("sample", SLAB).count().collect())
+    for sample, own in groupby(counts, itemgetter(0)):
         _, numbers, sizes = zip(*own)
         starts = list(accumulate(sizes, initial=0))
         for side, middle in enumerate([(starts[-1] - 1) // 2, starts[-1] // 2]):
             index = bisect_right(starts, middle) - 1
             slabs[side][sample], offsets[side][sample] = numbers[index], middle - starts[index]
 
+    # Most points lie in none of these slabs, and are dropped before their cluster is worked out.
+    on_axis = [{slab for own in slabs for slab in own[axis::2]} - {None} for axis in range(2)]
+    values = _coordinates(assigned.where(F.col("slab_x").isin(on_axis[0]) | F.col("slab_y").isin(on_axis[1])))
     holds = [F.col(SLAB) == look_up(own, "sample", "int") for own in slabs]
     value = F.col("value")
     ordered = F.sort_array(F.collect_list(F.when(~is_tied(), value)))

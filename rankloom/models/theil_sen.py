@@ -1,8 +1,8 @@
 """The Theil-Sen line per group: the median slope between its points.
 
-A group of a few hundred rows gets the exact median. Beyond that the slope is estimated from a
-stratified sample of pairs, so the work per row stays constant. With ``PAIRS_PER_BLOCK`` pairs, the
-share of all slopes below the estimate has a standard error of at most 0.16 percentage points.
+A sample of pairs proposes a slope, and an exact count over all pairs then checks it. That count needs
+no pairs either: a pair's slope is below ``t`` just if it is discordant in ``x`` and ``y - t * x``. A
+proposal that fails, which is rare, is replaced by one from a larger sample.
 """
 
 from __future__ import annotations
@@ -11,87 +11,125 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
-from rankloom.operators.order import median, weighted_median
-from rankloom.plans.blocks import Blocks, map_blocks
-from rankloom.plans.joins import attach, join_null_safe
+from rankloom.operators.kendall import concordance_counts, tally_pairs
+from rankloom.operators.order import median
+from rankloom.plans.blocks import Blocks, map_blocks, seeded_generator
+from rankloom.plans.buckets import look_up
 from rankloom.plans.salting import LargeGroups
-from rankloom.plans.workspace import materialize
+from rankloom.plans.slabs import MAX_SLAB_ROWS
+from rankloom.plans.workspace import materialize, repeatable
 
-PAIRS_PER_BLOCK = 100_000
-_QUANTILES_PER_BLOCK = 1000
+# Slopes that differ by less than this, relative to 1 + |slope|, count as equal.
+_SAME_SLOPE = 1e-9
+
+# A sample this large misses only where rounding errors upset the check, and then a larger one would too.
+_MAX_SAMPLE = 4_000_000
+_GROWTH = 8
 
 
 def median_slope(
-    df: DataFrame, x: str, y: str, key: Sequence[str], by: Sequence[str] = (), block_rows: int = 100_000
+    df: DataFrame, x: str, y: str, key: Sequence[str], by: Sequence[str] = (), error: float = 0.01
 ) -> DataFrame:
     """``by…, n, slope, intercept`` over the rows with finite ``x`` and ``y``.
 
-    The intercept is the exact median of ``y - slope * x``. Both are null where all ``x`` are equal.
+    Of the slopes between a group's points, at most the share ``0.5 + error`` lies on either side of
+    ``slope``. The intercept is the exact median of ``y - slope * x``. Both are null where all ``x`` are equal.
 
-    A large group is dealt at random into blocks of about ``block_rows``, by its rows' unique ``key``.
-    Each block describes the slopes within it, and the median is taken over all blocks together.
+    A large group is dealt at random into blocks, by its rows' unique ``key``, and the median of the
+    blocks' slopes is its proposal.
     """
+    if not 0.002 <= error < 0.5:
+        raise ValueError(f"the error must be from 0.002 to below 0.5, not {error}")
     points = df.where(is_finite(x, y)).select(*by, *key, as_double(df, x).alias("_x"), as_double(df, y).alias("_y"))
+    return _fit_groups(repeatable(points), key, by, error, block_rows=None)
+
+
+def _fit_groups(
+    points: DataFrame, key: Sequence[str], by: Sequence[str], error: float, block_rows: int | None
+) -> DataFrame:
     large = LargeGroups(points, by, block_rows)
-    dealt = large.deal(points, key).drop(*key)
-    per_block = partial(map_blocks, keys=[*by, "_share"], keep=by, tasks=large.tasks)
-    lines = per_block(dealt.where("_large IS NULL"), kernel=_fit_lines, result="n long, slope double, intercept double")
+    dealt = large.deal(points, key)
+    result = "n bigint, slope double, intercept double, pairs bigint"
+    kernel = partial(_fit_blocks, error=error)
+    blocks = map_blocks(dealt.drop(*key), [*by, "_share"], kernel, result, [*by, "_large"], large.tasks)
     if not large.sizes:
-        return lines
-
-    dealt = dealt.where("_large IS NOT NULL")
-    described = per_block(dealt, kernel=_describe_slopes, result="slope double, weight long")
-    slopes = weighted_median(materialize(described), "slope", "weight", by, out="slope")
-    slopes = materialize(slopes.select(*by, "slope"))
-    offsets = attach(dealt, slopes, by).withColumn("_offset", F.expr("_y - coalesce(slope, 0) * _x"))
-    fitted = join_null_safe(median(offsets, "_offset", by), slopes, by, "left")
-    return lines.union(fitted.select(*by, "n", "slope", F.expr("if(slope IS NULL, NULL, median)")))
-
-
-def _fit_lines(groups: Blocks):
-    slopes, intercepts = [], []
-    for x, y in _sorted_points(groups):
-        sample, pairs = _sample_slopes(x, y)
-        slopes.append(np.median(sample) if pairs else None)
-        intercepts.append(np.median(y - slopes[-1] * x) if pairs else None)
-    return groups.starts, {"n": groups.sizes, "slope": slopes, "intercept": intercepts}
-
-
-def _describe_slopes(blocks: Blocks):
-    """Evenly spaced quantiles of each block's slopes, each weighted by the pairs that it stands for."""
-    shares = (np.arange(_QUANTILES_PER_BLOCK) + 0.5) / _QUANTILES_PER_BLOCK
-    slopes, weights = [], []
-    for x, y in _sorted_points(blocks):
-        sample, pairs = _sample_slopes(x, y)
-        slopes.append(np.sort(sample)[(shares * len(sample)).astype(np.int64)] if pairs else shares)
-        weights.append(-(-pairs // _QUANTILES_PER_BLOCK))
-    columns = {"slope": np.concatenate(slopes), "weight": np.repeat(weights, _QUANTILES_PER_BLOCK)}
-    return np.repeat(blocks.starts, _QUANTILES_PER_BLOCK), columns
-
-
-def _sorted_points(blocks: Blocks):
-    order = np.lexsort((blocks["_y"], blocks["_x"], blocks.ids))
+        return blocks.drop("_large", "pairs")
+
+    blocks = materialize(blocks)
+    middle = F.expr("percentile(slope, 0.5, pairs)")
+    proposals = dict(blocks.where("_large IS NOT NULL").groupBy("_large").agg(middle).collect())
+    slope = look_up([proposals[number] for number in range(len(large.sizes))], "_large", "double")
+    proposed = dealt.where("_large IS NOT NULL").withColumn("slope", slope)
+    missed = _missed_groups(proposed, error) if block_rows is None or block_rows < MAX_SLAB_ROWS else []
+    is_missed = F.col("_large").isin(missed)
+
+    offsets = proposed.where(~is_missed).withColumn("_offset", F.expr("_y - coalesce(slope, 0) * _x"))
+    fitted = median(offsets, "_offset", [*by, "slope"]).withColumn("intercept", F.expr("nvl2(slope, median, NULL)"))
+    lines = blocks.where("_large IS NULL").drop("_large", "pairs").unionByName(fitted.drop("median"))
+    if missed:
+        again = proposed.where(is_missed).select(points.columns)
+        return lines.union(_fit_groups(again, key, by, error, _GROWTH * large.share_rows))
+    return lines
+
+
+def _missed_groups(proposed: DataFrame, error: float) -> list[int]:
+    """The numbers of the large groups with too many slopes on one side of their proposal."""
+    sides = proposed.withColumn("side", F.expr("explode(array(-1, 1))"))
+    tilted = sides.withColumn("_y", F.expr(f"_y - (slope + side * {_SAME_SLOPE} * (1 + abs(slope))) * _x"))
+    beyond = f"if(side < 0, discordant, concordant) > {0.5 + error}D * (concordant + discordant + tied_y)"
+    counts = concordance_counts(tilted, "_x", "_y", ["_large", "side"])
+    return [number for (number,) in counts.where(beyond).select("_large").collect()]
+
+
+def _fit_blocks(blocks: Blocks, error: float):
+    order = np.argsort(blocks.ranks("_x") * len(blocks.ids) + blocks.ranks("_y"))
     x, y = blocks["_x"][order], blocks["_y"][order]
-    return ((x[rows], y[rows]) for rows in blocks.slices())
-
+    slopes, intercepts, pairs = map(list, zip(*[_fit_line(x[rows], y[rows], error) for rows in blocks.slices()]))
+    return blocks.starts, {"n": blocks.sizes, "slope": slopes, "intercept": intercepts, "pairs": pairs}
 
-def _sample_slopes(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, int]:
-    """Slopes that represent all pairs with different ``x``, which ascends, and the number of those pairs.
 
-    The pairs are numbered, not listed, and one is drawn from each of many equal ranges of numbers.
-    """
+def _fit_line(x: np.ndarray, y: np.ndarray, error: float) -> tuple[float | None, float | None, int]:
+    """The slope and intercept of points whose ``x`` ascends, and the number of pairs with different ``x``."""
     ends = np.cumsum(len(x) - np.searchsorted(x, x, "right"))
     pairs = int(ends[-1])
-    size = min(pairs, max(PAIRS_PER_BLOCK, 2 * len(x)))
-    picks = np.arange(size)
+    if not pairs:
+        return None, None, 0
+    # The first sample puts the allowed error three standard errors away.
+    size = round((1.5 / error) ** 2)
+    with np.errstate(over="ignore", invalid="ignore"):
+        slope = _middle(_sample_slopes(x, y, ends, size))
+        while size < min(pairs, _MAX_SAMPLE) and _most_on_one_side(x, y, slope) > (0.5 + error) * pairs:
+            size = min(_GROWTH * size, _MAX_SAMPLE)
+            slope = _middle(_sample_slopes(x, y, ends, size))
+        return slope, _middle(y - slope * x), pairs
+
+
+def _middle(values: np.ndarray) -> float:
+    """The median, at a tenth of the fixed cost of NumPy's, which matters for millions of tiny groups."""
+    ascending = np.sort(values)
+    return (ascending[(len(values) - 1) // 2] + ascending[len(values) // 2]) / 2
+
+
+def _sample_slopes(x: np.ndarray, y: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """The slopes of a stratified sample of the pairs, which are numbered so that ``ends`` closes each point's."""
+    pairs = int(ends[-1])
+    picks = np.arange(min(size, pairs))
     if size < pairs:
-        jitter = np.random.default_rng(pairs).random(size)
-        picks = np.minimum(((picks + jitter) * (pairs / size)).astype(np.int64), pairs - 1)
+        jittered = picks + seeded_generator(pairs, size).random(size)
+        picks = np.minimum((jittered * (pairs / size)).astype(np.int64), pairs - 1)
     first = np.repeat(np.arange(len(x)), np.diff(np.searchsorted(picks, ends), prepend=0))
     second = len(x) - (ends[first] - picks)
-    with np.errstate(over="ignore"):
-        return (y[second] - y[first]) / (x[second] - x[first]), pairs
+    return (y[second] - y[first]) / (x[second] - x[first])
+
+
+def _most_on_one_side(x: np.ndarray, y: np.ndarray, slope: float) -> int:
+    """The exact number of pairs with a smaller slope, or of those with a greater one if they are more."""
+    margin = _SAME_SLOPE * (1 + abs(slope))
+    tilted = np.concatenate([y - tilt * (x - x[len(x) // 2]) for tilt in (slope - margin, slope + margin)])
+    _, counts = tally_pairs(Blocks(pa.table({"_x": np.tile(x, 2), "_y": tilted}), np.array([0, len(x)])))
+    return max(counts["discordant"][0], counts["concordant"][1])

@@ -153,10 +153,10 @@ def _count_tied_slabs(cells: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _count_blocks(points: DataFrame, by: Sequence[str], block: str, tasks: int | None = None) -> DataFrame:
     result = ", ".join(f"{name} {'bigint' if name == 'n' else _COUNT}" for name in _TALLIES)
-    return map_blocks(points, [*by, block], _tally_pairs, result, tasks=tasks)
+    return map_blocks(points, [*by, block], tally_pairs, result, tasks=tasks)
 
 
-def _tally_pairs(blocks: Blocks):
+def tally_pairs(blocks: Blocks):
     """Classify the pairs within each block of points ``_x, _y``, which may carry a ``_weight``."""
     size = blocks.table.num_rows
     weights = blocks["_weight"] if "_weight" in blocks.table.column_names else np.ones(size, dtype=np.int64)

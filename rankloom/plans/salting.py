@@ -22,8 +22,8 @@ class LargeGroups:
         keys = df.select(*by, F.expr("0 AS _same"))
         [self._slabs] = measure(keys, cut_slabs(keys, [["_same"]], by, max_rows=share_rows or MAX_SLAB_ROWS))
         self.tasks = self._slabs.tasks
-        self._share_rows = share_rows or self._slabs.rows
-        large = [slab for slab, size in enumerate(self._slabs.sizes) if size >= 2 * self._share_rows]
+        self.share_rows = share_rows or self._slabs.rows
+        large = [slab for slab, size in enumerate(self._slabs.sizes) if size >= 2 * self.share_rows]
         self._numbers = dict(zip(large, range(len(large))))
         self.sizes = [self._slabs.sizes[slab] for slab in large]
 
@@ -32,7 +32,7 @@ class LargeGroups:
         if not self.sizes:
             return df.withColumns({"_large": F.expr("int(NULL)"), "_shares": F.lit(1)})
         numbers = look_up(map(self._numbers.get, range(self._slabs.count)), "_large", "int")
-        shares = look_up([size // self._share_rows for size in self.sizes], "_large", "int")
+        shares = look_up([size // self.share_rows for size in self.sizes], "_large", "int")
         placed = self._slabs.assign(df.withColumn("_same", F.lit(0)), "_large").withColumn("_large", numbers)
         return placed.withColumn("_shares", F.coalesce(shares, F.lit(1))).drop("_same")
 

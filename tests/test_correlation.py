@@ -25,7 +25,7 @@ from rankloom.operators.kendall import add_up, count_grid
 from rankloom.operators.timeseries import cross_correlation
 from rankloom.plans.slabs import SLAB_ROWS_SETTING
 from tests import brute_force as brute
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, data_dir, settings
 
 # The first is the textbook example of IQ against hours of television.
 SAMPLES = {
@@ -82,6 +82,19 @@ def test_steps_of_the_tied_sample(samples):
     assert_rows(rank_differences(ties, "x", "y").drop("name", "x", "y"), [(a, b, (a - b) ** 2) for a, b in ranks])
 
 
+@pytest.mark.parametrize(
+    ("table", "x", "y", "counts"),
+    [
+        ("orders", "o_custkey", "o_totalprice", (56_220_863, 56_196_436, 75_200, 1, 0)),
+        ("lineitem", "l_quantity", "l_discount", (796_850_755, 799_165_074, 32_574_991, 167_949_244, 3_429_936)),
+    ],
+)
+def test_known_pair_counts_of_the_sample_tables(spark, table, x, y, counts):
+    rows = spark.read.parquet(f"{data_dir('sf0.01')}/{table}.parquet")
+    with settings(spark, {SLAB_ROWS_SETTING: 2000}):
+        assert concordance_counts(rows, x, y).drop("n").collect() == [counts]
+
+
 @hypothesis_settings(max_examples=4, deadline=None, database=None, derandomize=True)
 @given(st.integers(0, 10**6), st.integers(8, 40), st.integers(1, 9))
 def test_any_slabs_and_partitions_give_the_brute_force_result(spark, seed, slab_rows, partitions):

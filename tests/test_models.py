@@ -72,10 +72,17 @@ def test_median_slope_of_groups_dealt_into_blocks(spark, rng):
         "upright": (np.zeros(12_000), x),
         "sampled": (x[:900], x[:900] ** 3),
     }
-    lines = median_slope(as_frame(spark, studies), "x", "y", ["key"], ["study"], block_rows=2500)
+    with settings(spark, {SLAB_ROWS_SETTING: 2500}):
+        lines = median_slope(as_frame(spark, studies), "x", "y", ["key"], ["study"])
     assert_median_slopes(lines.collect(), studies)
 
 
+def test_median_slope_replaces_a_proposal_that_fails_its_check(spark, split, rng):
+    # All slopes start at one point, so the proposal comes from the twenty rows of its block and is far off.
+    studies = {"fan": (1.0 * (np.arange(800) == 0), rng.normal(0, 1, 800))}
+    assert_median_slopes(median_slope(as_frame(spark, studies), "x", "y", ["key"], ["study"]).collect(), studies)
+
+
 def test_median_shift_is_exact(spark, both_ways, rng):
     samples = {
         "control": np.concatenate([rng.normal(0, 1, 900), np.zeros(400)]),
