@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,3 +25,10 @@ def utc_week(instant: Column | str) -> Column:
 def utc_month(instant: Column | str) -> Column:
     """The first day of the UTC month of a timestamp."""
     return F.trunc(utc_day(instant), "month")
+
+
+def utc_month_bounds(month: date) -> tuple[Column, Column]:
+    """The first instant of a UTC month and of the next, as constants that a scan can filter on."""
+    first = (month.replace(day=1) - date(1970, 1, 1)).days
+    start, end = (day * _MICROS_PER_DAY for day in (first, first + monthrange(month.year, month.month)[1]))
+    return F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.functions.calendar import utc_day, utc_month
+from rankloom.functions.calendar import utc_day, utc_month, utc_month_bounds
 from rankloom.functions.values import is_finite
 from rankloom.jobs.maintained import MaintainedStatistic
 from rankloom.operators.order import median
@@ -36,14 +36,14 @@ class DailyMedians:
 
     def load(self, month: date, readings: DataFrame) -> None:
         """Take in the readings received in a month that is over. Repeating a load changes nothing."""
-        start = datetime(month.year, month.month, 1, tzinfo=UTC)
-        end = start.replace(year=month.year + month.month // 12, month=month.month % 12 + 1)
+        month = month.replace(day=1)
+        start, end = utc_month_bounds(month)
         received = (F.col("received_at") >= start) & (F.col("received_at") < end)
         usable = readings.where(received & is_finite("value") & F.isnotnull("observed_at"))
         # Copies of a reading share its time of first arrival, so they are all in the same load.
         values = usable.withColumn("observed_on", utc_day("observed_at")).dropDuplicates(["reading_id"])
 
         def medians(rows: DataFrame) -> DataFrame:
-            return median(rows, "value", _KEY).withColumn("last_load", F.lit(start.date()))
+            return median(rows, "value", _KEY).withColumn("last_load", F.lit(month))
 
-        MaintainedStatistic(self.values, self.medians, medians, period="observed_on").add(f"{start:%Y-%m}", values)
+        MaintainedStatistic(self.values, self.medians, medians, period="observed_on").add(f"{month:%Y-%m}", values)

@@ -55,38 +55,47 @@ def fit_median_regression(df: DataFrame, target: str, features: Sequence[str]) -
     """Fit the rows in which target and features are all finite; None if there are none."""
     names = [target, *features]
     rows = materialize(df.where(is_finite(*names)).select(*[as_double(df, name).alias(name) for name in names]))
-    moments = F.array(*map(F.avg, names)), F.array(*map(F.stddev_pop, names))
-    [[n, means, spreads]] = rows.agg(F.count("*"), *moments).collect()
-    if not n:
+    outlines = [F.percentile_approx(name, [0.0, 0.5, 1.0], 100) for name in names]
+    [outlines] = rows.agg(*outlines).collect()
+    if None in outlines:
         return None
-    means, spreads = np.array(means), np.array([spread or 1.0 for spread in spreads])
+    # Unlike mean and standard deviation, median and range neither drown in an extreme value nor overflow.
+    least, centres, most = np.array(outlines).T
+    spreads = np.where(most > least, most / 2 - least / 2, 1.0)
 
     # The first δ dwarfs every error, which makes the first step land on the least-squares fit.
     candidates, smoothing = [np.zeros(len(names))], 1e6
     for _ in range(_MAX_PASSES):
-        fit = min(_evaluate(rows, means, spreads, candidates, smoothing), key=lambda candidate: candidate.loss)
-        newton = np.linalg.lstsq(fit.curvature, fit.descent)[0]
+        fit = min(_evaluate(rows, centres, spreads, candidates, smoothing), key=lambda candidate: candidate.loss)
+        newton = _solve(fit.curvature, fit.descent)
         settled = smoothing <= 1.5 * _SMOOTHING * fit.error and newton @ fit.descent <= _NEGLIGIBLE_GAIN * fit.error
         if settled or fit.error <= _NEGLIGIBLE_ERROR:
             break
         # The step of reweighted least squares is short, but unlike Newton's it never overshoots.
-        safe = np.linalg.lstsq(fit.bounding_curvature, fit.descent)[0]
+        safe = _solve(fit.bounding_curvature, fit.descent)
         candidates = [fit.weights + step for step in (safe, *(newton * length for length in _STEP_LENGTHS))]
         smoothing = max(min(smoothing, fit.error) / _SMOOTHING_DECAY, _SMOOTHING * fit.error)
 
     coefficients = fit.weights[1:] * spreads[0] / spreads[1:]
-    intercept = means[0] + fit.weights[0] * spreads[0] - coefficients @ means[1:]
+    intercept = centres[0] + fit.weights[0] * spreads[0] - coefficients @ centres[1:]
     return LinearModel(float(intercept), dict(zip(features, coefficients.tolist())))
 
 
+def _solve(curvature: np.ndarray, descent: np.ndarray) -> np.ndarray:
+    """Solve for a step, allowing for features that repeat each other or differ vastly in size."""
+    scale = np.sqrt(np.diag(curvature))
+    scale[scale == 0] = 1
+    return np.linalg.lstsq(curvature / scale / scale[:, None], descent / scale)[0] / scale
+
+
 def _evaluate(
-    rows: DataFrame, means: np.ndarray, spreads: np.ndarray, candidates: Sequence[np.ndarray], smoothing: float
+    rows: DataFrame, centres: np.ndarray, spreads: np.ndarray, candidates: Sequence[np.ndarray], smoothing: float
 ) -> list[_Fit]:
     """One pass over the standardised rows, whose first column is the target, for all candidates."""
-    width = len(means)
+    width = len(centres)
 
     def sums(batch: Blocks) -> np.ndarray:
-        design = (np.array([batch[name] for name in batch.table.column_names]) - means[:, None]) / spreads[:, None]
+        design = (np.array([batch[name] for name in batch.table.column_names]) - centres[:, None]) / spreads[:, None]
         target = design[0].copy()
         design[0] = 1
         terms = []
