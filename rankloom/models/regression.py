@@ -57,7 +57,7 @@ def fit_median_regression(df: DataFrame, target: str, features: Sequence[str]) -
     rows = materialize(df.where(is_finite(*names)).select(*[as_double(df, name).alias(name) for name in names]))
     outlines = [F.percentile_approx(name, [0.0, 0.5, 1.0], 100) for name in names]
     [outlines] = rows.agg(*outlines).collect()
-    if None in outlines:
+    if not all(outlines):
         return None
     # Unlike mean and standard deviation, median and range neither drown in an extreme value nor overflow.
     least, centres, most = np.array(outlines).T

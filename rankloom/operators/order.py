@@ -1,7 +1,8 @@
 """Exact order statistics: medians, quantiles and the values at chosen sorted positions.
 
 Large groups are never sorted as a whole. Once their slabs are counted it is known which slabs hold
-the wanted positions, and only the values of those are shuffled.
+the wanted positions, and only the values of those are shuffled. They are numbered by a window, which
+unlike Spark's ``median`` can spill to disk.
 """
 
 from __future__ import annotations
@@ -11,20 +12,21 @@ from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankloom.functions.values import as_double, comparable, middle_of_sorted, midpoint, nan_to_null, require_numeric
-from rankloom.operators.ranks import standing_columns
+from rankloom.functions.values import as_double, comparable, middle_of_sorted, midpoint, require_numeric
 from rankloom.plans.buckets import constant_array, look_up
-from rankloom.plans.slabs import SLAB, Slabs, cut_slabs, is_split, is_tied, measure
+from rankloom.plans.joins import union_all
+from rankloom.plans.slabs import SLAB, cut_slabs, is_split, measure
 from rankloom.plans.workspace import repeatable
 
 #: The positions of the two middle values, which coincide for odd ``n``.
 MIDDLE = {"lower_middle": "(n - 1) div 2", "upper_middle": "n div 2"}
 
-_SLABS_PER_TASK = 32
+# The finer the slabs, the more groups are split and the fewer of their rows are shuffled.
+_SLABS_PER_TASK = 96
 
 
 def values_at(df: DataFrame, col: str, positions: Mapping[str, str | int], by: Sequence[str] = ()) -> DataFrame:
@@ -34,12 +36,9 @@ def values_at(df: DataFrame, col: str, positions: Mapping[str, str | int], by: S
     missing: ``{"largest": "n - 1"}``. Returns ``by…, n`` and one column per name, in the type of
     ``col``; it is null where the position does not exist.
     """
-    runs, slabs = _slabs_holding(df, col, list(positions.values()), by)
-    found = {name: _value_at(position) for name, position in positions.items()}
-    if by and not slabs.groups:
-        return runs.select(*by, "n", *[F.expr(f"{value} AS {name}") for name, value in found.items()])
-    picked = [F.expr(f"max({value}) AS {name}") for name, value in found.items()]
-    return runs.groupBy(*by).agg(F.expr("coalesce(max(n), 0) AS n"), *picked)
+    selection = _Selection(df, col, list(positions.values()), by)
+    picked = [F.expr(f"max(if({_covers(position)}, _value, NULL)) AS {name}") for name, position in positions.items()]
+    return selection.hits().groupBy(*by).agg(F.expr("coalesce(max(n), 0) AS n"), *picked)
 
 
 def order_statistic(df: DataFrame, col: str, positions: Sequence[str | int], by: Sequence[str] = ()) -> DataFrame:
@@ -49,9 +48,9 @@ def order_statistic(df: DataFrame, col: str, positions: Sequence[str | int], by:
     """
     if not positions or any(isinstance(position, int) and position < 0 for position in positions):
         raise ValueError("positions must be given and cannot be negative")
-    runs, _ = _slabs_holding(df, col, positions, by)
-    listed = runs.withColumn("position", F.expr(f"explode(array_distinct({_array_of(positions)}))"))
-    return listed.select(*by, "position", F.expr(f"{_value_at('position')} AS value")).where("value IS NOT NULL")
+    hits = _Selection(df, col, positions, by).hits()
+    listed = hits.withColumn("position", F.expr(f"explode(array_distinct({_array_of(positions)}))"))
+    return listed.where(_covers("position")).select(*by, "position", F.expr("_value AS value"))
 
 
 def with_median(middles: DataFrame, out: str = "median") -> DataFrame:
@@ -114,21 +113,10 @@ def weighted_median(df: DataFrame, col: str, weight: str, by: Sequence[str] = ()
     Weights are integers. Rows with a missing value or without a positive weight are left out.
     """
     require_numeric(df, col)
-    rows = df.select(*by, comparable(df, col).alias("_value"), F.col(weight).alias("_weight"))
-    rows = repeatable(rows.where("_value IS NOT NULL AND _weight > 0"))
-    counted, weighed = measure(rows, cut_slabs(rows, [["_value"]], by, per_task=_SLABS_PER_TASK), [None, "_weight"])
-    candidates = weighed.assign(rows).where(_may_hold(df.sparkSession, weighed, list(MIDDLE.values())))
-    standing = dict(zip(("_below", "_equal", "n"), standing_columns(weighed, "_weight")))
-    middles = [
-        F.expr(f"max(CASE WHEN {position} BETWEEN _below AND _below + _equal - 1 THEN _value END) AS {name}")
-        for name, position in MIDDLE.items()
-    ]
-    totals = (
-        weighed.gather(candidates)
-        .withColumns(standing | {"_rows": counted.group_size()})
-        .groupBy(*by)
-        .agg(F.expr("coalesce(max(_rows), count(*)) AS n"), F.expr("coalesce(max(n), 0) AS total_weight"), *middles)
-    )
+    rows = df.where(comparable(df, col).isNotNull() & (F.col(weight) > 0))
+    middles = [F.expr(f"max(if({_covers(position)}, _value, NULL)) AS {name}") for name, position in MIDDLE.items()]
+    counts = F.expr("coalesce(max(_rows), 0) AS n"), F.expr("coalesce(max(n), 0) AS total_weight")
+    totals = _Selection(rows, col, list(MIDDLE.values()), by, weight).hits().groupBy(*by).agg(*counts, *middles)
     return with_median(totals, out).drop(*MIDDLE)
 
 
@@ -156,27 +144,16 @@ def trimmed_means(df: DataFrame, col: str, share: float = 0.1, by: Sequence[str]
     ratio = _ratio(share)
     if ratio >= Fraction(1, 2):
         raise ValueError(f"the share to trim must be below 0.5, not {share}")
-    values = repeatable(df.select(*by, as_double(df, col).alias("_value")))
-    [slabs] = measure(values, cut_slabs(values, [["_value"]], by, per_task=_SLABS_PER_TASK))
-    k = f"n * {ratio.numerator} div {ratio.denominator}"
-    # Only the slabs that hold a cut are sorted. Each of the others stays or goes as a whole, so its sum will do.
-    holds_cut = _may_hold(df.sparkSession, slabs, [k, f"n - 1 - {k}"])
-    runs = sorted_slabs(slabs.assign(values), by, F.expr("sum(_value) AS _sum"), needed=holds_cut)
-    kept = (
-        _located(runs, slabs)
-        .withColumn("_k", F.expr(k))
-        .withColumn("_skip", F.expr("greatest(_k - _before, 0)"))
-        .withColumn("_count", F.expr("least(n - _k - _before, _size) - _skip"))
-        .where("_count > 0 OR n = 0")
-        .withColumn("_kept", F.expr("if(_tied IS NULL, slice(_sorted, int(_skip) + 1, int(_count)), array(_tied))"))
-    )
-    partly = "coalesce(_tied * _count, aggregate(_kept, 0D, (total, item) -> total + item))"
-    totals = kept.groupBy(*by).agg(
+    k = f"(n * {ratio.numerator} div {ratio.denominator})"
+    selection = _Selection(df.select(*by, as_double(df, col).alias("_value")), "_value", [k, f"n - 1 - {k}"], by)
+    runs = union_all([selection.runs(), selection.unsorted_rest()])
+    kept = runs.withColumn("_kept", F.expr(f"least(_before + _size, n - {k}) - greatest(_before, {k})"))
+    totals = kept.where("_kept > 0 OR n = 0").groupBy(*by).agg(
         F.expr("coalesce(max(n), 0) AS n"),
-        F.expr("max(_k) AS _k"),
-        F.expr("min(get(_kept, 0)) AS low_cut"),
-        F.expr("max(try_element_at(_kept, -1)) AS high_cut"),
-        F.expr(f"sum(if(_count = _size, _sum, {partly})) AS _total"),
+        F.expr(f"max({k}) AS _k"),
+        F.expr("min(_value) AS low_cut"),
+        F.expr("max(_value) AS high_cut"),
+        F.expr("sum(_value * _kept) AS _total"),
     )
     return totals.withColumns(
         {
@@ -186,59 +163,88 @@ def trimmed_means(df: DataFrame, col: str, share: float = 0.1, by: Sequence[str]
     ).drop("_k", "_total")
 
 
-def sorted_slabs(placed: DataFrame, by: Sequence[str], *others: Column, needed: Column | bool = True) -> DataFrame:
-    """One row per slab or whole group, with its ``_value`` column as the array ``_sorted`` of ``_size`` values.
+class _Selection:
+    """The values of ``col`` that may stand at some positions: all of a whole group, few of a split one.
 
-    The arrays are bounded by the slab size: a tied slab, which can be any size, keeps only its one
-    value in ``_tied``. They are empty for slabs that are not ``needed``. ``others`` are further aggregates.
+    A run is a row ``by…, n, _value, _before, _size`` whose value fills ``_size`` positions from ``_before``
+    on. With ``weight``, positions and ``n`` count weight, and ``_rows`` is the group's number of rows.
     """
-    value, tied = F.col("_value"), is_tied()
-    return placed.groupBy(*by, SLAB).agg(
-        F.count(value).alias("_size"),
-        F.max(F.when(tied, value)).alias("_tied"),
-        F.sort_array(F.collect_list(F.when(~tied & needed, value))).alias("_sorted"),
-        *others,
-    )
-
-
-def _located(runs: DataFrame, slabs: Slabs) -> DataFrame:
-    """Give :func:`sorted_slabs` the count ``n`` of their group's values and ``_before`` of its smaller ones."""
-    return runs.withColumns({"n": F.coalesce(slabs.group_size(), "_size"), "_before": slabs.size_before()})
-
-
-def _slabs_holding(
-    df: DataFrame, col: str, positions: Sequence[str | int], by: Sequence[str]
-) -> tuple[DataFrame, Slabs]:
-    """The :func:`sorted_slabs` of whole groups, and those of split groups that hold a wanted position."""
-    values = repeatable(df.select(*by, comparable(df, col).alias("_value")))
-    [slabs] = measure(values, cut_slabs(values, [["_value"]], by, per_task=_SLABS_PER_TASK))
-    candidates = slabs.assign(values).where(_may_hold(df.sparkSession, slabs, positions))
-    return _located(sorted_slabs(candidates, by), slabs), slabs
-
 
-def _may_hold(spark: SparkSession, slabs: Slabs, positions: Sequence[str | int]) -> Column:
-    """Whether the row's group is whole or its slab holds a position. Some slab of every group passes."""
-    if not slabs.groups:
-        return F.lit(True)
-    ends = [list(accumulate(slabs.sizes[group.start : group.stop])) for group in slabs.groups]
-    counts = constant_array([str(own[-1]) for own in ends], "bigint")
-    [[targets]] = spark.sql(f"SELECT transform({counts}, n -> {_array_of(positions)}) FROM VALUES (0)").collect()
-    wanted = set()
-    for group, own_ends, own_targets in zip(slabs.groups, ends, targets):
-        n = own_ends[-1]
-        existing = [min(max(target or 0, 0), n - 1) for target in own_targets]
-        wanted.update([group[bisect_right(own_ends, target)] for target in existing] if n else group)
-    return ~is_split() | look_up([slab in wanted for slab in range(slabs.count)], SLAB, "boolean")
+    def __init__(
+        self, df: DataFrame, col: str, positions: Sequence[str | int], by: Sequence[str], weight: str | None = None
+    ):
+        weights = [F.col(weight).alias("_weight")] if weight else []
+        self.values = repeatable(df.select(*by, comparable(df, col).alias("_value"), *weights))
+        self.positions = positions
+        self.weighted = weight is not None
+        cut = cut_slabs(self.values, [["_value"]], by, per_task=_SLABS_PER_TASK)
+        measured = measure(self.values, cut, [None, "_weight"] if weight else [None])
+        self.counted, self.slabs = measured[0], measured[-1]
+        self.wanted = self._wanted_slabs() if self.slabs.groups else set()
+
+    def runs(self) -> DataFrame:
+        """The runs of whole groups and of wanted slabs. ``_first`` marks one run of each."""
+        slabs = self.slabs
+        tied = {slab for slab in self.wanted if slab % 2}
+        ascending = slabs.window().orderBy(F.asc_nulls_last("_value"))
+        so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        amount = F.sum("_weight") if self.weighted else F.count("_value")
+        size = F.expr("bigint(_weight)" if self.weighted else "bigint(_value IS NOT NULL)")
+        runs = slabs.gather(self.values, only=~is_split() | self._among(self.wanted - tied)).select(
+            *slabs.by,
+            "_value",
+            F.coalesce(slabs.group_size(), amount.over(whole)).alias("n"),
+            F.coalesce(self.counted.group_size(), F.count("_value").over(whole)).alias("_rows"),
+            (slabs.size_before() + amount.over(so_far) - size).alias("_before"),
+            size.alias("_size"),
+            (amount.over(so_far) == size).alias("_first"),
+        )
+        if not tied:
+            return runs
+        # A tied slab is a single run whose value is its cut point, so none of its rows has to be read.
+        return runs.union(self._located(slabs.cut_rows(self.values, tied), slabs.slab_size()).select(runs.columns))
+
+    def hits(self) -> DataFrame:
+        """The runs that cover a wanted position, and at least one of every group."""
+        wanted = _array_of(self.positions)
+        covers = f"exists({wanted}, p -> {_covers('p')})" if self.weighted else f"array_contains({wanted}, _before)"
+        # Behind a generator, the test is not rewritten to look up ``n`` again for every position.
+        return self.runs().withColumn("_hit", F.expr(f"explode(array(_first OR {covers}))")).where("_hit")
+
+    def unsorted_rest(self) -> DataFrame:
+        """The rows of all other slabs, each as a run at the first position of its slab."""
+        rest = self.slabs.assign(self.values).where(is_split() & ~self._among(self.wanted))
+        return self._located(rest, F.expr("bigint(_value IS NOT NULL)"))
+
+    def _located(self, placed: DataFrame, size: Column) -> DataFrame:
+        totals = {"n": self.slabs.group_size(), "_rows": self.counted.group_size()}
+        return placed.withColumns({**totals, "_before": self.slabs.size_before(), "_size": size, "_first": F.lit(True)})
+
+    def _among(self, slabs: set[int]) -> Column:
+        return look_up([slab in slabs for slab in range(self.slabs.count)], SLAB, "boolean")
+
+    def _wanted_slabs(self) -> set[int]:
+        """The slabs that hold a position, or the nearest to it. Some slab of every group is among them."""
+        ends = [list(accumulate(self.slabs.sizes[group.start : group.stop])) for group in self.slabs.groups]
+        counts = constant_array([str(own[-1]) for own in ends], "bigint")
+        evaluated = f"SELECT transform({counts}, n -> {_array_of(self.positions)}) FROM VALUES (0)"
+        [[targets]] = self.values.sparkSession.sql(evaluated).collect()
+        wanted = set()
+        for group, own_ends, own_targets in zip(self.slabs.groups, ends, targets):
+            n = own_ends[-1]
+            existing = [min(max(target or 0, 0), n - 1) for target in own_targets]
+            wanted.update([group[bisect_right(own_ends, target)] for target in existing] if n else group)
+        return wanted
 
 
 def _array_of(positions: Sequence[str | int]) -> str:
     return f"array({', '.join(f'bigint({position})' for position in positions)})"
 
 
-def _value_at(position: str | int) -> str:
-    """SQL for the value at a position if the row of :func:`sorted_slabs` holds it, and else null."""
-    offset = f"(({position}) - _before)"
-    return f"CASE WHEN {offset} >= 0 AND {offset} < _size THEN coalesce(_tied, get(_sorted, int({offset}))) END"
+def _covers(position: str | int) -> str:
+    """SQL for whether a run covers a position."""
+    return f"({position}) >= _before AND ({position}) < _before + _size"
 
 
 def _ratio(share: float) -> Fraction:
@@ -250,6 +256,6 @@ def _ratio(share: float) -> Fraction:
 
 def _between(low: str, high: str, part: str) -> Column:
     """The point that lies the share ``part`` of the way from one value to the next, and never outside them."""
-    blend = f"double({low}) * (1 - {part}) + double({high}) * {part}"
-    clamped = f"if(isnan({blend}), {blend}, least(greatest({blend}, double({low})), double({high})))"
-    return nan_to_null(F.expr(f"if({low} = {high}, double({low}), {clamped})"))
+    low, high = f"double({low})", f"double({high})"
+    blend = f"least(greatest({low} * (1 - {part}) + {high} * {part}, {low}), {high})"
+    return F.expr(f"CASE WHEN {low} = {high} THEN {low} WHEN NOT isnan({low} + {high}) THEN {blend} END")

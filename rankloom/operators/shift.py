@@ -21,11 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite, midpoint
-from rankloom.operators.order import sorted_slabs
 from rankloom.plans.blocks import Blocks, map_batches, map_blocks, seeded_generator
 from rankloom.plans.joins import join_null_safe
-from rankloom.plans.slabs import SLAB, cut_slabs, max_slab_rows, shuffle_partitions
-from rankloom.plans.workspace import checkpoint, materialize
+from rankloom.plans.slabs import SLAB, cut_slabs, is_tied, max_slab_rows, shuffle_partitions
+from rankloom.plans.workspace import checkpoint, materialize, repeatable
 
 _SAMPLE_SIZE = 262_144
 _MIN_SAMPLE_SIZE = 256
@@ -85,8 +84,7 @@ def median_shift(df: DataFrame, col: str, group: str, control: object) -> DataFr
     value = as_double(df, col)
     values = df.select(group, F.when(is_control, -value).otherwise(value).alias("_value")).where(is_finite("_value"))
     [slabs] = cut_slabs(values, [["_value"]], [group], per_task=4)
-    ascending = F.expr("if(_tied IS NULL, _sorted, array(_tied)) AS values")
-    runs = checkpoint(sorted_slabs(slabs.assign(values), [group]).select(group, SLAB, "_size", ascending))
+    runs = checkpoint(_sorted_slabs(slabs.assign(repeatable(values)), group, slabs.tasks))
     extents = runs.select(group, SLAB, "_size", F.expr("values[0] AS least"), F.expr("element_at(values, -1) AS most"))
     control_extents = sorted(extents.where(is_control).drop(group).collect())
     n_control = sum(extent["_size"] for extent in control_extents)
@@ -106,6 +104,17 @@ def median_shift(df: DataFrame, col: str, group: str, control: object) -> DataFr
     return shifts.select(group, "n", F.expr(f"{n_control}L AS n_control"), "median_shift")
 
 
+def _sorted_slabs(placed: DataFrame, group: str, tasks: int) -> DataFrame:
+    """One row per slab with its ``_size`` and its ascending ``values``, of which a tied slab keeps just one."""
+
+    def sort(slabs: Blocks):
+        return slabs.starts, {"_size": slabs.sizes, "values": [np.sort(slabs["_value"][own]) for own in slabs.slices()]}
+
+    slab = [group, SLAB]
+    tied = placed.where(is_tied()).groupBy(*slab).agg(F.expr("count(*)"), F.expr("array(max(_value))"))
+    return map_blocks(placed.where(~is_tied()), slab, sort, "_size long, values array<double>", tasks=tasks).union(tied)
+
+
 def _pair_up(routes: DataFrame, runs: DataFrame, control: DataFrame, group: str, lanes: int, tasks: int) -> DataFrame:
     """One row per routed slab and partner, with the sorted values of both. These are too long to broadcast."""
     each_lane = f"explode(sequence(0, {lanes - 1})) AS lane"

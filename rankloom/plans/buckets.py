@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 EXACT_JSON = """map('timeZone', 'UTC', 'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
                     'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
+# The JVM never compiles a method of more than 8,000 bytes, which some twenty fused steps of a search fill.
+# This 0 is an expression that Spark generates no code for, so a step that includes it starts a new method.
+_CODE_BREAK = "aggregate(array(), 0, (zero, _) -> zero)"
+_STEPS_PER_METHOD = 12
+
 
 def constant_array(items: Iterable[str], kind: str) -> str:
     """SQL for an array of JSON values, which is parsed as one token and folded into one literal."""
@@ -67,6 +72,9 @@ class Buckets:
         df = df.drop(*filter(None, outs))
         searched = df.withColumns({f"_key{depth}": column for depth, column in enumerate(key)})
         steps = [step for depth in range(len(key)) for step in self._search(depth)]
+        if len(key) > 1 or len(steps) > _STEPS_PER_METHOD:
+            for index in range(len(steps) - 1, _STEPS_PER_METHOD // 4, -_STEPS_PER_METHOD):
+                steps[index] = f"{_CODE_BREAK} | {steps[index]}"
         found = ", ".join(f"_bucket{depth} AS {out}" for depth, out in enumerate(outs) if out)
         # Filters are not pushed through a generator. Without it, a filter on the bucket would be
         # rewritten in terms of the key and double in size with every step of the search.

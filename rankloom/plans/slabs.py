@@ -18,7 +18,7 @@ with random expressions first; one that is merely expensive to compute is left t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankloom.plans.buckets import EXACT_JSON, Buckets, Cut, look_up
+from rankloom.plans.buckets import EXACT_JSON, Buckets, Cut, constant_array, look_up
 
 #: Session setting that fixes the rows per slab. By default they follow from the size of the input.
 SLAB_ROWS_SETTING = "spark.rankloom.slabRows"
@@ -112,11 +112,12 @@ class Slabs:
         placed = self.buckets.assign(df, _key_columns(df, self.by, []), [*[None] * (len(self.by) - 1), "_group"])
         return placed.where("(_group & 1) = 0").drop("_group"), placed.where("(_group & 1) = 1").drop("_group")
 
-    def gather(self, df: DataFrame, scatter: Column | None = None) -> DataFrame:
+    def gather(self, df: DataFrame, scatter: Column | None = None, only: Column | None = None) -> DataFrame:
         """Add the slab column and shuffle the rows so that :meth:`window` sees one slab at a time.
 
         Rows of split groups for which ``scatter`` holds, by default those of tied slabs, stay spread
         as widely as the input is. Their results must come from the slab sizes, not from the window.
+        ``only`` is a condition on the slab that rows must meet to be shuffled at all.
         """
         # Pieces are slab numbers or hashes. Only scattered ones are negative, so none of a group's coincide.
         whole = F.shiftrightunsigned(F.xxhash64(*self.by, SLAB), 1)
@@ -127,11 +128,25 @@ class Slabs:
         else:
             # The generator keeps the one piece of a small table from being folded into an unpartitioned window.
             piece = F.explode(F.array(whole))
-        pieces = spread(self.assign(df).withColumn("_piece", piece), ["_piece"], self.tasks)
+        placed = self.assign(df) if only is None else self.assign(df).where(only)
+        pieces = spread(placed.withColumn("_piece", piece), ["_piece"], self.tasks)
         # A sort on one column is a radix sort. It leaves the window's own sort, which has to compare
         # whole rows, so little to do that the two together take as little as half the time.
         return pieces.sortWithinPartitions(self.order[0] if self.groups else "_piece")
 
+    def cut_rows(self, like: DataFrame, tied: Collection[int]) -> DataFrame:
+        """One row ``by…, order…, _slab`` for each of some tied slabs, with the column types of ``like``."""
+        numbers = [slab for group in self.groups for slab in group[1::2]]
+        rows = [(*cut.values, str(slab)) for slab, cut in zip(numbers, self.buckets.cuts) if slab in tied]
+        arrays = map(constant_array, zip(*rows), [*self.buckets.kinds, "int"])
+        parts = (F.expr(f"get({array}, int(id))") for array in arrays)
+        columns = [next(parts).alias(name) for name in self.by]
+        for name in self.order:
+            kind = like.schema[name].dataType
+            fields = [next(parts).alias(part) for part in kind.names] if isinstance(kind, T.StructType) else None
+            columns.append((F.struct(*fields) if fields else next(parts)).alias(name))
+        return like.sparkSession.range(len(rows), numPartitions=1).select(*columns, next(parts).alias(SLAB))
+
     def window(self) -> WindowSpec:
         """An unordered window over each slab or whole group of gathered rows."""
         return Window.partitionBy("_piece", *self.by)

@@ -70,6 +70,13 @@ def test_plans_are_lean(skewed, capsys, operator, shuffles, python):
     assert ("MapInArrow" in plan) == python
 
 
+def test_generated_methods_stay_small_enough_to_be_compiled(spark, capsys):
+    rows = spark.range(60_000).selectExpr("id % 16 AS a", "id % 7 AS b", "sin(id) AS x")
+    with settings(spark, {SLAB_ROWS_SETTING: 20, "spark.sql.adaptive.enabled": False}):
+        rankloom.quantiles(rows, "x", {f"q{index}": index / 7 for index in range(7)}, ["a", "b"]).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_results_survive_the_loss_of_some_shuffle_output(spark, skewed):
     context, environment = spark.sparkContext._jsc.sc(), spark._jvm.org.apache.spark.SparkEnv.get()
     tracker = environment.mapOutputTracker()
