@@ -67,18 +67,20 @@ def map_blocks(
     result: str,
     keep: Sequence[str] | None = None,
     tasks: int | None = None,
+    rows_per_call: int = _ROWS_PER_CALL,
 ) -> DataFrame:
     """Shuffle ``df`` into blocks of equal ``keys`` and apply ``kernel`` to them.
 
     The caller must know that the size of a block is bounded, as that of a slab is. The output has the
     columns ``keep`` (the keys by default) of the rows that the kernel names, and those of the DDL ``result``.
-    ``tasks`` stops Spark from merging partitions that are few bytes but much work.
+    ``tasks`` stops Spark from merging partitions that are few bytes but much work. Blocks are gathered until
+    they have ``rows_per_call`` rows, which should be lowered if the rows are long.
     """
     keep = keys if keep is None else keep
     if not keys:
         df, keys = df.withColumn("_all", F.lit(0)), ["_all"]
     ordered = spread(df, keys, tasks).sortWithinPartitions(*keys)
-    return _apply(ordered, partial(_whole_blocks, keys=keys), kernel, result, keep)
+    return _apply(ordered, partial(_whole_blocks, keys=keys, rows_per_call=rows_per_call), kernel, result, keep)
 
 
 def map_batches(df: DataFrame, kernel: Kernel, result: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -168,10 +170,10 @@ def _single_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Blocks]:
     return (Blocks(pa.Table.from_batches([batch]), np.zeros(1, dtype=np.int64)) for batch in batches if batch.num_rows)
 
 
-def _whole_blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[Blocks]:
+def _whole_blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows_per_call: int) -> Iterator[Blocks]:
     """Regroup sorted batches so that none ends in the middle of a block."""
     held: list[pa.RecordBatch] = []
-    rows, enough = 0, _ROWS_PER_CALL
+    rows, enough = 0, rows_per_call
     for batch in batches:
         held.append(batch)
         rows += batch.num_rows
@@ -183,7 +185,7 @@ def _whole_blocks(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
             yield Blocks(table.slice(0, starts[-1]), starts[:-1])
         unfinished = table.slice(starts[-1])
         held, rows = unfinished.to_batches(), unfinished.num_rows
-        enough = max(_ROWS_PER_CALL, rows + rows // 2)
+        enough = max(rows_per_call, rows + rows // 2)
     if rows:
         table = pa.Table.from_batches(held).combine_chunks()
         yield Blocks(table, _block_starts(table, keys))

@@ -29,14 +29,15 @@ def attach(
     the join shuffles, with the frequent keys of ``rows`` salted. ``reread`` says that the result will
     be read several times, so that a join that had to shuffle is materialized.
 
-    ``how`` is ``left``, ``inner`` or ``left_semi``. Without keys, the table's only row is added to all.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or, with keys, ``left_anti``. Without keys, the table's only
+    row is added to all.
     """
     if not on:
         kept = rows if how == "left" else rows.where(table.exists())
         return kept.withColumns({name: table.select(name).scalar() for name in table.columns})
     if _fits_broadcast(table):
         return join_null_safe(rows, F.broadcast(table), on, how)
-    joined = _join_salted(rows, table, on, how)
+    joined = join_salted(rows, table, on, how)
     return materialize(joined) if reread else joined
 
 
@@ -56,6 +57,19 @@ def keep_keys(rows: DataFrame, keys: DataFrame, reread: bool = False) -> DataFra
     return attach(rows, materialize(distinct), keys.columns, "left_semi", reread)
 
 
+def join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """A shuffle join in which each frequent key of ``rows`` gets as many salts as it fills slabs.
+
+    A row's salt follows from its input partition, so a retried task assigns the same salts.
+    """
+    rows = repeatable(rows)
+    frequent = LargeGroups(rows, on)
+    salted = frequent.with_shares(rows).withColumn("_salt", F.expr("pmod(spark_partition_id(), _shares)"))
+    repeated = frequent.with_shares(table).withColumn("_salt", F.expr("explode(sequence(0, _shares - 1))"))
+    sides = [side.drop("_shares", "_large") for side in (salted, repeated)]
+    return join_null_safe(*sides, [*on, "_salt"], how).drop("_salt")
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null keys match each other, for sides that are not skewed."""
     if not on:
@@ -83,16 +97,3 @@ def _fits_broadcast(table: DataFrame) -> bool:
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
     return size <= int(conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def _join_salted(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Give each frequent key as many salts as it fills slabs, and repeat its table row for each.
-
-    A row's salt follows from its input partition, so a retried task assigns the same salts.
-    """
-    rows = repeatable(rows)
-    frequent = LargeGroups(rows, on)
-    salted = frequent.with_shares(rows).withColumn("_salt", F.expr("pmod(spark_partition_id(), _shares)"))
-    repeated = frequent.with_shares(table).withColumn("_salt", F.expr("explode(sequence(0, _shares - 1))"))
-    sides = [side.drop("_shares", "_large") for side in (salted, repeated)]
-    return join_null_safe(*sides, [*on, "_salt"], how).drop("_salt")
