@@ -33,7 +33,7 @@ class Evolution:
     islands: int = 3
     population: int = 3
     epochs: int = 3
-    children: int = 8
+    children: int = 16
     seed: int = 0
 
 

@@ -19,6 +19,7 @@ from rankloom.sources.paths import escape_glob
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER = "byte_bpe_50k.json"
+TOKEN_RANKS = "byte_bpe_50k.tiktoken"
 
 URL_RULES = (
     urls.Rule("block", "net"),
@@ -76,7 +77,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pieces(docs: DataFrame) -> DataFrame:
     """The documents as pieces of token ids of the standard tokenizer, each with the CRC-32 of its ids."""
-    pieces = tokens.cut_pieces(docs, tokens.tokenizer_file(TOKENIZER), END_OF_DOCUMENT, SEQUENCE_TOKENS)
+    definition, ranks = map(tokens.tokenizer_file, (TOKENIZER, TOKEN_RANKS))
+    pieces = tokens.cut_pieces(docs, definition, END_OF_DOCUMENT, SEQUENCE_TOKENS, ranks)
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "ids")
 
 

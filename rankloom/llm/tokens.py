@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-import json
+import base64
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rankloom.llm.batches import offsets_of, text_bytes, text_slices
 from rankloom.llm.text import or_empty
@@ -27,26 +30,38 @@ _CHUNKS_PER_CALL = 2048
 # The last but one UTF-8 byte of each white space character outside ASCII.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
+# How byte-level tokenizers split a text before they merge its bytes.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# In UTF-8, a gap and a short word of visible ASCII, Latin, Greek or Cyrillic, without the "<" of special tokens.
+_ORDINARY_WORD = r"^[ \n]([!-;=-~]|[\xC3-\xD3][\x80-\xBF]){1,64}$"
+
+_IDS = pa.list_(pa.uint32())
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file in a folder, by default the one that ``TOKENIZER_DIR`` names."""
     return str(Path(folder or os.environ["TOKENIZER_DIR"], name))
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int, ranks_path: str | None = None
+) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for the pieces of every row, with the ids as bytes of ``ID_TYPE``.
 
     A document is its token ids followed by ``end_id``, so an empty one has a single id. One that is longer than
     ``max_tokens`` is cut into pieces of that length, of which the first may be shorter. ``start`` counts the ids
-    before a piece. The tokenizer file is read once and sent to the executors.
+    before a piece. ``ranks_path`` may name the same vocabulary as a ``.tiktoken`` file, which gives the same ids
+    several times faster. The files are read once and sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
+    contents = [Path(path).read_text(encoding="utf-8") for path in (tokenizer_path, ranks_path) if path]
+    files = docs.sparkSession.sparkContext.broadcast(contents)
     schema = result_schema(docs, ["doc_id"], "piece int, start bigint, length bigint, ids binary")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or CachingEncoder(definition.value)
+            encoder = encoder or CachingEncoder(*files.value)
             for rows in (batch[part] for part in text_slices(batch["text"])):
                 ids, offsets = encoder.encode(rows["text"])
                 row, piece, start, length = _layout(np.diff(offsets) + 1, max_tokens)
@@ -61,14 +76,15 @@ class CachingEncoder:
     """Gives the ids that a tokenizer gives, but has it encode each distinct word only once.
 
     A byte-level tokenizer never joins a visible character to white space after it, so texts can be cut there.
-    Any other kind of tokenizer gets whole texts.
+    Any other kind of tokenizer gets whole texts. Given the vocabulary's ``ranks``, tiktoken encodes ordinary words.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, ranks: str | None = None):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _keeps_words_apart(json.loads(definition))
+        self._by_word = _keeps_words_apart(self._tokenizer)
+        self._merger = _RankMerger(ranks) if ranks and self._by_word else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,24 +103,50 @@ class CachingEncoder:
         if self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
         places = pc.index_in(chunks, value_set=self._chunks).fill_null(-1).to_numpy().copy()
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
-        encoded = [self._ids]
-        for some in batched((chunk.decode(errors="replace") for chunk in new.to_numpy(False)), _CHUNKS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], self._ids.type))
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), pa.concat_arrays(encoded)
+        new = np.flatnonzero(places < 0)
+        if self._merger:
+            is_ordinary = pc.match_substring_regex(chunks.take(new), _ORDINARY_WORD).to_numpy(False)
+            ordinary, new = new[is_ordinary], new[~is_ordinary]
+            places[ordinary] = self._learn(chunks.take(ordinary), self._merger.encode)
+        places[new] = self._learn(chunks.take(new), self._encode_each)
         return self._ids.take(places)
 
+    def _learn(self, chunks: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> np.ndarray:
+        """Add chunks to the cache, and return their places in it."""
+        first = len(self._chunks)
+        self._chunks = pa.concat_arrays([self._chunks, chunks])
+        self._ids = pa.concat_arrays([self._ids, encode(chunks)])
+        return np.arange(first, len(self._chunks))
+
+    def _encode_each(self, chunks: pa.Array) -> pa.ListArray:
+        texts = batched((chunk.decode(errors="replace") for chunk in chunks.to_numpy(False)), _CHUNKS_PER_CALL)
+        calls = (self._tokenizer.encode_batch_fast(some, add_special_tokens=False) for some in texts)
+        return pa.array([encoding.ids for encodings in calls for encoding in encodings], _IDS)
+
     def _forget(self) -> None:
-        self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
+        self._chunks, self._ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+
+
+class _RankMerger:
+    """Encodes many ordinary words as one text, and tells their ids apart by the bytes that these stand for."""
+
+    def __init__(self, ranks: str):
+        ids = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ids, special_tokens={})
+        self._sizes = np.zeros(max(ids.values()) + 1, dtype=np.int64)
+        self._sizes[list(ids.values())] = list(map(len, ids))
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        data, offsets = text_bytes(words)
+        ids = np.array(self._encoding.encode_ordinary(data.tobytes().decode()), dtype=np.uint32)
+        return pa.ListArray.from_arrays(np.searchsorted(offsets_of(self._sizes[ids]), offsets), ids)
 
 
-def _keeps_words_apart(config: dict) -> bool:
-    splitter = config.get("pre_tokenizer") or {}
-    byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spanning = any(token["rstrip"] or token["content"].split() != [token["content"]] for token in config["added_tokens"])
-    return byte_level and not (splitter["add_prefix_space"] or config.get("normalizer") or spanning)
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space:
+        return False
+    return splitter.use_regex and all(re.fullmatch(r"<\S*", token.content) and not token.rstrip for token in added)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ _QUANTILE_BITS = 16
 
 
 def fingerprints(docs: DataFrame, samples: int = 64, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and a hexadecimal ``fingerprint`` for every row.
+    """The columns ``keep``, which should be short, and a hexadecimal ``fingerprint`` for every row.
 
     Terms are words, whatever their case and punctuation, and one that occurs n times weighs 1 + ln n. A
     fingerprint depends on its text alone, and all texts without words have the same one. Terms are counted within
