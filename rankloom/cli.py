@@ -41,19 +41,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame | None]:
     """The command's result, and the files or requests that failed if there can be any."""
     if args.command in _STATISTICS:
-        result = materialize(_STATISTICS[args.command](spark, args.path))
+        result = materialize(_STATISTICS[args.command](spark, args.path, pieces=args.pieces))
         return result.orderBy("file"), result.where("status != 'ok'")
     if args.command == "add-noise":
-        result = files.add_noise_to_files(spark, args.path, args.output, args.p, args.m, args.seed)
+        result = files.add_noise_to_files(spark, args.path, args.output, args.p, args.m, args.seed, args.pieces)
         return result, files.failed_files(spark, args.output).read()
     if args.command == "load":
-        result = files.load_files(spark, args.path, args.output, args.layout, args.strict)
+        result = files.load_files(spark, args.path, args.output, args.layout, args.strict, args.pieces)
         return result, result.where("status = 'bad'")
     if args.command == "validate":
-        result = materialize(files.validate_files(spark, args.path, args.layout))
+        result = materialize(files.validate_files(spark, args.path, args.layout, args.pieces))
         return result.orderBy("file"), result.where("n_bad > 0")
     if args.command == "requests":
-        runner = RequestRunner(spark, args.path, spark.read.parquet(args.files), args.output)
+        runner = RequestRunner(spark, args.path, spark.read.parquet(args.files), args.output, args.pieces)
         result = runner.run(spark.read.parquet(args.requests))
         return result.orderBy("request_id"), result.where("status != 'ok'")
     return all_reports()[args.name](spark, args.data_dir), None
@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=purpose, description=purpose)
         if reads_files:
             own.add_argument("path", help="a text file, or a folder of them")
+            own.add_argument("--pieces", action="store_true", help="read the part-* files of a folder as one file")
         if writes:
             own.add_argument("--output", required=True, help="the folder for the job's tables and reports")
         own.add_argument("--save", metavar="PATH", help="also write the whole result as Parquet to this new path")

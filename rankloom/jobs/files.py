@@ -5,13 +5,13 @@ once. A file with a line that is no number has the status ``failed`` and no resu
 the others.
 
 ``manifest`` says which files to report on. It has the column ``file`` and any others, which are passed
-on. By default it lists the files under the path. A listed file of which the path holds no line counts
-as empty, and is ``ok`` with ``n`` 0.
+on. By default it lists the files under the path. A listed file that is not there has the status ``no_file``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,34 +40,41 @@ class BadLineError(ValueError):
     """A strict load met a line that is no number."""
 
 
-def median_of_files(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
+def median_of_files(
+    spark: SparkSession, path: str, manifest: DataFrame | None = None, pieces: bool = False
+) -> DataFrame:
     """The exact median of each list file: ``file, status, bad_lines, n, median``."""
-    return _per_file(spark, path, manifest, parse_list_lines, lambda lines: median(lines, "value", ["file"]), ["n"])
+    return _per_file(spark, path, manifest, pieces, parse_list_lines, partial(median, col="value", by=["file"]), ["n"])
 
 
-def spearman_of_files(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
+def spearman_of_files(
+    spark: SparkSession, path: str, manifest: DataFrame | None = None, pieces: bool = False
+) -> DataFrame:
     """The classic Spearman's rho of each pair file: ``file, status, bad_lines, n, rho``."""
-    return _per_file(spark, path, manifest, parse_pair_lines, lambda lines: spearman(lines, "x", "y", ["file"]), ["n"])
+    rhos = partial(spearman, x="x", y="y", by=["file"])
+    return _per_file(spark, path, manifest, pieces, parse_pair_lines, rhos, ["n"])
 
 
-def kendall_of_files(spark: SparkSession, path: str, manifest: DataFrame | None = None) -> DataFrame:
+def kendall_of_files(
+    spark: SparkSession, path: str, manifest: DataFrame | None = None, pieces: bool = False
+) -> DataFrame:
     """Kendall's tau of each pair file, in the textbook and the legacy form.
 
     Returns ``file, status, bad_lines, n, concordant, discordant, tied_one, tau_a, tau_compat``, where
-    ``tied_one`` counts the pairs that are equal in just one of the two columns.
+    ``tied_one`` counts the pairs that are equal in just one of the two columns. Pair counts are decimals.
     """
     counts = {"concordant": "concordant", "discordant": "discordant", "tied_one": "tied_x + tied_y"}
 
     def taus(lines: DataFrame) -> DataFrame:
-        shown = [F.expr(f"bigint({count}) AS {name}") for name, count in counts.items()]
+        shown = [F.expr(f"{count} AS {name}") for name, count in counts.items()]
         measures = pair_measure("tau_a"), pair_measure("tau_compat")
         return concordance_counts(lines, "x", "y", ["file"]).select("file", "n", *shown, *measures)
 
-    return _per_file(spark, path, manifest, parse_pair_lines, taus, ["n", *counts])
+    return _per_file(spark, path, manifest, pieces, parse_pair_lines, taus, ["n", *counts])
 
 
 def add_noise_to_files(
-    spark: SparkSession, path: str, output: str, p: float, m: float, seed: int | None = None
+    spark: SparkSession, path: str, output: str, p: float, m: float, seed: int | None = None, pieces: bool = False
 ) -> DataFrame:
     """Add noise to list files: ``file, line_no, original, noisy, tag`` for every line of the valid ones.
 
@@ -75,7 +82,7 @@ def add_noise_to_files(
     to the table ``<output>/failed``. A rerun replaces both.
     """
     check_noise_settings(p, m)
-    lines = read_numbered(spark, path, parse_list_lines)
+    lines = read_numbered(spark, path, parse_list_lines, pieces)
     failed = failed_files(spark, output).replace(_line_counts(lines.where("status = 'bad'"), "file"))
     valid = attach(lines, failed, ["file"]).where("n_bad IS NULL").withColumns({"p": F.lit(p), "m": F.lit(m)})
     noisy = with_line_noise(valid, "file", fresh_seed() if seed is None else seed)
@@ -105,14 +112,16 @@ def write_reports(noisy: DataFrame, report: str, path: str) -> None:
     write_lines(noisy, F.expr(text), report, ["line_no"], path)
 
 
-def load_files(spark: SparkSession, path: str, output: str, layout: str, strict: bool = False) -> DataFrame:
+def load_files(
+    spark: SparkSession, path: str, output: str, layout: str, strict: bool = False, pieces: bool = False
+) -> DataFrame:
     """Load files of the layout ``list`` or ``pairs`` into a typed table, and return every parsed line.
 
     Readable lines go to the table ``<output>/values`` and bad ones, with their text, to
     ``<output>/quarantine``. A rerun replaces both. With ``strict``, a bad line raises
     :class:`BadLineError` before anything is written.
     """
-    lines = read_numbered(spark, path, _parser(layout))
+    lines = read_numbered(spark, path, _parser(layout), pieces)
     bad = lines.where("status = 'bad'").select("file", "line_no", "raw_line")
     first = bad.orderBy("file", "line_no").first() if strict else None
     if first:
@@ -124,10 +133,10 @@ def load_files(spark: SparkSession, path: str, output: str, layout: str, strict:
     return typed
 
 
-def validate_files(spark: SparkSession, path: str, layout: str) -> DataFrame:
+def validate_files(spark: SparkSession, path: str, layout: str, pieces: bool = False) -> DataFrame:
     """Check files of one layout before any job runs on them. Returns what :func:`count_lines` does."""
-    lines = read_numbered(spark, path, _parser(layout))
-    return count_lines(list_files(spark, path).withColumn("layout", F.lit(layout)), {layout: lines}, "file")
+    lines = read_numbered(spark, path, _parser(layout), pieces)
+    return count_lines(list_files(spark, path, pieces).withColumn("layout", F.lit(layout)), {layout: lines}, "file")
 
 
 def count_lines(files: DataFrame, lines: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -162,15 +171,18 @@ def _per_file(
     spark: SparkSession,
     path: str,
     manifest: DataFrame | None,
+    pieces: bool,
     parse: Parser,
     statistic: Callable[[DataFrame], DataFrame],
     counts: Sequence[str],
 ) -> DataFrame:
     """Apply a statistic to the valid files. Its columns ``counts`` are 0, not null, for an empty one."""
-    lines = materialize(parse(read_lines(spark, path)).drop("raw_line"))
+    lines = materialize(parse(read_lines(spark, path, pieces)).drop("raw_line"))
     faults = lines.where("status = 'bad'").groupBy("file").agg(F.expr("count(*) AS bad_lines"))
     results = statistic(lines.where("status = 'ok'"))
-    files = list_files(spark, path) if manifest is None else manifest
+    listed = list_files(spark, path, pieces).withColumn("_listed", F.lit(True))
+    files = listed if manifest is None else manifest.join(listed, "file", "left")
     joined = files.join(faults, "file", "left").join(results, "file", "left").fillna(0, ["bad_lines", *counts])
-    figures = [F.expr(f"if(bad_lines = 0, {name}, NULL) AS {name}") for name in results.columns if name != "file"]
-    return joined.select(*files.columns, F.expr("if(bad_lines = 0, 'ok', 'failed') AS status"), "bad_lines", *figures)
+    status = F.expr("CASE WHEN _listed IS NULL THEN 'no_file' WHEN bad_lines > 0 THEN 'failed' ELSE 'ok' END")
+    figures = [F.when(status == "ok", F.col(name)).alias(name) for name in results.columns if name != "file"]
+    return joined.select(*(["file"] if manifest is None else manifest.columns), status.alias("status"), "bad_lines", *figures)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.draws import fresh_seed, valid_noise_settings
 from rankloom.functions.parsing import parse_number
-from rankloom.jobs.files import with_line_noise, write_reports
+from rankloom.jobs.files import PARSERS, with_line_noise, write_reports
 from rankloom.operators.kendall import kendall
 from rankloom.operators.order import median
 from rankloom.operators.spearman import spearman
-from rankloom.plans.joins import attach, keep_keys, union_all
+from rankloom.plans.joins import attach, union_all
 from rankloom.plans.workspace import materialize
 from rankloom.sources.stored import BatchFolder, StoredTable
-from rankloom.sources.text import parse_list_lines, parse_pair_lines, read_lines, read_numbered
+from rankloom.sources.text import list_files, read_lines, read_numbered, unreadable_file
 
 #: The layout of the file that each job reads.
 LAYOUTS = {"median": "list", "add_noise": "list", "spearman": "pairs", "kendall": "pairs"}
@@ -31,38 +33,40 @@ class RequestRunner:
     """Runs requests on the text files under ``path`` and records their outcomes under ``output``.
 
     ``files`` is the catalogue ``file_id, file, layout``, with names as :mod:`rankloom.sources.text` gives
-    them; a listed file of which the path holds no line counts as empty. All requests for one job run
-    together, and a file is read once however many ask for it.
+    them under the option ``pieces``. All requests for one job run together. A file is read once however
+    many ask for it, and not at all if none does.
 
     Outcomes are recorded in three steps: the invalid requests, those on list files and those on pair
     files. A run skips every request that has an outcome, so a rerun picks up where a stop left off.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files: DataFrame, output: str):
+    def __init__(self, spark: SparkSession, path: str, files: DataFrame, output: str, pieces: bool = False):
         self.spark = spark
         self.path = path
         self.files = files
+        self.pieces = pieces
         self.outcomes = StoredTable(spark, f"{output}/outcomes", _OUTCOMES)
         self.reports = BatchFolder(spark, f"{output}/reports")
 
     def run(self, requests: DataFrame) -> DataFrame:
         """Run the requests ``request_id, job_name, file_id, args`` and return all recorded outcomes.
 
-        ``status`` is the first that applies of ``unknown_job``, ``no_file`` (none of the job's layout),
-        ``bad_arguments``, ``failed`` (the file has a line that is no number) and ``ok``. Only ``ok`` comes
-        with ``n`` and a ``result``: the median, the classic rho or the legacy tau. A noise request takes
-        ``p`` and ``m`` as its arguments, and has a report in place of a result.
+        ``status`` is the first that applies of ``unknown_job``, ``no_file`` (none of the job's layout is
+        catalogued and stored), ``bad_arguments``, ``failed`` (the file is unreadable or has a line that is no
+        number) and ``ok``. Only ``ok`` comes with ``n`` and a ``result``: the median, the classic rho or the
+        legacy tau. A noise request takes ``p`` and ``m`` as its arguments, and has a report in place of a result.
         """
         unanswered = requests.dropDuplicates(["request_id"]).join(self.outcomes.read(), "request_id", "left_anti")
         pending = materialize(self._validate(unanswered))
-        jobs = {job for (job,) in pending.selectExpr("if(status IS NULL, job_name, NULL)").distinct().collect()}
-        if None in jobs:
+        by_job = pending.groupBy(F.expr("if(status IS NULL, job_name, NULL)")).agg(F.collect_set("file"))
+        wanted = {job: set(names) for job, names in by_job.collect()}
+        if None in wanted:
             rejected = pending.where("status IS NOT NULL")
             self.outcomes.append(None, rejected.selectExpr("*", "bigint(NULL) AS n", "double(NULL) AS result"))
-        for layout in sorted({LAYOUTS[job] for job in jobs if job}):
+        for layout in sorted({LAYOUTS[job] for job in wanted if job}):
             valid = pending.where(f"status IS NULL AND layout = '{layout}'").drop("status")
-            own = sorted(job for job in jobs if LAYOUTS.get(job) == layout)
-            self.outcomes.append(None, self._run_jobs(own, valid, self._parse(layout, valid, "add_noise" in own)))
+            own = {job: names for job, names in wanted.items() if LAYOUTS.get(job) == layout}
+            self.outcomes.append(None, self._run_jobs(layout, own, valid))
         return self.outcomes.read()
 
     def _validate(self, requests: DataFrame) -> DataFrame:
@@ -76,35 +80,40 @@ class RequestRunner:
             .when(F.expr("job_name = 'add_noise'") & ~valid_noise_settings(F.col("p"), F.col("m")), "bad_arguments")
         )
         described = requests.withColumns({"layout": layout, **settings})
-        located = described.join(self.files.select("file_id", "layout", "file"), ["file_id", "layout"], "left")
+        stored = self.files.select("file_id", "layout", "file").join(list_files(self.spark, self.path, self.pieces), "file")
+        located = described.join(stored, ["file_id", "layout"], "left")
         return located.select("request_id", "job_name", "layout", "file", "p", "m", status.alias("status"))
 
-    def _parse(self, layout: str, requests: DataFrame, numbered: bool) -> DataFrame:
-        """The parsed lines of just the files that the requests name."""
-
-        def parse(lines: DataFrame) -> DataFrame:
-            wanted = keep_keys(lines, requests.select("file"))
-            return parse_list_lines(wanted) if layout == "list" else parse_pair_lines(wanted)
-
-        if numbered:
-            return read_numbered(self.spark, self.path, parse)
-        return materialize(parse(read_lines(self.spark, self.path)))
-
-    def _run_jobs(self, jobs: list[str], requests: DataFrame, lines: DataFrame) -> DataFrame:
-        """The outcomes of valid requests that all read the same layout."""
-        counts = lines.groupBy("file").agg(F.expr("count(*) AS lines"), F.expr("bool_or(status = 'bad') AS failed"))
-        checked = materialize(requests.join(counts, "file", "left").fillna({"lines": 0, "failed": False}))
-        outcomes = [checked.where("failed").selectExpr("request_id", "'failed' AS status")]
-        for job in jobs:
-            runnable = checked.where(f"job_name = '{job}' AND NOT failed")
+    def _parse(self, layout: str, names: set[str], numbered: bool) -> tuple[DataFrame, set[str]]:
+        """The parsed lines of the named files, and the names of those that could be read to their end."""
+        parse = PARSERS[layout]
+        while True:
+            try:
+                if numbered:
+                    return read_numbered(self.spark, self.path, parse, self.pieces, names), names
+                return materialize(parse(read_lines(self.spark, self.path, self.pieces, names))), names
+            except (Py4JJavaError, PySparkException) as error:
+                unreadable = unreadable_file(self.spark, self.path, error, self.pieces)
+                if unreadable not in names:
+                    raise
+                names = names - {unreadable}
+
+    def _run_jobs(self, layout: str, wanted: dict[str, set[str]], requests: DataFrame) -> DataFrame:
+        """The outcomes of the valid requests of one layout. ``wanted`` names the files of each of their jobs."""
+        lines, readable = self._parse(layout, set().union(*wanted.values()), "add_noise" in wanted)
+        valid = readable - {name for (name,) in lines.where("status = 'bad'").select("file").distinct().collect()}
+        results = []
+        for job, names in wanted.items():
+            own = lines.where(F.col("file").isin(names & valid))
             if job == "add_noise":
-                self._write_noise_reports(runnable, lines)
-                done = runnable.selectExpr("request_id", "lines AS n", "double(NULL) AS result")
+                self._write_noise_reports(requests.where(F.col("file").isin(valid) & (F.col("job_name") == job)), own)
+                result = own.groupBy("file").agg(F.count("*"), F.expr("double(NULL)"))
             else:
-                usable = keep_keys(lines.where("status = 'ok'"), runnable.select("file"))
-                done = runnable.join(_STATISTICS[job](usable).toDF("file", "n", "result"), "file", "left")
-            outcomes.append(done.selectExpr("request_id", "'ok' AS status", "coalesce(n, 0) AS n", "result"))
-        return union_all(outcomes)
+                result = _STATISTICS[job](own.where("status = 'ok'"))
+            results.append(result.toDF("file", "n", "result").withColumn("job_name", F.lit(job)))
+        status = F.when(F.col("file").isin(valid), "ok").otherwise("failed")
+        answered = requests.join(union_all(results), ["job_name", "file"], "left").withColumn("status", status)
+        return answered.withColumn("n", F.expr("if(status = 'ok', coalesce(n, 0), NULL)"))
 
     def _write_noise_reports(self, requests: DataFrame, lines: DataFrame) -> None:
         """Name the batch after its requests, so that a stop before their outcomes writes no second one."""

@@ -38,3 +38,8 @@ def with_quantity(spark: SparkSession, data_dir: str, readings: DataFrame, rerea
     """Add the ``quantity_id`` of each reading's series, null if there is none."""
     quantities = read_table(spark, data_dir, "series_info").select("series_id", "quantity_id")
     return attach(readings, quantities, ["series_id"], reread=reread)
+
+
+def as_bigints(result: DataFrame, *counts: str) -> DataFrame:
+    """Narrow exact pair counts to the 64-bit integers that reports show. One that does not fit is an error."""
+    return result.withColumns({name: F.col(name).cast("bigint") for name in counts})

@@ -5,7 +5,10 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# What writers leave beside their data: commit markers, unfinished attempts and checksums.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_\w+|\..+\.crc")
 
 
 def _open(spark: SparkSession, path: str):
@@ -38,6 +41,33 @@ def parent_uri(spark: SparkSession, path: str) -> str:
     return parent.toUri().toString().rstrip("/") + "/"
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    system, location = _open(spark, pattern)
+    return [found.getPath().toString() for found in system.globStatus(location) or []]
+
+
+def refuse_hidden(spark: SparkSession, path: str) -> None:
+    """Refuse an input with names that begin with ``_`` or ``.``, which Spark's readers would skip in silence."""
+    system, location = _open(spark, path)
+    hidden = [path] if location.getName().startswith(("_", ".")) and system.isFile(location) else []
+    level = escape_glob(path)
+    while not hidden and system.globStatus(_open(spark, f"{level}/*")[1]):
+        found = glob_paths(spark, f"{level}/[_.]*")
+        hidden = [name for name in found if not _BOOKKEEPING.fullmatch(name.rpartition("/")[2])]
+        level += "/*"
+    if hidden:
+        raise ValueError(f"Spark cannot read a name that begins with '_' or '.'; rename {', '.join(hidden[:10])}")
+
+
+def input_uris(scan: DataFrame) -> DataFrame:
+    """The column ``file`` of the URIs that a scan reads, spelt as in its metadata. The list stays in the JVM."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listed, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).selectExpr("regexp_replace(value, '^([^:]+):///', '$1:/') AS file")
+
+
 def subfolders_holding(spark: SparkSession, path: str, pattern: str, file_name: str) -> list[str]:
     """The sorted names of the folders under ``path`` that match a glob pattern and hold the named file."""
     system, files = _open(spark, f"{escape_glob(path)}/{pattern}/{file_name}")

@@ -3,9 +3,11 @@
 * ``list``: one number per line.
 * ``pairs``: ``x``, a tab and ``y`` on each line.
 
-A path may be a file or a folder tree. A large file may be stored as Spark stores text: as a folder of
-``part-*`` pieces in the order of their names. Files are named by their path from the last folder of
-the given path on, such as ``incoming/field/a.txt`` for the path ``/data/incoming``.
+A path may be a file or a folder tree. Files are named by their path from the last folder of the given
+path on, such as ``incoming/field/a.txt`` for the path ``/data/incoming``. With the option ``pieces``, the
+``part-*`` files of a folder are read as one file of the folder's name, in the order of their names, which
+is how Spark stores a large text. A name that begins with ``_`` or ``.`` cannot be read and is refused,
+unless it is a commit marker or a checksum.
 
 Parsing gives every line a ``status``: ``ok``, ``missing`` if it holds NaN, ``bad`` if it holds something
 that is no number, or ``dropped`` for a line of a pair file without exactly two fields.
@@ -13,9 +15,10 @@ that is no number, or ``dropped`` for a line of a pair file without exactly two
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +26,7 @@ from rankloom.functions.parsing import parse_number, tab_fields
 from rankloom.functions.values import nan_to_null
 from rankloom.plans.joins import attach
 from rankloom.plans.workspace import materialize
-from rankloom.sources.paths import escape_glob, parent_uri, require_existing
+from rankloom.sources.paths import escape_glob, input_uris, parent_uri, refuse_hidden, require_existing
 from rankloom.sources.tables import STREAM_OPTIONS
 
 Parser = Callable[[DataFrame], DataFrame]
@@ -46,31 +49,37 @@ def read_pairs(spark: SparkSession, path: str, on_bad_number: str = "fail") -> D
     return _usable(parse_pair_lines(read_lines(spark, path)), on_bad_number).select("x", "y")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of all files under a path that must exist: ``file, raw_line``."""
-    return _with_file_names(_scan(spark, path).selectExpr(*_LINE), path)
+def read_lines(spark: SparkSession, path: str, pieces: bool = False, only: Collection[str] | None = None) -> DataFrame:
+    """``file, raw_line`` for all files under a path that must exist. With ``only``, no others are opened."""
+    return _with_file_names(_scan(spark, path, only).selectExpr(*_LINE), path, pieces)
 
 
-def stream_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`read_lines`, as a stream of the files and pieces that arrive in a folder."""
+def stream_lines(spark: SparkSession, path: str, pieces: bool = False) -> DataFrame:
+    """Like :func:`read_lines`, as a stream of the files and pieces that arrive in a folder.
+
+    Hidden names are refused at every start. While the stream runs, they count as files still being written.
+    """
     require_existing(spark, path)
+    refuse_hidden(spark, path)
     text = spark.readStream.options(**_READ_OPTIONS, **STREAM_OPTIONS).text(escape_glob(path))
-    return _with_file_names(text.selectExpr(*_LINE), path)
+    return _with_file_names(text.selectExpr(*_LINE), path, pieces)
 
 
-def read_numbered(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
-    """Parse the files under a path, and give each line its ``line_no`` within its file, from 1.
+def read_numbered(
+    spark: SparkSession, path: str, parse: Parser, pieces: bool = False, only: Collection[str] | None = None
+) -> DataFrame:
+    """Parse the lines of :func:`read_lines`, and give each its ``line_no`` within its file, from 1.
 
     The lines are not sorted or shuffled for this. Each task numbers the block of a file that it reads,
     and the table of block sizes, which has one row per block, says where each block starts.
     """
-    lines = _scan(spark, path).selectExpr(
+    lines = _scan(spark, path, only).selectExpr(
         *_LINE,
         "_metadata.file_name AS _piece",
         "_metadata.file_block_start AS _block",
         "monotonically_increasing_id() AS _serial",
     )
-    parsed = materialize(parse(_with_file_names(lines, path)))
+    parsed = materialize(parse(_with_file_names(lines, path, pieces)))
     block = ["file", "_piece", "_block"]
     in_file_order = Window.partitionBy("file").orderBy(_with_padded_numbers("_piece"), "_piece", "_block")
     shifts = (
@@ -82,11 +91,18 @@ def read_numbered(spark: SparkSession, path: str, parse: Parser) -> DataFrame:
     return numbered.drop("_piece", "_block", "_serial", "_shift")
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
-    """The column ``file`` of all files under a path, including empty ones, which have no lines."""
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(_scan(spark, path).inputFiles(), pa.string())}))
-    # Unlike a line's metadata, this list spells out the empty authority of a local path.
-    return _with_file_names(uris.select(F.regexp_replace("uri", "^([^:]+):///", "$1:/").alias("file")), path).distinct()
+def list_files(spark: SparkSession, path: str, pieces: bool = False) -> DataFrame:
+    """The column ``file`` of all readable files under a path, including empty ones, which have no lines."""
+    require_existing(spark, path)
+    return _with_file_names(input_uris(_read_text(spark, [path])), path, pieces).distinct()
+
+
+def unreadable_file(spark: SparkSession, path: str, error: Exception, pieces: bool = False) -> str | None:
+    """The name of the file under a path that a failed job could not read, or None if it failed otherwise."""
+    found = re.search(rf"FAILED_READ_FILE.*?({re.escape(parent_uri(spark, path))}\S+)\.\s", str(error).replace(":///", ":/"))
+    if not found:
+        return None
+    return _with_file_names(spark.range(1).select(F.lit(found[1]).alias("file")), path, pieces).first().file
 
 
 def parse_list_lines(lines: DataFrame) -> DataFrame:
@@ -129,18 +145,27 @@ def write_lines(
     ordered.select(file, text.alias("text")).write.option("maxRecordsPerFile", piece_lines).partitionBy(file).text(path)
 
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
+def _scan(spark: SparkSession, path: str, only: Collection[str] | None) -> DataFrame:
     require_existing(spark, path)
-    return spark.read.options(**_READ_OPTIONS).text(escape_glob(path))
+    if only is None:
+        refuse_hidden(spark, path)
+        return _read_text(spark, [path])
+    parent = unquote(parent_uri(spark, path))
+    return _read_text(spark, [parent + name for name in sorted(only)])
+
+
+def _read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.options(**_READ_OPTIONS).text([escape_glob(path) for path in paths])
 
 
-def _with_file_names(df: DataFrame, path: str) -> DataFrame:
+def _with_file_names(df: DataFrame, path: str, pieces: bool) -> DataFrame:
     """Turn the URIs in the column ``file`` into the names of the files that they are, or are pieces of."""
     start = len(parent_uri(df.sparkSession, path).encode()) + 1
     last = "substring_index(file, '/', -1)"
+    is_piece = f"{pieces} AND startswith({last}, 'part-') AND file != {last}"
     for step in (
         f"string(substr(binary(file), {start}))",
-        f"if(startswith({last}, 'part-') AND file != {last}, left(file, length(file) - length({last}) - 1), file)",
+        f"if({is_piece}, left(file, length(file) - length({last}) - 1), file)",
         "if(contains(file, '%'), url_decode(replace(file, '+', '%2B')), file)",
     ):
         df = df.withColumn("file", F.expr(step))

@@ -14,6 +14,7 @@ from rankloom.jobs import files
 from rankloom.jobs.requests import RequestRunner
 from rankloom.sources.stored import BatchFolder, StoredTable
 from rankloom.sources.tables import SCHEMAS
+from rankloom.sources.text import stream_lines
 from tests import brute_force as brute
 from tests.support import assert_rows, settings, stop_at_write
 
@@ -76,13 +77,46 @@ def test_median_of_plain_empty_packed_and_pieced_files(spark, incoming):
         ("in/packed.gz", "ok", 0, 1, 5.0),
         ("in/long", "ok", 0, 3, 3.0),
     ]
+    assert_rows(files.median_of_files(spark, path, pieces=True), expected)
+
+
+def test_names_like_pieces_are_files_of_their_own_and_absent_files_are_not_ok(spark, incoming):
+    path = incoming({"part-prices.txt": "1\n2\n3\n", "part-weights.txt": "100\n300\n", "_SUCCESS": "", ".old.crc": ""})
+    expected = [("in/part-prices.txt", "ok", 0, 3, 2.0), ("in/part-weights.txt", "ok", 0, 2, 200.0)]
     assert_rows(files.median_of_files(spark, path), expected)
+    manifest = spark.createDataFrame([("in/part-prices.txt",), ("in/lost.txt",)], ["file"])
+    assert_rows(files.median_of_files(spark, path, manifest), [expected[0], ("in/lost.txt", "no_file", 0, None, None)])
+
+
+@pytest.mark.parametrize("name", ["_march.txt", "2024/q1/.march.txt", "_march/a.txt"])
+def test_hidden_names_are_refused_and_not_skipped(spark, incoming, name):
+    path = incoming({name: "1\n", "plain.txt": "2\n"})
+    for job in (read_numbers, files.median_of_files, stream_lines):
+        with pytest.raises(ValueError, match="rename .*march"):
+            job(spark, path)
+    if name.endswith("march.txt"):
+        with pytest.raises(ValueError, match="rename .*march"):
+            read_numbers(spark, f"{path}/{name}")
+
+
+def test_an_unreadable_or_absent_file_fails_only_its_own_requests(spark, incoming, output):
+    path = incoming({"good 100%": "1\n2\n4\n", "empty": "", "_hidden": "1\n"})
+    for name in ("broken é.gz", "unasked.gz", "pairs.gz"):
+        Path(path, name).write_bytes(gzip.compress(b"1\n" * 5000)[:-12])
+    names = ["good 100%", "empty", "broken é.gz", "absent", "_hidden"]
+    known = [*((index, f"in/{name}", "list") for index, name in enumerate(names)), (5, "in/pairs.gz", "pairs")]
+    calls = [*(("median", index, []) for index in range(5)), ("kendall", 5, []), ("add_noise", 0, ["0.5", "1"])]
+    requests = spark.createDataFrame([(index, *call) for index, call in enumerate(calls)], SCHEMAS["run_requests"])
+    runner = RequestRunner(spark, path, spark.createDataFrame(known, ["file_id", "file", "layout"]), output)
+    failures = [(status, None, None) for status in ("failed", "no_file", "no_file", "failed")]
+    outcomes = [("ok", 3, 2.0), ("ok", 0, None), *failures, ("ok", 3, None)]
+    assert_rows(runner.run(requests), [(index, *outcome) for index, outcome in enumerate(outcomes)])
 
 
 def test_lines_are_numbered_across_pieces_and_blocks(spark, incoming, output):
     pieces = {f"long/part-{piece}": "".join(f"{piece * 200 + line}\n" for line in range(1, 201)) for piece in range(11)}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 400}):
-        loaded = files.load_files(spark, incoming(pieces), output, "list")
+        loaded = files.load_files(spark, incoming(pieces), output, "list", pieces=True)
     assert_rows(loaded, [("in/long", line, "ok", line) for line in range(1, 2201)])
 
 
