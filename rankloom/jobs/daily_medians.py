@@ -11,39 +11,67 @@ from rankloom.functions.calendar import utc_day, utc_month, utc_month_bounds
 from rankloom.functions.values import is_finite
 from rankloom.jobs.maintained import MaintainedStatistic
 from rankloom.operators.order import median
+from rankloom.plans.joins import join_null_safe
 from rankloom.sources.stored import KeyedTable, StoredTable
 
 _KEY = ["series_id", "observed_on"]
+_VALUES = "reading_id bigint, series_id bigint, observed_on date, value double, load date"
 
 
 class DailyMedians:
     """The tables ``<output>/values`` and ``<output>/medians``.
 
     A load holds the readings received in one UTC month. It revises the days that its late readings
-    belong to, and ``last_load`` records the latest load that added to a day.
+    belong to, and ``last_load`` records the latest load that added to a day. A month may be loaded again
+    once it has more readings; those that it had before count only once.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self.values = StoredTable(spark, f"{output}/values", "series_id bigint, observed_on date, value double")
+        self.values = StoredTable(spark, f"{output}/values", _VALUES)
         schema = "series_id bigint, observed_on date, n bigint, median double, last_load date"
         self.medians = KeyedTable(spark, f"{output}/medians", schema, _KEY)
 
     def catch_up(self, readings: DataFrame) -> DataFrame:
-        """Take in, oldest first, the months of ``readings`` that are not yet finished; return the medians."""
-        for (month,) in sorted(readings.select(utc_month("received_at")).distinct().dropna().collect()):
-            self.load(month, readings)
+        """Take in, oldest first, each month of ``readings`` that was not loaded just so before; return the medians."""
+        for batch in self.values.batches():
+            if not self.medians.has(batch.name):
+                self._take(batch.name, self.values.read().limit(0))
+        digest = F.expr("concat(count(*), '-', sum(cast(shiftrightunsigned(xxhash64(reading_id), 1) AS decimal(28))))")
+        months = readings.where("received_at IS NOT NULL").groupBy(utc_month("received_at")).agg(digest)
+        for month, content in sorted(months.collect()):
+            if not self.medians.has(name := f"{month:%Y-%m}-{content}"):
+                self._take(name, self._new_values(month, readings))
         return self.medians.read()
 
     def load(self, month: date, readings: DataFrame) -> None:
-        """Take in the readings received in a month that is over. Repeating a load changes nothing."""
-        month = month.replace(day=1)
-        start, end = utc_month_bounds(month)
-        received = (F.col("received_at") >= start) & (F.col("received_at") < end)
-        usable = readings.where(received & is_finite("value") & F.isnotnull("observed_at"))
-        # Copies of a reading share its time of first arrival, so they are all in the same load.
-        values = usable.withColumn("observed_on", utc_day("observed_at")).dropDuplicates(["reading_id"])
+        """Take in the readings received in one month. Repeating a load changes nothing."""
+        self.catch_up(_received_in(month.replace(day=1), readings))
 
+    def _new_values(self, month: date, readings: DataFrame) -> DataFrame:
+        usable = _received_in(month, readings).where(is_finite("value") & F.isnotnull("observed_at"))
+        values = usable.withColumns({"observed_on": utc_day("observed_at"), "load": F.lit(month)})
+        # Copies of a reading share its time of first arrival, so they are all in loads of the same month.
+        if month in self._months():
+            values = values.join(self.values.read().where(F.col("load") == month), "reading_id", "left_anti")
+        return values.dropDuplicates(["reading_id"])
+
+    def _take(self, name: str, values: DataFrame) -> None:
         def medians(rows: DataFrame) -> DataFrame:
-            return median(rows, "value", _KEY).withColumn("last_load", F.lit(month))
+            days = median(rows, "value", _KEY)
+            if _month_of(name) == max(self._months()):
+                return days.withColumn("last_load", F.lit(_month_of(name)))
+            return join_null_safe(days, rows.groupBy(*_KEY).agg(F.max("load").alias("last_load")), _KEY)
+
+        MaintainedStatistic(self.values, self.medians, medians, period="observed_on").add(name, values)
+
+    def _months(self) -> set[date]:
+        return {_month_of(batch.name) for batch in self.values.batches()}
+
+
+def _month_of(batch: str) -> date:
+    return date.fromisoformat(f"{batch[:7]}-01")
+
 
-        MaintainedStatistic(self.values, self.medians, medians, period="observed_on").add(f"{month:%Y-%m}", values)
+def _received_in(month: date, readings: DataFrame) -> DataFrame:
+    start, end = utc_month_bounds(month)
+    return readings.where((F.col("received_at") >= start) & (F.col("received_at") < end))

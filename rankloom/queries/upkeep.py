@@ -15,7 +15,7 @@ from rankloom.jobs.daily_medians import DailyMedians
 from rankloom.jobs.files import count_lines
 from rankloom.plans.workspace import scratch_folder
 from rankloom.queries import plain_sql as sql
-from rankloom.queries.inputs import NOISE_M, NOISE_P, NOISE_SEED
+from rankloom.queries.inputs import NOISE_M, NOISE_P, NOISE_SEED, as_bigints
 from rankloom.sources.tables import read_table, stream_table
 from rankloom.sources.text import parse_list_lines, parse_pair_lines
 from rankloom.streaming.alerts import OutlierAlertStream
@@ -110,7 +110,7 @@ def stream_kendall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's exact pair counts and Kendall's tau after all observations have streamed in."""
     job = KendallStream(spark, scratch_folder(spark, "kendall"))
     run_available(job.writer(stream_table(spark, data_dir, "observations")))
-    return job.read()
+    return as_bigints(job.read(), "concordant", "discordant")
 
 
 STREAM_KENDALL_SQL = f"""

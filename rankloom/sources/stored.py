@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankloom.plans.joins import join_null_safe, keep_keys, union_all
-from rankloom.sources.paths import escape_glob, subfolders_holding
+from rankloom.sources.paths import escape_glob, glob_paths, subfolders_holding
 
 _FOLDER = re.compile(r"(?P<number>\d+)\.(?P<kind>full|part)\.(?P<name>[\w-]+)\.[0-9a-f]+")
 
@@ -101,9 +101,13 @@ class StoredTable(BatchFolder):
         """Make these rows the whole table, and return them as stored."""
         return self.append(None, rows, full=True)
 
-    def read(self, without: str | None = None) -> DataFrame:
-        """The table's rows, less those of the batch named ``without``."""
-        return _read(self.spark, [batch for batch in self.current() if batch.name != without], self.schema)
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return _read(self.spark, self.current(), self.schema)
+
+    def beside(self, name: str) -> DataFrame:
+        """The rows of all batches but the named one."""
+        return _read(self.spark, [batch for batch in self.current() if batch.name != name], self.schema)
 
     def unseen(self, rows: DataFrame, identity: Sequence[str], period: str | None = None) -> DataFrame:
         """One of the rows for each ``identity`` that the table does not hold yet.
@@ -118,6 +122,68 @@ class StoredTable(BatchFolder):
         return distinct.join(stored, list(identity), "left_anti")
 
 
+class BucketedTable(BatchFolder):
+    """An append-only Parquet table that keeps the rows of a key in one bucket, and compacts itself.
+
+    Each batch has a folder per bucket. Every eighth batch also takes in the rows of the seven before it, every
+    64th those of the 63 before it, and so on. So both the batches that a reader opens and the times that a row is
+    written grow only with the logarithm of the number of batches. ``buckets`` must stay the same for a table's life.
+    """
+
+    MERGED = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int = 16):
+        super().__init__(spark, path)
+        self._stored = T.DataType.fromDDL(f"{schema}, _batch bigint")
+        self._bucket = F.pmod(F.xxhash64(*key), buckets)
+
+    def current(self) -> list[Batch]:
+        """The batches that no later one has taken in."""
+        return self._covering(0, len(self.batches()))
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add a batch unless it is there already, and return its own rows as stored."""
+
+        def write(new: Batch) -> None:
+            own = rows.withColumn("_batch", F.lit(new.number)).select(self._stored.names)
+            merged = self._read(self._covering(new.number + 1 - self._span(new.number), new.number)).union(own)
+            placed = merged.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+            placed.write.partitionBy("bucket").parquet(new.path)
+
+        batch = self.write_once(name, write)
+        return self._read([batch]).where(F.col("_batch") == batch.number).drop("_batch")
+
+    def read(self) -> DataFrame:
+        """The table's rows."""
+        return self._read(self.current()).drop("_batch")
+
+    def beside(self, name: str) -> DataFrame:
+        """The rows of other batches that share a bucket with a row of the named one. No other bucket is opened."""
+        [batch] = [batch for batch in self.batches() if batch.name == name]
+        is_own = F.col("_batch") == batch.number
+        touched = self._read([batch]).where(is_own).select(self._bucket).distinct().collect()
+        among = f"{{{','.join(str(bucket) for (bucket,) in touched)}}}"
+        return self._read(self.current(), among).where(~is_own).drop("_batch")
+
+    def _span(self, number: int) -> int:
+        """Of how many batches, ending with itself, a batch holds the rows."""
+        span = 1
+        while (number + 1) % (span * self.MERGED) == 0:
+            span *= self.MERGED
+        return span
+
+    def _covering(self, start: int, stop: int) -> list[Batch]:
+        """The batches that between them hold the rows of those numbered from ``start`` to before ``stop``."""
+        if stop <= start:
+            return []
+        return [*self._covering(start, stop - self._span(stop - 1)), self.batches()[stop - 1]]
+
+    def _read(self, batches: Sequence[Batch], buckets: str = "*") -> DataFrame:
+        patterns = [f"{escape_glob(batch.path)}/bucket={buckets}" for batch in batches]
+        folders = [escape_glob(folder) for pattern in patterns for folder in glob_paths(self.spark, pattern)]
+        return self.spark.read.schema(self._stored).parquet(*folders)
+
+
 class KeyedTable(BatchFolder):
     """A Parquet table with one row per key, where a batch holds just the rows that it changes.
 

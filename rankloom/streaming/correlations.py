@@ -9,11 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from rankloom.jobs.maintained import MaintainedStatistic
 from rankloom.operators.kendall import concordance_counts, pair_measure
 from rankloom.operators.spearman import spearman
-from rankloom.sources.stored import KeyedTable, StoredTable
+from rankloom.sources.stored import BucketedTable, KeyedTable, StoredTable
 from rankloom.sources.text import parse_pair_lines
 from rankloom.streaming.running import for_each_batch
 
-_TAUS = "study_id bigint, n bigint, concordant bigint, discordant bigint, tau_a double"
+_TAUS = "study_id bigint, n bigint, concordant decimal(38,0), discordant decimal(38,0), tau_a double"
 _LINES = "file string, status string, x double, y double, raw_line string"
 _CORRELATIONS = "file string, n_dropped bigint, n_bad bigint, n bigint, rho double"
 
@@ -21,10 +21,10 @@ _CORRELATIONS = "file string, n_dropped bigint, n_bad bigint, n bigint, rho doub
 class KendallStream:
     """Keeps ``<output>/taus``: the pair counts and Kendall's tau-a of each study, across all batches."""
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = 16):
         self.output = output
         self.taus = MaintainedStatistic(
-            StoredTable(spark, f"{output}/points", "study_id bigint, x double, y double"),
+            BucketedTable(spark, f"{output}/points", "study_id bigint, x double, y double", ["study_id"], buckets),
             KeyedTable(spark, f"{output}/taus", _TAUS, ["study_id"]),
             self._count,
         )
@@ -40,9 +40,8 @@ class KendallStream:
 
     @staticmethod
     def _count(points: DataFrame) -> DataFrame:
-        counts = [F.expr(f"bigint({name}) AS {name}") for name in ("concordant", "discordant")]
         pairs = concordance_counts(points, "x", "y", ["study_id"])
-        return pairs.select("study_id", "n", *counts, pair_measure("tau_a"))
+        return pairs.select("study_id", "n", "concordant", "discordant", pair_measure("tau_a"))
 
 
 class PairFileStream:
@@ -52,9 +51,9 @@ class PairFileStream:
     text, and stop neither their file nor the stream.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
+    def __init__(self, spark: SparkSession, output: str, buckets: int = 16):
         self.output = output
-        self.lines = StoredTable(spark, f"{output}/lines", _LINES)
+        self.lines = BucketedTable(spark, f"{output}/lines", _LINES, ["file"], buckets)
         self.quarantine = StoredTable(spark, f"{output}/quarantine", "file string, raw_line string")
         results = KeyedTable(spark, f"{output}/correlations", _CORRELATIONS, ["file"])
         self.correlations = MaintainedStatistic(self.lines, results, self._correlate)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,8 +15,8 @@ from rankloom.jobs.daily_medians import DailyMedians
 from rankloom.jobs.release import RELEASED, WITHHELD, publish_noisy_release
 from rankloom.jobs.summaries import DailySummaries
 from rankloom.queries import noise, upkeep
-from rankloom.sources.stored import KeyedTable, StoredTable
-from rankloom.sources.tables import read_table, stream_table
+from rankloom.sources.stored import BucketedTable, KeyedTable, StoredTable
+from rankloom.sources.tables import SCHEMAS, read_table, stream_table
 from rankloom.sources.text import stream_lines
 from rankloom.streaming.alerts import OutlierAlertStream
 from rankloom.streaming.correlations import KendallStream, PairFileStream
@@ -92,6 +92,33 @@ def test_keyed_table_updates_deletes_and_compacts(spark, output):
     assert [batch.name for batch in table.current()] == ["b3", "b4"]
 
 
+def test_bucketed_table_compacts_and_opens_only_touched_buckets(spark, output):
+    for number in range(24):
+        table = BucketedTable(spark, output, "key bigint, batch int", ["key"])
+        rows = spark.range(1).selectExpr(f"{number % 5}L AS key", f"{number} AS batch").where("batch != 9")
+        own = table.append(f"b{number}", rows)
+    assert_rows(own, [(3, 23)])
+    assert [batch.name for batch in table.current()] == ["b7", "b15", "b23"]
+    assert_rows(table.read(), [(number % 5, number) for number in range(24) if number != 9])
+    earlier = table.beside("b23")
+    assert_rows(earlier.where("key = 3"), [(3, number) for number in (3, 8, 13, 18)])
+    assert len(earlier.inputFiles()) == 3 and len({Path(file).parent.name for file in earlier.inputFiles()}) == 1
+    assert table.beside("b9").collect() == []
+
+
+def test_a_month_that_was_loaded_early_is_topped_up(spark, output):
+    def readings(*ids: int):
+        days = {1: (1, 5), 2: (1, 20), 3: (1, 30), 4: (2, 1)}
+        rows = [(i, 7, float(i), datetime(2024, 1, 5, tzinfo=UTC), datetime(2024, *days[i], tzinfo=UTC)) for i in ids]
+        return spark.createDataFrame(rows, SCHEMAS["readings"])
+
+    job, day = DailyMedians(spark, output), date(2024, 1, 5)
+    with stop_at_write(2):
+        job.catch_up(readings(1))
+    assert_rows(job.catch_up(readings(1, 2, 2, 4)), [(7, day, 3, 2.0, date(2024, 2, 1))])
+    assert_rows(job.catch_up(readings(1, 2, 3, 4)), [(7, day, 4, 2.5, date(2024, 2, 1))])
+
+
 def test_corrections_in_any_batches_with_stops_and_repeats(spark, odd_dir, output):
     corrections = read_table(spark, odd_dir, "corrections")
     store = CorrectedReadings(spark, output)
@@ -114,7 +141,7 @@ def test_daily_medians_resume_at_the_first_unfinished_load(spark, odd_dir, outpu
     readings, job = read_table(spark, odd_dir, "readings"), DailyMedians(spark, output)
     with stop_at_write(4):
         job.catch_up(readings)
-    assert [batch.name for batch in job.medians.batches()] == ["2024-01"]
+    assert [batch.name[:7] for batch in job.medians.batches()] == ["2024-01"]
     job.catch_up(readings)
     job.load(date(2024, 1, 1), readings)
     assert_rows(job.medians.read(), select(odd_dir, upkeep.UPSERT_DAILY_MEDIANS_SQL))
@@ -199,7 +226,7 @@ def test_pair_files_that_arrive_in_pieces(spark, tmp_path, output):
         for name, text in arrival.items():
             (watched / name).write_text(text)
         with stop_at_write(3):
-            run_available(job.writer(stream_lines(spark, str(watched))))
-        run_available(job.writer(stream_lines(spark, str(watched))))
+            run_available(job.writer(stream_lines(spark, str(watched), pieces=True)))
+        run_available(job.writer(stream_lines(spark, str(watched), pieces=True)))
     assert_rows(job.read(), [("in/a", 1, 1, 4, 0.8), ("in/b", 1, 0, 0, None)])
     assert_rows(job.quarantine.read(), [("in/a", "x\ty")])
