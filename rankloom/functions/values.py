@@ -10,6 +10,8 @@ import math
 from functools import reduce
 from operator import and_
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,13 @@ def require_numeric(df: DataFrame, *names: str) -> None:
             raise TypeError(f"column {name!r} has type {kind.simpleString()}, but a number is needed")
 
 
+def refuse_clashes(by: Iterable[str], *outputs: str) -> None:
+    """Refuse group columns that have the name of a column of the result."""
+    for name in by:
+        if name.lower() in map(str.lower, outputs):
+            raise ValueError(f"cannot group by {name!r}, because the result has a column of that name; rename it first")
+
+
 def as_double(df: DataFrame, name: str) -> Column:
     """A numeric column as a double with NaN as null, for work that does arithmetic on values."""
     require_numeric(df, name)

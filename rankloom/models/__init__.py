@@ -1 +1,5 @@
 """Models fitted with medians and ranks, so that outliers cannot distort them."""
+
+
+class ConvergenceError(RuntimeError):
+    """An iterative fit could not reach the accuracy that it promises."""

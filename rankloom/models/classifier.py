@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import finite_or_null
+from rankloom.models import ConvergenceError
 from rankloom.operators.approximate import quantile_estimates
 from rankloom.operators.ranks import average_ranks
 from rankloom.plans.blocks import Blocks, map_batches, sum_batches
@@ -27,7 +28,7 @@ _PERCENTILE_ERROR = 0.005
 # A weak penalty on the weights keeps them finite where the labels can be separated perfectly.
 _PENALTY = 0.1
 _SETTLED_STEP = 0.05
-_MAX_STEPS = 25
+_MAX_STEPS = 100
 
 
 class Variants(NamedTuple):
@@ -79,7 +80,7 @@ def feature_strengths(df: DataFrame, label: str, candidates: Sequence[str]) -> d
 def fit_rank_classifier(
     df: DataFrame, label: str, features: Sequence[str], variants: Variants = Variants()
 ) -> RankClassifier:
-    """Learn from rows with a 0/1 label. Without any, every row scores 0.5."""
+    """Learn from rows with a 0/1 label. Without any, every row scores 0.5. The fit converges or raises."""
     rows = _inputs(df, features, variants, [label])
     estimates = [quantile_estimates(f"_feature{i}", _PERCENTILES, _PERCENTILE_ERROR) for i in range(len(features))]
     found = {number: cuts for number, *cuts in rows.groupBy("_variant").agg(*estimates).collect()}
@@ -88,14 +89,16 @@ def fit_rank_classifier(
         percentiles[number] = [own or [0.0] * len(_PERCENTILES) for own in cuts]
     width = len(features) + 1
     model = RankClassifier(features, variants, percentiles, np.zeros((len(percentiles), width)))
-    for _ in range(_MAX_STEPS if found else 0):
+    if not found:
+        return model
+    for _ in range(_MAX_STEPS):
         sums = _newton_sums(rows, label, percentiles, model.weights)
         gradient, curvature = sums[:, :, :1], sums[:, :, 1:]
         step = np.linalg.solve(curvature + _PENALTY * np.eye(width), gradient - _PENALTY * model.weights[:, :, None])
         model = replace(model, weights=model.weights + step[:, :, 0])
         if np.abs(step).max() < _SETTLED_STEP:
-            break
-    return model
+            return model
+    raise ConvergenceError(f"the classifier's weights have not settled after {_MAX_STEPS} steps")
 
 
 def _inputs(df: DataFrame, features: Sequence[str], variants: Variants, keep: Sequence[str]) -> DataFrame:

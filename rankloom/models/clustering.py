@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import accumulate, groupby
-from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
@@ -45,7 +41,7 @@ def k_medians(df: DataFrame, x: str, y: str, k: int, iterations: int) -> DataFra
     centres = [tuple(start) for start in starts]
     for _ in range(iterations):
         assigned = _with_nearest_centre(placed, centres)
-        medians = _medians(assigned, 2 * k)
+        medians = _medians(assigned)
         moved = [(medians.get(2 * j, old_x), medians.get(2 * j + 1, old_y)) for j, (old_x, old_y) in enumerate(centres)]
         if moved == centres:
             break
@@ -75,28 +71,20 @@ def _coordinates(assigned: DataFrame) -> DataFrame:
     return assigned.selectExpr(f"inline(array({', '.join(per_axis)}))")
 
 
-def _medians(assigned: DataFrame, samples: int) -> dict[int, float]:
-    """The median of every sample that has values. What is collected is bounded by the number of slabs."""
-    slabs, offsets = ([[None] * samples for _ in ("lower", "upper")] for _ in range(2))
-    counts = sorted(_coordinates(assigned).groupBy("sample", SLAB).count().collect())
-    for sample, own in groupby(counts, itemgetter(0)):
-        _, numbers, sizes = zip(*own)
-        starts = list(accumulate(sizes, initial=0))
-        for side, middle in enumerate([(starts[-1] - 1) // 2, starts[-1] // 2]):
-            index = bisect_right(starts, middle) - 1
-            slabs[side][sample], offsets[side][sample] = numbers[index], middle - starts[index]
-
-    # Most points lie in none of these slabs, and are dropped before their cluster is worked out.
-    on_axis = [{slab for own in slabs for slab in own[axis::2]} - {None} for axis in range(2)]
-    values = _coordinates(assigned.where(F.col("slab_x").isin(on_axis[0]) | F.col("slab_y").isin(on_axis[1])))
-    holds = [F.col(SLAB) == look_up(own, "sample", "int") for own in slabs]
-    value = F.col("value")
-    ordered = F.sort_array(F.collect_list(F.when(~is_tied(), value)))
-    picks = [
-        F.when(inside, F.coalesce(F.get(ordered, look_up(own, "sample", "bigint").try_cast("int")), F.max(value)))
-        for inside, own in zip(holds, offsets)
-    ]
-    middles = defaultdict(list)
-    for sample, _, *found in values.where(holds[0] | holds[1]).groupBy("sample", SLAB).agg(*picks).collect():
-        middles[sample] += [middle for middle in found if middle is not None]
-    return {sample: (lower + upper) / 2 for sample, (lower, upper) in middles.items()}
+def _medians(assigned: DataFrame) -> dict[int, float]:
+    """The median of every sample that has values. Only two rows per sample are broadcast or collected."""
+    values = _coordinates(assigned)
+    slabs = values.groupBy("sample", SLAB).agg(F.expr("count(*) AS size"), F.expr("max(value) AS largest"))
+    by_sample = Window.partitionBy("sample")
+    extents = {"n": F.sum("size").over(by_sample), "before": F.sum("size").over(by_sample.orderBy(SLAB)) - F.col("size")}
+    middles = (
+        slabs.withColumns(extents)
+        .withColumn("offset", F.expr("explode(array((n - 1) div 2 - before, n div 2 - before))"))
+        .where("offset >= 0 AND offset < size")
+    )
+    to_sort = middles.where(~is_tied()).groupBy("sample", SLAB).agg(F.collect_list("offset").alias("offsets"))
+    place = F.row_number().over(Window.partitionBy("sample", SLAB).orderBy("value")) - 1
+    numbered = values.join(F.broadcast(to_sort), ["sample", SLAB]).withColumn("place", place)
+    picked = numbered.withColumn("offset", F.explode("offsets")).where("place = offset").select("sample", "value")
+    found = sorted(picked.union(middles.where(is_tied()).select("sample", "largest")).collect())
+    return {sample: (lower + upper) / 2 for (sample, lower), (_, upper) in zip(found[::2], found[1::2])}

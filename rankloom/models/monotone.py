@@ -49,7 +49,7 @@ def _fit_split_groups(rows: DataFrame, slabs: Slabs) -> DataFrame:
     """Add ``_sign`` and the ``_level`` of the rising fit to ``_sign * _y``."""
     by = list(slabs.by)
     # Doubled centred ranks are integers. Their products add up exactly, so that a true 0 is seen as 0.
-    covariance = "sum(cast(bigint(2 * r0) AS decimal(14, 0)) * cast(bigint(2 * r1) AS decimal(14, 0)))"
+    covariance = "sum(cast(bigint(2 * _r0) AS decimal(14, 0)) * cast(bigint(2 * _r1) AS decimal(14, 0)))"
     signs = centred_ranks(rows, ["_x", "_y"], by).groupBy(*by).agg(F.expr(f"if({covariance} < 0, -1D, 1D) AS _sign"))
     signed = attach(rows, materialize(signs), by).withColumns({"_total": F.expr("_sign * _y"), "_rows": F.lit(1)})
     placed = slabs.assign(signed)

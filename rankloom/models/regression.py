@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
+from rankloom.models import ConvergenceError
 from rankloom.plans.blocks import Blocks, sum_batches
 from rankloom.plans.workspace import materialize
 
@@ -52,7 +53,7 @@ class _Fit(NamedTuple):
 
 
 def fit_median_regression(df: DataFrame, target: str, features: Sequence[str]) -> LinearModel | None:
-    """Fit the rows in which target and features are all finite; None if there are none."""
+    """Fit the rows in which target and features are all finite; None if there are none. It converges or raises."""
     names = [target, *features]
     rows = materialize(df.where(is_finite(*names)).select(*[as_double(df, name).alias(name) for name in names]))
     outlines = [F.percentile_approx(name, [0.0, 0.5, 1.0], 100) for name in names]
@@ -75,6 +76,8 @@ def fit_median_regression(df: DataFrame, target: str, features: Sequence[str]) -
         safe = _solve(fit.bounding_curvature, fit.descent)
         candidates = [fit.weights + step for step in (safe, *(newton * length for length in _STEP_LENGTHS))]
         smoothing = max(min(smoothing, fit.error) / _SMOOTHING_DECAY, _SMOOTHING * fit.error)
+    else:
+        raise ConvergenceError(f"median regression has not settled after {_MAX_PASSES} passes")
 
     coefficients = fit.weights[1:] * spreads[0] / spreads[1:]
     intercept = centres[0] + fit.weights[0] * spreads[0] - coefficients @ centres[1:]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
+from rankloom.models import ConvergenceError
 from rankloom.plans.blocks import Blocks, map_blocks, sum_batches
 from rankloom.plans.buckets import look_up
 from rankloom.plans.salting import LargeGroups
@@ -23,8 +24,9 @@ from rankloom.plans.workspace import materialize
 _SUMS = ("distance", "pull_x", "pull_y", "inverse", "near", "near_distance")
 _RESULT = ("center_x", "center_y", "total_distance")
 _MAX_STEPS = 5000
+_SLACK_PER_POINT = 1e-9
 
-#: Given the numbers of some groups, with a centre and a radius for each, returns their ``_SUMS``.
+#: Given the numbers of some groups, with a centre relative to its origin and a radius for each, returns their ``_SUMS``.
 Sums = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -33,7 +35,8 @@ def spatial_median(
 ) -> DataFrame:
     """``by…, n, center_x, center_y, total_distance`` over the rows with finite ``x`` and ``y``.
 
-    The total distance exceeds the least possible by at most the share ``tolerance``.
+    The total distance exceeds the least possible by at most the share ``tolerance`` plus 1e-9 per point.
+    A group for which that cannot be proven raises an error.
 
     A large group is dealt at random into blocks, by its rows' unique ``key``. The mean of the blocks'
     own medians is so close to the group's that only a few steps over all of its rows remain.
@@ -50,32 +53,36 @@ def spatial_median(
     means = [F.avg(name).alias(name) for name in _RESULT]
     groups = materialize(blocks.groupBy(*by, "_large").agg(F.expr("sum(n) AS n"), *means))
     starts = sorted(groups.where("_large IS NOT NULL").select("_large", "center_x", "center_y").collect())
-    sums = partial(_sums_by_spark, dealt.where("_large IS NOT NULL").select("_large", "_x", "_y"))
-    found = _descend(sums, np.array([complex(x, y) for _, x, y in starts]), np.array(large.sizes), tolerance)
+    origins = np.array([complex(x, y) for _, x, y in starts])
+    sums = partial(_sums_by_spark, materialize(dealt.where("_large IS NOT NULL").select("_large", "_x", "_y")), origins)
+    found = _descend(sums, origins, np.array(large.sizes), tolerance)
     refined = {name: look_up(values.tolist(), "_large", "double") for name, values in found.items()}
     return groups.withColumns({name: F.coalesce(value, name) for name, value in refined.items()}).drop("_large")
 
 
 def _centre_blocks(blocks: Blocks, tolerance: float):
     points = blocks["_x"] + 1j * blocks["_y"]
+    # Averaging offsets from a block's first point gives exactly that point where all are equal.
+    first = points[blocks.starts]
+    means = first + blocks.sum(points - first[blocks.ids]) / blocks.sizes
+    offsets = points - means[blocks.ids]
 
     def sums(active: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
         sizes = blocks.sizes[active]
         group = np.repeat(np.arange(len(active)), sizes)
         rows = np.arange(len(group)) + (blocks.starts[active] - np.cumsum(sizes) + sizes)[group]
-        return _sums(points[rows], group, centres, radii)
+        return _sums(offsets[rows], group, centres, radii)
 
-    # Averaging offsets from a block's first point gives exactly that point where all are equal.
-    first = points[blocks.starts]
-    means = first + blocks.sum(points - first[blocks.ids]) / blocks.sizes
     return blocks.starts, {"n": blocks.sizes, **_descend(sums, means, blocks.sizes, tolerance)}
 
 
-def _sums_by_spark(points: DataFrame, active: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+def _sums_by_spark(
+    points: DataFrame, origins: np.ndarray, active: np.ndarray, centres: np.ndarray, radii: np.ndarray
+) -> np.ndarray:
     def sums(batch: Blocks) -> np.ndarray:
         wanted = np.isin(batch["_large"], active)
         group = np.searchsorted(active, batch["_large"][wanted])
-        return _sums((batch["_x"] + 1j * batch["_y"])[wanted], group, centres, radii)
+        return _sums((batch["_x"] + 1j * batch["_y"] - origins[batch["_large"]])[wanted], group, centres, radii)
 
     return sum_batches(points, sums, (len(_SUMS), len(active)))
 
@@ -90,12 +97,15 @@ def _sums(points: np.ndarray, group: np.ndarray, centres: np.ndarray, radii: np.
     return np.array([np.bincount(group, term, len(centres)) for term in terms], dtype=float)
 
 
-def _descend(sums: Sums, starts: np.ndarray, sizes: np.ndarray, tolerance: float) -> dict[str, np.ndarray]:
-    """Move all centres, held as complex numbers, until each is proven within the tolerance."""
-    centres, landed, best = starts.copy(), starts.copy(), starts.copy()
-    least, bound = np.full(len(starts), np.inf), np.zeros(len(starts))
-    radii, streak = np.zeros(len(starts)), np.zeros(len(starts))
-    active = np.arange(len(starts))
+def _descend(sums: Sums, origins: np.ndarray, sizes: np.ndarray, tolerance: float) -> dict[str, np.ndarray]:
+    """Move all centres, held as complex numbers, from their origins until each is proven within the tolerance.
+
+    Relative to its origin a centre can move in steps far finer than the spacing of doubles at the points.
+    """
+    centres, landed, best = np.zeros((3, len(origins)), dtype=complex)
+    least, bound = np.full(len(origins), np.inf), np.zeros(len(origins))
+    radii, streak = np.zeros(len(origins)), np.zeros(len(origins))
+    active = np.arange(len(origins))
     for _ in range(_MAX_STEPS):
         distance, pull_x, pull_y, inverse, near, near_distance = sums(active, centres[active], radii[active])
         pull = pull_x + 1j * pull_y
@@ -111,7 +121,8 @@ def _descend(sums: Sums, starts: np.ndarray, sizes: np.ndarray, tolerance: float
         move = target - landed[active]
         streak[active] = np.where((pull * move.conj()).real > 0, streak[active] + 1, 1)
         landed[active], centres[active] = target, target + move * (streak[active] - 1) / (streak[active] + 2)
-        active = active[least[active] > bound[active] * (1 + 0.99 * tolerance)]
+        allowed = tolerance * bound[active] + _SLACK_PER_POINT * sizes[active]
+        active = active[least[active] > bound[active] + 0.99 * allowed]
         if not len(active):
-            break
-    return dict(zip(_RESULT, (best.real.copy(), best.imag.copy(), least)))
+            return dict(zip(_RESULT, (origins.real + best.real, origins.imag + best.imag, least)))
+    raise ConvergenceError(f"{len(active)} spatial medians are not proven within {tolerance} after {_MAX_STEPS} steps")

@@ -2,7 +2,7 @@
 
 A sample of pairs proposes a slope, and an exact count over all pairs then checks it. That count needs
 no pairs either: a pair's slope is below ``t`` just if it is discordant in ``x`` and ``y - t * x``. A
-proposal that fails, which is rare, is replaced by one from a larger sample.
+proposal that fails, which is rare, tells on which side the median lies, and the search bisects until one passes.
 """
 
 from __future__ import annotations
@@ -16,20 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.values import as_double, is_finite
+from rankloom.models import ConvergenceError
 from rankloom.operators.kendall import concordance_counts, tally_pairs
 from rankloom.operators.order import median
 from rankloom.plans.blocks import Blocks, map_blocks, seeded_generator
 from rankloom.plans.buckets import look_up
 from rankloom.plans.salting import LargeGroups
-from rankloom.plans.slabs import MAX_SLAB_ROWS
 from rankloom.plans.workspace import materialize, repeatable
 
 # Slopes that differ by less than this, relative to 1 + |slope|, count as equal.
 _SAME_SLOPE = 1e-9
 
-# A sample this large misses only where rounding errors upset the check, and then a larger one would too.
-_MAX_SAMPLE = 4_000_000
-_GROWTH = 8
+_GUESS_SHARES = tuple(step / 32 for step in range(33))
 
 
 def median_slope(
@@ -46,51 +44,74 @@ def median_slope(
     if not 0.002 <= error < 0.5:
         raise ValueError(f"the error must be from 0.002 to below 0.5, not {error}")
     points = df.where(is_finite(x, y)).select(*by, *key, as_double(df, x).alias("_x"), as_double(df, y).alias("_y"))
-    return _fit_groups(repeatable(points), key, by, error, block_rows=None)
-
-
-def _fit_groups(
-    points: DataFrame, key: Sequence[str], by: Sequence[str], error: float, block_rows: int | None
-) -> DataFrame:
-    large = LargeGroups(points, by, block_rows)
-    dealt = large.deal(points, key)
-    result = "n bigint, slope double, intercept double, pairs bigint"
-    kernel = partial(_fit_blocks, error=error)
-    blocks = map_blocks(dealt.drop(*key), [*by, "_share"], kernel, result, [*by, "_large"], large.tasks)
+    points = repeatable(points)
+    large = LargeGroups(points, by)
+    dealt = large.deal(points, key).drop(*key)
+    result = "n bigint, slope double, intercept double, _pairs bigint, _centre double"
+    blocks = map_blocks(dealt, [*by, "_share"], partial(_fit_blocks, error=error), result, [*by, "_large"], large.tasks)
     if not large.sizes:
-        return blocks.drop("_large", "pairs")
+        return blocks.select(*by, "n", "slope", "intercept")
 
-    blocks = materialize(blocks)
-    middle = F.expr("percentile(slope, 0.5, pairs)")
-    proposals = dict(blocks.where("_large IS NOT NULL").groupBy("_large").agg(middle).collect())
-    slope = look_up([proposals[number] for number in range(len(large.sizes))], "_large", "double")
-    proposed = dealt.where("_large IS NOT NULL").withColumn("slope", slope)
-    missed = _missed_groups(proposed, error) if block_rows is None or block_rows < MAX_SLAB_ROWS else []
-    is_missed = F.col("_large").isin(missed)
-
-    offsets = proposed.where(~is_missed).withColumn("_offset", F.expr("_y - coalesce(slope, 0) * _x"))
+    blocks, rest = materialize(blocks), dealt.where("_large IS NOT NULL")
+    slope = look_up(_checked_slopes(rest, blocks.where("_large IS NOT NULL"), error), "_large", "double")
+    offsets = rest.withColumn("slope", slope).withColumn("_offset", F.expr("_y - coalesce(slope, 0) * _x"))
     fitted = median(offsets, "_offset", [*by, "slope"]).withColumn("intercept", F.expr("nvl2(slope, median, NULL)"))
-    lines = blocks.where("_large IS NULL").drop("_large", "pairs").unionByName(fitted.drop("median"))
-    if missed:
-        again = proposed.where(is_missed).select(points.columns)
-        return lines.union(_fit_groups(again, key, by, error, _GROWTH * large.share_rows))
-    return lines
-
-
-def _missed_groups(proposed: DataFrame, error: float) -> list[int]:
-    """The numbers of the large groups with too many slopes on one side of their proposal."""
-    sides = proposed.withColumn("side", F.expr("explode(array(-1, 1))"))
-    tilted = sides.withColumn("_y", F.expr(f"_y - (slope + side * {_SAME_SLOPE} * (1 + abs(slope))) * _x"))
-    beyond = f"if(side < 0, discordant, concordant) > {0.5 + error}D * (concordant + discordant + tied_y)"
-    counts = concordance_counts(tilted, "_x", "_y", ["_large", "side"])
-    return [number for (number,) in counts.where(beyond).select("_large").collect()]
+    return blocks.where("_large IS NULL").select(*by, "n", "slope", "intercept").unionByName(fitted.drop("median"))
+
+
+class _Search:
+    """Proposes the middle one of the guesses that are still possible, and halves the range once none is."""
+
+    def __init__(self, guesses: np.ndarray):
+        self.guesses, self.low, self.high = guesses, -np.inf, np.inf
+        self.slope = float(_middle(guesses))
+
+    def reject(self, too_high: bool) -> None:
+        self.low, self.high = (self.low, self.slope) if too_high else (self.slope, self.high)
+        self.guesses = self.guesses[(self.guesses > self.low) & (self.guesses < self.high)]
+        if len(self.guesses):
+            self.slope = float(_middle(self.guesses))
+        elif np.isfinite([self.low, self.high]).all():
+            self.slope = self.low / 2 + self.high / 2
+        else:
+            self.slope += (1 + abs(self.slope)) * (-1 if too_high else 1)
+        if not self.low < self.slope < self.high:
+            raise ConvergenceError(f"no slope between {self.low} and {self.high} divides the pairs evenly enough")
+
+
+def _checked_slopes(points: DataFrame, blocks: DataFrame, error: float) -> list[float | None]:
+    """The slope of every large group, in the order of their numbers. Each has passed the exact count."""
+    outlines = F.expr(f"percentile(slope, array{_GUESS_SHARES}, _pairs)"), F.median("_centre")
+    _, guesses, centres = zip(*sorted(blocks.groupBy("_large").agg(*outlines).collect()))
+    # Every block may have a single x although its group has several. Such a search starts from 0.
+    searches = [_Search(np.array(own or [0.0])) for own in guesses]
+    centred = points.withColumn("_offset", F.col("_x") - look_up(centres, "_large", "double"))
+    sides = centred.withColumn("_side", F.expr("explode(array(-1, 1))"))
+    pairs = "(concordant + discordant + tied_y)"
+    verdicts = f"{pairs} > 0", f"if(_side < 0, discordant, concordant) > {0.5 + error}D * {pairs}"
+    slopes, unproven = [None] * len(searches), set(range(len(searches)))
+    while unproven:
+        slope = look_up([search.slope for search in searches], "_large", "double")
+        tilt = slope + F.col("_side") * _SAME_SLOPE * (1 + F.abs(slope))
+        tilted = sides.where(F.col("_large").isin(unproven)).withColumn("_y", F.col("_y") - tilt * F.col("_offset"))
+        counts = concordance_counts(tilted, "_x", "_y", ["_large", "_side"])
+        missed = {}
+        for number, side, has_pairs, is_lopsided in counts.selectExpr("_large", "_side", *verdicts).collect():
+            slopes[number] = searches[number].slope if has_pairs else None
+            if is_lopsided:
+                missed[number] = side < 0
+        for number, too_high in missed.items():
+            searches[number].reject(too_high)
+        unproven = set(missed)
+    return slopes
 
 
 def _fit_blocks(blocks: Blocks, error: float):
     order = np.argsort(blocks.ranks("_x") * len(blocks.ids) + blocks.ranks("_y"))
     x, y = blocks["_x"][order], blocks["_y"][order]
     slopes, intercepts, pairs = map(list, zip(*[_fit_line(x[rows], y[rows], error) for rows in blocks.slices()]))
-    return blocks.starts, {"n": blocks.sizes, "slope": slopes, "intercept": intercepts, "pairs": pairs}
+    lines = {"n": blocks.sizes, "slope": slopes, "intercept": intercepts}
+    return blocks.starts, lines | {"_pairs": pairs, "_centre": x[blocks.starts + blocks.sizes // 2]}
 
 
 def _fit_line(x: np.ndarray, y: np.ndarray, error: float) -> tuple[float | None, float | None, int]:
@@ -99,14 +120,13 @@ def _fit_line(x: np.ndarray, y: np.ndarray, error: float) -> tuple[float | None,
     pairs = int(ends[-1])
     if not pairs:
         return None, None, 0
-    # The first sample puts the allowed error three standard errors away.
+    # The sample puts the allowed error three standard errors away. One of all pairs needs no check.
     size = round((1.5 / error) ** 2)
     with np.errstate(over="ignore", invalid="ignore"):
-        slope = _middle(_sample_slopes(x, y, ends, size))
-        while size < min(pairs, _MAX_SAMPLE) and _most_on_one_side(x, y, slope) > (0.5 + error) * pairs:
-            size = min(_GROWTH * size, _MAX_SAMPLE)
-            slope = _middle(_sample_slopes(x, y, ends, size))
-        return slope, _middle(y - slope * x), pairs
+        search = _Search(_sample_slopes(x, y, ends, size))
+        while size < pairs and max(sides := _pairs_beside(x, y, search.slope)) > (0.5 + error) * pairs:
+            search.reject(too_high=sides[0] > sides[1])
+        return search.slope, _middle(y - search.slope * x), pairs
 
 
 def _middle(values: np.ndarray) -> float:
@@ -127,9 +147,9 @@ def _sample_slopes(x: np.ndarray, y: np.ndarray, ends: np.ndarray, size: int) ->
     return (y[second] - y[first]) / (x[second] - x[first])
 
 
-def _most_on_one_side(x: np.ndarray, y: np.ndarray, slope: float) -> int:
-    """The exact number of pairs with a smaller slope, or of those with a greater one if they are more."""
+def _pairs_beside(x: np.ndarray, y: np.ndarray, slope: float) -> tuple[int, int]:
+    """The exact number of pairs with a smaller slope, and of those with a greater one."""
     margin = _SAME_SLOPE * (1 + abs(slope))
     tilted = np.concatenate([y - tilt * (x - x[len(x) // 2]) for tilt in (slope - margin, slope + margin)])
     _, counts = tally_pairs(Blocks(pa.table({"_x": np.tile(x, 2), "_y": tilted}), np.array([0, len(x)])))
-    return max(counts["discordant"][0], counts["concordant"][1])
+    return counts["discordant"][0], counts["concordant"][1]

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.values import complete_or_null
+from rankloom.functions.values import complete_or_null, refuse_clashes
 from rankloom.plans.blocks import Blocks, map_blocks, run_starts
 from rankloom.plans.joins import union_all
 from rankloom.plans.slabs import cut_slabs, is_split, is_tied, max_slab_rows
@@ -55,6 +55,7 @@ def concordance_counts(df: DataFrame, x: str, y: str, by: Sequence[str] = (), we
 
     For a frequency table, ``weight`` names the integer column that says how many rows each stands for.
     """
+    refuse_clashes(by, *_TALLIES, *PAIR_CLASSES)
     first, second = complete_or_null(df, x, y)
     weights = [F.greatest(weight, F.lit(0)).cast("bigint").alias("_weight")] if weight else []
     points = repeatable(df.select(*by, first.alias("_x"), second.alias("_y"), *weights))
@@ -81,6 +82,7 @@ def pair_measure(name: str) -> Column:
 
 def kendall(df: DataFrame, x: str, y: str, by: Sequence[str] = (), variant: str = "a") -> DataFrame:
     """Kendall's tau per group: ``by…, n, tau``. ``variant`` is ``a``, ``b`` or ``compat``."""
+    refuse_clashes(by, "tau")
     tau = pair_measure(f"tau_{variant}")
     return concordance_counts(df, x, y, by).select(*by, "n", tau.alias("tau"))
 

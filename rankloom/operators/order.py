@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rankloom.functions.values import as_double, comparable, middle_of_sorted, midpoint, require_numeric
+from rankloom.functions.values import as_double, comparable, middle_of_sorted, midpoint, refuse_clashes, require_numeric
 from rankloom.plans.buckets import constant_array, look_up
 from rankloom.plans.joins import union_all
 from rankloom.plans.slabs import SLAB, cut_slabs, is_split, measure
@@ -36,6 +36,7 @@ def values_at(df: DataFrame, col: str, positions: Mapping[str, str | int], by: S
     missing: ``{"largest": "n - 1"}``. Returns ``by…, n`` and one column per name, in the type of
     ``col``; it is null where the position does not exist.
     """
+    refuse_clashes(by, *positions)
     selection = _Selection(df, col, list(positions.values()), by)
     picked = [F.expr(f"max(if({_covers(position)}, _value, NULL)) AS {name}") for name, position in positions.items()]
     return selection.hits().groupBy(*by).agg(F.expr("coalesce(max(n), 0) AS n"), *picked)
@@ -48,6 +49,7 @@ def order_statistic(df: DataFrame, col: str, positions: Sequence[str | int], by:
     """
     if not positions or any(isinstance(position, int) and position < 0 for position in positions):
         raise ValueError("positions must be given and cannot be negative")
+    refuse_clashes(by, "position", "value")
     hits = _Selection(df, col, positions, by).hits()
     listed = hits.withColumn("position", F.expr(f"explode(array_distinct({_array_of(positions)}))"))
     return listed.where(_covers("position")).select(*by, "position", F.expr("_value AS value"))
@@ -55,6 +57,7 @@ def order_statistic(df: DataFrame, col: str, positions: Sequence[str | int], by:
 
 def with_median(middles: DataFrame, out: str = "median") -> DataFrame:
     """Add the median to a result of :func:`values_at` that includes the positions ``MIDDLE``."""
+    refuse_clashes(middles.columns, out)
     return middles.withColumn(out, midpoint(*MIDDLE, middles.schema["lower_middle"].dataType))
 
 
@@ -129,9 +132,9 @@ def quantiles(df: DataFrame, col: str, shares: Mapping[str, float], by: Sequence
     positions, results = {}, []
     for index, (name, share) in enumerate(shares.items()):
         numerator, denominator = _ratio(share).as_integer_ratio()
-        scaled, low, high = f"(n - 1) * {numerator}", f"_low{index}", f"_high{index}"
+        scaled, low, high = _times("(n - 1)", numerator), f"_low{index}", f"_high{index}"
         positions |= {low: f"{scaled} div {denominator}", high: f"({scaled} + {denominator - 1}) div {denominator}"}
-        results.append(_between(low, high, f"({scaled} % {denominator} / {denominator})").alias(name))
+        results.append(_between(low, high, f"(double({scaled} % {denominator}) / {denominator})").alias(name))
     return values_at(df, col, positions, by).select(*by, "n", *results)
 
 
@@ -144,7 +147,7 @@ def trimmed_means(df: DataFrame, col: str, share: float = 0.1, by: Sequence[str]
     ratio = _ratio(share)
     if ratio >= Fraction(1, 2):
         raise ValueError(f"the share to trim must be below 0.5, not {share}")
-    k = f"(n * {ratio.numerator} div {ratio.denominator})"
+    k = f"({_times('n', ratio.numerator)} div {ratio.denominator})"
     selection = _Selection(df.select(*by, as_double(df, col).alias("_value")), "_value", [k, f"n - 1 - {k}"], by)
     runs = union_all([selection.runs(), selection.unsorted_rest()])
     kept = runs.withColumn("_kept", F.expr(f"least(_before + _size, n - {k}) - greatest(_before, {k})"))
@@ -173,6 +176,7 @@ class _Selection:
     def __init__(
         self, df: DataFrame, col: str, positions: Sequence[str | int], by: Sequence[str], weight: str | None = None
     ):
+        refuse_clashes(by, "n")
         weights = [F.col(weight).alias("_weight")] if weight else []
         self.values = repeatable(df.select(*by, comparable(df, col).alias("_value"), *weights))
         self.positions = positions
@@ -248,10 +252,16 @@ def _covers(position: str | int) -> str:
 
 
 def _ratio(share: float) -> Fraction:
-    """A share as an exact fraction of at most six digits, so that positions need no floating point."""
+    """The short fraction that a share stands for, such as 1/3 or 0.9999996, so that positions need no floating point."""
     if not 0 <= share <= 1:
         raise ValueError(f"a share must be from 0 to 1, not {share}")
-    return Fraction(share).limit_denominator(10**6)
+    nearest = [Fraction(share).limit_denominator(10**digits) for digits in range(19)]
+    return next((ratio for ratio in nearest if float(ratio) == share), nearest[-1])
+
+
+def _times(count: str, factor: int) -> str:
+    """SQL for an exact multiple of a row count, in decimals if it could outgrow 64 bits."""
+    return f"{count} * {factor}" if factor <= 1000 else f"cast({count} AS decimal(18, 0)) * {factor}"
 
 
 def _between(low: str, high: str, part: str) -> Column:

@@ -1,6 +1,7 @@
 """A permutation test of rank correlations.
 
-The rows are not copied once per shuffle: a task works through all shuffles of its block at once.
+Every shuffle is a uniformly random order of a whole group. A group that fits one task is shuffled there, so its
+rows cross the network once. A larger one is put in order by a hash for each shuffle, across the cluster.
 """
 
 from __future__ import annotations
@@ -13,13 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.draws import fresh_seed
+from rankloom.operators.ranks import sorted_index
 from rankloom.operators.spearman import centred_ranks
 from rankloom.plans.blocks import Blocks, map_blocks, seeded_generator
-from rankloom.plans.slabs import shuffle_partitions
+from rankloom.plans.joins import join_null_safe
+from rankloom.plans.slabs import max_slab_rows, shuffle_partitions
+from rankloom.plans.workspace import materialize
 
 # A shuffle that ties with the observed order must count even if its sum was added up in another order.
 _TIE_TOLERANCE = 1 - 1e-12
 
+_VALUES_AT_A_TIME = 2**21
+
 
 def permutation_test(
     df: DataFrame,
@@ -29,56 +35,55 @@ def permutation_test(
     by: Sequence[str] = (),
     shuffles: int = 199,
     seed: int | None = None,
-    block_rows: int = 8192,
 ) -> DataFrame:
     """Test each group's rank correlation by shuffling ``y``: ``by…, n, rho_tie_corrected, p_value``.
 
     Groups need three complete rows and two varying columns. The two-sided p-value is ``(k + 1) /
     (shuffles + 1)``, where ``k`` shuffles correlate at least as strongly as the data.
 
-    A group of more than ``block_rows`` rows is dealt at random into blocks, by its rows' unique ``key``,
-    and shuffled within these. That is still an exact test, and its shuffles keep all but about
-    ``1 / block_rows`` of the variance of free ones.
+    The rows' unique ``key`` and the seed determine the shuffles, so a retried task repeats them.
     """
     seed = fresh_seed() if seed is None else seed
     lots = df.withColumn("_lot", F.xxhash64(F.lit(seed), *key))
-    ranked = centred_ranks(lots, [x, y], by, keep=["_lot"], count="n").where("r0 IS NOT NULL AND n >= 3")
-    dealt = ranked.withColumn("_block", F.expr(f"pmod(_lot, (n - 1) div {block_rows} + 1)"))
-    result = "shuffle int, times int, shuffled double, observed double, xx double, yy double"
-    kernel = partial(_shuffle_blocks, shuffles=shuffles)
-    sums = map_blocks(dealt, [*by, "_block"], kernel, result, [*by, "n"], shuffle_partitions(df.sparkSession))
-    totals = sums.groupBy(*by, "n", "shuffle", "times").agg(
-        F.expr(f"abs(sum(shuffled)) >= abs(sum(observed)) * {_TIE_TOLERANCE}D AS as_strong"),
-        F.expr("try_divide(sum(observed), sqrt(sum(xx) * sum(yy))) AS rho"),
-    )
-    return (
-        totals.where("rho IS NOT NULL")
-        .groupBy(*by, "n")
-        .agg(
-            F.expr("greatest(-1, least(1, max(rho))) AS rho_tie_corrected"),
-            F.expr(f"(sum(if(as_strong, times, 0)) + 1) / {shuffles + 1} AS p_value"),
-        )
+    ranked = materialize(centred_ranks(lots, [x, y], by, keep=["_lot"], count="n").where("_r0 IS NOT NULL AND n >= 3"))
+    fits = F.col("n") <= max_slab_rows(df.sparkSession)
+    kernel, tasks = partial(_shuffle_groups, shuffles=shuffles), shuffle_partitions(df.sparkSession)
+    result = "_as_strong bigint, _xy double, _xx double, _yy double"
+    tallies = map_blocks(ranked.where(fits), by, kernel, result, [*by, "n"], tasks)
+    if not ranked.where(~fits).isEmpty():
+        tallies = tallies.unionByName(_shuffle_across_tasks(ranked.where(~fits), by, shuffles))
+    return tallies.where("_xx > 0 AND _yy > 0").select(
+        *by,
+        "n",
+        F.expr("greatest(-1, least(1, _xy / sqrt(_xx * _yy))) AS rho_tie_corrected"),
+        F.expr(f"(_as_strong + 1) / {shuffles + 1} AS p_value"),
     )
 
 
-def _shuffle_blocks(blocks: Blocks, shuffles: int):
-    """Sum the rank products of each block as they are and after each shuffle.
+def _shuffle_groups(groups: Blocks, shuffles: int):
+    """Sum the rank products of each group, and count the shuffles whose sum is at least as far from 0."""
+    order = np.lexsort((groups["_lot"], groups.ids))
+    x, y, lots = (groups[name][order] for name in ("_r0", "_r1", "_lot"))
+    observed = groups.sum(x * y)
+    as_strong = np.zeros(len(groups), dtype=np.int64)
+    for index, rows in enumerate(groups.slices()):
+        generator = seeded_generator(lots[rows.start])
+        step = max(1, _VALUES_AT_A_TIME // groups.sizes[index])
+        for done in range(0, shuffles, step):
+            shuffled = np.tile(y[rows], (min(step, shuffles - done), 1))
+            sums = np.einsum("ij,j->i", generator.permuted(shuffled, axis=1, out=shuffled), x[rows])
+            as_strong[index] += np.count_nonzero(np.abs(sums) >= abs(observed[index]) * _TIE_TOLERANCE)
+    return groups.starts, {"_as_strong": as_strong, "_xy": observed, "_xx": groups.sum(x * x), "_yy": groups.sum(y * y)}
 
-    A block that is its whole group can tell at once which shuffles are as strong as the data, and
-    reports these as a single row that counts that many ``times``.
-    """
-    x, y, group_rows = blocks["r0"], blocks["r1"], blocks["n"]
-    generator = seeded_generator(blocks["_lot"].min())
-    observed = blocks.sum(x * y)
-    sums, times = [], []
-    for rows, own in zip(blocks.slices(), observed):
-        shuffled = np.tile(y[rows], (shuffles, 1))
-        products = np.einsum("ij,j->i", generator.permuted(shuffled, axis=1, out=shuffled), x[rows])
-        alone = group_rows[rows.start] == rows.stop - rows.start
-        sums.append([own] if alone else products)
-        times.append(np.count_nonzero(np.abs(products) >= abs(own) * _TIE_TOLERANCE) if alone else 1)
-    lengths = [len(own) for own in sums]
-    per_block = {"times": times, "observed": observed, "xx": blocks.sum(x * x), "yy": blocks.sum(y * y)}
-    columns = {name: np.repeat(values, lengths) for name, values in per_block.items()}
-    columns |= {"shuffle": np.concatenate([np.arange(length) for length in lengths]), "shuffled": np.concatenate(sums)}
-    return np.repeat(blocks.starts, lengths), columns
+
+def _shuffle_across_tasks(ranked: DataFrame, by: Sequence[str], shuffles: int) -> DataFrame:
+    """The same tallies for groups of any size: in each shuffle, a y meets the x at the position that its hash has."""
+    seats = sorted_index(ranked.select(*by, "_lot", "_r0"), "_lot", by, out="_seat").drop("_lot")
+    repeated = ranked.select(*by, "_lot", "_r1", F.expr(f"explode(sequence(1, {shuffles})) AS _shuffle"))
+    drawn = repeated.withColumn("_lot", F.xxhash64("_lot", "_shuffle"))
+    seated = sorted_index(drawn, "_lot", [*by, "_shuffle"], out="_seat").drop("_lot")
+    sums = join_null_safe(seated, seats, [*by, "_seat"]).groupBy(*by, "_shuffle").agg(F.expr("sum(_r0 * _r1) AS _sum"))
+    products = {"_xy": "_r0 * _r1", "_xx": "_r0 * _r0", "_yy": "_r1 * _r1"}
+    observed = ranked.groupBy(*by, "n").agg(*[F.expr(f"sum({product}) AS {name}") for name, product in products.items()])
+    as_strong = F.expr(f"count_if(abs(_sum) >= abs(_xy) * {_TIE_TOLERANCE}D) AS _as_strong")
+    return join_null_safe(sums, observed, by).groupBy(*observed.columns).agg(as_strong)

@@ -34,6 +34,9 @@ _BISECTIONS = 60
 # About how many control slabs a slab meets.
 _PAIRS_PER_SLAB = 4
 
+# The most copies that one task makes of a slab.
+_FAN_OUT = 16
+
 
 class _Search(NamedTuple):
     """Where the search of one group stands. Differences number up to ``n * n_control``, past 64 bits.
@@ -96,7 +99,9 @@ def median_shift(df: DataFrame, col: str, group: str, control: object) -> DataFr
         tasks = min(shuffle_partitions(df.sparkSession), _PAIRS_PER_SLAB * slabs.tasks)
         # A control of few slabs is repeated in lanes, so that its partners do not all go to the same tasks.
         lanes = math.ceil(_PAIRS_PER_SLAB * tasks / len(control_extents))
-        pair_up = partial(_pair_up, runs=runs, control=runs.where(is_control), group=group, lanes=lanes, tasks=tasks)
+        [[widest]] = routes.selectExpr("coalesce(max(size(partners)), 0)").collect()
+        layout = {"lanes": lanes, "tasks": tasks, "widest": widest}
+        pair_up = partial(_pair_up, runs=runs, control=runs.where(is_control), group=group, **layout)
         searches = _run_searches(routes, pair_up, group, settings)
         shifts = searches.select(group, "search.*").withColumn("median_shift", midpoint("lower_middle", "upper_middle"))
     else:
@@ -115,13 +120,22 @@ def _sorted_slabs(placed: DataFrame, group: str, tasks: int) -> DataFrame:
     return map_blocks(placed.where(~is_tied()), slab, sort, "_size long, values array<double>", tasks=tasks).union(tied)
 
 
-def _pair_up(routes: DataFrame, runs: DataFrame, control: DataFrame, group: str, lanes: int, tasks: int) -> DataFrame:
-    """One row per routed slab and partner, with the sorted values of both. These are too long to broadcast."""
+def _pair_up(
+    routes: DataFrame, runs: DataFrame, control: DataFrame, group: str, lanes: int, tasks: int, widest: int
+) -> DataFrame:
+    """One row per routed slab and partner, with the sorted values of both. These are too long to broadcast.
+
+    A slab has at most ``widest`` partners. If these are many, it reaches them through a tree of relaying tasks.
+    """
     each_lane = f"explode(sequence(0, {lanes - 1})) AS lane"
     partners = control.selectExpr(f"{SLAB} AS partner", "_size AS partner_size", "values AS others", each_lane)
+    routed = join_null_safe(runs.hint("merge"), routes.where("size(partners) > 0"), [group, SLAB])
+    while widest > _FAN_OUT:
+        widest = max(math.ceil(widest / _FAN_OUT), _FAN_OUT)
+        shares = f"explode(transform(sequence(1, size(partners), {widest}), at -> slice(partners, at, {widest})))"
+        routed = routed.withColumn("partners", F.expr(shares)).repartition(tasks, group, SLAB, F.get("partners", 0))
     return (
-        join_null_safe(runs.hint("merge"), routes, [group, SLAB])
-        .withColumns({"partner": F.explode("partners"), "lane": F.pmod(F.hash(group, SLAB), F.lit(lanes))})
+        routed.withColumns({"partner": F.explode("partners"), "lane": F.pmod(F.hash(group, SLAB), F.lit(lanes))})
         .repartition(tasks, "partner", "lane")
         .join(partners.hint("merge"), ["partner", "lane"])
     )

@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.values import complete_or_null
+from rankloom.functions.values import complete_or_null, refuse_clashes
 from rankloom.operators.ranks import average_ranks
 from rankloom.plans.workspace import materialize
 
@@ -27,12 +27,13 @@ def rank_differences(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> D
 def centred_ranks(
     df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), keep: Sequence[str] = (), **options
 ) -> DataFrame:
-    """``by…, keep…`` and the ranks ``r0, r1, …`` of the columns, less their mean.
+    """``by…, keep…`` and the ranks ``_r0, _r1, …`` of the columns, less their mean.
 
     Only rows with all the values are ranked. The others stay with null ranks, so that a group
     without complete rows still appears in an aggregate. ``options`` go to ``average_ranks``.
     """
-    names = [f"r{index}" for index in range(len(cols))]
+    refuse_clashes(by, "n")
+    names = [f"_r{index}" for index in range(len(cols))]
     rows = df.select(*by, *keep, *[value.alias(name) for value, name in zip(complete_or_null(df, *cols), names)])
     return average_ranks(rows, dict(zip(names, names)), by, centred=True, **options)
 
@@ -60,11 +61,12 @@ def spearman_summary(df: DataFrame, x: str, y: str, by: Sequence[str] = (), smal
     formula, which is exact only without ties; ``rho_tie_corrected`` is the Pearson correlation of the
     ranks. ``small_groups`` is as in :func:`~rankloom.operators.ranks.average_ranks`.
     """
+    refuse_clashes(by, "sum_d2", "rho", "rho_tie_corrected")
     ranked = centred_ranks(df, [x, y], by, small_groups=small_groups)
     totals = ranked.groupBy(*by).agg(
-        F.expr("count(r0) AS n"),
-        F.expr("coalesce(sum((r0 - r1) * (r0 - r1)), 0D) AS sum_d2"),
-        rank_correlation("r0", "r1").alias("rho_tie_corrected"),
+        F.expr("count(_r0) AS n"),
+        F.expr("coalesce(sum((_r0 - _r1) * (_r0 - _r1)), 0D) AS sum_d2"),
+        rank_correlation("_r0", "_r1").alias("rho_tie_corrected"),
     )
     return totals.select(*by, "n", "sum_d2", classic_rho().alias("rho"), "rho_tie_corrected")
 
@@ -80,11 +82,11 @@ def partial_spearman(df: DataFrame, x: str, y: str, z: str, by: Sequence[str] =
 
     Returns ``by…, n, rho_xy, rho_xz, rho_yz, partial_rho`` over the rows with all three values.
     """
-    ranks = {"x": "r0", "y": "r1", "z": "r2"}
+    ranks = {"x": "_r0", "y": "_r1", "z": "_r2"}
     pairwise = [rank_correlation(ranks[a], ranks[b]).alias(f"rho_{a}{b}") for a, b in combinations(ranks, 2)]
     unexplained = F.expr("(1 - rho_xz * rho_xz) * (1 - rho_yz * rho_yz)")
     partial = F.when(unexplained >= _LEAST_UNEXPLAINED, F.expr("rho_xy - rho_xz * rho_yz") / F.sqrt(unexplained))
-    totals = centred_ranks(df, [x, y, z], by).groupBy(*by).agg(F.expr("count(r0) AS n"), *pairwise)
+    totals = centred_ranks(df, [x, y, z], by).groupBy(*by).agg(F.expr("count(_r0) AS n"), *pairwise)
     return totals.withColumn("partial_rho", partial)
 
 
@@ -96,14 +98,14 @@ def rater_agreement(df: DataFrame, raters: Sequence[str], by: Sequence[str] = ()
     """
     # Marks take few values, so ranking their combinations is far less work than ranking the rows.
     marks = materialize(df.groupBy(*by, *raters).agg(F.expr("count(*) AS _rows")))
-    ranks = [f"r{index}" for index in range(len(raters))]
+    ranks = [f"_r{index}" for index in range(len(raters))]
     spread_of_sums = f"sum(_rows * pow({' + '.join(ranks)}, 2))"
     sum_of_spreads = " + ".join(f"sum(_rows * {rank} * {rank})" for rank in ranks)
     return (
         centred_ranks(marks, raters, by, keep=["_rows"], weight="_rows")
         .groupBy(*by)
         .agg(
-            F.expr("coalesce(sum(_rows) FILTER (WHERE r0 IS NOT NULL), 0) AS n"),
+            F.expr("coalesce(sum(_rows) FILTER (WHERE _r0 IS NOT NULL), 0) AS n"),
             F.expr(f"try_divide({spread_of_sums}, {len(ranks)} * ({sum_of_spreads})) AS w"),
         )
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from rankloom.models import ConvergenceError, classifier, regression, spatial
 from rankloom.models.classifier import feature_strengths, fit_rank_classifier
 from rankloom.models.clustering import k_medians
 from rankloom.models.monotone import monotone_fit
@@ -105,13 +106,16 @@ def test_median_shift_without_one_of_the_sides(spark):
     assert median_shift(rows, "v", "g", "a").collect() == []
 
 
-def test_shuffling_within_blocks_gives_the_p_value_of_free_shuffles(spark, rng):
-    studies = {str(index): rng.integers(0, 4, (2, 1500)) for index in range(6)}
+@pytest.mark.parametrize(("count", "size", "slab_rows"), [(6, 1500, 10**6), (2, 60, 50)], ids=["in a task", "across tasks"])
+def test_permutation_test_gives_the_p_value_of_free_shuffles(spark, rng, count, size, slab_rows):
+    studies = {str(index): rng.integers(0, 4, (2, size)) for index in range(count)}
     points = as_frame(spark, studies)
-    tested = permutation_test(points, "x", "y", ["key"], ["study"], shuffles=1999, seed=1, block_rows=400)
+    with settings(spark, {SLAB_ROWS_SETTING: slab_rows}):
+        tested = permutation_test(points, "x", "y", ["key"], ["study"], shuffles=1999, seed=1)
     for study, n, rho, p_value in tested.collect():
-        assert (n, rho) == (1500, pytest.approx(brute.rho(*studies[study])))
-        assert p_value == pytest.approx(np.mean(np.abs(rng.normal(0, 1499**-0.5, 100_000)) >= abs(rho)), abs=0.05)
+        assert (n, rho) == (size, pytest.approx(brute.rho(*studies[study])))
+        free = rng.normal(0, (size - 1) ** -0.5, 100_000)
+        assert p_value == pytest.approx(np.mean(np.abs(free) >= abs(rho)), abs=0.05)
 
 
 def test_bootstrap_ranks_afresh_and_skips_constant_resamples(spark, both_ways):
@@ -143,3 +147,27 @@ def test_classifier_without_anything_to_learn(spark):
     assert list(feature_strengths(rows, "label", ["b", "a"]).items()) == [("a", 0.0), ("b", 0.0)]
     for training, score in ((rows.limit(0), 0.5), (rows, pytest.approx(1, abs=0.05))):
         assert fit_rank_classifier(training, "label", ["a", "b"]).score(rows, []).collect() == [(score,)] * 20
+
+
+def test_spatial_median_of_points_that_differ_by_rounding_takes_few_steps(spark, both_ways, rng, monkeypatch):
+    monkeypatch.setattr(spatial, "_MAX_STEPS", 3)
+    points = as_frame(spark, {"rounded": rng.choice([0.1 + 0.2, 0.3], (2, 200))})
+    assert_rows(spatial_median(points, "x", "y", ["key"]), [(200, 0.3, 0.3, 0.0)])
+
+
+def test_a_fit_that_runs_out_of_steps_raises(spark, rng, monkeypatch):
+    for module, limit in ((spatial, "_MAX_STEPS"), (classifier, "_MAX_STEPS"), (regression, "_MAX_PASSES")):
+        monkeypatch.setattr(module, limit, 1)
+    points = as_frame(spark, {"skewed": rng.exponential(1, (2, 50))}).selectExpr("*", "int(x > 1) AS label")
+    with pytest.raises(ConvergenceError):
+        fit_median_regression(points, "y", ["x"])
+    with pytest.raises(ConvergenceError):
+        fit_rank_classifier(points, "label", ["x"])
+    with pytest.raises(Exception, match="not proven"):
+        spatial_median(points, "x", "y", ["key"]).collect()
+
+
+def test_shift_of_a_cohort_that_meets_every_control_slab(spark, split, rng):
+    cohort, control = rng.normal(0, 1000, 101), rng.normal(0, 1, 800)
+    shifts = median_shift(as_frame(spark, {"wide": (cohort, cohort), "control": (control, control)}), "x", "study", "control")
+    assert_rows(shifts, [("wide", 101, 800, float(np.median(cohort[:, None] - control)))])
