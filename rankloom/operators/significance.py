@@ -8,8 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.values import as_double, comparable, require_numeric
-from rankloom.operators.kendall import concordance_counts
+from rankloom.functions.values import as_double, comparable, complete_or_null, require_numeric
+from rankloom.operators.kendall import concordance_counts, pair_measure
 from rankloom.operators.order import MIDDLE, values_at, weighted_median, with_median
 from rankloom.operators.ranks import average_ranks, with_running_totals, with_standing
 from rankloom.operators.spearman import spearman_summary
@@ -113,11 +113,11 @@ def trend_test(df: DataFrame, col: str, order: Sequence[str], by: Sequence[str]
     """The Mann-Kendall test for a monotone trend: ``by…, n, s, var_s, z, trend``.
 
     The columns ``order`` put a group's rows in time order, and must identify a row. ``s`` is the number
-    of pairs that rise less the number that fall. ``z`` is corrected for ties and continuity, and
-    ``trend`` is ``rising`` or ``falling`` if it is significant at 5%, and else ``none``.
+    of pairs that rise less the number that fall, as a decimal. ``z`` is corrected for ties and continuity,
+    and ``trend`` is ``rising`` or ``falling`` if it is significant at 5%, and else ``none``.
     """
     rows = _in_time(df, col, order, by)
-    counts = concordance_counts(rows, "_time", "_value", by).withColumn("s", F.expr("bigint(concordant - discordant)"))
+    counts = concordance_counts(rows, "_time", "_value", by).withColumn("s", F.expr("concordant - discordant"))
 
     def spread(size: str) -> str:
         return f"double({size}) * ({size} - 1) * (2 * {size} + 5)"
@@ -132,21 +132,26 @@ def trend_test(df: DataFrame, col: str, order: Sequence[str], by: Sequence[str]
 
 
 def change_point_test(df: DataFrame, col: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Pettitt's test for a sudden change of level: ``by…, n, n_before, k, p_value``.
+    """Pettitt's test for a sudden change of level: ``by…, n, n_before, order…, k, p_value``.
 
     Every cut of a group in time has a number of pairs across it that rise, less those that fall. ``k`` is
-    that number at the first cut where its magnitude is greatest, and ``n_before`` counts the rows before
-    that cut. The columns ``order`` are as in :func:`trend_test`.
+    that number, as a decimal, at the first cut where its magnitude is greatest. ``n_before`` counts the rows
+    before that cut, and the columns ``order``, which are as in :func:`trend_test`, name the last of them. These
+    are null where all values are equal.
     """
     # Those pairs add up to the doubled centred ranks of the earlier rows, so a running sum finds all cuts.
     ranked = average_ranks(_in_time(df, col, order, by), {"_value": "_rank"}, by, centred=True)
     doubled = materialize(ranked.select(*by, "_time", F.expr("bigint(-2 * _rank) AS _rises")))
-    running = with_running_totals(doubled, "_time", {"_rows": None, "_k": "_rises"}, by)
-    strongest = F.expr("max(struct(abs(_k), -_rows AS earliest, _k AS k)) AS _cut")
+    # The sums grow with the square of the rows, so the high and the low bits are summed apart.
+    halves = doubled.withColumns({"_high": F.expr(f"_rises div {2**20}"), "_low": F.expr(f"_rises % {2**20}")})
+    running = with_running_totals(halves, "_time", {"_rows": None, "_highs": "_high", "_lows": "_low"}, by)
+    running = running.withColumn("_k", F.expr(f"cast(_highs AS decimal(20, 0)) * {2**20} + _lows"))
+    strongest = F.expr("max(struct(abs(_k), -_rows AS earliest, _k AS k, _time AS time)) AS _cut")
     return running.groupBy(*by).agg(F.expr("count(*) AS n"), strongest).select(
         *by,
         "n",
         F.expr("if(_cut.k = 0, NULL, -_cut.earliest) AS n_before"),
+        *[F.expr(f"if(_cut.k = 0, NULL, _cut.time.{name}) AS {name}") for name in order],
         "_cut.k",
         F.expr("least(1, 2 * exp(try_divide(-6 * pow(_cut.k, 2), pow(n, 3) + pow(n, 2)))) AS p_value"),
     )
@@ -179,6 +184,28 @@ def screen_correlations(df: DataFrame, x: str, y: str, by: Sequence[str], min_ro
     return with_q_values(materialize(tested.select(*by, "n", "rho_tie_corrected", p_value.alias("p_value"))), "p_value")
 
 
+def screen_kendall(df: DataFrame, x: str, y: str, by: Sequence[str], min_rows: int = 10) -> DataFrame:
+    """Like :func:`screen_correlations` by Kendall's tau-b: ``by…, n, tau_b, z, p_value, q_value``.
+
+    ``z`` is corrected for ties in both columns, but not for continuity.
+    """
+
+    def triples(size: str) -> str:
+        return f"cast({size} AS decimal(38, 0)) * ({size} - 1) * ({size} - 2)"
+
+    points = df.select(*by, *complete_or_null(df, x, y)).toDF(*by, "_x", "_y").where("_x IS NOT NULL")
+    tested = concordance_counts(points, "_x", "_y", by).select("*", pair_measure("tau_b"))
+    for axis in ("_x", "_y"):
+        tied = points.groupBy(*by, axis).agg(F.expr(f"{triples('count(*)')} AS _triples"))
+        tested = join_null_safe(tested, tied.groupBy(*by).agg(F.sum("_triples").alias(axis)), by)
+    of_pairs = "2 * double(concordant + discordant + tied_x) * double(concordant + discordant + tied_y) / n / (n - 1)"
+    of_triples = f"double({triples('n')} - _x) * double({triples('n')} - _y) / 9 / greatest(double({triples('n')}), 1)"
+    z = F.expr(f"double(concordant - discordant) / sqrt({of_pairs} + {of_triples}) AS z")
+    scored = tested.where(f"n >= {min_rows} AND tau_b IS NOT NULL").select(*by, "n", "tau_b", z)
+    p_value = F.greatest(two_sided_p(F.col("z")), F.lit(_SMALLEST_P))
+    return with_q_values(materialize(scored.withColumn("p_value", p_value)), "p_value")
+
+
 def two_sided_p(z: Column) -> Column:
     """The probability that a standard normal variable exceeds ``z`` in magnitude.
 

@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.operators import kendall, matrices, spearman
+from rankloom.operators import dependence, influence, kendall, matrices, spearman
 from rankloom.plans.joins import attach
 from rankloom.plans.workspace import materialize
 from rankloom.queries import plain_sql as sql
@@ -161,3 +161,34 @@ JUDGE_AGREEMENT_SQL = f"""
                  {" + ".join(f"(count(*) OVER (PARTITION BY cohort, {grade}) ** 2 - 1)" for grade in GRADES)} AS ties
           FROM subjects WHERE grade_a IS NOT NULL AND grade_b IS NOT NULL AND grade_c IS NOT NULL)
     GROUP BY cohort"""
+
+
+def kendall_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which observations prop up or spoil their study's tau: each one's partners, and tau without it."""
+    observations = read_table(spark, data_dir, "observations").drop("observed_at")
+    return influence.kendall_influence(observations, "x", "y", ["study_id"]).drop("x", "y")
+
+
+KENDALL_INFLUENCE_SQL = """
+    WITH points AS (SELECT * FROM observations WHERE NOT isnan(x) AND NOT isnan(y)),
+         partners AS (SELECT a.obs_id, a.study_id, count(*) AS n,
+                             count(*) FILTER (a.x < b.x AND a.y < b.y OR a.x > b.x AND a.y > b.y) AS c,
+                             count(*) FILTER (a.x < b.x AND a.y > b.y OR a.x > b.x AND a.y < b.y) AS d
+                      FROM points a JOIN points b ON a.study_id IS NOT DISTINCT FROM b.study_id GROUP BY ALL)
+    SELECT obs_id, study_id, c AS concordant, d AS discordant, s / nullif(n * (n - 1) / 2, 0) AS tau_a,
+           (s - c + d) / nullif((n - 1) * (n - 2) / 2, 0) AS tau_without
+    FROM (SELECT *, sum(c - d) OVER (PARTITION BY study_id) / 2 AS s FROM partners)"""
+
+
+def nonmonotone_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far y depends on x in each study in any shape, such as a U (Chatterjee's xi)."""
+    return dependence.chatterjee_xi(read_table(spark, data_dir, "observations"), "x", "y", ["obs_id"], ["study_id"])
+
+
+NONMONOTONE_DEPENDENCE_SQL = f"""
+    WITH ranked AS (SELECT *, count(vy) OVER (PARTITION BY g) AS n, count(vy) OVER (PARTITION BY g ORDER BY vy) AS r,
+                           count(vy) OVER (PARTITION BY g ORDER BY vy DESC) AS l
+                    FROM {sql.complete("observations", "x", "y", "study_id")}),
+         jumps AS (SELECT *, abs(r - lag(r) OVER (PARTITION BY g ORDER BY vx, obs_id)) AS jump FROM ranked)
+    SELECT study_id, n, 1 - n * sum(jump) FILTER (vx IS NOT NULL) / nullif(2 * sum(l * (n - l)), 0) AS xi
+    FROM jumps GROUP BY study_id, n"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rankloom.functions.values import is_finite, nan_to_null
 from rankloom.jobs.release import publish_noisy_release
-from rankloom.operators import noise, noise_effects
+from rankloom.operators import linkage, noise, noise_effects
 from rankloom.plans.workspace import scratch_folder
 from rankloom.queries import plain_sql as sql
 from rankloom.queries.inputs import NOISE_M, NOISE_P, NOISE_SEED, finite_readings, with_quantity
@@ -153,3 +153,21 @@ def recover_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return noise_effects.recover_distribution(
         subjects, "age", support=range(121), m=5, iterations=20, seed=NOISE_SEED, key=["subject_id"]
     )
+
+
+def noise_linkage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the noise hides anyone: how likely the original nearest to a noisy observation is its own."""
+    rows = read_table(spark, data_dir, "observations")
+    for name, seed in (("x", NOISE_SEED + 1), ("y", NOISE_SEED)):
+        rows = noise.add_noise(rows, name, NOISE_P, NOISE_M, seed, ["obs_id"], f"noisy_{name}")
+    return linkage.linkage_risk(rows, ("x", "y"), ("noisy_x", "noisy_y"), "obs_id", ["study_id"])
+
+
+NOISE_LINKAGE_RISK_SQL = f"""
+    WITH points AS (SELECT *, {sql.noisy("x", "obs_id", seed=NOISE_SEED + 1)} AS nx, {sql.noisy("y", "obs_id")} AS ny
+                    FROM observations WHERE isfinite(x) AND isfinite(y)),
+         nearest AS (SELECT a.*, b.obs_id AS other, (b.x - a.nx) * (b.x - a.nx) + (b.y - a.ny) * (b.y - a.ny) AS d
+                     FROM points a JOIN points b ON a.study_id IS NOT DISTINCT FROM b.study_id
+                     QUALIFY d = min(d) OVER (PARTITION BY a.obs_id))
+    SELECT obs_id, study_id, nx AS noisy_x, ny AS noisy_y, min(other) AS nearest_id, count(*) AS n_nearest,
+           count(*) FILTER (other = obs_id) / count(*) AS link_chance FROM nearest GROUP BY obs_id, study_id, nx, ny"""

@@ -86,11 +86,11 @@ def utc_date(instant: str, unit: str = "day") -> str:
     return f"date_trunc('{unit}', make_timestamp(epoch_us({instant})))::DATE"
 
 
-def noisy(value: str, key: str, p: str | float = NOISE_P, m: str | float = NOISE_M) -> str:
+def noisy(value: str, key: str, p: str | float = NOISE_P, m: str | float = NOISE_M, seed: int = NOISE_SEED) -> str:
     """The value after keyed noise."""
 
     def draw(label: str) -> str:
-        return f"(('0x' || substr(md5('{NOISE_SEED}|{label}|' || {key}), 1, 13))::BIGINT / 2 ** 52)"
+        return f"(('0x' || substr(md5('{seed}|{label}|' || {key}), 1, 13))::BIGINT / 2 ** 52)"
 
     return f"({value} + if({draw('gate')} < {p}, {draw('size')} * {m} * if({draw('sign')} < 0.5, 1, -1), 0))"
 

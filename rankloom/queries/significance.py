@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankloom.operators import bootstrap, permutation, significance
 from rankloom.queries import plain_sql as sql
-from rankloom.queries.inputs import RECENT_FROM, finite_readings, once_each, timed_readings
+from rankloom.queries.inputs import RECENT_FROM, as_bigints, finite_readings, once_each, timed_readings
 from rankloom.sources.tables import read_table
 
 _RESAMPLING_SEED = 1
@@ -84,7 +84,7 @@ COHORT_RANK_TEST_SQL = f"""
 def kendall_trend_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series has a monotone trend over time (Mann-Kendall)."""
     readings = once_each(timed_readings(spark, data_dir), "series_id", "observed_at", "reading_id", "value")
-    return significance.trend_test(readings, "value", ["observed_at", "reading_id"], ["series_id"])
+    return as_bigints(significance.trend_test(readings, "value", ["observed_at", "reading_id"], ["series_id"]), "s")
 
 
 KENDALL_TREND_TEST_SQL = f"""
@@ -102,7 +102,8 @@ KENDALL_TREND_TEST_SQL = f"""
 def change_point_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each series' level changed suddenly, as after a sensor swap, and after which reading (Pettitt)."""
     readings = once_each(timed_readings(spark, data_dir), "series_id", "observed_at", "reading_id", "value")
-    return significance.change_point_test(readings, "value", ["observed_at", "reading_id"], ["series_id"])
+    tests = significance.change_point_test(readings, "value", ["observed_at", "reading_id"], ["series_id"])
+    return as_bigints(tests, "k")
 
 
 CHANGE_POINT_TEST_SQL = f"""
@@ -112,8 +113,10 @@ CHANGE_POINT_TEST_SQL = f"""
                   FROM ordered a JOIN ordered b USING (series_id) GROUP BY series_id, a.i),
          best AS (SELECT series_id, count(*) AS n, first(i ORDER BY abs(u) DESC, i) AS place,
                          first(u ORDER BY abs(u) DESC, i)::BIGINT AS k FROM cuts GROUP BY series_id)
-    SELECT series_id, n, if(k = 0, NULL, place) AS n_before, k,
-           least(1, 2 * exp(-6 * (k ** 2) / (n ** 3 + n ** 2))) AS p_value FROM best"""
+    SELECT series_id, n, if(k = 0, NULL, place) AS n_before,
+           if(k = 0, NULL, make_timestamp(epoch_us(observed_at))) AS observed_at,
+           if(k = 0, NULL, reading_id) AS reading_id, k, least(1, 2 * exp(-6 * (k ** 2) / (n ** 3 + n ** 2))) AS p_value
+    FROM best JOIN ordered USING (series_id) WHERE i = place"""
 
 
 def distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +136,11 @@ def spearman_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     return significance.screen_correlations(read_table(spark, data_dir, "observations"), "x", "y", ["study_id"])
 
 
+def kendall_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All studies screened by Kendall's tau-b, with tie-corrected p-values adjusted for the false discovery rate."""
+    return significance.screen_kendall(read_table(spark, data_dir, "observations"), "x", "y", ["study_id"])
+
+
 def permutation_test_spearman(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's rank correlation tested by 199 shuffles, which holds for small and heavily tied studies."""
     observations = read_table(spark, data_dir, "observations")

@@ -79,6 +79,25 @@ def spearman_screening(rows: list[Row], folder: str) -> None:
     assert_rows(*([(*row[:3], math.log(row[3]), math.log(row[4])) for row in side] for side in (rows, expected)))
 
 
+def kendall_screening(rows: list[Row], folder: str) -> None:
+    """By the textbook variance, which is arranged quite unlike the one that the operator uses."""
+    tested = []
+    for study, (x, y) in brute.grouped(select(folder, f"SELECT study_id, x, y {COMPLETE}")).items():
+        n, ties = len(x), [np.unique(column, return_counts=True)[1].astype(float) for column in (x, y)]
+        if n >= 10 and min(map(len, ties)) > 1:
+            s = brute.tau_a(x, y) * math.comb(n, 2)
+            variance = (n * (n - 1) * (2 * n + 5) - sum(np.sum(t * (t - 1) * (2 * t + 5)) for t in ties)) / 18
+            variance += math.prod(np.sum(t * (t - 1)) for t in ties) / (2 * math.perm(n, 2))
+            variance += math.prod(np.sum(t * (t - 1) * (t - 2)) for t in ties) / (9 * math.perm(n, 3))
+            tau_b = s / math.sqrt(math.prod(math.comb(n, 2) - np.sum(t * (t - 1)) / 2 for t in ties))
+            z = s / math.sqrt(variance)
+            tested.append((study, n, tau_b, z, max(1e-15, math.erfc(abs(z) / math.sqrt(2)))))
+    tested.sort(key=lambda row: row[4])
+    scaled = [row[4] * len(tested) / place for place, row in enumerate(tested, start=1)]
+    expected = [(*row, min(scaled[index:])) for index, row in enumerate(tested)]
+    assert_rows(*([(*row[:4], math.log(row[4]), math.log(row[5])) for row in side] for side in (rows, expected)))
+
+
 def permutation_test_spearman(rows: list[Row], folder: str) -> None:
     studies = brute.grouped(select(folder, f"SELECT study_id, x, y {COMPLETE}"))
     tested = [(study, len(x), brute.rho(x, y)) for study, (x, y) in studies.items() if len(x) >= 3]
