@@ -84,7 +84,8 @@ def _grow(features: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, dept
     best_gain, best = slope**2 / (curvature + _RIDGE) + 1e-6, None
     for feature, values in enumerate(features.T if depth else []):
         low_slope, low_curvature = (np.cumsum(np.bincount(values, part, 1)) for part in (slopes, curvatures))
-        gains = low_slope**2 / (low_curvature + _RIDGE) + (slope - low_slope) ** 2 / (curvature - low_curvature + _RIDGE)
+        high_slope, high_curvature = slope - low_slope, curvature - low_curvature
+        gains = low_slope**2 / (low_curvature + _RIDGE) + high_slope**2 / (high_curvature + _RIDGE)
         if gains.max() > best_gain:
             best_gain, best = gains.max(), (feature, int(gains.argmax()))
     if best is None:

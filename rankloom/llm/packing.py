@@ -47,7 +47,8 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     row = F.struct("*").alias("row")
     boxed = pieces.drop("sequence_id", "offset").select(F.col("length").cast("long"), row)
     stored = materialize(boxed.withColumn("serial", F.monotonically_increasing_id()))
-    counts = stored.selectExpr(f"count_if(length < {capacity})", f"count_if(nvl(length, 0) NOT BETWEEN 1 AND {capacity})")
+    is_invalid = f"nvl(length, 0) NOT BETWEEN 1 AND {capacity}"
+    counts = stored.selectExpr(f"count_if(length < {capacity})", f"count_if({is_invalid})")
     [[n_short, n_invalid]] = counts.collect()
     if n_invalid:
         raise ValueError(f"{n_invalid} pieces have no length from 1 to {capacity}")
@@ -100,7 +101,8 @@ def _epoch(blocks: Blocks, capacity: int, evolution: Evolution, epoch: int) -> t
         island = Island(lengths, capacity, seeded_generator(evolution.seed, pool, number, epoch))
         known = [bins.values.to_numpy() for bins in blocks.table["bins"][rows] if bins.is_valid]
         survivors = island.evolve(known or island.founders(evolution.population), evolution)
-        for destination, packing in [((number + 1) % evolution.islands, survivors[0]), *((number, own) for own in survivors)]:
+        emigrant = ((number + 1) % evolution.islands, survivors[0])
+        for destination, packing in [emigrant, *((number, own) for own in survivors)]:
             origins.append(rows.start)
             islands.append(destination)
             packings.append(packing.astype(np.int32))

@@ -66,7 +66,7 @@ def pii_spans(text: Column, model: PiiModel) -> Column:
     """The distinct accepted spans ``kind, start, end, certain``, ordered by start, kind and end.
 
     Places count code points from 0 and the end is exclusive. ``certain`` marks the standard forms. A span that only
-    the model accepts is left out if a span before it in that order, or a certain one, covers it.
+    the model accepts is left out if another one covers it.
     """
 
     def is_accepted(span: Column) -> Column:
@@ -94,7 +94,7 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with each span, in order of start, replaced by a tag like ``<EMAIL>``. Overlapping spans share one."""
 
     def rebuild(known: Column, reach: Column, wide: Column) -> Column:
-        # In UTF-32 a cut costs only its own length. The byte order mark keeps the decoder from dropping one in the text.
+        # In UTF-32 a cut costs only its own length. The decoder drops a leading byte order mark, so it is given one.
         def between(start: Column, end: Column) -> Column:
             cut = F.substring(wide, 4 * start + 1, 4 * (end - start))
             return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), cut), "UTF-32")

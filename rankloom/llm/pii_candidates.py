@@ -63,7 +63,7 @@ GENERATORS = (
         lambda value: F.lit(True),
     ),
     Generator("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_ipv4),
-    Generator("card", r"[0-9](?:[ -]?[0-9])++", _is_card),
+    Generator("card", r"[0-9](?:[ -]?[0-9]){12,}+", _is_card),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: _count(value, "[0-9]").between(10, 15)),
     # Spelt-out addresses, IPv6, cards beside other numbers, and national telephone numbers.
     Generator(

@@ -18,8 +18,10 @@ from rankloom.llm.pii_candidates import COUNTER_CUES, CUES, KINDS, UNITS
 _TELLING = {
     "email": ("~.~@~.com", "~ [at] ~ [dot] org", "~(at)~.de", "~.~ at ~ dot com", "~## @ ~.net", "~[at]~.~.edu"),
     "ip": ("1##.##.#.1##", "2001:^^^:^^^^::^^^", "fe80::^^^^:^^^^:^^^^:^^^^", "2^^^:^^^^:^^:^^^^:^:^^^^:^^^:^^^^"),
-    "card": ("################", "%### #### #### ####", "%###-####-####-####", "%###.####.####.####", "3### ###### #####"),
-    "phone": ("+# (###) ###-####", "+## ## #### ####", "(%##) ###-####", "%##-###-####", "%##.###.####", "0# ## ## ## ##"),
+    "card": ("#" * 16, "%### #### #### ####", "%###-####-####-####", "%###.####.####.####", "3### ###### #####"),
+    "phone": (
+        "+# (###) ###-####", "+## ## #### ####", "(%##) ###-####", "%##-###-####", "%##.###.####", "0# ## ## ## ##",
+    ),
 }
 
 #: Forms that are personal data only after a cue.
@@ -36,7 +38,7 @@ _HARMLESS = (
     "a^f################e^", "~::add", "19## 19## 20## 20##",
 )
 
-_FILLER = "the a of and to in is was for with on we you it this that here now then see please our new und die le el".split()
+_FILLER = "the a of and to in is was for with on we you it this that here now then see please our und die le el".split()
 _SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
 
@@ -51,7 +53,8 @@ def _example(draw: random.Random) -> dict:
     before = " ".join([*draw.choices(_FILLER, k=draw.randrange(5)), ""])
     before += cue and draw.choice([cue, cue.title(), cue.upper()]) + draw.choice([" ", ": ", " is ", " no. ", "="])
     value = "".join(_fill(draw, mark) for mark in mask)
-    after = " ".join([unit or draw.choice(["", "", ".", ",", "!", ")", "\n"]), *draw.choices(_FILLER, k=draw.randrange(5))])
+    ending = unit or draw.choice(["", "", ".", ",", "!", ")", "\n"])
+    after = " ".join([ending, *draw.choices(_FILLER, k=draw.randrange(5))])
     spans = [{"kind": kind, "start": len(before), "end": len(before) + len(value)}] if kind else []
     return {"text": before + value + after, "spans": spans}
 

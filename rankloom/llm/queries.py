@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import decontamination, language_model, licenses, packing, pii, sharding, simhash, tokens, toxicity, urls
+from rankloom.llm import (
+    decontamination,
+    language_model,
+    licenses,
+    packing,
+    pii,
+    sharding,
+    simhash,
+    tokens,
+    toxicity,
+    urls,
+)
 from rankloom.llm.documents import IDENTITY, text_hash
 from rankloom.llm.pii_candidates import KINDS
 from rankloom.llm.text import or_empty
@@ -100,16 +111,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.withColumn("words", F.array_join("words", " "))
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
-    """A model of these documents' labels, without the fold that is kept for measuring it."""
-    return toxicity.train_model(docs, read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0)))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents, without the fold that is kept for measuring it."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0))
+    return toxicity.train_model(read_corpus_table(spark, data_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being toxic, and its number of toxic passages."""
     docs = read_corpus_table(spark, data_dir)
-    scored = toxicity.score_toxicity(docs, toxicity_model(spark, docs, data_dir)).withColumn("held_out", _in_fold(0))
-    return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted", "size(passages) AS n_passages")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).withColumn("held_out", _in_fold(0))
+    verdict = "int(score >= 0.5) AS predicted", "size(passages) AS n_passages"
+    return scored.selectExpr("doc_id", "held_out", "score", *verdict)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
     if max_bytes < 1:
         raise ValueError(f"a shard must hold at least one byte, not {max_bytes}")
     size = F.octet_length(or_empty()).cast("long") + ROW_BYTES
-    rows = repeatable(docs).drop(*_ADDED).select(F.struct("*").alias("row"), size.alias("size"), _hash("doc_id", "text"))
+    row = F.struct("*").alias("row")
+    rows = repeatable(docs).drop(*_ADDED).select(row, size.alias("size"), _hash("doc_id", "text"))
     pages = _directory(rows, max_bytes)
     if not all(page.where(f"shard_bytes > {max_bytes} AND n_rows > 1").isEmpty() for page in pages.values()):
         rows = materialize(rows.withColumn("hash", _hash("hash", F.monotonically_increasing_id())))
@@ -82,7 +83,7 @@ def _directory(rows: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
 
 def _page(rows: DataFrame, top: int, bits: int, max_bytes: int) -> DataFrame:
     """For each occupied slot, the shortest prefix of ``top`` or more bits that needs no split, or else itself."""
-    totals = [F.sum("size").alias("size"), F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high")]
+    totals = list(map(F.expr, ["sum(size) AS size", "sum(n) AS n", "min(low) AS low", "max(high) AS high"]))
     slots = materialize(rows.selectExpr("*", "1 AS n", "hash AS low", "hash AS high").groupBy("slot").agg(*totals))
     paths = slots.withColumn("depth", F.explode(F.sequence(F.lit(top), F.lit(bits))))
     paths = paths.withColumn("shard", F.expr(f"shiftright(slot, {bits} - depth)"))

@@ -83,7 +83,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     exclusive. A text without any, such as an empty one, gets the share of toxic texts among such examples.
     """
     found = docs.select("doc_id", _passages(_scan(plain_text(), model.lexicon), model.tail).alias("passages"))
-    return found.select("doc_id", model.calibration.probability(_evidence(F.col("passages"))).alias("score"), "passages")
+    score = model.calibration.probability(_evidence(F.col("passages")))
+    return found.select("doc_id", score.alias("score"), "passages")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

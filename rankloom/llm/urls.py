@@ -55,8 +55,10 @@ def judge_urls(
     """
     parts = [F.regexp_extract(or_empty("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2)]
     given = F.lit(None) if label is None else label
-    parsed = pages.select("page_id", lower_ascii(parts[0]), parts[1], given.cast("boolean"), F.monotonically_increasing_id())
-    urls = _with_words(materialize(parsed.toDF("page_id", "host", "path", "label", "serial")), vocabulary, unwanted_words)
+    serial = F.monotonically_increasing_id()
+    parsed = pages.select("page_id", lower_ascii(parts[0]), parts[1], given.cast("boolean"), serial)
+    stored = materialize(parsed.toDF("page_id", "host", "path", "label", "serial"))
+    urls = _with_words(stored, vocabulary, unwanted_words)
     if label is None:
         urls = urls.withColumn("label", F.arrays_overlap("words", F.lit(list(unwanted_words)).cast("array<string>")))
     judged = _with_log_odds(urls).withColumn("fitting", _longest_rule(rules))
@@ -84,7 +86,7 @@ def segment_names(names: DataFrame, vocabulary: DataFrame, known_words: Sequence
     total = max(counted.agg(F.sum("count")).first()[0] or 0, 10_000)
     starts = names.select("name", F.explode(F.sequence(F.lit(0), F.length("name") - 1)).alias("start"))
     ends = F.sequence(F.col("start") + 1, F.least(F.col("start") + _MAX_WORD_LETTERS, F.length("name")))
-    pieces = starts.withColumn("end", F.explode(ends)).withColumn("word", F.expr("substr(name, start + 1, end - start)"))
+    pieces = starts.withColumn("end", F.explode(ends)).selectExpr("*", "substr(name, start + 1, end - start) AS word")
     count = F.greatest("count", F.when(F.col("word").isin(*known_words), total / 10_000))
     arc = F.when(count.isNotNull(), F.struct("start", "end", F.log10(count / total).alias("score")))
     lattices = attach(pieces, counted, ["word"]).groupBy("name").agg(F.collect_list(arc).alias("arcs"))

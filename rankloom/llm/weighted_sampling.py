@@ -49,9 +49,8 @@ def fingerprints(docs: DataFrame, samples: int = 64, keep: Sequence[str] = ("doc
     )
     bids = [F.expr(f"min({_bid(sample)}) AS bid{sample}") for sample in range(samples)]
     lowest = terms.groupBy(*keys).agg(F.expr("count_if(run = 0) AS copies"), *bids)
-    # A bid is a function of the term and its step, so its hash stands for both.
     winners = F.array(*[f"bid{sample}" for sample in range(samples)])
-    digits = F.transform(winners, lambda bid: F.lpad(F.hex(F.pmod(F.xxhash64(bid), 16**SAMPLE_DIGITS)), SAMPLE_DIGITS, "0"))
+    digits = F.transform(winners, _as_digits)
     signed = lowest.select(*keys[:-1], F.lower(F.array_join(digits, "")), "copies")
     return repeat_copies(signed).toDF(*keep, "fingerprint")
 
@@ -72,6 +71,11 @@ def _bid(sample: int) -> str:
     return f"{log_c} - {r} * (if(log_weight = 0, 0D, double(floor(log_weight / {r} + {b}))) - {b} + 1)"
 
 
+def _as_digits(bid: Column) -> Column:
+    """A bid is a function of the term and its step, so a short hash of it stands for both."""
+    return F.lpad(F.hex(F.pmod(F.xxhash64(bid), 16**SAMPLE_DIGITS)), SAMPLE_DIGITS, "0")
+
+
 def _gamma_quantiles(spark: SparkSession) -> dict[str, Column]:
     """Evenly spaced quantiles of Gamma(2, 1) and their logarithms, which spare every bid three logarithms.
 
