@@ -185,4 +185,4 @@ def _per_file(
     joined = files.join(faults, "file", "left").join(results, "file", "left").fillna(0, ["bad_lines", *counts])
     status = F.expr("CASE WHEN _listed IS NULL THEN 'no_file' WHEN bad_lines > 0 THEN 'failed' ELSE 'ok' END")
     figures = [F.when(status == "ok", F.col(name)).alias(name) for name in results.columns if name != "file"]
-    return joined.select(*(["file"] if manifest is None else manifest.columns), status.alias("status"), "bad_lines", *figures)
+    return joined.select(*files.drop("_listed").columns, status.alias("status"), "bad_lines", *figures)

@@ -80,7 +80,8 @@ class RequestRunner:
             .when(F.expr("job_name = 'add_noise'") & ~valid_noise_settings(F.col("p"), F.col("m")), "bad_arguments")
         )
         described = requests.withColumns({"layout": layout, **settings})
-        stored = self.files.select("file_id", "layout", "file").join(list_files(self.spark, self.path, self.pieces), "file")
+        listed = list_files(self.spark, self.path, self.pieces)
+        stored = self.files.select("file_id", "layout", "file").join(listed, "file")
         located = described.join(stored, ["file_id", "layout"], "left")
         return located.select("request_id", "job_name", "layout", "file", "p", "m", status.alias("status"))
 

@@ -76,7 +76,8 @@ def _medians(assigned: DataFrame) -> dict[int, float]:
     values = _coordinates(assigned)
     slabs = values.groupBy("sample", SLAB).agg(F.expr("count(*) AS size"), F.expr("max(value) AS largest"))
     by_sample = Window.partitionBy("sample")
-    extents = {"n": F.sum("size").over(by_sample), "before": F.sum("size").over(by_sample.orderBy(SLAB)) - F.col("size")}
+    through = F.sum("size").over(by_sample.orderBy(SLAB))
+    extents = {"n": F.sum("size").over(by_sample), "before": through - F.col("size")}
     middles = (
         slabs.withColumns(extents)
         .withColumn("offset", F.expr("explode(array((n - 1) div 2 - before, n div 2 - before))"))

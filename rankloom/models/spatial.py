@@ -26,7 +26,7 @@ _RESULT = ("center_x", "center_y", "total_distance")
 _MAX_STEPS = 5000
 _SLACK_PER_POINT = 1e-9
 
-#: Given the numbers of some groups, with a centre relative to its origin and a radius for each, returns their ``_SUMS``.
+#: Given the numbers of some groups, each with a centre relative to its origin and a radius, returns their ``_SUMS``.
 Sums = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 

@@ -23,7 +23,8 @@ def chatterjee_xi(df: DataFrame, x: str, y: str, tiebreak: Sequence[str], by: Se
     refuse_clashes(by, "n", "xi")
     rows = df.select(*by, *tiebreak, *complete_or_null(df, x, y)).toDF(*by, *tiebreak, "_x", "_y")
     standing = with_standing(rows.where("_x IS NOT NULL"), "_y", by)
-    ranked = standing.selectExpr(*by, *tiebreak, "_x", "_below + _equal AS _rank", "double(_below) * (_n - _below) AS _spread")
+    terms = "_below + _equal AS _rank", "double(_below) * (_n - _below) AS _spread"
+    ranked = standing.selectExpr(*by, *tiebreak, "_x", *terms)
     ordered = sorted_index(materialize(ranked), "_x", by, tiebreak, out="_at")
 
     # Neighbours meet in stretches of bounded length. The last row of each is also lent to the next.
@@ -34,5 +35,8 @@ def chatterjee_xi(df: DataFrame, x: str, y: str, tiebreak: Sequence[str], by: Se
     return (
         union_all([jumps.select(*by, "_jump", "_spread"), rows.where("_x IS NULL").select(*by)])
         .groupBy(*by)
-        .agg(F.expr("count(_spread) AS n"), F.expr("1 - try_divide(count(_spread) * sum(_jump), 2 * sum(_spread)) AS xi"))
+        .agg(
+            F.expr("count(_spread) AS n"),
+            F.expr("1 - try_divide(count(_spread) * sum(_jump), 2 * sum(_spread)) AS xi"),
+        )
     )

@@ -46,12 +46,13 @@ def linkage_risk(
     search = [*by, "_id", "_x", "_y", "_own"]
     result = "_distance double, _lowest bigint, _count bigint"
     found = map_blocks(both.drop("_large"), [*by, "_tile", "_share"], _nearest_in_tiles, result, search, busy.tasks)
-    by_tile = found.groupBy(*search).agg(F.expr("sort_array(collect_list(struct(_distance, _lowest, _count))) AS _tiles"))
+    answers = F.sort_array(F.collect_list(F.struct("_distance", "_lowest", "_count")))
+    by_tile = found.groupBy(*search).agg(answers.alias("_tiles"))
     nearest = by_tile.withColumn("_best", F.expr("filter(_tiles, tile -> tile._distance = _tiles[0]._distance)"))
     n_nearest = "aggregate(_best._count, 0L, (total, count) -> total + count)"
-    return nearest.selectExpr(
-        "_id", *by, "_x", "_y", "array_min(_best._lowest)", n_nearest, f"if(_own = _best[0]._distance, 1 / {n_nearest}, 0)"
-    ).toDF(key, *by, *noisy, "nearest_id", "n_nearest", "link_chance")
+    chance = f"if(_own = _best[0]._distance, 1 / {n_nearest}, 0)"
+    risks = nearest.selectExpr("_id", *by, "_x", "_y", "array_min(_best._lowest)", n_nearest, chance)
+    return risks.toDF(key, *by, *noisy, "nearest_id", "n_nearest", "link_chance")
 
 
 def _into_tiles(points: DataFrame, searches: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:

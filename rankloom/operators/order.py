@@ -252,7 +252,7 @@ def _covers(position: str | int) -> str:
 
 
 def _ratio(share: float) -> Fraction:
-    """The short fraction that a share stands for, such as 1/3 or 0.9999996, so that positions need no floating point."""
+    """The short fraction that a share stands for, such as 1/3 or 0.9999996, so that positions are exact."""
     if not 0 <= share <= 1:
         raise ValueError(f"a share must be from 0 to 1, not {share}")
     nearest = [Fraction(share).limit_denominator(10**digits) for digits in range(19)]

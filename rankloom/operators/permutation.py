@@ -84,6 +84,6 @@ def _shuffle_across_tasks(ranked: DataFrame, by: Sequence[str], shuffles: int) -
     seated = sorted_index(drawn, "_lot", [*by, "_shuffle"], out="_seat").drop("_lot")
     sums = join_null_safe(seated, seats, [*by, "_seat"]).groupBy(*by, "_shuffle").agg(F.expr("sum(_r0 * _r1) AS _sum"))
     products = {"_xy": "_r0 * _r1", "_xx": "_r0 * _r0", "_yy": "_r1 * _r1"}
-    observed = ranked.groupBy(*by, "n").agg(*[F.expr(f"sum({product}) AS {name}") for name, product in products.items()])
+    observed = ranked.groupBy(*by, "n").agg(*[F.expr(f"sum({term}) AS {name}") for name, term in products.items()])
     as_strong = F.expr(f"count_if(abs(_sum) >= abs(_xy) * {_TIE_TOLERANCE}D) AS _as_strong")
     return join_null_safe(sums, observed, by).groupBy(*observed.columns).agg(as_strong)

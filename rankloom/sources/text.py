@@ -99,7 +99,8 @@ def list_files(spark: SparkSession, path: str, pieces: bool = False) -> DataFram
 
 def unreadable_file(spark: SparkSession, path: str, error: Exception, pieces: bool = False) -> str | None:
     """The name of the file under a path that a failed job could not read, or None if it failed otherwise."""
-    found = re.search(rf"FAILED_READ_FILE.*?({re.escape(parent_uri(spark, path))}\S+)\.\s", str(error).replace(":///", ":/"))
+    message = str(error).replace(":///", ":/")
+    found = re.search(rf"FAILED_READ_FILE.*?({re.escape(parent_uri(spark, path))}\S+)\.\s", message)
     if not found:
         return None
     return _with_file_names(spark.range(1).select(F.lit(found[1]).alias("file")), path, pieces).first().file

@@ -24,6 +24,8 @@ from rankloom.sources.tables import SCHEMAS
 #: Settings under which a group of a hundred rows is split and no table is broadcast.
 CLUSTER_LIKE = {SLAB_ROWS_SETTING: 20, "spark.sql.autoBroadcastJoinThreshold": -1}
 
+_QUICK_STARTING_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def local_session() -> SparkSession:
     """A session tuned for many tiny queries. Its time zone is not UTC, so that any reliance on it shows."""
@@ -32,7 +34,7 @@ def local_session() -> SparkSession:
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", _QUICK_STARTING_JVM)
         .config("spark.default.parallelism", "2")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.ui.explainMode", "simple")

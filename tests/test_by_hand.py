@@ -83,7 +83,8 @@ def test_xi_of_a_parabola(columns):
 
 def test_influence_of_an_outlier(columns):
     result = kendall_influence(columns(x=[1, 2, 2, 3], y=[1, 2, 2, 0]), "x", "y").drop("x", "y")
-    assert_rows(result, [(1, 2, 1, -1 / 6, -2 / 3), (2, 1, 1, -1 / 6, -1 / 3), (3, 1, 1, -1 / 6, -1 / 3), (4, 0, 3, -1 / 6, 2 / 3)])
+    expected = [(1, 2, 1, -2 / 3), (2, 1, 1, -1 / 3), (3, 1, 1, -1 / 3), (4, 0, 3, 2 / 3)]
+    assert_rows(result, [(*row[:3], -1 / 6, row[3]) for row in expected])
 
 
 def test_linkage_with_equally_near_originals(columns):

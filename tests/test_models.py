@@ -106,7 +106,7 @@ def test_median_shift_without_one_of_the_sides(spark):
     assert median_shift(rows, "v", "g", "a").collect() == []
 
 
-@pytest.mark.parametrize(("count", "size", "slab_rows"), [(6, 1500, 10**6), (2, 60, 50)], ids=["in a task", "across tasks"])
+@pytest.mark.parametrize(("count", "size", "slab_rows"), [(6, 1500, 10**6), (2, 60, 50)], ids=["whole", "split"])
 def test_permutation_test_gives_the_p_value_of_free_shuffles(spark, rng, count, size, slab_rows):
     studies = {str(index): rng.integers(0, 4, (2, size)) for index in range(count)}
     points = as_frame(spark, studies)
@@ -169,5 +169,6 @@ def test_a_fit_that_runs_out_of_steps_raises(spark, rng, monkeypatch):
 
 def test_shift_of_a_cohort_that_meets_every_control_slab(spark, split, rng):
     cohort, control = rng.normal(0, 1000, 101), rng.normal(0, 1, 800)
-    shifts = median_shift(as_frame(spark, {"wide": (cohort, cohort), "control": (control, control)}), "x", "study", "control")
+    rows = as_frame(spark, {"wide": (cohort, cohort), "control": (control, control)})
+    shifts = median_shift(rows, "x", "study", "control")
     assert_rows(shifts, [("wide", 101, 800, float(np.median(cohort[:, None] - control)))])
