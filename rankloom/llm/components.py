@@ -29,6 +29,6 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _with_least(edges: DataFrame) -> DataFrame:
     """Store the distinct edges ``node, parent, moved``, each with the smallest parent of its node."""
-    by_node = edges.toDF("node", "parent", "moved").where("node != parent").repartition("node")
-    distinct = by_node.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
+    proper = edges.toDF("node", "parent", "moved").where("node != parent")
+    distinct = proper.groupBy("node", "parent").agg(F.bool_or("moved").alias("moved"))
     return materialize(distinct.withColumn("least", F.min("parent").over(Window.partitionBy("node"))))
