@@ -1,8 +1,8 @@
 """Finding benchmark items inside documents, with DataFrame functions only.
 
-1. Every item belongs to a size class, whose windows are a little shorter than the item. All its windows of that
-   size get a SimHash. Documents get one for a window of each class at every quarter of its size, so a passage
-   as long as the item always holds a whole window.
+1. Every item belongs to a size class, whose windows are about three quarters as long. All its windows of that size
+   get a SimHash. Documents get one for a window of each class at a stride so short that a passage as long as the
+   item always holds a whole window.
 2. Fingerprints are indexed by blocks of bits, each also with any one bit flipped. Two fingerprints within the
    radius differ by at most one bit in some block, so the index finds them all (Norouzi et al. 2012).
 3. A matching window tells where the item would begin. The words there are compared with the whole item by
@@ -26,11 +26,14 @@ from rankloom.llm.text import plain_words, shingles
 from rankloom.plans.joins import join_salted, union_all
 from rankloom.plans.workspace import materialize
 
-#: Window sizes in words. Each is the one before plus its stride, which is a quarter of it, rounded up.
-WINDOW_SIZES = (1, 2, 3, 4, 5, 7, 9, 12, 15, 19, 24, 30, 38, 48, 60)
+#: The stride in documents of each window size, in words. Sizes are odd, so that no vote on a bit is tied.
+WINDOW_STRIDES = {1: 1, 3: 1, 5: 2, 7: 2, 9: 3, 11: 4, 15: 5, 21: 6, 27: 8, 37: 10, 49: 13, 63: 17}
 
-_STRIDE = "int((size + 3) div 4)"
+_CLASSES = "array({})".format(
+    ", ".join(f"struct({size} AS size, {stride} AS stride)" for size, stride in WINDOW_STRIDES.items())
+)
 _VOTERS = 63
+_SHORT_WORD_BYTES = 4
 
 
 def find_contamination(
@@ -41,12 +44,11 @@ def find_contamination(
     radius: int = 9,
     index_rows: int = 2_000_000,
 ) -> DataFrame:
-    """``doc_id, text_hash, item_id, similarity, start`` for each distinct document and item that it contains.
+    """``doc_id, text_hash, item_id, similarity`` for each distinct document and item that it contains.
 
     ``benchmark`` has ``item_id`` and ``text``. The similarity is the share of the item's shingle weight that the
-    passage holds, where a shingle weighs less the more items have it. ``start`` counts the words before the best
-    passage, or before the first of equally good ones. An item without words matches nothing, and one of fewer
-    words than a shingle must occur whole.
+    passage holds, where a shingle weighs less the more items have it. An item of fewer than two words matches
+    nothing, and any other of fewer words than a shingle must occur whole.
 
     The index is broadcast in parts of about ``index_rows`` rows of 60 bytes, and each part costs one pass over the
     documents. An item takes about 700 rows. A smaller ``radius`` makes a large index much quicker to search.
@@ -60,9 +62,8 @@ def find_contamination(
     shared = "map_zip_with(weights, map_from_arrays(seen, seen), (_, weight, held) -> nvl2(held, nvl(weight, 0), 0))"
     total = "aggregate(map_values({}), 0D, (total, weight) -> total + weight)"
     similarity = F.round(F.expr(f"{total.format(shared)} / {total.format('weights')}"), 12)
-    best = scored.groupBy(*IDENTITY, "item_id").agg(F.max(F.struct(similarity, -F.col("start"))).alias("best"))
-    found = best.selectExpr(*IDENTITY, "item_id", "best.col1 AS similarity", "greatest(-best.col2, 0) AS start")
-    return found.where(F.col("similarity") >= min_similarity)
+    best = scored.groupBy(*IDENTITY, "item_id").agg(F.max(similarity).alias("similarity"))
+    return best.where(F.col("similarity") >= min_similarity)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -97,18 +98,18 @@ def window_simhashes(windows: DataFrame) -> DataFrame:
 
 def _sized_items(benchmark: DataFrame) -> DataFrame:
     """The distinct items, each with a serial number and the largest window size that it is sure to hold."""
-    items = benchmark.select("item_id", plain_words().alias("words")).where("size(words) > 0").distinct()
-    size = f"array_max(filter(array{WINDOW_SIZES}, size -> size + {_STRIDE} - 1 <= size(words))) AS size"
+    items = benchmark.select("item_id", plain_words().alias("words")).where("size(words) > 1").distinct()
+    size = f"array_max(filter({_CLASSES}, own -> own.size + own.stride <= size(words))).size AS size"
     return materialize(items.selectExpr("*", "monotonically_increasing_id() AS item", "size(words) AS length", size))
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
     """The passages that share a window with an item, widened by a quarter to allow for inserted words."""
-    windows = dict(items.groupBy("size").agg(F.expr("sum(length - size + 1)")).collect())
+    windows = dict(items.groupBy("size").agg(F.expr("sum(length - size)")).collect())
     blocks = max(2, radius // 2 + 1)
     parts = max(1, math.ceil(sum(windows.values()) * (64 + blocks) / index_rows))
 
-    every_window = _with_hashes(items).withColumn("at", F.expr("explode(sequence(0, length - size))"))
+    every_window = _with_hashes(items).withColumn("at", F.expr("explode(sequence(0, length - size - 1))"))
     index = _with_keys(window_simhashes(every_window), blocks).selectExpr(
         "explode(array_append(transform(sequence(0, bits - 1), bit -> key ^ shiftleft(1L, bit)), key)) AS key",
         "fingerprint AS item_fingerprint",
@@ -118,9 +119,9 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
     )
     strided = (
         _with_hashes(docs.select("doc_id", text_hash(), plain_words().alias("words")))
-        .withColumn("sizes", F.filter(F.lit(sorted(windows)).cast("array<int>"), lambda size: size <= F.size("words")))
-        .withColumn("size", F.explode_outer("sizes"))
-        .withColumn("at", F.expr(f"explode(sequence(0, size(hashes) - size, {_STRIDE}))"))
+        .selectExpr("*", f"inline({_CLASSES})")
+        .where(F.col("size").isin(list(windows)) & (F.col("size") <= F.size("hashes")))
+        .withColumn("at", F.expr("explode(sequence(0, size(hashes) - size, stride))"))
     )
     probes = _with_keys(window_simhashes(strided), blocks)
 
@@ -128,13 +129,17 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
         matches = probes.join(F.broadcast(index.where(f"pmod(xxhash64(item, item_at), {parts}) = {part}")), "key")
         near = matches.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
         passage = "slice(words, greatest(at - item_at - int(length / 4), 0) + 1, length + 2 * int(length / 4))"
-        return near.selectExpr(*IDENTITY, "item", "at - item_at AS start", f"{passage} AS passage")
+        return near.selectExpr(*IDENTITY, "item", f"{passage} AS passage")
 
     return union_all(map(search, range(parts))).distinct()
 
 
 def _with_hashes(texts: DataFrame) -> DataFrame:
-    return texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    """Add a hash for each word. Short words are so frequent that by themselves they would make unrelated windows
+    alike, so each is hashed with the next word. An item's last word, which has none, is in none of its windows.
+    """
+    feature = f"xxhash64(word, if(octet_length(word) <= {_SHORT_WORD_BYTES}, get(words, at + 1), NULL))"
+    return texts.withColumn("hashes", F.expr(f"transform(words, (word, at) -> {feature})"))
 
 
 def _with_keys(windows: DataFrame, blocks: int) -> DataFrame:
