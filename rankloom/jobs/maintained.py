@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rankloom.plans.joins import keep_keys
 from rankloom.plans.workspace import scratch_scope
-from rankloom.sources.stored import BucketedTable, KeyedTable, StoredTable
+from rankloom.sources.stored import KeyedTable, RowTable
 
 
 class MaintainedStatistic:
@@ -19,13 +19,13 @@ class MaintainedStatistic:
     recomputes just the groups that it touches, with the operators that split large groups.
 
     The groups are the key of ``results``. ``period`` names one of its columns, such as a day, of which
-    a batch holds only a few values; the stored rows of other periods are then skipped unread. Where there
-    is no such column, a bucketed table of rows does the same for the buckets that a batch leaves alone.
+    a batch holds only a few values; the stored rows of other periods are then skipped unread. A
+    bucketed table of rows does not even open the buckets that a batch leaves alone.
     """
 
     def __init__(
         self,
-        rows: StoredTable | BucketedTable,
+        rows: RowTable,
         results: KeyedTable,
         statistic: Callable[[DataFrame], DataFrame],
         period: str | None = None,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -82,7 +83,35 @@ class BatchFolder:
         return [Batch(int(m["number"]), m["name"], m["kind"] == "full", f"{self.path}/{m[0]}") for m in matches]
 
 
-class StoredTable(BatchFolder):
+class RowTable(BatchFolder, ABC):
+    """A table that grows by batches of rows."""
+
+    @abstractmethod
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add a batch unless it is there already, and return its rows as stored."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The table's rows."""
+
+    @abstractmethod
+    def beside(self, name: str) -> DataFrame:
+        """The rows of other batches than the named one, or at least all that share a key with one of its rows."""
+
+    def unseen(self, rows: DataFrame, identity: Sequence[str], period: str | None = None) -> DataFrame:
+        """One of the rows for each ``identity`` that the table does not hold yet.
+
+        ``period`` names a column, such as a day, in which all copies of a row agree and of which a batch
+        holds only a few values. The stored rows of other periods are then skipped unread.
+        """
+        distinct = rows.dropDuplicates(list(identity))
+        if not self.current():
+            return distinct
+        stored = keep_keys(self.read(), rows.select(period)) if period else self.read()
+        return distinct.join(stored, list(identity), "left_anti")
+
+
+class StoredTable(RowTable):
     """A Parquet table whose rows are those of all its current batches.
 
     ``table.replace(table.read())`` merges many small batches into one, and is safe after a run has finished.
@@ -93,7 +122,6 @@ class StoredTable(BatchFolder):
         self.schema = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def append(self, name: str | None, rows: DataFrame, full: bool = False) -> DataFrame:
-        """Add a batch unless it is there already, and return its rows as stored."""
         batch = self.write_once(name, lambda new: rows.select(self.schema.names).write.parquet(new.path), full)
         return _read(self.spark, [batch], self.schema)
 
@@ -102,30 +130,16 @@ class StoredTable(BatchFolder):
         return self.append(None, rows, full=True)
 
     def read(self) -> DataFrame:
-        """The table's rows."""
         return _read(self.spark, self.current(), self.schema)
 
     def beside(self, name: str) -> DataFrame:
-        """The rows of all batches but the named one."""
         return _read(self.spark, [batch for batch in self.current() if batch.name != name], self.schema)
 
-    def unseen(self, rows: DataFrame, identity: Sequence[str], period: str | None = None) -> DataFrame:
-        """One of the rows for each ``identity`` that the table does not hold yet.
 
-        ``period`` names a column, such as a day, in which all copies of a row agree and of which a batch
-        holds only a few values. The stored rows of other periods are then skipped unread.
-        """
-        distinct = rows.dropDuplicates(list(identity))
-        if not self.current():
-            return distinct
-        stored = keep_keys(self.read(), rows.select(period)) if period else self.read()
-        return distinct.join(stored, list(identity), "left_anti")
-
-
-class BucketedTable(BatchFolder):
+class BucketedTable(RowTable):
     """An append-only Parquet table that keeps the rows of a key in one bucket, and compacts itself.
 
-    Each batch has a folder per bucket. Every eighth batch also takes in the rows of the seven before it, every
+    Each batch has a sorted folder per bucket. Every eighth also takes in the rows of the seven before it, every
     64th those of the 63 before it, and so on. So both the batches that a reader opens and the times that a row is
     written grow only with the logarithm of the number of batches. ``buckets`` must stay the same for a table's life.
     """
@@ -135,6 +149,7 @@ class BucketedTable(BatchFolder):
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int = 16):
         super().__init__(spark, path)
         self._stored = T.DataType.fromDDL(f"{schema}, _batch bigint")
+        self.key = list(key)
         self._bucket = F.pmod(F.xxhash64(*key), buckets)
 
     def current(self) -> list[Batch]:
@@ -142,19 +157,16 @@ class BucketedTable(BatchFolder):
         return self._covering(0, len(self.batches()))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add a batch unless it is there already, and return its own rows as stored."""
-
         def write(new: Batch) -> None:
             own = rows.withColumn("_batch", F.lit(new.number)).select(self._stored.names)
             merged = self._read(self._covering(new.number + 1 - self._span(new.number), new.number)).union(own)
             placed = merged.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
-            placed.write.partitionBy("bucket").parquet(new.path)
+            placed.sortWithinPartitions("bucket", *self.key).write.partitionBy("bucket").parquet(new.path)
 
         batch = self.write_once(name, write)
         return self._read([batch]).where(F.col("_batch") == batch.number).drop("_batch")
 
     def read(self) -> DataFrame:
-        """The table's rows."""
         return self._read(self.current()).drop("_batch")
 
     def beside(self, name: str) -> DataFrame:

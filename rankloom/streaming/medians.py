@@ -15,7 +15,7 @@ from rankloom.operators.approximate import quantile_estimates
 from rankloom.operators.order import median
 from rankloom.plans.joins import attach
 from rankloom.plans.workspace import materialize
-from rankloom.sources.stored import KeyedTable, StoredTable
+from rankloom.sources.stored import BucketedTable, KeyedTable
 from rankloom.sources.tables import SCHEMAS
 from rankloom.streaming.running import for_each_batch
 
@@ -39,7 +39,7 @@ class DailyMedianStream:
         key = ["quantity_id", "observed_on"]
         self.late = KeyedTable(spark, f"{output}/late", SCHEMAS["readings"], ["reading_id"])
         self.medians = MaintainedStatistic(
-            StoredTable(spark, f"{output}/values", _VALUES),
+            BucketedTable(spark, f"{output}/values", _VALUES, ["observed_on"]),
             KeyedTable(spark, f"{output}/medians", _MEDIANS, key),
             partial(median, col="value", by=key),
             period="observed_on",

@@ -9,7 +9,7 @@ from rankloom.functions.calendar import utc_day
 from rankloom.functions.draws import check_noise_settings
 from rankloom.functions.values import nan_to_null
 from rankloom.operators.noise import add_noise, noise_audit
-from rankloom.sources.stored import StoredTable
+from rankloom.sources.stored import BucketedTable
 from rankloom.streaming.running import for_each_batch
 
 _AUDIT = "reading_id bigint, original double, noisy double, tag string, received_on date"
@@ -27,7 +27,7 @@ class NoiseAuditStream:
         check_noise_settings(p, m)
         self.output = output
         self.settings = {"p": p, "m": m, "seed": seed}
-        self.audit = StoredTable(spark, f"{output}/audit", _AUDIT)
+        self.audit = BucketedTable(spark, f"{output}/audit", _AUDIT, ["received_on"])
 
     def writer(self, readings: DataFrame) -> DataStreamWriter:
         """The job for a stream of readings."""
