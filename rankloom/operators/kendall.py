@@ -9,11 +9,13 @@ counted in exactly one of three places:
 * in different slabs both ways: in the grid of row counts per x slab and y slab.
 
 The rows of a frequent value fill a tied slab, which holds no concordant or discordant pair. They are
-only counted, never shuffled.
+only counted, never shuffled. The number of slabs is bounded, so those of a huge input are too large for
+a block. Each is then treated as a group and cut again.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from rankloom.functions.values import complete_or_null, refuse_clashes
 from rankloom.plans.blocks import Blocks, map_blocks, run_starts
 from rankloom.plans.joins import union_all
-from rankloom.plans.slabs import cut_slabs, is_split, is_tied, max_slab_rows
+from rankloom.plans.slabs import Slabs, cut_slabs, is_split, is_tied, max_slab_rows
 from rankloom.plans.workspace import materialize, repeatable
 
 PAIR_CLASSES = ("concordant", "discordant", "tied_x", "tied_y", "tied_xy")
@@ -45,6 +47,7 @@ _COUNT = "decimal(38,0)"
 # What each part of the work contributes. The last two count all pairs that are equal in that column.
 _TALLIES = ("n", "concordant", "discordant", "same_x", "same_y")
 _SLABS_PER_TASK = 8
+_TOLERATED_OVERSIZE = 1.5
 
 
 def concordance_counts(df: DataFrame, x: str, y: str, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
@@ -116,7 +119,7 @@ def _count_points(points: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     """Parts that add up to the tallies of the complete points ``_x, _y``."""
     along_x, along_y = cut_slabs(points, [["_x"], ["_y"]], by, per_task=_SLABS_PER_TASK)
     placed = along_x.assign(points, "_sx")
-    in_x_slabs = _count_blocks(placed.where(~is_tied("_sx")), by, "_sx", along_x.tasks)
+    in_x_slabs = _count_slabs(placed.where(~is_tied("_sx")), "_sx", along_x)
     if not along_x.groups:
         return [in_x_slabs]
     placed = along_y.assign(placed.where(is_split("_sx")), "_sy")
@@ -126,12 +129,24 @@ def _count_points(points: DataFrame, by: Sequence[str]) -> list[DataFrame]:
     side = max(len(slabs) for slabs in [*along_x.groups, *along_y.groups])
     return [
         in_x_slabs.withColumn("same_y", F.when(~is_split("_sx"), F.col("same_y"))),
-        _count_blocks(by_y_slab, by, "_sy", along_y.tasks).drop("n", "same_x"),
+        _count_slabs(by_y_slab, "_sy", along_y).drop("n", "same_x"),
         _count_tied_slabs(cells, by),
         *count_grid(cells, by, side),
     ]
 
 
+def _count_slabs(points: DataFrame, slab: str, slabs: Slabs) -> DataFrame:
+    """The tallies within each slab. Oversized ones are cut again, in waves that each need few enough cuts."""
+    oversize = slabs.rows / max_slab_rows(points.sparkSession)
+    if oversize < _TOLERATED_OVERSIZE:
+        return _count_blocks(points, slabs.by, slab, slabs.tasks)
+    outer, waves = f"_outer{len(slabs.by)}", math.ceil(oversize)
+    stored, by = materialize(points.withColumnRenamed(slab, outer)), [*slabs.by, outer]
+    turn = F.pmod(F.hash(F.lit(0), *slabs.by) + F.expr(f"{outer} div 2"), waves)
+    parts = [part for wave in range(waves) for part in _count_points(stored.where(turn == wave), by)]
+    return union_all(parts).selectExpr(*slabs.by, f"{outer} AS {slab}", *_TALLIES)
+
+
 def _pairs_among(count: str) -> str:
     """SQL for ``count * (count - 1) / 2`` as an exact decimal."""
     return f"cast({count} div 2 AS decimal(18, 0)) * cast({count} - 1 + {count} % 2 AS decimal(19, 0))"

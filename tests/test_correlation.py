@@ -21,8 +21,9 @@ from rankloom import (
     spearman_matrix,
     spearman_summary,
 )
-from rankloom.operators.kendall import add_up, count_grid
+from rankloom.operators.kendall import add_up, count_grid, tally_pairs
 from rankloom.operators.timeseries import cross_correlation
+from rankloom.plans import slabs
 from rankloom.plans.slabs import SLAB_ROWS_SETTING
 from tests import brute_force as brute
 from tests.support import assert_rows, data_dir, settings
@@ -169,3 +170,17 @@ def test_cross_correlation_of_a_site_of_several_tiles(spark):
 def test_an_unknown_variant_is_refused(samples):
     with pytest.raises(ValueError, match="tau_c"):
         kendall(samples, "x", "y", variant="c")
+
+
+def test_slabs_that_outgrow_a_block_are_cut_again(spark, monkeypatch):
+    def bounded_tally(blocks):
+        if blocks.sizes.max() > 400:
+            raise MemoryError(f"a block of {blocks.sizes.max()} rows")
+        return tally_pairs(blocks)
+
+    monkeypatch.setattr(slabs, "MAX_SLABS", 6)
+    monkeypatch.setattr(slabs, "_MIN_SLABS_PER_GROUP", 1)
+    monkeypatch.setattr("rankloom.operators.kendall.tally_pairs", bounded_tally)
+    points = spark.range(2400).selectExpr("hash(id) % 1000 AS x", "hash(id) % 1000 + hash(-id) % 500 AS y")
+    with settings(spark, {SLAB_ROWS_SETTING: 200}):
+        assert_rows(concordance_counts(points, "x", "y").drop("n"), [brute.pair_counts(*zip(*points.collect()))])
