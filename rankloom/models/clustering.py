@@ -41,7 +41,7 @@ def k_medians(df: DataFrame, x: str, y: str, k: int, iterations: int) -> DataFra
     centres = [tuple(start) for start in starts]
     for _ in range(iterations):
         assigned = _with_nearest_centre(placed, centres)
-        medians = _medians(assigned)
+        medians = _medians_by_slab(assigned) if along_x.groups else _medians_of_few(assigned)
         moved = [(medians.get(2 * j, old_x), medians.get(2 * j + 1, old_y)) for j, (old_x, old_y) in enumerate(centres)]
         if moved == centres:
             break
@@ -71,7 +71,12 @@ def _coordinates(assigned: DataFrame) -> DataFrame:
     return assigned.selectExpr(f"inline(array({', '.join(per_axis)}))")
 
 
-def _medians(assigned: DataFrame) -> dict[int, float]:
+def _medians_of_few(assigned: DataFrame) -> dict[int, float]:
+    """The median of every sample that has values, for points that are too few to be cut into slabs."""
+    return dict(_coordinates(assigned).groupBy("sample").agg(F.median("value")).collect())
+
+
+def _medians_by_slab(assigned: DataFrame) -> dict[int, float]:
     """The median of every sample that has values. Only two rows per sample are broadcast or collected."""
     values = _coordinates(assigned)
     slabs = values.groupBy("sample", SLAB).agg(F.expr("count(*) AS size"), F.expr("max(value) AS largest"))
