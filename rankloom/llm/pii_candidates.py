@@ -147,8 +147,8 @@ def _features(span: Column) -> Column:
         _is_ipv4(value),
         F.rlike(before, own_cue),
         before.rlike(_announcing(COUNTER_CUES)),
-        before.rlike(r"([\w$€£#/-]|\w[.,]|\d )\z"),
-        after.rlike(r"^(\w|[ .,/-]\d)"),
+        *(before.rlike(pattern) for pattern in (r"([\w$€£#/-]|\w[.,])\z", r"\d \z")),
+        *(after.rlike(pattern) for pattern in (r"^(\w|[.,/-]\d)", r"^ \d")),
         after.rlike(rf"(?i)^ ?({'|'.join(UNITS)})\b"),
     ]
     return F.array(*[F.least(count, F.lit(64)) for count in counts], *[flag.cast("int") for flag in flags])

@@ -35,9 +35,11 @@ _HARMLESS = (
     "20##-0#-1#", "1#.0#.20##", "19##-20##", "1#:3#:0#", "##", "####", "######", "########", "## ### ###", "%##.####",
     "#.#.%###.##", "1#.0.1####.%###", "978-#-###-#####-#", "17###########", "## ## ### # ####", "#" * 24, "^" * 32,
     "^" * 40, "^^a#######b^^^", "^^^^^^^^-^^^^-^^^^-^^^^-^^^^^^^^^^^^", "~_##########", "~/#######", "$%######",
-    "a^f################e^", "~::add", "19## 19## 20## 20##",
+    "a^f################e^", "################c^^^^", "^^^^b################", "~::add", "19## 19## 20## 20##",
 )
 
+_ENDINGS = ("", "", ".", ",", "!", ")", "\n")
+_AFTER_CARDS = (" 0#/2#", " 1#/2#", " ###")
 _FILLER = "the a of and to in is was for with on we you it this that here now then see please our und die le el".split()
 _SCHEMA = "text string, spans array<struct<kind: string, start: int, end: int>>"
 
@@ -52,8 +54,10 @@ def _example(draw: random.Random) -> dict:
     kind, mask, cue, unit = _case(draw)
     before = " ".join([*draw.choices(_FILLER, k=draw.randrange(5)), ""])
     before += cue and draw.choice([cue, cue.title(), cue.upper()]) + draw.choice([" ", ": ", " is ", " no. ", "="])
-    value = "".join(_fill(draw, mark) for mark in mask)
-    ending = unit or draw.choice(["", "", ".", ",", "!", ")", "\n"])
+    if kind and not cue and draw.random() < 0.2:
+        before += _filled(draw, "1#:3# ")
+    value = _filled(draw, mask)
+    ending = unit or _filled(draw, draw.choice(_ENDINGS + (_AFTER_CARDS if kind == "card" else ())))
     after = " ".join([ending, *draw.choices(_FILLER, k=draw.randrange(5))])
     spans = [{"kind": kind, "start": len(before), "end": len(before) + len(value)}] if kind else []
     return {"text": before + value + after, "spans": spans}
@@ -73,6 +77,10 @@ def _case(draw: random.Random) -> tuple[str | None, str, str, str]:
     return None, mask, *draw.choice([(cue, unit), ("", ""), ("", "")])
 
 
+def _filled(draw: random.Random, mask: str) -> str:
+    return "".join(_fill(draw, mark) for mark in mask)
+
+
 def _fill(draw: random.Random, mark: str) -> str:
     if mark == "~":
         return "".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9)))

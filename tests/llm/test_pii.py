@@ -80,10 +80,11 @@ def test_context_decides_and_overlaps_merge(spark, model):
         "Ring (212) 555-0123 or +44 20 7946 0000!": "Ring <PHONE> or <PHONE>!",
         "from 2001:db8::8a2e:370:7334 at noon": "from <IP> at noon",
         "my card 4111 1111 1111 1112 was lost": "my card <CARD> was lost",
+        "4111111111111111 192.0.2.7 4012888888881881 09/28": "<CARD> <IP> <CARD> 09/28",
         "😀 10.0.0.1@example.com\ufeff and 10.0.0.2": "😀 <EMAIL>\ufeff and <IP>",
     }
     harmless = ["Order 2125550123 has shipped", "tracking no. 4111111111111112"]
-    harmless += ["at 12:30:45 on 2024-01-15", "3000000 km"]
+    harmless += ["at 12:30:45 on 2024-01-15", "3000000 km", "commit 4111111111111112ab39f0"]
     expected = changed | {text: text for text in [*harmless, *(text for _, text in ODD_DOCS)]}
     result = redact_pii(documents(spark, enumerate(expected)), model)
     assert_rows(result.select("doc_id", "text"), enumerate(expected.values()))
