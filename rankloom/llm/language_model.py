@@ -4,27 +4,25 @@ The model is a trie of byte contexts, most recent byte first, with counts of the
 is coded in the longest context that has seen it. Each longer context pays an escape, as likely as one occurrence
 of each byte that it offers (method C, Moffat 1990), and excludes those bytes from the shorter ones.
 
-The trie is kept as a table of its leaves: a full context with the next byte, packed into one integer with the
-oldest byte lowest. Its top two levels have at most 65,536 counts and go to every task. Each subtrie below them
-is turned into code lengths by one task, and documents add up the code lengths of their leaves.
+The trie is a table with a row for each context and next byte, packed into one integer with the oldest byte lowest.
+Probabilities are worked out from the root down, by a join to the parent and a window over the node, neither of
+which has more than 256 rows to a key. Documents then add up the code lengths of their leaves.
 """
 
 from __future__ import annotations
 
 import math
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.llm.batches import split_words, text_bytes
 from rankloom.llm.key_tables import KeyTable, count_keys, sum_values
 from rankloom.llm.text import or_empty
-from rankloom.plans.blocks import Blocks, map_blocks
 from rankloom.plans.workspace import materialize
 
 #: A byte that UTF-8 never uses. It fills the context before a text, and is the symbol that ends one.
@@ -42,10 +40,11 @@ def score_documents(docs: DataFrame, train: Column | None = None, order: int = 4
     ``trained_on`` come first. A repeated row is learnt from each time. With no training rows, all bytes are
     equally likely.
     """
-    if not 2 <= order <= 4:
-        raise ValueError(f"the order must be from 2 to 4, which bounds a subtrie at 256 ** 3 leaves, not {order}")
+    if not 0 <= order <= 6:
+        raise ValueError(f"the order must be from 0 to 6, not {order}")
     chosen = F.lit(True) if train is None else F.coalesce(train, F.lit(False))
-    texts = docs.select("doc_id", or_empty(), chosen, F.octet_length(or_empty())).toDF("doc_id", "text", "train", "size")
+    size = F.octet_length(or_empty())
+    texts = docs.select("doc_id", or_empty().alias("text"), chosen.alias("train"), size.alias("size"))
 
     words = count_keys(texts, _words, "string")
     [[known_words, word_tokens]] = words.selectExpr("count_if(count > 0)", "nvl(sum(count), 0)").collect()
@@ -87,57 +86,35 @@ def _leaves(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
 def _leaf_scores(texts: DataFrame, order: int) -> KeyTable:
     """The log10 probability of every leaf that occurs in any text, whether or not training has seen it."""
     leaves_of = partial(_leaves, order=order)
-    counts = count_keys(texts, leaves_of, "bigint")
-    top = np.zeros((_ALPHABET, _ALPHABET))
-    for pair, count in counts.groupBy(F.shiftright("key", 8 * (order - 1))).agg(F.sum("count")).collect():
-        top[pair % _ALPHABET, pair // _ALPHABET] = count
-    placed = counts.withColumn("subtrie", F.shiftright("key", 8 * (order - 2)) % _ALPHABET**2)
-    kernel = partial(_code_subtries, order=order, top=top)
-    return KeyTable(leaves_of, materialize(map_blocks(placed, ["subtrie"], kernel, "score double", ["key", "frequency"])))
-
-
-class _Node(NamedTuple):
-    """For each leaf, one node on its path: the count of its byte, the counts not excluded, and the distinct bytes."""
-
-    count: np.ndarray
-    total: np.ndarray
-    distinct: np.ndarray
-
-
-def _code_subtries(blocks: Blocks, order: int, top: np.ndarray) -> tuple[np.ndarray, dict]:
-    """Walk from every leaf towards the root, escaping until a node has seen its byte."""
-    leaves = blocks["key"]
-    probability, excluded = np.ones(len(leaves)), np.zeros(len(leaves))
-    pending = np.ones(len(leaves), dtype=bool)
-    for node in _paths(leaves, blocks["count"], order, top):
-        offered = node.distinct - excluded
-        share = np.where(node.count > 0, node.count, offered) / np.maximum(node.total + offered, 1)
-        probability *= np.where(pending & (offered > 0), share, 1)
-        pending &= node.count == 0
-        excluded = node.distinct
-    probability /= np.where(pending, _ALPHABET - excluded, 1)
-    return np.arange(len(leaves)), {"score": np.log10(probability)}
-
-
-def _paths(leaves: np.ndarray, counts: np.ndarray, order: int, top: np.ndarray) -> list[_Node]:
-    """The nodes above each leaf, longest context first. A node has seen all bytes that its children have."""
-    nodes = []
-    child, offers = np.zeros(len(leaves), dtype=np.int64), np.zeros(len(leaves), dtype=bool)
-    for length in range(order, 1, -1):
-        shortened = leaves >> 8 * (order - length)
-        _, firsts, entry = np.unique(shortened, return_index=True, return_inverse=True)
-        context = np.unique(shortened % _ALPHABET**length, return_inverse=True)[1]
-        count = _group_sums(entry, counts)
-        total = _group_sums(context, counts) - _group_sums(child, offers * count)
-        child, offers = context, (firsts[entry] == np.arange(len(leaves))) & (count > 0)
-        nodes.append(_Node(count, total, _group_sums(context, offers)))
-    byte, previous = np.divmod(leaves >> 8 * (order - 1), _ALPHABET)
-    count, seen, root = top[previous, byte], top > 0, top.sum(axis=0)
-    total = top.sum(axis=1)[previous] - _group_sums(child, offers * count)
-    nodes.append(_Node(count, total, seen.sum(axis=1)[previous]))
-    nodes.append(_Node(root[byte], root.sum() - (seen @ root)[previous], np.full(len(leaves), np.count_nonzero(root))))
-    return nodes
-
-
-def _group_sums(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    return np.bincount(groups, values)[groups]
+    paths = count_keys(texts, leaves_of, "bigint").withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(order))))
+    shortened = F.expr(f"shiftright(key, 8 * ({order} - depth)) AS key")
+    sums = [F.sum(name).alias(name) for name in ("frequency", "count")]
+    trie = materialize(paths.groupBy("depth", shortened).agg(*sums))
+    level = None
+    for depth in range(order + 1):
+        level = _with_escapes(trie.where(F.col("depth") == depth), depth, level)
+    probability = _probability(*map(F.col, ("count", "total", "distinct", "if_escaped")))
+    return KeyTable(leaves_of, materialize(level.select("key", "frequency", F.log10(probability).alias("score"))))
+
+
+def _with_escapes(level: DataFrame, depth: int, parents: DataFrame | None) -> DataFrame:
+    """Add the ``total`` and ``distinct`` bytes of each row's node, and the byte's probability ``if_escaped`` from it.
+
+    A parent has seen every byte that its child has, so an escape excludes just the child's bytes.
+    """
+    node, is_seen = Window.partitionBy(F.col("key") % _ALPHABET**depth), F.col("count") > 0
+    sums = {"total": F.sum("count").over(node), "distinct": F.sum(is_seen.cast("int")).over(node)}
+    if parents is None:
+        return level.withColumns(sums).withColumn("if_escaped", F.try_divide(F.lit(1), _ALPHABET - F.col("distinct")))
+    parent = F.col("parent")
+    above = parents.select("key", F.struct("count", "total", "distinct", "if_escaped")).toDF("suffix", "parent")
+    joined = level.withColumn("suffix", F.shiftright("key", 8)).join(above, "suffix")
+    summed = joined.withColumns(sums | {"excluded": F.sum(is_seen.cast("int") * parent["count"]).over(node)})
+    total, offered = parent["total"] - F.col("excluded"), parent["distinct"] - F.col("distinct")
+    return summed.withColumn("if_escaped", _probability(parent["count"], total, offered, parent["if_escaped"]))
+
+
+def _probability(count: Column, total: Column, offered: Column, if_escaped: Column) -> Column:
+    """A byte's probability in a node that offers some bytes with a total count. One that offers none is skipped."""
+    weight = F.when(count > 0, count).otherwise(offered * if_escaped)
+    return F.when(offered > 0, F.try_divide(weight, total + offered)).otherwise(if_escaped)
