@@ -22,6 +22,8 @@ from rankloom.llm.tokens import CachingEncoder, cut_pieces, tokenizer_file
 from tests.llm.corpus import ODD_DOCS, documents, prose, sample_rows, table
 from tests.support import assert_rows, data_dir
 
+FRAGMENTS = [*"  \n\n\tas'1.é×ж\u0301日😀\x85\xa0\u2003\u3000\x1c", "<|endoftext|>"]
+
 
 @cache
 def encoders(name: str = queries.TOKENIZER) -> tuple[Tokenizer, CachingEncoder]:
