@@ -24,8 +24,7 @@ from rankloom.plans.joins import attach, union_all
 from rankloom.plans.slabs import max_slab_rows
 from rankloom.plans.workspace import materialize
 
-_NODE_ROWS = 250_000
-_LEVELS_PER_JOIN = 4
+_MAX_LEVELS_PER_JOIN = 4
 _PAIRS_AT_A_TIME = 200_000
 _NODE = ["turn", "prefix"]
 _NODE_PAIR = ["turn", "depth", "first", "second"]
@@ -50,7 +49,7 @@ def hamming_links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 def _small_node_pairs(leaves: DataFrame, depth: int, radius: int) -> DataFrame:
     """The leaves under every pair of nodes that is within the radius and small enough for a task."""
-    most = max_slab_rows(leaves.sparkSession, _NODE_ROWS)
+    most = max_slab_rows(leaves.sparkSession)
     rooted = _at_depth(leaves, depth).withColumns({"first": F.col("prefix"), "second": F.col("prefix")})
     large = materialize(rooted.groupBy(*_NODE).count().where(F.col("count") > most).select(*_NODE))
     if large.isEmpty():
@@ -58,8 +57,10 @@ def _small_node_pairs(leaves: DataFrame, depth: int, radius: int) -> DataFrame:
     parts = [attach(rooted, large, _NODE, "left_anti")]
     crowded = materialize(attach(rooted, large, _NODE, "left_semi").select(*leaves.columns))
     pairs = large.selectExpr("turn", "prefix AS first", "prefix AS second")
+    # Every level multiplies the pairs that a leaf is copied to, so the descent starts with short steps.
+    levels = 0
     while not pairs.isEmpty():
-        levels = min(_LEVELS_PER_JOIN, 64 - depth)
+        levels = min(levels + 1, _MAX_LEVELS_PER_JOIN, 64 - depth)
         depth += levels
         below = _at_depth(crowded, depth)
         children = materialize(_child_pairs(pairs, below.groupBy(*_NODE).count(), levels, radius))
