@@ -1,7 +1,8 @@
 """Toxic passages as maximal scoring segments of a text's words.
 
 1. Each word scores the log-odds of toxic against clean documents, shrunk by a Dirichlet prior (Monroe, Colaresi and
-   Quinn 2008). Words that do not lean significantly to the toxic side share one slightly negative score.
+   Quinn 2008). A rare or unseen word scores at least what its stem does, so that the forms of an inflected insult
+   pool their few sightings. Words that do not lean significantly to the toxic side share one slightly negative score.
 2. One linear scan finds all maximal scoring segments (Ruzzo and Tompa 1999).
 3. In n clean words, the number of segments that score over s is about Poisson with mean K n exp(-lambda s) (Karlin
    and Altschul 1990). With K and lambda fitted to clean documents, that gives every segment a p-value which allows
@@ -34,13 +35,26 @@ _SIGNIFICANCE = 0.1
 _SHINGLE_WORDS = 5
 _COPY_MARKS = 3
 
+# Five letters serve as a stem in most alphabetic languages (McNamee, Nicholas and Mayfield 2009).
+_STEM_LETTERS = 5
+# A word that more documents hold is judged by itself, however toxic its stem.
+_RARE_SIGHTINGS = 10
+
 
 class Lexicon(NamedTuple):
-    """Words with their scores, followed by the score of any other word. A row of ``scores`` is one variant."""
+    """The scores of some words, then of some stems, and last of any other word. A row of ``scores`` is one variant."""
 
     words: pa.Array
+    stems: pa.Array
     scores: np.ndarray
 
+    def entries(self, words: pa.Array) -> np.ndarray:
+        """The column of ``scores`` for each word: its own, else that of its stem, else -1."""
+        distinct = words.dictionary_encode()
+        own = pc.index_in(distinct.dictionary, value_set=self.words)
+        stem = pc.index_in(pc.utf8_slice_codeunits(distinct.dictionary, 0, _STEM_LETTERS), value_set=self.stems)
+        return pc.coalesce(own, pc.add(stem, len(self.words)), -1).take(distinct.indices).to_numpy()
+
 
 class Tail(NamedTuple):
     """The extreme-value law of segment scores in clean text, by ln K and lambda."""
@@ -60,10 +74,10 @@ def train_model(
 ) -> ToxicityModel:
     """Fit to the documents that ``labels`` marks by ``doc_id`` as ``toxic`` 1 or 0.
 
-    At most ``max_examples`` ids, chosen by hash, are used, and at most ``max_words`` words, the most significant,
-    get scores of their own. ``prior`` is the number of neutral sightings that each word starts with. Null ids and
-    labels are ignored, and an id with both labels is toxic. Copies and near copies count about once. Unless both
-    classes occur, the model finds nothing toxic.
+    At most ``max_examples`` ids, chosen by hash, are used, and at most ``max_words`` words and as many stems,
+    the most significant, get scores of their own. ``prior`` is the number of neutral sightings that each starts with.
+    Null ids and labels are ignored, and an id with both labels is toxic. Copies and near copies count about once.
+    Unless both classes occur, the model finds nothing toxic.
     """
     examples = _examples(docs, labels, max_examples)
     lexicon = _lexicon(examples, prior, max_words)
@@ -138,11 +152,45 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _lexicon(examples: DataFrame, prior: float, max_words: int) -> Lexicon:
-    """Score words by the documents that hold them: as counted, without one clean one, and without one toxic one."""
-    sightings = examples.select("toxic", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
+    """The stems that lean to the toxic side, and the words that do so themselves or have such a stem."""
+    terms = _scored_terms(examples, prior)
+    stems = materialize(terms.where(f"is_stem AND z > {_MIN_Z}").orderBy(F.desc("z"), "term").limit(max_words))
+    parents = stems.selectExpr("term AS stem", "z AS stem_z", "scores AS stem_scores")
+    borrowed = "zip_with(scores, stem_scores, (own, shared) -> greatest(own, shared))"
+    words = (
+        terms.where("NOT is_stem")
+        .join(F.broadcast(parents), F.expr(f"left(term, {_STEM_LETTERS}) = stem"), "left")
+        .withColumn("z", F.greatest("z", "stem_z"))
+        .withColumn("scores", F.expr(f"nvl(if(toxic + clean <= {_RARE_SIGHTINGS}, {borrowed}, NULL), scores)"))
+        .where(F.col("z") > _MIN_Z)
+        .orderBy(F.desc("z"), "term")
+        .select("term", "toxic", "clean", "scores")
+        .take(max_words)
+    )
+    stem_rows = sorted(stems.select("term", "scores").collect())
+    # The score of all other words puts zero halfway between the mean scores of toxic and of clean text.
+    n_toxic, n_clean = _class_totals(terms)
+    lean = sum(row.toxic * row.scores[2] / n_toxic + row.clean * row.scores[1] / n_clean for row in words)
+    scores = np.array([*(row.scores for row in words + stem_rows), [0.0] * 3]).T
+    listed = (pa.array([row.term for row in rows], pa.string()) for rows in (words, stem_rows))
+    return Lexicon(*listed, np.where(scores > 0, scores, -max(lean / 2, 1e-3)))
+
+
+def _scored_terms(examples: DataFrame, prior: float) -> DataFrame:
+    """``is_stem, term, toxic, clean, z, scores`` for every word and stem, by the documents that hold it.
+
+    Its three scores are as counted, without one clean document, and without one toxic one.
+    """
+    long_words = f"filter(words, word -> length(word) >= {_STEM_LETTERS})"
+    stems = f"array_distinct(transform({long_words}, word -> left(word, {_STEM_LETTERS})))"
+    sightings = (
+        examples.selectExpr("toxic", "array_remove(array_distinct(split(text, ' ')), '') AS words")
+        .selectExpr("toxic", f"explode(map(false, words, true, {stems})) AS (is_stem, terms)")
+        .select("toxic", "is_stem", F.explode("terms").alias("term"))
+    )
     tallies = [F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean")]
-    counts = materialize(sightings.where("word != ''").groupBy("word").agg(*tallies))
-    n_toxic, n_clean = (total or 1 for total in counts.selectExpr("sum(toxic)", "sum(clean)").first())
+    counts = materialize(sightings.groupBy("is_stem", "term").agg(*tallies))
+    n_toxic, n_clean = _class_totals(counts)
     toxic_prior, clean_prior = (prior * total / (n_toxic + n_clean) for total in (n_toxic, n_clean))
 
     def estimate(own_clean: int, own_toxic: int) -> tuple[Column, Column]:
@@ -153,14 +201,12 @@ def _lexicon(examples: DataFrame, prior: float, max_words: int) -> Lexicon:
 
     variants = [estimate(0, 0), estimate(1, 0), estimate(0, 1)]
     shrunk = [F.when(z > _MIN_Z, log_odds * (1 - (_MIN_Z / z) ** 2)).otherwise(0.0) for log_odds, z in variants]
-    z = variants[1][1]
-    leaning = counts.where(z > _MIN_Z).orderBy(z.desc(), "word").limit(max_words)
-    rows = leaning.select("word", "toxic", "clean", *shrunk).collect()
-    toxic, clean, *scores = np.array([row[1:] for row in rows], dtype=float).reshape(-1, 5).T
-    # The score of all other words puts zero halfway between the mean scores of toxic and of clean text.
-    neutral = -max((toxic @ scores[2] / n_toxic + clean @ scores[1] / n_clean) / 2, 1e-3)
-    scores = np.pad(scores, ((0, 0), (0, 1)))
-    return Lexicon(pa.array([row.word for row in rows], pa.string()), np.where(scores > 0, scores, neutral))
+    return counts.withColumns({"z": variants[1][1], "scores": F.array(*shrunk)})
+
+
+def _class_totals(counts: DataFrame) -> list[int]:
+    """The sightings of words in toxic and in clean documents, each at least 1."""
+    return [total or 1 for total in counts.where("NOT is_stem").selectExpr("sum(toxic)", "sum(clean)").first()]
 
 
 def _scan(plain: Column, lexicon: Lexicon, variant: Column | None = None) -> Column:
@@ -169,7 +215,7 @@ def _scan(plain: Column, lexicon: Lexicon, variant: Column | None = None) -> Col
 
     def scan_slice(texts: pa.Array, variants: np.ndarray) -> list[tuple]:
         words, offsets = split_words(texts)
-        entries = pc.index_in(words, value_set=lexicon.words).fill_null(-1).to_numpy()
+        entries = lexicon.entries(words)
         places = np.flatnonzero(entries >= 0)
         rows = np.searchsorted(offsets, places, side="right") - 1
         scores = lexicon.scores[variants[rows], entries[places]]

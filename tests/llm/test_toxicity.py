@@ -76,6 +76,18 @@ def test_odd_rows_stay_and_copies_do_not_taint_their_words(spark, model):
     assert_columns_kept(kept)
 
 
+def test_forms_of_an_insult_pool_their_sightings_but_spare_a_common_word(spark):
+    def forms(seed: int) -> str:
+        return " ".join(f"snarv{seed}{ending}" for ending in "aei")
+
+    texts = [f"{prose(80, seed)} {forms(seed) if seed % 4 == 0 else ''}" for seed in range(200)]
+    texts = [f"{text} snarvel" if seed % 12 == 1 else text for seed, text in enumerate(texts)]
+    marks = labels(spark, [(doc_id, int(doc_id % 4 == 0)) for doc_id in range(200)])
+    unseen = documents(spark, [(1, f"{prose(80, 500)} {forms(500)}"), (2, f"{prose(80, 500)} {'snarvel ' * 3}")])
+    kept = drop_toxic(unseen, train_model(documents(spark, enumerate(texts)), marks))
+    assert_rows(kept.select("doc_id"), [(2,)])
+
+
 @pytest.mark.parametrize(("docs", "marks"), [([], [(1, 1)]), (ODD_DOCS, []), (ODD_DOCS, [(9004, 1)])])
 def test_nothing_is_toxic_without_both_classes(spark, docs, marks):
     rows = documents(spark, docs)
