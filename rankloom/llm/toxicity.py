@@ -153,7 +153,11 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 def _lexicon(examples: DataFrame, prior: float, max_words: int) -> Lexicon:
     """The stems that lean to the toxic side, and the words that do so themselves or have such a stem."""
-    terms = _scored_terms(examples, prior)
+    counts = _count_terms(examples)
+    n_toxic, n_clean = (n or 1 for n in counts.where("NOT is_stem").selectExpr("sum(toxic)", "sum(clean)").first())
+    # A neutral word follows the toxic share of all sightings if it is rare, and that of all texts if it is in each.
+    [text_share] = examples.selectExpr("count_if(toxic) / (count(*) + 1)").first()
+    terms = _with_scores(counts, prior, max(n_toxic / (n_toxic + n_clean), text_share))
     stems = materialize(terms.where(f"is_stem AND z > {_MIN_Z}").orderBy(F.desc("z"), "term").limit(max_words))
     parents = stems.selectExpr("term AS stem", "z AS stem_z", "scores AS stem_scores")
     borrowed = "zip_with(scores, stem_scores, (own, shared) -> greatest(own, shared))"
@@ -169,46 +173,45 @@ def _lexicon(examples: DataFrame, prior: float, max_words: int) -> Lexicon:
     )
     stem_rows = sorted(stems.select("term", "scores").collect())
     # The score of all other words puts zero halfway between the mean scores of toxic and of clean text.
-    n_toxic, n_clean = _class_totals(terms)
     lean = sum(row.toxic * row.scores[2] / n_toxic + row.clean * row.scores[1] / n_clean for row in words)
     scores = np.array([*(row.scores for row in words + stem_rows), [0.0] * 3]).T
     listed = (pa.array([row.term for row in rows], pa.string()) for rows in (words, stem_rows))
     return Lexicon(*listed, np.where(scores > 0, scores, -max(lean / 2, 1e-3)))
 
 
-def _scored_terms(examples: DataFrame, prior: float) -> DataFrame:
-    """``is_stem, term, toxic, clean, z, scores`` for every word and stem, by the documents that hold it.
-
-    Its three scores are as counted, without one clean document, and without one toxic one.
-    """
-    long_words = f"filter(words, word -> length(word) >= {_STEM_LETTERS})"
+def _count_terms(examples: DataFrame) -> DataFrame:
+    """``is_stem, term, toxic, clean, uses``: the texts that hold a word or stem, and a word's uses in clean ones."""
+    long_words = f"filter(seen, word -> length(word) >= {_STEM_LETTERS})"
     stems = f"array_distinct(transform({long_words}, word -> left(word, {_STEM_LETTERS})))"
     sightings = (
-        examples.selectExpr("toxic", "array_remove(array_distinct(split(text, ' ')), '') AS words")
-        .selectExpr("toxic", f"explode(map(false, words, true, {stems})) AS (is_stem, terms)")
-        .select("toxic", "is_stem", F.explode("terms").alias("term"))
+        examples.selectExpr("toxic", "array_remove(split(text, ' '), '') AS words")
+        .withColumn("seen", F.array_distinct("words"))
+        .selectExpr("toxic", f"stack(3, 'word', seen, 'stem', {stems}, 'use', if(toxic, NULL, words)) AS (kind, terms)")
+        .selectExpr("toxic", "kind = 'stem' AS is_stem", "kind = 'use' AS is_use", "explode(terms) AS term")
     )
-    tallies = [F.expr("count_if(toxic) AS toxic"), F.expr("count_if(NOT toxic) AS clean")]
-    counts = materialize(sightings.groupBy("is_stem", "term").agg(*tallies))
-    n_toxic, n_clean = _class_totals(counts)
-    toxic_prior, clean_prior = (prior * total / (n_toxic + n_clean) for total in (n_toxic, n_clean))
+    tallies = ["count_if(toxic) AS toxic", "count_if(NOT toxic AND NOT is_use) AS clean", "count_if(is_use) AS uses"]
+    return materialize(sightings.groupBy("is_stem", "term").agg(*map(F.expr, tallies)))
+
+
+def _with_scores(counts: DataFrame, prior: float, share: float) -> DataFrame:
+    """Add ``z`` and three ``scores``: as counted, without one clean document, and without one toxic one.
+
+    ``share`` is the toxic part of a neutral term's documents. The evidence of a word is spread over its uses in a
+    text, since otherwise a slight lean of a word like "the" would make every long text one rising segment.
+    """
+    per_use = F.expr("(toxic + clean) / (toxic + greatest(uses, clean))")
 
     def estimate(own_clean: int, own_toxic: int) -> tuple[Column, Column]:
-        toxic = F.greatest(F.col("toxic") - own_toxic, F.lit(0)) + toxic_prior
-        clean = F.greatest(F.col("clean") - own_clean, F.lit(0)) + clean_prior
-        log_odds = F.log(toxic / n_toxic) - F.log(clean / n_clean)
-        return log_odds, log_odds / F.sqrt(1 / toxic + 1 / clean)
+        toxic = F.greatest(F.col("toxic") - own_toxic, F.lit(0)) + prior * share
+        clean = F.greatest(F.col("clean") - own_clean, F.lit(0)) + prior * (1 - share)
+        log_odds = F.log(toxic / share) - F.log(clean / (1 - share))
+        return log_odds * per_use, log_odds / F.sqrt(1 / toxic + 1 / clean)
 
     variants = [estimate(0, 0), estimate(1, 0), estimate(0, 1)]
-    shrunk = [F.when(z > _MIN_Z, log_odds * (1 - (_MIN_Z / z) ** 2)).otherwise(0.0) for log_odds, z in variants]
+    shrunk = [F.when(z > _MIN_Z, score * (1 - (_MIN_Z / z) ** 2)).otherwise(0.0) for score, z in variants]
     return counts.withColumns({"z": variants[1][1], "scores": F.array(*shrunk)})
 
 
-def _class_totals(counts: DataFrame) -> list[int]:
-    """The sightings of words in toxic and in clean documents, each at least 1."""
-    return [total or 1 for total in counts.where("NOT is_stem").selectExpr("sum(toxic)", "sum(clean)").first()]
-
-
 def _scan(plain: Column, lexicon: Lexicon, variant: Column | None = None) -> Column:
     """The column ``scan``, with a plain text's ``n_words`` and maximal ``segments``."""
     neutral = lexicon.scores[0, -1]

@@ -88,6 +88,19 @@ def test_forms_of_an_insult_pool_their_sightings_but_spare_a_common_word(spark):
     assert_rows(kept.select("doc_id"), [(2,)])
 
 
+@pytest.mark.parametrize(("toxic_words", "clean_fillers"), [(30, ["the"]), (300, ["the", "der", "le"])])
+def test_frequent_words_do_no_harm_when_toxic_texts_are_short_or_of_one_language(spark, toxic_words, clean_fillers):
+    def text(words: int, seed: int, filler: str = "the") -> str:
+        return prose(words, seed).replace(" ", f" {filler} ")
+
+    toxic = [f"{text(toxic_words, seed)} {rant(seed)}" for seed in range(50)]
+    clean = [text(300, seed, clean_fillers[seed % len(clean_fillers)]) for seed in range(50, 200)]
+    marks = labels(spark, [(doc_id, int(doc_id < 50)) for doc_id in range(200)])
+    unseen = documents(spark, [(1, f"{text(30, 500)} {rant(500)}"), (2, text(3000, 501)), (3, text(30, 502))])
+    kept = drop_toxic(unseen, train_model(documents(spark, enumerate(toxic + clean)), marks))
+    assert_rows(kept.select("doc_id"), [(2,), (3,)])
+
+
 @pytest.mark.parametrize(("docs", "marks"), [([], [(1, 1)]), (ODD_DOCS, []), (ODD_DOCS, [(9004, 1)])])
 def test_nothing_is_toxic_without_both_classes(spark, docs, marks):
     rows = documents(spark, docs)
