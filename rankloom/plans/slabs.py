@@ -213,7 +213,7 @@ def cut_slabs(
     rows, marks = _sample_marks(keys, wanted, fewest)
     tasks = min(shuffle_partitions(spark), 2 + int(rows // MIN_SLAB_ROWS))
     if rows < min(_MIN_INPUT_ROWS, 2 * most):
-        return [Slabs(by, order, tasks) for order in orders]
+        return [Slabs(by, order, tasks, rows=most) for order in orders]
     if rows > wanted * most and wanted < MAX_SLABS:
         wanted = min(math.ceil(rows / most), MAX_SLABS)
         rows, marks = _sample_marks(keys, wanted, fewest)

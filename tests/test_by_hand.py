@@ -12,6 +12,7 @@ from rankloom.operators import significance
 from rankloom.operators.dependence import chatterjee_xi
 from rankloom.operators.influence import kendall_influence
 from rankloom.operators.linkage import linkage_risk
+from rankloom.operators.noise_effects import effect_on_distribution
 from rankloom.operators.order import trimmed_means
 from rankloom.operators.spearman import partial_spearman, rater_agreement
 from tests.support import assert_rows
@@ -93,6 +94,16 @@ def test_linkage_with_equally_near_originals(columns):
     assert_rows(risks, [(1, 1, 3, 1 / 3), (2, 2, 2, 0.5), (3, 1, 1, 0.0), (4, 4, 1, 1.0)])
 
 
+def test_kendall_of_fewer_rows_than_a_configured_slab(columns, split):
+    # Of the six pairs, four are concordant, one is discordant and one is tied.
+    assert_rows(kendall(columns(x=[1, 2, 3, 4], y=[5, 5, 9, 7]), "x", "y"), [(4, 0.5)])
+
+
+def test_noise_that_breaks_a_tie_moves_the_distribution(columns):
+    # Three of four originals are at most 2, but only one noisy value is.
+    assert_rows(effect_on_distribution(columns(a=[1.0, 2.0, 2.0, 4.0], b=[1.0, 2.5, 3.0, 4.0]), "a", "b"), [(4, 0.5)])
+
+
 def test_shares_are_not_rounded(columns):
     values = columns(v=[0.0, 1.0, 1e9])
     assert_rows(quantiles(values, "v", {"q": 0.9999996}), [(3, 999_999_200.0000008)], 1e-14)
