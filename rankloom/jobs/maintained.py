@@ -39,11 +39,16 @@ class MaintainedStatistic:
         """Take in a batch. Repeating one, even after a stop halfway through, changes nothing."""
         if self.results.has(batch):
             return
-        touched = self.rows.append(batch, new)
+        stored = self.rows.append(batch, new)
         with scratch_scope():
-            if len(self.rows.batches()) > 1:
-                touched = touched.union(self._same_groups(self.rows.beside(batch), touched))
-            self.results.upsert(batch, self.statistic(touched))
+            if len(self.rows.batches()) == 1:
+                self.results.upsert(batch, self.statistic(stored))
+            else:
+                self.results.upsert(batch, self._revise(self.rows.beside(batch), stored))
+
+    def _revise(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        """The results of the groups that have new rows."""
+        return self.statistic(new.union(self._same_groups(earlier, new)))
 
     def _same_groups(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
         """The earlier rows that share a group with a new one."""

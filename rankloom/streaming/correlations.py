@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rankloom.jobs.maintained import MaintainedStatistic
-from rankloom.operators.kendall import concordance_counts, pair_measure
+from rankloom.operators.cross_pairs import can_index, pairs_between
+from rankloom.operators.kendall import add_up, concordance_counts
 from rankloom.operators.spearman import spearman
-from rankloom.sources.stored import BucketedTable, KeyedTable, StoredTable
+from rankloom.plans.joins import keep_keys
+from rankloom.sources.stored import BucketedTable, KeyedTable, RowTable, StoredTable
 from rankloom.sources.text import parse_pair_lines
 from rankloom.streaming.running import for_each_batch
 
@@ -19,14 +21,17 @@ _CORRELATIONS = "file string, n_dropped bigint, n_bad bigint, n bigint, rho doub
 
 
 class KendallStream:
-    """Keeps ``<output>/taus``: the pair counts and Kendall's tau-a of each study, across all batches."""
+    """Keeps ``<output>/taus``: the pair counts and Kendall's tau-a of each study, across all batches.
+
+    A batch adds its own pairs, and those with earlier rows, to the stored counts. The earlier rows of its studies
+    are scanned, but not sorted or paired again. A batch too large for a task to index has its studies recounted.
+    """
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = 16):
         self.output = output
-        self.taus = MaintainedStatistic(
+        self.taus = _PairCounts(
             BucketedTable(spark, f"{output}/points", "study_id bigint, x double, y double", ["study_id"], buckets),
             KeyedTable(spark, f"{output}/taus", _TAUS, ["study_id"]),
-            self._count,
         )
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
@@ -38,10 +43,24 @@ class KendallStream:
         """``study_id, n, concordant, discordant, tau_a`` so far."""
         return self.taus.results.read()
 
+
+class _PairCounts(MaintainedStatistic):
+    """Pair counts per study. Unlike ranks, those among earlier rows never change."""
+
+    def __init__(self, rows: RowTable, results: KeyedTable):
+        super().__init__(rows, results, self._count)
+
+    def _revise(self, earlier: DataFrame, new: DataFrame) -> DataFrame:
+        if not can_index(new):
+            return super()._revise(earlier, new)
+        so_far = keep_keys(self.results.read(), new.select("study_id"))
+        return self._count(new, so_far, pairs_between(earlier, new, "x", "y", "study_id"))
+
     @staticmethod
-    def _count(points: DataFrame) -> DataFrame:
-        pairs = concordance_counts(points, "x", "y", ["study_id"])
-        return pairs.select("study_id", "n", "concordant", "discordant", pair_measure("tau_a"))
+    def _count(points: DataFrame, *other_counts: DataFrame) -> DataFrame:
+        parts = [concordance_counts(points, "x", "y", ["study_id"]), *other_counts]
+        tau_a = F.expr("try_divide(double(concordant - discordant), double(n) * (n - 1) / 2)")
+        return add_up(parts, ["study_id"], ["n", "concordant", "discordant"]).withColumn("tau_a", tau_a)
 
 
 class PairFileStream:
