@@ -14,10 +14,15 @@ SLICE_BYTES = 4 * 2**20
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of which exceeds ``SLICE_BYTES`` by less than one text."""
+    """Consecutive ranges of whole texts, each of which exceeds ``SLICE_BYTES`` by less than one text.
+
+    After each range, Arrow hands back the memory that it has freed, which it would otherwise keep from the executor.
+    """
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     firsts = np.unique(starts // SLICE_BYTES, return_index=True)[1].tolist()
-    return (slice(start, stop) for start, stop in pairwise([*firsts, len(texts)]))
+    for start, stop in pairwise([*firsts, len(texts)]):
+        yield slice(start, stop)
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
