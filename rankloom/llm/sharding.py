@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.llm.text import or_empty
-from rankloom.plans.joins import attach
+from rankloom.plans.joins import attach, union_all
 from rankloom.plans.workspace import materialize, repeatable
 from rankloom.sources.paths import escape_glob
 
@@ -30,9 +30,9 @@ _ADDED = ("shard", "depth", "shard_bytes")
 def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> DataFrame:
     """Add every row's ``shard``, the ``depth`` of that shard's prefix, and its size ``shard_bytes``.
 
-    The hash covers id and text, so copies of a text spread like any other rows. If a single repeated row would
-    overfill a shard, all rows are stored and told apart by serial numbers. A shard exceeds ``max_bytes`` only if it
-    is one row that does.
+    The hash covers id and text, so copies of a text spread like any other rows. A row that is repeated often enough
+    to overfill a shard is spread by serial numbers, so its copies alone may go to other shards in another run. A shard
+    exceeds ``max_bytes`` only if it is one row that does. A null text counts as empty, and no rows give no shards.
     """
     if max_bytes < 1:
         raise ValueError(f"a shard must hold at least one byte, not {max_bytes}")
@@ -40,8 +40,9 @@ def assign_shards(docs: DataFrame, max_bytes: int = DEFAULT_SHARD_BYTES) -> Data
     row = F.struct("*").alias("row")
     rows = repeatable(docs).drop(*_ADDED).select(row, size.alias("size"), _hash("doc_id", "text"))
     pages = _directory(rows, max_bytes)
-    if not all(page.where(f"shard_bytes > {max_bytes} AND n_rows > 1").isEmpty() for page in pages.values()):
-        rows = materialize(rows.withColumn("hash", _hash("hash", F.monotonically_increasing_id())))
+    overfull = union_all(pages.values()).where(f"shard_bytes > {max_bytes} AND n_rows > 1")
+    if not overfull.isEmpty():
+        rows = _spread_copies(rows, overfull.selectExpr("low AS hash"))
         pages = _directory(rows, max_bytes)
     for bits, page in pages.items():
         entries = page.select("slot", *[F.col(name).alias(f"{name}{bits}") for name in _ADDED])
@@ -65,6 +66,12 @@ def _prefix(bits: int) -> Column:
     return F.shiftright("hash", _HASH_BITS - bits)
 
 
+def _spread_copies(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Give each row with one of these hashes a new one of its own, which is stored so that every pass sees the same."""
+    copies, others = (attach(rows, hashes, ["hash"], how) for how in ("left_semi", "left_anti"))
+    return others.union(materialize(copies.withColumn("hash", _hash("hash", F.monotonically_increasing_id()))))
+
+
 def _directory(rows: DataFrame, max_bytes: int) -> dict[int, DataFrame]:
     """The pages of the directory by the bits of their slots. Each has the bucket of every slot that it settles."""
     pending = materialize(rows.select("hash", "size"))
@@ -89,6 +96,6 @@ def _page(rows: DataFrame, top: int, bits: int, max_bytes: int) -> DataFrame:
     paths = paths.withColumn("shard", F.expr(f"shiftright(slot, {bits} - depth)"))
     buckets = paths.groupBy("shard", "depth").agg(*totals)
     settled = f"size <= {max_bytes} OR low = high AS settled"
-    final = buckets.selectExpr("shard", "depth", "size AS shard_bytes", "n AS n_rows", settled)
+    final = buckets.selectExpr("shard", "depth", "size AS shard_bytes", "n AS n_rows", "low", settled)
     choices = attach(paths.select("slot", "shard"), final.where(f"settled OR depth = {bits}"), ["shard"], "inner")
     return choices.groupBy("slot").agg(F.min(F.struct(*final.columns)).alias("bucket")).select("slot", "bucket.*")

@@ -46,6 +46,15 @@ def test_a_much_repeated_row_is_spread_and_written(spark, tmp_path):
     assert sorted(folders) == sorted(f"shard={shard}" for shard in sizes)
 
 
+def test_a_much_repeated_row_moves_other_rows_only_to_descendants_of_their_shards(spark, both_ways):
+    docs = [(doc_id, prose(20, doc_id)) for doc_id in range(200)]
+    before = {row.doc_id: row for row in assign_shards(documents(spark, docs), 4000).collect()}
+    after = assign_shards(documents(spark, [*docs, *[(None, prose(40, 7))] * 100]), 4000).collect()
+    assert len(after) == 300 and max(row.shard_bytes for row in after) <= 4000
+    moves = [(before[row.doc_id], row) for row in after if row.doc_id is not None]
+    assert all(new.depth >= old.depth and new.shard >> new.depth - old.depth == old.shard for old, new in moves)
+
+
 def test_report_lists_every_document(spark):
     report = queries.document_shards(spark, data_dir("sf0.001"))
     docs = sample_rows("documents", "doc_id", "text")
