@@ -50,13 +50,14 @@ def find_contamination(
     passage holds, where a shingle weighs less the more items have it. An item of fewer than two words matches
     nothing, and any other of fewer words than a shingle must occur whole.
 
-    The index is broadcast in parts of about ``index_rows`` rows of 60 bytes, and each part costs one pass over the
-    documents. An item takes about 700 rows. A smaller ``radius`` makes a large index much quicker to search.
+    The index is broadcast in parts of about ``index_rows`` rows of 60 bytes, one after another, and each part costs
+    one pass over the documents. An item takes about 700 rows. A smaller ``radius`` makes a large index much quicker
+    to search.
     """
     if not 0 <= radius < 64:
         raise ValueError(f"the radius must be from 0 to 63 bits, not {radius}")
     items = _sized_items(benchmark)
-    candidates = materialize(_candidates(docs, items, radius, index_rows))
+    candidates = _candidates(docs, items, radius, index_rows)
     paired = join_salted(candidates, _weighted_shingles(items, shingle_words), ["item"])
     scored = paired.withColumn("seen", F.array_distinct(shingles(F.col("passage"), F.col("shingle_words"))))
     shared = "map_zip_with(weights, map_from_arrays(seen, seen), (_, weight, held) -> nvl2(held, nvl(weight, 0), 0))"
@@ -104,7 +105,7 @@ def _sized_items(benchmark: DataFrame) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """The passages that share a window with an item, widened by a quarter to allow for inserted words."""
+    """Store the passages that share a window with an item, widened by a quarter to allow for inserted words."""
     windows = dict(items.groupBy("size").agg(F.expr("sum(length - size)")).collect())
     blocks = max(2, radius // 2 + 1)
     parts = max(1, math.ceil(sum(windows.values()) * (64 + blocks) / index_rows))
@@ -129,9 +130,10 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
         matches = probes.join(F.broadcast(index.where(f"pmod(xxhash64(item, item_at), {parts}) = {part}")), "key")
         near = matches.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
         passage = "slice(words, greatest(at - item_at - int(length / 4), 0) + 1, length + 2 * int(length / 4))"
-        return near.selectExpr(*IDENTITY, "item", f"{passage} AS passage")
+        return near.selectExpr(*IDENTITY, "item", f"{passage} AS passage").distinct()
 
-    return union_all(map(search, range(parts))).distinct()
+    # A query holds all its broadcasts at once, so every part gets a query of its own.
+    return union_all(materialize(search(part)) for part in range(parts))
 
 
 def _with_hashes(texts: DataFrame) -> DataFrame:
