@@ -18,6 +18,14 @@ def text_hash() -> Column:
     return F.xxhash64(or_empty()).alias("text_hash")
 
 
+def origin() -> Column:
+    """The row's input partition, as the column ``origin``.
+
+    Grouped by it too, the copies of a much repeated row form many small groups in place of a single huge one.
+    """
+    return F.spark_partition_id().alias("origin")
+
+
 def boxed(docs: DataFrame) -> DataFrame:
     """Each document's identity beside all its columns in the struct ``row``, where no name can clash."""
     return docs.select("doc_id", text_hash(), F.struct("*").alias("row"))
@@ -30,5 +38,5 @@ def drop_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def repeat_copies(df: DataFrame) -> DataFrame:
-    """Each row as often as its column ``copies`` says, without that column."""
+    """Each row as often as its column ``copies`` says, without that column. Count copies per :func:`origin`."""
     return df.withColumn("copies", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))).drop("copies")

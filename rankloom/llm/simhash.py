@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.llm.components import connected_components
-from rankloom.llm.documents import IDENTITY, boxed, drop_documents, repeat_copies, text_hash
+from rankloom.llm.documents import IDENTITY, boxed, drop_documents, origin, repeat_copies, text_hash
 from rankloom.llm.hamming_trie import hamming_links
 from rankloom.llm.text import spaced_words
 from rankloom.plans.joins import attach, join_salted
@@ -14,21 +14,22 @@ from rankloom.plans.workspace import materialize
 
 
 def simhashes(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, text_hash, copies, fingerprint`` for each distinct document.
+    """``doc_id, text_hash, origin, copies, fingerprint`` for each distinct document of each input partition.
 
     A bit of the fingerprint is set if it is set in the XXH64 of more than half of the shingles, repeats included.
     A text of fewer words than a shingle is one shingle, and a text without words has the fingerprint 0.
     """
-    words = docs.select("doc_id", text_hash(), spaced_words().alias("words"))
+    keys = [*IDENTITY, "origin"]
+    words = docs.select("doc_id", text_hash(), origin(), spaced_words().alias("words"))
     starts = words.select("*", F.posexplode_outer("words").alias("at", "word"))
     shingle = ", ".join(f"get(words, at + {ahead})" for ahead in range(shingle_words))
     hashes = starts.where(f"coalesce(at, 0) <= greatest(size(words) - {shingle_words}, 0)").selectExpr(
-        *IDENTITY, "coalesce(at, 0) AS at", f"if(word IS NULL, 0, xxhash64(concat_ws(' ', {shingle}))) AS hash"
+        *keys, "coalesce(at, 0) AS at", f"if(word IS NULL, 0, xxhash64(concat_ws(' ', {shingle}))) AS hash"
     )
     votes = [F.expr(f"sum(shiftright(hash, {bit}) & 1) AS votes{bit}") for bit in range(64)]
-    counted = hashes.groupBy(*IDENTITY).agg(F.expr("count_if(at = 0) AS copies"), F.expr("count(*) AS n"), *votes)
+    counted = hashes.groupBy(*keys).agg(F.expr("count_if(at = 0) AS copies"), F.expr("count(*) AS n"), *votes)
     bits = [f"if(votes{bit} > shiftright(n, 1), shiftleft(1L, {bit}), 0)" for bit in range(64)]
-    return counted.selectExpr(*IDENTITY, "copies", f"{' | '.join(bits)} AS fingerprint")
+    return counted.selectExpr(*keys, "copies", f"{' | '.join(bits)} AS fingerprint")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -47,8 +48,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
     The hash of the text decides between equal ids. Of rows that are equal in both, any one stays.
     """
-    grouped = _with_keepers(docs, shingle_words, max_distance).withColumn("keeps", F.expr("label = keeper"))
-    surplus = materialize(grouped.where("NOT keeps OR copies > 1").select(*IDENTITY, "keeps"))
+    grouped = _with_keepers(docs, shingle_words, max_distance)
+    keeps = F.col("label").dropFields("origin") == F.col("keeper").dropFields("origin")
+    surplus = materialize(grouped.where("label != keeper OR copies > 1").select(*IDENTITY, keeps.alias("keeps")))
     single, repeated = drop_documents(docs, surplus), surplus.where("keeps").select(*IDENTITY)
     if repeated.isEmpty():
         return single
@@ -57,7 +59,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 
 def _with_keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """The fingerprints, each with a ``label`` that orders documents and the least of its component as ``keeper``."""
-    label = F.expr("struct(doc_id IS NULL AS no_id, coalesce(doc_id, 0L) AS doc_id, text_hash)")
+    label = F.expr("struct(doc_id IS NULL AS no_id, coalesce(doc_id, 0L) AS doc_id, text_hash, origin)")
     signed = materialize(simhashes(docs, shingle_words)).withColumn("label", label)
     distinct = materialize(signed.groupBy("fingerprint").agg(F.min("label").alias("label")))
     roots = connected_components(hamming_links(distinct, max_distance)).withColumnRenamed("node", "label")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm.documents import repeat_copies, text_hash
+from rankloom.llm.documents import origin, repeat_copies, text_hash
 from rankloom.llm.text import plain_words
 
 #: Hex digits per sample. Different samples look alike once in 65,536 times.
@@ -31,11 +31,11 @@ def fingerprints(docs: DataFrame, samples: int = 64, keep: Sequence[str] = ("doc
     """
     if samples < 1:
         raise ValueError(f"at least one sample is needed, not {samples}")
-    keys = [*(f"key{index}" for index in range(len(keep))), "text_hash"]
+    keys = [*(f"key{index}" for index in range(len(keep))), "text_hash", "origin"]
     hashes = F.sort_array(F.transform(plain_words(), lambda word: F.xxhash64(word)))
     ends = "filter(sequence(0, size(hashes)), at -> NOT get(hashes, at - 1) <=> get(hashes, at) AND at > 0)"
     terms = (
-        docs.select(*keep, text_hash(), hashes)
+        docs.select(*keep, text_hash(), origin(), hashes)
         .toDF(*keys, "hashes")
         .withColumn("ends", F.expr(ends))
         .select("*", F.posexplode_outer("ends").alias("run", "end"))
@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, samples: int = 64, keep: Sequence[str] = ("doc
     lowest = terms.groupBy(*keys).agg(F.expr("count_if(run = 0) AS copies"), *bids)
     winners = F.array(*[f"bid{sample}" for sample in range(samples)])
     digits = F.transform(winners, _as_digits)
-    signed = lowest.select(*keys[:-1], F.lower(F.array_join(digits, "")), "copies")
+    signed = lowest.select(*keys[: len(keep)], F.lower(F.array_join(digits, "")), "copies")
     return repeat_copies(signed).toDF(*keep, "fingerprint")
 
 

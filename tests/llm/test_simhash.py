@@ -9,7 +9,7 @@ import xxhash
 from rankloom.llm import queries
 from rankloom.llm.components import connected_components
 from rankloom.llm.hamming_trie import hamming_links
-from rankloom.llm.simhash import drop_near_duplicates, near_duplicates
+from rankloom.llm.simhash import drop_near_duplicates, near_duplicates, simhashes
 from tests.llm.corpus import ODD_DOCS, assert_columns_kept, documents, prose, sample_rows, spaced_words, table
 from tests.support import assert_rows, data_dir
 
@@ -68,6 +68,20 @@ def test_one_row_of_each_group_stays(spark):
     assert_columns_kept(kept)
 
 
+def test_a_much_repeated_row_is_never_one_group(spark):
+    text = prose(30, 1)
+    docs = documents(spark, [*[(7, text)] * 300, *[(8, prose(30, 2))] * 2, (9, text)])
+    assert max(row.copies for row in simhashes(docs).collect()) < 150
+    expected = [*[(7, 7)] * 300, (8, 8), (8, 8), (9, 7)]
+    assert_rows(near_duplicates(docs).select("doc_id", "component_id"), expected)
+
+
+@pytest.mark.parametrize("partitions", [1, 2])
+def test_one_of_two_equal_rows_stays_wherever_they_lie(spark, partitions):
+    docs = spark.range(2, numPartitions=partitions).selectExpr("7L AS doc_id", "'the same three words' AS text")
+    assert drop_near_duplicates(docs).count() == 1
+
+
 def crowded_fingerprints(bits: Sequence[int]) -> list[int]:
     """A few centres, each with many neighbours that differ from it in up to six of these bits."""
     draw = random.Random(5)

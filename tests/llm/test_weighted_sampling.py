@@ -52,5 +52,10 @@ def test_fingerprint_depends_on_the_words_alone(spark):
     assert_native(signed)
 
 
+def test_a_much_repeated_row_keeps_all_its_copies(spark):
+    rows = fingerprints(documents(spark, [(7, prose(30, 1))] * 300), samples=4).collect()
+    assert list(Counter(rows).values()) == [300]
+
+
 def test_no_documents(spark):
     assert fingerprints(documents(spark, []), samples=2).collect() == []
