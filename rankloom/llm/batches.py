@@ -13,16 +13,17 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 * 2**20
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each of which exceeds ``SLICE_BYTES`` by less than one text.
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts, each of which exceeds ``slice_bytes`` by less than one text.
 
-    After each range, Arrow hands back the memory that it has freed, which it would otherwise keep from the executor.
+    After each range, Arrow's allocator and the system's hand back the freed memory that they would otherwise keep.
     """
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    firsts = np.unique(starts // SLICE_BYTES, return_index=True)[1].tolist()
+    firsts = np.unique(starts // slice_bytes, return_index=True)[1].tolist()
     for start, stop in pairwise([*firsts, len(texts)]):
         yield slice(start, stop)
         pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

@@ -24,7 +24,9 @@ from rankloom.plans.blocks import result_schema
 #: Token ids are stored as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_CACHE_BYTES = 32 * 2**20
+# A task also holds the vocabulary, so it works on less text at a time than those of other operators.
+_SLICE_BYTES = 2**20
+_CACHE_BYTES = 8 * 2**20
 _CHUNKS_PER_CALL = 2048
 
 # The last but one UTF-8 byte of each white space character outside ASCII.
@@ -62,7 +64,7 @@ def cut_pieces(
         encoder = None
         for batch in batches:
             encoder = encoder or CachingEncoder(*files.value)
-            for rows in (batch[part] for part in text_slices(batch["text"])):
+            for rows in (batch[part] for part in text_slices(batch["text"], _SLICE_BYTES)):
                 ids, offsets = encoder.encode(rows["text"])
                 row, piece, start, length = _layout(np.diff(offsets) + 1, max_tokens)
                 data = np.insert(ids, offsets[1:], end_id).astype(ID_TYPE)
@@ -102,7 +104,10 @@ class CachingEncoder:
     def _look_up(self, chunks: pa.Array) -> pa.ListArray:
         if self._chunks.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        places = pc.index_in(chunks, value_set=self._chunks).fill_null(-1).to_numpy().copy()
+        # A hash table is several times as large as its keys, so it is built over the chunks and not over the cache.
+        hits = pc.index_in(self._chunks, value_set=chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
         new = np.flatnonzero(places < 0)
         if self._merger:
             is_ordinary = pc.match_substring_regex(chunks.take(new), _ORDINARY_WORD).to_numpy(False)
