@@ -5,11 +5,12 @@
    item always holds a whole window.
 2. Fingerprints are indexed by blocks of bits, each also with any one bit flipped. Two fingerprints within the
    radius differ by at most one bit in some block, so the index finds them all (Norouzi et al. 2012).
-3. A matching window tells where the item would begin. The words there are compared with the whole item by
-   their weighted shingles, exactly.
+3. One edit can spoil all those windows, but a similar passage must hold one of the item's rarest shingles unedited.
+   So documents also get a window as short as a shingle at every word, which is looked up exactly.
+4. Every passage around a matching window is compared with the whole item by their weighted shingles, exactly.
 
-A copy that differs only in case, spacing or punctuation is always found. One with changed words is found if any
-of its windows stays within the radius. Document texts are never shuffled, only the candidate passages.
+So every passage that reaches the wanted similarity is found, wherever its words were changed, inserted or left out.
+Document texts are never shuffled, only the words around matching windows.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ import math
 from collections import defaultdict
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankloom.llm.documents import IDENTITY, drop_documents, text_hash
-from rankloom.llm.text import plain_words, shingles
+from rankloom.llm.text import let, plain_words, shingles
 from rankloom.plans.joins import join_salted, union_all
 from rankloom.plans.workspace import materialize
 
@@ -34,6 +35,7 @@ _CLASSES = "array({})".format(
 )
 _VOTERS = 63
 _SHORT_WORD_BYTES = 4
+_ROUNDING_MARGIN = 1e-9
 
 
 def find_contamination(
@@ -46,24 +48,24 @@ def find_contamination(
 ) -> DataFrame:
     """``doc_id, text_hash, item_id, similarity`` for each distinct document and item that it contains.
 
-    ``benchmark`` has ``item_id`` and ``text``. The similarity is the share of the item's shingle weight that the
-    passage holds, where a shingle weighs less the more items have it. An item of fewer than two words matches
+    ``benchmark`` has ``item_id`` and ``text``. The similarity is the largest share of the item's shingle weight that
+    a passage holds, where a shingle weighs less the more items have it. A passage is any run of words as long as the
+    item plus a quarter at each end, which allows for inserted words. An item of fewer than two words matches
     nothing, and any other of fewer words than a shingle must occur whole.
 
-    The index is broadcast in parts of about ``index_rows`` rows of 60 bytes, one after another, and each part costs
-    one pass over the documents. An item takes about 700 rows. A smaller ``radius`` makes a large index much quicker
-    to search.
+    The indexes of fingerprints and of shingles are broadcast in parts of about ``index_rows`` rows of 60 bytes, one
+    after another, and each part costs one pass over the documents. An item takes about 700 rows. A smaller ``radius``
+    makes a large index much quicker to search, and loses no passage.
     """
     if not 0 <= radius < 64:
         raise ValueError(f"the radius must be from 0 to 63 bits, not {radius}")
     items = _sized_items(benchmark)
-    candidates = _candidates(docs, items, radius, index_rows)
-    paired = join_salted(candidates, _weighted_shingles(items, shingle_words), ["item"])
-    scored = paired.withColumn("seen", F.array_distinct(shingles(F.col("passage"), F.col("shingle_words"))))
-    shared = "map_zip_with(weights, map_from_arrays(seen, seen), (_, weight, held) -> nvl2(held, nvl(weight, 0), 0))"
-    total = "aggregate(map_values({}), 0D, (total, weight) -> total + weight)"
-    similarity = F.round(F.expr(f"{total.format(shared)} / {total.format('weights')}"), 12)
-    best = scored.groupBy(*IDENTITY, "item_id").agg(F.max(similarity).alias("similarity"))
+    weighted = materialize(_weighted_shingles(items, shingle_words))
+    texts = docs.select("doc_id", text_hash(), plain_words().alias("words"))
+    near = _near_windows(texts, items, radius, index_rows)
+    exact = _shared_shingles(texts, _rarest_shingles(weighted, min_similarity), index_rows)
+    paired = join_salted(near.unionByName(exact), weighted, ["item"])
+    best = paired.groupBy(*IDENTITY, "item_id").agg(F.max(_best_similarity()).alias("similarity"))
     return best.where(F.col("similarity") >= min_similarity)
 
 
@@ -98,14 +100,15 @@ def window_simhashes(windows: DataFrame) -> DataFrame:
 
 
 def _sized_items(benchmark: DataFrame) -> DataFrame:
-    """The distinct items, each with a serial number and the largest window size that it is sure to hold."""
+    """The distinct items, each with a serial number, the largest window size it is sure to hold, and its width."""
     items = benchmark.select("item_id", plain_words().alias("words")).where("size(words) > 1").distinct()
     size = f"array_max(filter({_CLASSES}, own -> own.size + own.stride <= size(words))).size AS size"
-    return materialize(items.selectExpr("*", "monotonically_increasing_id() AS item", "size(words) AS length", size))
+    sized = items.selectExpr("*", "monotonically_increasing_id() AS item", "size(words) AS length", size)
+    return materialize(sized.withColumn("width", F.expr("length + 2 * int(length / 4)")))
 
 
-def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """Store the passages that share a window with an item, widened by a quarter to allow for inserted words."""
+def _near_windows(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
+    """Store the surroundings of the strided windows whose fingerprint is within the radius of one of an item's."""
     windows = dict(items.groupBy("size").agg(F.expr("sum(length - size)")).collect())
     blocks = max(2, radius // 2 + 1)
     parts = max(1, math.ceil(sum(windows.values()) * (64 + blocks) / index_rows))
@@ -116,10 +119,10 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
         "fingerprint AS item_fingerprint",
         "at AS item_at",
         "item",
-        "length",
+        "width",
     )
     strided = (
-        _with_hashes(docs.select("doc_id", text_hash(), plain_words().alias("words")))
+        _with_hashes(texts)
         .selectExpr("*", f"inline({_CLASSES})")
         .where(F.col("size").isin(list(windows)) & (F.col("size") <= F.size("hashes")))
         .withColumn("at", F.expr("explode(sequence(0, size(hashes) - size, stride))"))
@@ -128,14 +131,74 @@ def _candidates(docs: DataFrame, items: DataFrame, radius: int, index_rows: int)
 
     def search(part: int) -> DataFrame:
         matches = probes.join(F.broadcast(index.where(f"pmod(xxhash64(item, item_at), {parts}) = {part}")), "key")
-        near = matches.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}")
-        passage = "slice(words, greatest(at - item_at - int(length / 4), 0) + 1, length + 2 * int(length / 4))"
-        return near.selectExpr(*IDENTITY, "item", f"{passage} AS passage").distinct()
+        return _surroundings(matches.where(f"bit_count(fingerprint ^ item_fingerprint) <= {radius}"))
 
     # A query holds all its broadcasts at once, so every part gets a query of its own.
     return union_all(materialize(search(part)) for part in range(parts))
 
 
+def _rarest_shingles(weighted: DataFrame, min_similarity: float) -> DataFrame:
+    """Each item's heaviest shingles, so many that all its others together fall short of ``min_similarity``."""
+    own = weighted.selectExpr("item", "width", "shingle_words", "explode(weights) AS (shingle, weight)")
+    of_item = Window.partitionBy("item")
+    share_so_far = F.sum("weight").over(of_item.orderBy("weight", "shingle")) / F.sum("weight").over(of_item)
+    return own.withColumn("share", share_so_far).where(F.col("share") >= min_similarity - _ROUNDING_MARGIN)
+
+
+def _shared_shingles(texts: DataFrame, wanted: DataFrame, index_rows: int) -> DataFrame:
+    """Store the surroundings of every occurrence of a wanted shingle."""
+    index = materialize(wanted.selectExpr("xxhash64(split(shingle, ' ')) AS key", "item", "width", "shingle_words"))
+    sizes = dict(index.groupBy("shingle_words").count().collect())
+    parts = max(1, math.ceil(sum(sizes.values()) / index_rows))
+    probes = (
+        texts.withColumn("size", F.explode(F.lit(sorted(sizes)).cast("array<int>")))
+        .where("size <= size(words)")
+        .withColumn("at", F.expr("explode(sequence(0, size(words) - size))"))
+        .withColumn("key", F.expr("xxhash64(slice(words, at + 1, size))"))
+    )
+
+    def search(part: int) -> DataFrame:
+        own = index.where(f"pmod(xxhash64(item, key), {parts}) = {part}")
+        return _surroundings(probes.join(F.broadcast(own), "key"))
+
+    return union_all(materialize(search(part)) for part in range(parts))
+
+
+def _surroundings(matches: DataFrame) -> DataFrame:
+    """As ``region``, words that include every passage of ``width`` words through the word ``at``.
+
+    Regions start at multiples of the width, so that neighbouring matches share one.
+    """
+    region = "slice(words, greatest(int(at / width) - 1, 0) * width + 1, 3 * width) AS region"
+    return matches.selectExpr(*IDENTITY, "item", region).distinct()
+
+
+def _best_similarity() -> Column:
+    """The largest share of the item's ``weights`` that any ``width`` words in a row of the ``region`` hold."""
+    weights, span = F.col("weights"), F.col("width") - F.col("shingle_words") + 1
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+    def heaviest(slots: Column, values: Column) -> Column:
+        def held(start: Column) -> Column:
+            own = F.array_distinct(F.array_remove(F.slice(slots, start + 1, span), 0))
+            return total(F.transform(own, lambda slot: F.element_at(values, slot)))
+
+        # A passage loses nothing by moving on to its first shared shingle, so no other starts are tried.
+        return F.array_max(F.transform(slots, lambda slot, start: F.when(slot > 0, held(start)).otherwise(0.0)))
+
+    def of(seen: Column, shared: Column) -> Column:
+        slots = F.transform(seen, lambda shingle: F.array_position(shared, shingle).cast("int")).alias("slots")
+        values = F.transform(shared, lambda shingle: weights[shingle]).alias("values")
+        return let(F.struct(slots, values), lambda known: heaviest(known["slots"], known["values"]))
+
+    def best(seen: Column) -> Column:
+        return let(F.array_intersect(seen, F.map_keys(weights)), lambda shared: of(seen, shared))
+
+    return F.round(let(shingles(F.col("region"), F.col("shingle_words")), best) / total(F.map_values(weights)), 12)
+
+
 def _with_hashes(texts: DataFrame) -> DataFrame:
     """Add a hash for each word. Short words are so frequent that by themselves they would make unrelated windows
     alike, so each is hashed with the next word. An item's last word, which has none, is in none of its windows.
@@ -157,7 +220,8 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     """For each item, the words in its shingles and a map from its shingles to their inverse item frequency."""
     sized = items.withColumn("shingle_words", F.least("length", F.lit(shingle_words)))
     own = F.explode(F.array_distinct(shingles(F.col("words"), F.col("shingle_words"))))
-    held = sized.select("item", "item_id", "shingle_words", own.alias("shingle"))
+    held = sized.select("item", "item_id", "width", "shingle_words", own.alias("shingle"))
     weights = held.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     entries = F.map_from_entries(F.sort_array(F.collect_list(F.struct("shingle", "weight"))))
-    return held.join(weights, "shingle").groupBy("item", "item_id", "shingle_words").agg(entries.alias("weights"))
+    by_item = held.join(weights, "shingle").groupBy("item", "item_id", "width", "shingle_words")
+    return by_item.agg(entries.alias("weights"))

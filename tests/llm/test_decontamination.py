@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +65,44 @@ def test_similarity_is_exact_and_decides(spark):
     assert_rows(found.select("doc_id", "similarity"), [(0, 46 / 50), (1, 47 / 50)])
 
 
+def best_passages(docs, items, shingle_words, min_similarity):
+    """Compare every passage of every document with every item."""
+
+    def runs(words):
+        return list(zip(*(words[at:] for at in range(shingle_words))))
+
+    counts = Counter(run for _, words in items for run in set(runs(words)))
+    for item_id, words in items:
+        weights = {run: math.log1p(len(items) / counts[run]) for run in runs(words)}
+        span = len(words) + 2 * (len(words) // 4) - shingle_words + 1
+        for doc_id, text in docs:
+            seen = runs(plain_words(text))
+            best = max(sum(map(weights.get, weights.keys() & seen[at : at + span])) for at in range(len(seen)))
+            if (similarity := round(best / sum(weights.values()), 12)) >= min_similarity:
+                yield doc_id, item_id, similarity
+
+
+@pytest.mark.parametrize(("shingle_words", "min_similarity"), [(5, 0.8), (3, 0.5)])
+def test_edited_copies_are_found_as_by_brute_force(spark, shingle_words, min_similarity):
+    # The items and their deliberately corrupted copies are made up for the test.
+    texts = [prose(length, length).split() for length in (15, 24, 29, 40, 59)]
+    items = list(enumerate([*texts, texts[3][:20] + texts[4][:20], texts[0] * 2]))
+    copies = [
+        [*words[:at], *["edit"] * added, *words[at + omitted :]]
+        for _, words in items
+        for at in range(1, len(words), 4)
+        for run in (1, 3, len(words) // 2)
+        for added, omitted in ((run, run), (run, 0), (0, run))
+    ]
+    copies.append([*texts[4][:30], *["edit"] * 100, *texts[4][30:]])
+    docs = [(at, f"{prose(at % 131, -at - 100)} {' '.join(own)} {prose(at % 7, 0)}") for at, own in enumerate(copies)]
+    wanted = benchmark(spark, [(item_id, " ".join(words)) for item_id, words in items])
+    found = find_contamination(documents(spark, docs), wanted, shingle_words, min_similarity)
+    expected = list(best_passages(docs, items, shingle_words, min_similarity))
+    assert found.count() == len(expected) > 0
+    assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
+
+
 def test_odd_documents_and_items(spark):
     item = prose(30, 4)
     items = [(1, item), (1, item), (None, "this ROW is delivered twice"), (2, None), (3, "?!"), (4, "words")]
