@@ -50,8 +50,8 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. The similarity is the largest share of the item's shingle weight that
     a passage holds, where a shingle weighs less the more items have it. A passage is any run of words as long as the
-    item plus a quarter at each end, which allows for inserted words. An item of fewer than two words matches
-    nothing, and any other of fewer words than a shingle must occur whole.
+    item plus a quarter at each end, which allows for inserted words. An item without words matches nothing, and any
+    other of fewer words than a shingle must occur whole. A word is a whole run of letters and digits.
 
     The indexes of fingerprints and of shingles are broadcast in parts of about ``index_rows`` rows of 60 bytes, one
     after another, and each part costs one pass over the documents. An item takes about 700 rows. A smaller ``radius``
@@ -101,14 +101,18 @@ def window_simhashes(windows: DataFrame) -> DataFrame:
 
 def _sized_items(benchmark: DataFrame) -> DataFrame:
     """The distinct items, each with a serial number, the largest window size it is sure to hold, and its width."""
-    items = benchmark.select("item_id", plain_words().alias("words")).where("size(words) > 1").distinct()
+    items = benchmark.select("item_id", plain_words().alias("words")).where("size(words) > 0").distinct()
     size = f"array_max(filter({_CLASSES}, own -> own.size + own.stride <= size(words))).size AS size"
     sized = items.selectExpr("*", "monotonically_increasing_id() AS item", "size(words) AS length", size)
     return materialize(sized.withColumn("width", F.expr("length + 2 * int(length / 4)")))
 
 
 def _near_windows(texts: DataFrame, items: DataFrame, radius: int, index_rows: int) -> DataFrame:
-    """Store the surroundings of the strided windows whose fingerprint is within the radius of one of an item's."""
+    """Store the surroundings of the strided windows whose fingerprint is within the radius of one of an item's.
+
+    An item of one word has no such window. It is found by its only shingle.
+    """
+    items = items.where("size IS NOT NULL")
     windows = dict(items.groupBy("size").agg(F.expr("sum(length - size)")).collect())
     blocks = max(2, radius // 2 + 1)
     parts = max(1, math.ceil(sum(windows.values()) * (64 + blocks) / index_rows))

@@ -103,10 +103,18 @@ def test_edited_copies_are_found_as_by_brute_force(spark, shingle_words, min_sim
     assert_rows(found.select("doc_id", "item_id", "similarity"), expected)
 
 
+def test_items_of_one_word_match_exactly(spark):
+    # The canary token and the sentence are made up for the test.
+    items = [(1, "canary7f3a9c"), (2, "今日は良い天気です。")]
+    docs = [(1, f"{prose(20, 6)} (CANARY7F3A9C) end"), (2, "canary7f3a9c"), (3, "はい。今日は良い天気です!")]
+    found = find_contamination(documents(spark, [*docs, (4, "canary7f3a9d canary7f3a9c0")]), benchmark(spark, items))
+    assert_rows(found.select("doc_id", "item_id", "similarity"), [(1, 1, 1.0), (2, 1, 1.0), (3, 2, 1.0)])
+
+
 def test_odd_documents_and_items(spark):
     item = prose(30, 4)
     items = [(1, item), (1, item), (None, "this ROW is delivered twice"), (2, None), (3, "?!"), (4, "words")]
-    clean = [doc for doc in ODD_DOCS if doc[0] != 9004]
+    clean = [doc for doc in ODD_DOCS if doc[0] != 9004 and doc[1] != "two words"]
     docs = [*ODD_DOCS, (None, item), (9005, f"{prose(100_000, 5)} {item}")]
     kept = drop_contaminated(documents(spark, docs), benchmark(spark, items))
     assert_rows(kept.select("doc_id", "text"), clean)
