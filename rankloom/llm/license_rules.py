@@ -117,8 +117,9 @@ RULES = (
     Rule("All-Rights-Reserved", "proprietary", ("rights-reserved",)),
 )
 
-#: Only a sentence that contains one of these, in any case, is about licensing at all.
+#: Only a sentence that contains one of these, in any case, is about licensing at all. They are sought before the
+#: text is normalised, when anything may stand between two words, so none has a space or punctuation.
 KEYWORDS = (
     "licen", "permission", "redistribution", "software", "reserv", "réserv", "vorbehalten", "domain", "commons",
-    "gpl", "gfdl", "mpl-", "bsd", "apache", "cc by", "cc-by", "cc0",
+    "gpl", "gfdl", "mpl", "bsd", "apache", "cc", "identifier",
 )

@@ -65,6 +65,37 @@ def test_sentence_order_and_rule_order_decide(spark):
     assert_rows(result.select("doc_id", "licenses", "category"), [(at, *case[1:]) for at, case in enumerate(cases)])
 
 
+def test_keywords_hide_no_known_sentence(spark, monkeypatch):
+    # The notices and their deliberately odd separators are made up for the test.
+    sentences = [
+        *(f"Under {name}" for name in SENTENCES),
+        *(f"Identifier {name}" for name in ("EPL-1.0", "EPL-2.0", "BSL-1.0")),
+        *(f"Released under {name}." for name in ("MPL 2.0", "the MPL v2.0", "MPL2", "MPLv2", "MPL version 2.0")),
+        *(GRANT, SOURCE, BINARY, ENDORSEMENT, *MIT.split("\n\n")),
+        "CC BY 4.0",
+        "MIT License",
+        "ISC License",
+        "This is in the public domain",
+        "Not released under MPL 2.0",
+        "Permission to use, copy, modify and distribute this software for any purpose with or without fee",
+        "Permission is granted to anyone to use this software for any purpose, including commercial",
+        "All advertising materials mentioning features or use of this software must display",
+        "The software is provided as is",
+        "All rights reserved",
+        "Alle Rechte vorbehalten",
+        "Tous droits réservés",
+        "Todos los derechos reservados",
+    ]
+    texts = [text.replace(" ", gap) for text in sentences for gap in (" ", "-", "_", "\n", ", ", "/", "\u00a0")]
+    docs = documents(spark, enumerate(texts))
+    filtered = sorted(scan_licenses(docs).collect())
+    monkeypatch.setattr("rankloom.llm.licenses.KEYWORDS", ("",))
+    unfiltered = sorted(scan_licenses(docs).collect())
+    assert {name for row in unfiltered for name in row.sentences} == SENTENCES.keys()
+    assert [text for text, own, other in zip(texts, filtered, unfiltered, strict=True) if own != other] == []
+    assert filtered[texts.index("Released under MPL 2.0.")].licenses == ["MPL-2.0"]
+
+
 def test_odd_documents_unknown_sentences_and_no_documents(spark):
     result = scan_licenses(documents(spark, [*ODD_DOCS, (1, "Use needs a license from us. Ask. Licensing is slow.")]))
     assert_rows(result, [*((doc_id, [], None, [], 0) for doc_id, _ in ODD_DOCS), (1, [], None, [], 2)])
