@@ -1,30 +1,41 @@
 """A permutation test of rank correlations.
 
 Every shuffle is a uniformly random order of a whole group. A group that fits one task is shuffled there, so its
-rows cross the network once. A larger one is put in order by a hash for each shuffle, across the cluster.
+rows cross the network once. A larger one is cut into blocks. For each shuffle, every block deals its y ranks at
+random to all blocks, in the numbers that a free shuffle would send there, and each block shuffles what it gets.
+The ranks travel packed, at a few bytes each, and no row is ever made per rank and shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.draws import fresh_seed
-from rankloom.operators.ranks import sorted_index
 from rankloom.operators.spearman import centred_ranks
-from rankloom.plans.blocks import Blocks, map_blocks, seeded_generator
+from rankloom.plans.blocks import Blocks, map_blocks, result_schema, seeded_generator
 from rankloom.plans.joins import join_null_safe
-from rankloom.plans.slabs import max_slab_rows, shuffle_partitions
-from rankloom.plans.workspace import materialize
+from rankloom.plans.slabs import max_slab_rows, shuffle_partitions, spread
+from rankloom.plans.workspace import checkpoint, materialize
 
 # A shuffle that ties with the observed order must count even if its sum was added up in another order.
 _TIE_TOLERANCE = 1 - 1e-12
 
 _VALUES_AT_A_TIME = 2**21
+_VALUES_PER_TASK = 2**25
+_BLOCK_ROWS = 2**18
+
+# A block takes in the ranks of this many shuffles at a time, together with one copy of its x ranks.
+_SHUFFLES_PER_TURN = 16
+
+# Parts of the seeds, which keep the three kinds of draws independent.
+_QUOTAS, _DEALING, _SEATING = range(3)
 
 
 def permutation_test(
@@ -50,8 +61,9 @@ def permutation_test(
     kernel, tasks = partial(_shuffle_groups, shuffles=shuffles), shuffle_partitions(df.sparkSession)
     result = "_as_strong bigint, _xy double, _xx double, _yy double"
     tallies = map_blocks(ranked.where(fits), by, kernel, result, [*by, "n"], tasks)
-    if not ranked.where(~fits).isEmpty():
-        tallies = tallies.unionByName(_shuffle_across_tasks(ranked.where(~fits), by, shuffles))
+    if large_rows := ranked.where(~fits).count():
+        tasks = max(tasks, math.ceil(large_rows * shuffles / _VALUES_PER_TASK))
+        tallies = tallies.unionByName(_shuffle_across_tasks(ranked.where(~fits), by, shuffles, tasks))
     return tallies.where("_xx > 0 AND _yy > 0").select(
         *by,
         "n",
@@ -76,14 +88,125 @@ def _shuffle_groups(groups: Blocks, shuffles: int):
     return groups.starts, {"_as_strong": as_strong, "_xy": observed, "_xx": groups.sum(x * x), "_yy": groups.sum(y * y)}
 
 
-def _shuffle_across_tasks(ranked: DataFrame, by: Sequence[str], shuffles: int) -> DataFrame:
-    """The same tallies for groups of any size: in each shuffle, a y meets the x at the position that its hash has."""
-    seats = sorted_index(ranked.select(*by, "_lot", "_r0"), "_lot", by, out="_seat").drop("_lot")
-    repeated = ranked.select(*by, "_lot", "_r1", F.expr(f"explode(sequence(1, {shuffles})) AS _shuffle"))
-    drawn = repeated.withColumn("_lot", F.xxhash64("_lot", "_shuffle"))
-    seated = sorted_index(drawn, "_lot", [*by, "_shuffle"], out="_seat").drop("_lot")
-    sums = join_null_safe(seated, seats, [*by, "_seat"]).groupBy(*by, "_shuffle").agg(F.expr("sum(_r0 * _r1) AS _sum"))
-    products = {"_xy": "_r0 * _r1", "_xx": "_r0 * _r0", "_yy": "_r1 * _r1"}
-    observed = ranked.groupBy(*by, "n").agg(*[F.expr(f"sum({term}) AS {name}") for name, term in products.items()])
+def _shuffle_across_tasks(ranked: DataFrame, by: Sequence[str], shuffles: int, tasks: int) -> DataFrame:
+    """The same tallies for groups of any size, whose blocks exchange their y ranks in each shuffle."""
+    block_rows = min(_BLOCK_ROWS, max_slab_rows(ranked.sparkSession))
+    group = [*by, "n"]
+    block = [*group, "_block"]
+    placed = ranked.withColumn("_block", F.expr(f"pmod(xxhash64(_lot, _r0, _r1), ceil(n / {block_rows}))"))
+    contents = "_size bigint, _lot bigint, _xs binary, _ys binary, _xy double, _xx double, _yy double"
+    blocks = checkpoint(map_blocks(placed, block, _pack_blocks, contents, tasks=tasks))
+    observed = blocks.groupBy(*group).agg(
+        F.expr("min(_lot) AS _seed"),
+        F.expr("sort_array(collect_list(array(_block, _size))) AS _layout"),
+        *[F.expr(f"sum({name}) AS {name}") for name in ("_xy", "_xx", "_yy")],
+    )
+    blocks = join_null_safe(blocks, observed.select(*group, "_seed", "_layout"), group)
+
+    dealers = spread(blocks.select(*block, "_seed", "_layout", "_ys"), block, tasks)
+    keep = [*group, "_seed"]
+    schema = result_schema(dealers, keep, "_block bigint, _shuffle bigint, _dealer bigint, _ranks binary")
+    dealt = dealers.mapInArrow(partial(_deal, keep=keep, shuffles=shuffles), schema)
+    turns = F.explode(F.lit(list(range(0, max(shuffles, 1), _SHUFFLES_PER_TURN)))).alias("_shuffle")
+    seats = blocks.select(*keep, "_block", turns, F.expr("-1 AS _dealer"), F.expr("_xs AS _ranks"))
+    hands = dealt.unionByName(seats).withColumn("_turn", F.expr(f"_shuffle div {_SHUFFLES_PER_TURN}"))
+
+    parts = map_blocks(hands, [*block, "_turn"], _seat, "_shuffle bigint, _sum double", group, tasks, rows_per_call=1)
+    sums = parts.groupBy(*group, "_shuffle").agg(F.expr("sum(_sum) AS _sum"))
+    totals = observed.drop("_seed", "_layout")
     as_strong = F.expr(f"count_if(abs(_sum) >= abs(_xy) * {_TIE_TOLERANCE}D) AS _as_strong")
-    return join_null_safe(sums, observed, by).groupBy(*observed.columns).agg(as_strong)
+    return join_null_safe(sums, totals, group).groupBy(*totals.columns).agg(as_strong)
+
+
+def _pack_blocks(blocks: Blocks):
+    """One row per block: its x ranks and its y ranks, each packed by themselves, and their observed products."""
+    x, y = blocks["_r0"], blocks["_r1"]
+    return blocks.starts, {
+        "_size": blocks.sizes,
+        "_lot": np.minimum.reduceat(blocks["_lot"], blocks.starts),
+        "_xs": [_pack(np.sort(x[rows])) for rows in blocks.slices()],
+        "_ys": [_pack(np.sort(y[rows])) for rows in blocks.slices()],
+        "_xy": blocks.sum(x * y),
+        "_xx": blocks.sum(x * x),
+        "_yy": blocks.sum(y * y),
+    }
+
+
+def _deal(batches: Iterable[pa.RecordBatch], keep: Sequence[str], shuffles: int) -> Iterator[pa.RecordBatch]:
+    """For every shuffle, split each block's y ranks at random into one hand for each block of its group."""
+    for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
+        seed, dealer, layout, packed = (row[name][0].as_py() for name in ("_seed", "_block", "_layout", "_ys"))
+        numbers, sizes = np.array(layout).T
+        y, places = _unpack(packed), np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes)))
+        for shuffle in range(shuffles):
+            quotas = _quotas(sizes, np.searchsorted(numbers, dealer), seed, shuffle)
+            targets = np.repeat(places, quotas)[seeded_generator(seed, _DEALING, shuffle, dealer).permutation(len(y))]
+            served = np.flatnonzero(quotas)
+            hands = np.split(y[np.argsort(targets, kind="stable")], np.cumsum(quotas[served])[:-1])
+            columns = {name: row[name].take(np.zeros_like(served)) for name in keep} | {
+                "_block": numbers[served],
+                "_shuffle": np.full(len(served), shuffle),
+                "_dealer": np.full(len(served), dealer),
+                "_ranks": pa.array(map(_pack, hands), pa.binary()),
+            }
+            yield pa.record_batch(columns)
+
+
+def _quotas(sizes: np.ndarray, dealer: int, seed: int, shuffle: int) -> np.ndarray:
+    """How many ranks a free shuffle moves from one block to each block.
+
+    The seats are divided between the two halves of the dealers, then between their halves, and so on. All dealers
+    draw the same divisions from the seed, so that between them they fill every seat once.
+    """
+    seats, first, stop = sizes, 0, len(sizes)
+    while stop - first > 1:
+        middle = (first + stop) // 2
+        taken = _draw(seats, sizes[first:middle].sum(), seeded_generator(seed, _QUOTAS, shuffle, middle))
+        seats, first, stop = (taken, first, middle) if dealer < middle else (seats - taken, middle, stop)
+    return seats
+
+
+def _draw(pool: np.ndarray, count: int, generator: np.random.Generator) -> np.ndarray:
+    """How many of each kind are among ``count`` items drawn without replacement.
+
+    NumPy's own hypergeometric draw stops at a billion items. Here each item is taken by the toss of a coin, and the
+    small surplus or shortfall is drawn in the same way. No item is favoured, so all subsets are equally likely.
+    """
+    taken = np.zeros_like(pool)
+    while missing := count - taken.sum():
+        source = pool - taken if missing > 0 else taken
+        taken = taken + np.sign(missing) * generator.binomial(source, abs(missing) / source.sum())
+    return taken
+
+
+def _seat(turns: Blocks):
+    """Shuffle the hands that a block was dealt, and sum their products with its x ranks, which have dealer -1."""
+    seeds, numbers, shuffles, dealers, ranks = (
+        turns[name] for name in ("_seed", "_block", "_shuffle", "_dealer", "_ranks")
+    )
+    origins, sums = [], []
+    for rows in turns.slices():
+        order = rows.start + np.argsort(dealers[rows])
+        own, hands = order[0], order[1:]
+        x = _unpack(ranks[own])
+        for shuffle in np.unique(shuffles[hands]):
+            dealt = hands[shuffles[hands] == shuffle]
+            y = np.concatenate([_unpack(hand) for hand in ranks[dealt]])
+            seeded_generator(seeds[own], _SEATING, shuffle, numbers[own]).shuffle(y)
+            origins.append(dealt[0])
+            sums.append(np.einsum("i,i->", x, y))
+    origins = np.array(origins, dtype=np.int64)
+    return origins, {"_shuffle": shuffles[origins], "_sum": sums}
+
+
+def _pack(ascending: np.ndarray) -> bytes:
+    """Ascending ranks as the first and the gaps, in halves and in the narrowest integers that hold the gaps."""
+    halves = (2 * ascending).astype(np.int64)
+    gaps = np.diff(halves, prepend=halves[0])
+    width = np.min_scalar_type(gaps.max()).itemsize
+    return np.array([halves[0], width], "<i8").tobytes() + gaps.astype(f"<u{width}").tobytes()
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    first, width = header = np.frombuffer(packed, "<i8", 2)
+    return (first + np.cumsum(np.frombuffer(packed, f"<u{width}", offset=header.nbytes), dtype=np.int64)) / 2

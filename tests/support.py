@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -81,6 +82,31 @@ def stop_at_write(count: int) -> Iterator[None]:
         yield
 
 
+class Work(NamedTuple):
+    """What the tasks of one stage did between them."""
+
+    tasks: int
+    rows_scanned: int
+    rows_fetched: int
+    bytes_shuffled: int
+
+
+@contextmanager
+def recorded_work(spark: SparkSession) -> Iterator[list[Work]]:
+    """A list that, once the block has ended, holds the stages that ran in it."""
+    context, tag, stages = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, []
+    spark.sparkContext.addJobTag(tag)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+        if tasks := stage.numCompleteTasks():
+            stages.append(Work(tasks, stage.inputRecords(), stage.shuffleReadRecords(), stage.shuffleWriteBytes()))
+
+
 @cache
 def run_sql(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of plain SQL, run by DuckDB on the tables of a folder."""
