@@ -6,16 +6,17 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.functions.calendar import utc_day, utc_week
-from rankloom.functions.values import as_double, nan_to_null
+from rankloom.functions.values import as_double, comparable, nan_to_null, refuse_clashes
 from rankloom.operators.order import median
 from rankloom.operators.spearman import spearman_summary
 from rankloom.plans.blocks import Blocks, map_blocks, weighted_centred_ranks
 from rankloom.plans.joins import attach
-from rankloom.plans.slabs import shuffle_partitions
+from rankloom.plans.slabs import shuffle_partitions, task_count
+from rankloom.plans.workspace import materialize
 
 _SERIES_PER_TILE = 100
 
@@ -35,7 +36,8 @@ def rolling_spearman(
     weekly = df.where(F.isnotnull(time)).select(*by, x, y, utc_week(time).alias("_week"))
     starts = F.array(*[F.date_sub("_week", 7 * back) for back in range(weeks)])
     keys = [*by, "window_start"]
-    return _rho(weekly.withColumn("window_start", F.explode(starts)), x, y, keys, min_rows, small_groups=False)
+    summary = spearman_summary(weekly.withColumn("window_start", F.explode(starts)), x, y, keys)
+    return summary.where(f"n >= {min_rows}").select(*keys, "n", "rho_tie_corrected")
 
 
 def rank_autocorrelation(
@@ -45,12 +47,16 @@ def rank_autocorrelation(
 
     ``daily`` has at most one row per series and day, so the calendar bounds a series' length. A day is
     paired with the day exactly 1 to ``max_lag`` days earlier where both exist; gaps are not filled.
+
+    Each day is shuffled once. A task pairs and ranks a few whole series at a time, one lag after the other.
     """
-    recent_past = Window.partitionBy(*by).orderBy(F.unix_date(day)).rangeBetween(-max_lag, -1)
-    earlier = F.collect_list(F.struct(F.col(day).alias("_day"), F.col(col).alias("_earlier"))).over(recent_past)
-    pairs = daily.withColumn("_past", earlier).select(*by, col, day, F.inline("_past"))
-    lagged = pairs.withColumn("lag_days", F.datediff(day, "_day"))
-    return _rho(lagged, "_earlier", col, [*by, "lag_days"], min_pairs, small_groups=True)
+    refuse_clashes(by, "lag_days", "n", "rho_tie_corrected")
+    points = daily.select(*by, F.unix_date(day).alias("_day"), comparable(daily, col).alias("_value"))
+    points = materialize(points.where("_day IS NOT NULL AND _value IS NOT NULL"))
+    kernel = partial(_correlate_lags, max_lag=max_lag, min_pairs=max(min_pairs, 1))
+    tasks = task_count(daily.sparkSession, points.count())
+    found = map_blocks(points, by, kernel, "lag_days int, n bigint, rho_tie_corrected double", tasks=tasks)
+    return found.withColumn("rho_tie_corrected", nan_to_null("rho_tie_corrected"))
 
 
 def cross_correlation(
@@ -92,6 +98,34 @@ def cross_correlation(
     return pairs.select("series_a", "series_b", site, "n_days", nan_to_null("rho").alias("rho_tie_corrected"))
 
 
+def _correlate_lags(series: Blocks, max_lag: int, min_pairs: int):
+    """The rank correlation of each series of ``_day, _value`` with itself, at every lag that has enough pairs."""
+    days = series["_day"].astype(np.int64)
+    # All series share one time line, on which they lie further apart than any lag.
+    times = series.ids * (np.ptp(days) + max_lag + 1) + days
+    order = np.argsort(times)
+    times, values = times[order], series.ranks("_value")[order]
+    n, rho = np.zeros((len(series), max_lag), dtype=np.int64), np.zeros((len(series), max_lag))
+    for index in range(max_lag):
+        first, stop = (np.searchsorted(times, times - index - 1, side) for side in ("left", "right"))
+        later = np.repeat(np.arange(len(times)), stop - first)
+        earlier = (stop - np.cumsum(stop - first))[later] + np.arange(len(later))
+        owner = series.ids[later]
+        x, y = (_mean_positions(values[side]) - _mean_positions(owner) for side in (earlier, later))
+        xy, xx, yy = (np.bincount(owner, products, len(series)) for products in (x * y, x * x, y * y))
+        n[:, index] = np.bincount(owner, minlength=len(series))
+        with np.errstate(invalid="ignore"):
+            rho[:, index] = np.clip(xy / np.sqrt(xx * yy), -1, 1)
+    block, index = np.nonzero(n >= min_pairs)
+    return series.starts[block], {"lag_days": index + 1, "n": n[block, index], "rho_tie_corrected": rho[block, index]}
+
+
+def _mean_positions(codes: np.ndarray) -> np.ndarray:
+    """The middle of the stretch that each of some integers from 0 would fill, with its equals, if they were sorted."""
+    equal = np.bincount(codes)
+    return (np.cumsum(equal) - equal / 2)[codes]
+
+
 def _correlate_tiles(blocks: Blocks, min_days: int):
     """Correlate the series of each block's lower tile with those of its higher one, which may be the same."""
     names, values, days = blocks["_series"], blocks["_values"], blocks["_days"]
@@ -129,8 +163,3 @@ def _ranks_on_shared_days(values: Sequence, days: Sequence, other_values: Sequen
 
     x, y = ranks(values, places[0], present[1]), ranks(other_values, places[1], present[0])
     return x.transpose(0, 2, 1), y.transpose(2, 0, 1), (present[0].T @ present[1]).astype(np.int64)
-
-
-def _rho(df: DataFrame, x: str, y: str, by: Sequence[str], min_rows: int, small_groups: bool) -> DataFrame:
-    summary = spearman_summary(df, x, y, by, small_groups=small_groups)
-    return summary.where(f"n >= {min_rows}").select(*by, "n", "rho_tie_corrected")

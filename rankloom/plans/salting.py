@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankloom.plans.buckets import look_up
-from rankloom.plans.slabs import MAX_SLAB_ROWS, cut_slabs, measure
+from rankloom.plans.slabs import MAX_SLAB_ROWS, cut_slabs, measure, spread
 
 
 class LargeGroups:
@@ -43,3 +43,13 @@ class LargeGroups:
         """
         share = F.pmod(F.xxhash64(F.lit("share"), *key), "_shares")
         return self.with_shares(df).withColumn("_share", share).drop("_shares")
+
+
+def drop_copies(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row for each ``key``, where most keys occur only once.
+
+    Left to itself Spark first holds each input partition in a hash table, which removes next to nothing. Here the
+    rows go straight to tasks of bounded size, unless a key is so frequent that its copies must not meet in one.
+    """
+    frequent = LargeGroups(df, key)
+    return (df if frequent.sizes else spread(df, key, frequent.tasks)).dropDuplicates(list(key))

@@ -45,6 +45,7 @@ MIN_SLAB_ROWS = 16_384
 MAX_SLAB_ROWS = 1_000_000
 MAX_SLABS = 131_072
 SAMPLES_PER_SLAB = 32
+ROWS_PER_TASK = 500_000
 
 # Splitting costs a pass over the input, which a group of fewer slabs or an input of fewer rows does not repay.
 _MIN_SLABS_PER_GROUP = 3
@@ -182,6 +183,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, rows: float) -> int:
+    """The tasks for a shuffle of so many rows: fewer than the session's for a small input, more for a large one."""
+    usual = min(shuffle_partitions(spark), 2 + int(rows // MIN_SLAB_ROWS))
+    return max(usual, min(math.ceil(rows / ROWS_PER_TASK), MAX_SLABS))
+
+
 def spread(df: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
     """Shuffle by the keys into that many partitions, or as many as Spark sees fit."""
     return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
@@ -211,7 +218,7 @@ def cut_slabs(
     keys = df.select(*[_packed(_key_columns(df, by, order)).alias(f"key{i}") for i, order in enumerate(orders)])
     wanted = min(per_task * shuffle_partitions(spark), MAX_SLABS)
     rows, marks = _sample_marks(keys, wanted, fewest)
-    tasks = min(shuffle_partitions(spark), 2 + int(rows // MIN_SLAB_ROWS))
+    tasks = task_count(spark, rows)
     if rows < min(_MIN_INPUT_ROWS, 2 * most):
         return [Slabs(by, order, tasks, rows=most) for order in orders]
     if rows > wanted * most and wanted < MAX_SLABS:

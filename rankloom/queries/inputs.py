@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.values import is_finite
 from rankloom.plans.joins import attach
+from rankloom.plans.salting import drop_copies
 from rankloom.plans.workspace import materialize
 from rankloom.sources.tables import read_table
 
@@ -31,7 +32,7 @@ def timed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def once_each(readings: DataFrame, *cols: str) -> DataFrame:
     """Some columns of the readings without repeated deliveries, stored for operators to read again."""
-    return materialize(readings.dropDuplicates(["reading_id"]).select(*cols))
+    return materialize(drop_copies(readings, ["reading_id"]).select(*cols))
 
 
 def with_quantity(spark: SparkSession, data_dir: str, readings: DataFrame, reread: bool = False) -> DataFrame:
