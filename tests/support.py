@@ -101,8 +101,11 @@ def recorded_work(spark: SparkSession) -> Iterator[list[Work]]:
     finally:
         spark.sparkContext.removeJobTag(tag)
     context.listenerBus().waitUntilEmpty()
-    jobs = map(spark.sparkContext.statusTracker().getJobInfo, context.statusTracker().getJobIdsForTag(tag))
-    for stage in map(context.statusStore().lastStageAttempt, {number for job in jobs for number in job.stageIds}):
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, context.statusTracker().getJobIdsForTag(tag))
+    # A long session forgets its skipped stages first, which did no work.
+    known = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    for stage in map(context.statusStore().lastStageAttempt, known):
         if tasks := stage.numCompleteTasks():
             stages.append(Work(tasks, stage.inputRecords(), stage.shuffleReadRecords(), stage.shuffleWriteBytes()))
 
